@@ -192,11 +192,13 @@ def long_report(metrics: dict[str, DataFrame]) -> DataFrame:
     """``business_metrics`` as one table of ``metric, group_key, measure, value``."""
 
     def unpivoted(metric: DataFrame) -> DataFrame:
-        columns = [name for name in metric.columns if name not in STORE_ATTRIBUTES]
+        # A metric of more than one column starts with its group.
+        columns = list(metric.columns)
         group = F.col(columns.pop(0)) if len(columns) > 1 else F.lit(None)
-        values = [F.col(name).cast("double") for name in columns]
+        measures = [name for name in columns if name not in STORE_ATTRIBUTES]
+        values = [F.col(name).cast("double") for name in measures]
         wide = metric.select(group.cast("string").alias("group_key"), *values)
-        return wide.unpivot("group_key", columns, "measure", "value")
+        return wide.unpivot("group_key", measures, "measure", "value")
 
     return stack("metric", {name: unpivoted(metric) for name, metric in metrics.items()})
 

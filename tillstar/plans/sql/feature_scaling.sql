@@ -1,0 +1,10 @@
+SELECT
+    feature,
+    avg(value) AS feature_mean,
+    CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS feature_scale
+FROM (
+    UNPIVOT complete_customers
+    ON COLUMNS(* EXCLUDE (customer_id, days_since_last_purchase))
+    INTO NAME feature VALUE value
+)
+GROUP BY feature
