@@ -2,19 +2,23 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.sources import schemas
 from tillstar.sources.star import Star
+from tillstar.sources.warehouse import Warehouse
 from tillstar.statements import statement
 
 DELIVERED = (
@@ -76,7 +80,9 @@ def deliver(folder: Path | str, tables: Mapping[str, Sequence[dict]], files: int
             table_folder.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 rows = arrow_table(name, tables.get(name, [])[part::files])
-                pq.write_table(rows, table_folder / f"{uuid.uuid4().hex}.parquet")
+                # Written under a hidden name first, so that a running stream sees whole files.
+                pq.write_table(rows, table_folder / "_arriving")
+                (table_folder / "_arriving").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -119,6 +125,38 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files below a folder, relative to it."""
+    return {str(file.relative_to(folder)) for file in Path(folder).glob("**/*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands for an application that was killed."""
+
+
+@contextmanager
+def stopped_in(owner: type, method: str, when: Callable[..., bool], after: bool = False):
+    """Expect the block to be stopped at the first call of a method that ``when`` accepts."""
+    original = getattr(owner, method)
+
+    def stopping(self, *arguments, **options):
+        if not when(*arguments, **options):
+            return original(self, *arguments, **options)
+        if after:
+            original(self, *arguments, **options)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def forget_catalog(spark: SparkSession, target: str) -> None:
+    """Remove a warehouse's catalog entries but not its files, as a new session would find it."""
+    database = Warehouse(spark, target).database
+    for table in spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
+        spark.sql(f"DROP TABLE {database}.{table.tableName}")
+
+
 def _same(ours, theirs, tolerance: float) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         both_nan = math.isnan(ours) and math.isnan(theirs)

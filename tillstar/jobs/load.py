@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import stack
-from tillstar.plans.enrichment import enrich
+from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.quality import with_unknown_key
 from tillstar.plans.segments import booked_total
 from tillstar.plans.synthetic import StarSize, generated_star
 from tillstar.session import run_together
+from tillstar.sources.files import Location
 from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, checked
 from tillstar.sources.star import Source, Star, open_star
 from tillstar.sources.warehouse import Warehouse
@@ -63,19 +64,20 @@ def build_sales_warehouse(
     their net revenue and margin.
     """
     warehouse = Warehouse(spark, target)
+    if not isinstance(source, Star) and Location(spark, str(source)).absolute() == warehouse.root:
+        raise ValueError("a warehouse cannot be loaded from itself")
     store_star(open_star(spark, source), warehouse)
 
     def inventory(table: str) -> DataFrame:
         stored = warehouse.read(table)
-        grouping = [SALE_DATE] if table in FACTS else []
-        undated = [] if grouping else [F.lit(None).cast("date").alias(SALE_DATE)]
-        amounts = [
-            booked_total(name) if table == ENRICHED_SALES else F.lit(None).cast("double").alias(name)
-            for name in ("net_revenue", "gross_margin")
-        ]
-        return stored.groupBy(*grouping).agg(*undated, *_shape(stored), *amounts)
+        if table == ENRICHED_SALES:
+            amounts = map(booked_total, ("net_revenue", "gross_margin"))
+            return in_cents(stored).groupBy(SALE_DATE).agg(*_shape(stored), *amounts)
+        if table == SALES:
+            return stored.groupBy(SALE_DATE).agg(*_shape(stored))
+        return stored.agg(*_shape(stored))
 
-    return stack("table_name", {table: inventory(table) for table in STAR_TABLES})
+    return stack("table_name", {table: inventory(table) for table in reversed(STAR_TABLES)})
 
 
 def generate_warehouse(
@@ -115,5 +117,5 @@ def generate_star_warehouse(
     return generate_warehouse(spark, size.sales, size.customers, target)
 
 
-def _shape(stored: DataFrame) -> list:
+def _shape(stored: DataFrame) -> list[Column]:
     return [F.lit(len(stored.columns)).alias("column_count"), F.count("*").alias("row_count")]

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstar.jobs.feature_table import store_features
 from tillstar.jobs.load import stored_enriched_sales, stored_sales
-from tillstar.operators.lookup import lookup
 from tillstar.operators.versions import KEPT, latest_versions, upsert, with_merge_action
-from tillstar.plans.enrichment import enrich
+from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.features import feature_table, features_from_enriched, snapshot_date
 from tillstar.plans.segments import booked_total
 from tillstar.reporting import log
@@ -96,10 +95,8 @@ def recompute_stale_features(warehouse: Warehouse) -> None:
     snapshot = snapshot_date(enriched)
     log.info("Customer features move to %s", snapshot)
 
-    flags = stale.withColumn("is_stale", F.lit(True))
-    their_sales = lookup(enriched, flags, "customer_id", "transaction_id").where("is_stale")
     untouched = warehouse.read(CUSTOMER_FEATURES).join(stale, "customer_id", "left_anti")
-    recomputed = features_from_enriched(their_sales, snapshot)
+    recomputed = features_from_enriched(enriched, snapshot, only=stale)
     warehouse.update(CUSTOMER_FEATURES, feature_table(untouched, snapshot).unionByName(recomputed))
     warehouse.update(STALE_CUSTOMERS, stale.limit(0))
 
@@ -130,7 +127,7 @@ def refresh_enriched_dates(
     dates = merge_into_enriched(open_star(spark, source), warehouse)
     amounts = map(booked_total, ("net_revenue", "gross_margin"))
     return (
-        warehouse.read(ENRICHED_SALES)
+        in_cents(warehouse.read(ENRICHED_SALES))
         .groupBy(SALE_DATE)
         .agg(F.count("*").alias("row_count"), *amounts)
         .withColumn("is_refreshed", F.col(SALE_DATE).isin(dates))

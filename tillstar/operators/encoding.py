@@ -4,6 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,15 @@ def learn_scaling(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     MLlib's scaler divides by the sample deviation instead. A constant is recognised by its extremes,
     because a computed deviation can come out a rounding error above zero.
     """
-    statistics = rows.selectExpr(
-        *(f"array(min(`{x}`), max(`{x}`), avg(`{x}`), stddev_pop(`{x}`))" for x in features)
-    ).first()
+    values = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    summary = Summarizer.metrics("count", "min", "max", "mean", "variance").summary(values)
+    if rows.isEmpty():
+        return [Scale(feature, 0.0, 1.0) for feature in features]
+    count, lows, highs, means, variances = rows.select(summary).first()[0]
+    deviations = np.sqrt(variances.toArray() * (count - 1) / count)
     return [
-        Scale(feature, low or 0.0, 1.0) if low == high else Scale(feature, mean, deviation)
-        for feature, (low, high, mean, deviation) in zip(features, statistics)
+        Scale(feature, float(low), 1.0) if low == high else Scale(feature, float(mean), float(spread))
+        for feature, low, high, mean, spread in zip(features, lows, highs, means, deviations)
     ]
 
 

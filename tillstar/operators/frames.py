@@ -1,7 +1,7 @@
 """Small helpers for assembling DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Union like frames, with each one's name in a leading ``label`` column."""
-    named = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
-    return reduce(DataFrame.unionByName, named)
+    """``union_all`` with each frame's name in a leading ``label`` column."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -42,6 +42,12 @@ def lookup(
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` is among the unique ``keys``, with the safeguards of ``lookup``."""
+    flagged = lookup(rows, keys.select(key, F.lit(True).alias("_matches")), key, spread_by)
+    return flagged.where("_matches").drop("_matches")
+
+
 def bucketed_join(rows: DataFrame, table: DataFrame, key: str, buckets: int) -> DataFrame:
     """Inner-join two tables stored in the same buckets of ``key``, shuffling neither.
 

@@ -21,6 +21,12 @@ MAX_RANGES = 2**15
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 20
 
+# Boundary rows return to the plan as JSON, because Python's datetimes would shift with the zone.
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def running_totals(
     rows: DataFrame, order: Sequence[str], totals: Mapping[str, Column], by: Sequence[str] = ()
@@ -60,21 +66,30 @@ def among_first_by_group(
 ) -> Column:
     """A condition that holds for exactly the first ``sizes[g]`` rows of each of a few groups.
 
-    Only the order columns are shuffled, to find the last such row of each group. The condition
-    compares with that row, so applying it to the full rows moves no data. A size must not exceed
-    its group's.
+    Counts per range tell which range holds a group's last such row, and only that range is sorted.
+    The condition compares with that row, so applying it moves no data either. A size must not
+    exceed its group's.
     """
-    keys = numbered(rows.select(group.alias("_group"), *order), order, "_position", ["_group"])
-    is_last = F.lit(False)
-    for value, size in sizes.items():
-        is_last |= F.col("_group").eqNullSafe(value) & (F.col("_position") == size)
-    last_rows = keys.where(is_last).select("_group", *order).collect()
-
-    types = {field.name: field.dataType for field in keys.schema}
+    keys = _with_range(rows.select(group.alias("_group"), *order), ["_group", *order])
+    parts = sorted(keys.groupBy("_range", "_group").count().collect(), key=lambda part: part[0])
+    missing = dict(sizes)
+    cut_at = F.lit(None).cast("long")
+    for number, value, count in parts:
+        if 0 < missing.get(value, 0) <= count:
+            is_part = (F.col("_range") == number) & F.col("_group").eqNullSafe(value)
+            cut_at = F.when(is_part, missing[value]).otherwise(cut_at)
+        missing[value] = missing.get(value, 0) - count
+
+    key = F.struct(*order)
+    position = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
+    cut_parts = keys.where(cut_at.isNotNull()).withColumn("_is_last", position == cut_at)
+    last_rows = cut_parts.where("_is_last").select("_group", F.to_json(key, _LOSSLESS_JSON))
+
+    key_type = rows.select(*order).schema
     condition = F.lit(False)
-    for last in last_rows:
-        limit = F.struct(*(F.lit(last[name]).cast(types[name]).alias(name) for name in order))
-        condition |= group.eqNullSafe(last["_group"]) & (F.struct(*order) <= limit)
+    for value, last in last_rows.collect():
+        limit = F.from_json(F.lit(last), key_type, _LOSSLESS_JSON)
+        condition |= group.eqNullSafe(value) & (key <= limit)
     return condition
 
 
@@ -109,13 +124,15 @@ def _with_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     keyed = rows.select("*", F.struct(*keys).alias("_key"), F.lit(0).alias("_range"))
     samples = _SAMPLES_PER_RANGE * 2**depth
     sample = keyed.select("_key").sample(min(1.0, samples / max(1, rows.count())), seed=0)
-    ordered = sample.orderBy("_key").limit(2 * samples).select(F.to_json("_key")).collect()
+    as_json = F.to_json("_key", _LOSSLESS_JSON)
+    ordered = sample.orderBy("_key").limit(2 * samples).select(as_json).collect()
     if not ordered:
         return keyed.drop("_key")
 
-    starts = [ordered[len(ordered) * part // 2**depth][0] for part in range(2**depth)]
-    key_type = keyed.schema["_key"].dataType
-    start_of = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(key_type))
+    starts = ",".join(ordered[len(ordered) * part // 2**depth][0] for part in range(2**depth))
+    key_list = ArrayType(keyed.schema["_key"].dataType)
+    start_of = F.from_json(F.lit(f"[{starts}]"), key_list, _LOSSLESS_JSON)
+    # A binary search, with one projection per step.
     key, found = F.col("_key"), F.col("_range")
     for step in (2**level for level in reversed(range(depth))):
         further = found + step

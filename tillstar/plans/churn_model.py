@@ -77,10 +77,10 @@ def train(
     """Clean, sample, label and split the customers of a feature table, then fit on the train rows.
 
     Test rows affect neither the scaling, nor the indicators of ``categories``, nor the weights.
+    The table is scanned several times, so pass a stored or materialised one.
     """
     complete = complete_customers(feature_rows, features, categories)
-    sampled = materialize(sample_rows(complete, "customer_id", sample_fraction, seed), "model-input")
-    labelled = with_rank_label(sampled)
+    labelled = with_rank_label(sample_rows(complete, "customer_id", sample_fraction, seed))
 
     sizes = class_sizes(labelled, LABEL)
     total = sum(sizes.values())
@@ -105,12 +105,13 @@ def held_out_preview(predictions: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame
 
 def churn_model_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Size, churn rate, ROC AUC and average precision of the model on train and test customers."""
-    return train(numeric_features(open_star(spark, source))).evaluation()
+    return train(materialize(numeric_features(open_star(spark, source)), "features")).evaluation()
 
 
 def churn_model_with_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Predictions of a model that also sees loyalty tier and primary region, as indicators."""
-    training = train(features_from_star(open_star(spark, source)), categories=CATEGORIES)
+    customers = materialize(features_from_star(open_star(spark, source)), "features")
+    training = train(customers, categories=CATEGORIES)
     report("Model quality with categories", training.evaluation())
     return training.predictions(*CATEGORIES)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.amounts import booked_discount_cents, cost_cents, gross_cents
-from tillstar.functions.money import from_cents
+from tillstar.functions.money import from_cents, to_cents
 from tillstar.sources.schemas import ENRICHED_SALES, columns_of
 from tillstar.sources.star import Star
 
@@ -19,21 +19,28 @@ ATTRIBUTES = (
     "promotion_type",
     "discount_pct",
 )
+AMOUNTS = ("gross_revenue", "cost", "discount_amount", "net_revenue", "gross_margin")
 
 
-def with_booked_amounts(sales: DataFrame) -> DataFrame:
-    """Add ``gross_revenue``, ``discount_amount`` and ``net_revenue``, each a whole number of cents.
+def booked(sales: DataFrame) -> DataFrame:
+    """Add ``gross_revenue``, ``discount_amount`` and ``net_revenue`` as whole cents.
 
     Sales that carry a ``unit_cost`` also get ``cost`` and ``gross_margin``.
     """
-    gross, discount = F.col("gross_revenue"), F.col("discount_amount")
-    in_cents = sales.withColumn("gross_revenue", gross_cents())
-    in_cents = in_cents.withColumn("discount_amount", booked_discount_cents(gross))
-    amounts = {"gross_revenue": gross, "discount_amount": discount, "net_revenue": gross - discount}
-    if "unit_cost" in sales.columns:
-        in_cents = in_cents.withColumn("cost", cost_cents())
-        amounts |= {"cost": F.col("cost"), "gross_margin": gross - discount - F.col("cost")}
-    return in_cents.withColumns({name: from_cents(cents) for name, cents in amounts.items()})
+    gross, net = F.col("gross_revenue"), F.col("net_revenue")
+    sales = (
+        sales.withColumn("gross_revenue", gross_cents())
+        .withColumn("discount_amount", booked_discount_cents(gross))
+        .withColumn("net_revenue", gross - F.col("discount_amount"))
+    )
+    if "unit_cost" not in sales.columns:
+        return sales
+    return sales.withColumn("cost", cost_cents()).withColumn("gross_margin", net - F.col("cost"))
+
+
+def in_cents(enriched: DataFrame) -> DataFrame:
+    """Rows of the wide table with their amounts as whole cents again, like those of ``booked``."""
+    return enriched.withColumns({name: to_cents(name) for name in AMOUNTS})
 
 
 def enrich(star: Star, sales: DataFrame | None = None) -> DataFrame:
@@ -42,4 +49,5 @@ def enrich(star: Star, sales: DataFrame | None = None) -> DataFrame:
     No sale is dropped or doubled: a null or unknown key leaves its attributes null.
     """
     described = star.describe(star.sales() if sales is None else sales, *ATTRIBUTES)
-    return with_booked_amounts(described).select(*columns_of(ENRICHED_SALES))
+    amounts = {name: from_cents(F.col(name)) for name in AMOUNTS}
+    return booked(described).withColumns(amounts).select(*columns_of(ENRICHED_SALES))

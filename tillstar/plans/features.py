@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.amounts import discount_mills
-from tillstar.functions.money import MILLS, divide_rounded, from_cents, rounded_ratio, to_cents
-from tillstar.plans.enrichment import with_booked_amounts
+from tillstar.functions.money import MILLS, divide_rounded, from_cents, rounded_ratio
+from tillstar.operators.codebook import Codebook, order_key
+from tillstar.operators.lookup import matching
+from tillstar.plans.enrichment import booked, in_cents
 from tillstar.sources.schemas import CUSTOMER_FEATURES, CUSTOMERS, SALE_DATE, columns_of
 from tillstar.sources.star import Source, Star, open_star
 
@@ -49,12 +51,12 @@ def transaction_count() -> Column:
 
 def spend_aggregates() -> list[Column]:
     """Totals of the booked amounts, the number of sales, mean sale value and margin rate."""
-    revenue, margin = F.sum(to_cents("net_revenue")), F.sum(to_cents("gross_margin"))
+    revenue, margin = F.sum("net_revenue"), F.sum("gross_margin")
     return [
-        from_cents(F.sum(to_cents("gross_revenue"))).alias("total_gross_revenue"),
-        from_cents(F.sum(to_cents("discount_amount"))).alias("total_discount"),
+        from_cents(F.sum("gross_revenue")).alias("total_gross_revenue"),
+        from_cents(F.sum("discount_amount")).alias("total_discount"),
         from_cents(revenue).alias("total_revenue"),
-        from_cents(F.sum(to_cents("cost"))).alias("total_cost"),
+        from_cents(F.sum("cost")).alias("total_cost"),
         from_cents(margin).alias("total_gross_margin"),
         F.sum("quantity").alias("total_quantity"),
         transaction_count(),
@@ -73,19 +75,14 @@ def promotion_aggregates() -> list[Column]:
     ]
 
 
-def diversity_aggregates(approximate: bool = False) -> list[Column]:
+def diversity_aggregates(codes: Codebook, approximate: bool = False) -> list[Column]:
     """How many different categories, brands, stores and promotion types a customer has used.
 
-    A customer's sets cannot outgrow the chain's stores and brands, however much they buy, and
-    usually hold a handful of values. That makes exact counts cheaper than the four fixed-size
-    sketches of ``approximate``, which pay off only when most customers meet hundreds of values.
+    A customer's state cannot outgrow the chain's lists of stores and brands, however much they buy.
+    With a few hundred of each, exact counts take far less room than the four sketches of
+    ``approximate``, which pay off only when customers meet thousands of values.
     """
-
-    def count(column: str) -> Column:
-        if approximate:
-            return F.approx_count_distinct(column)
-        return F.size(F.collect_set(column)).cast("long")
-
+    count = F.approx_count_distinct if approximate else codes.count_distinct
     return [count(column).alias(name) for name, column in _DIVERSITY.items()]
 
 
@@ -97,18 +94,19 @@ def date_aggregates() -> list[Column]:
     ]
 
 
-def primary_region() -> Column:
+def primary_region(sales: DataFrame, codes: Codebook) -> Column:
     """The region of a customer's earliest sale that has one; ties go to the smaller sale id."""
-    order = F.when(F.col("region").isNotNull(), F.struct(SALE_DATE, "transaction_id"))
-    return F.min_by("region", order).alias("primary_region")
+    moment = order_key(sales, F.unix_date(SALE_DATE), F.col("transaction_id"))
+    if_known = F.when(F.col("region").isNotNull(), moment)
+    return codes.choose("region", lambda region: F.min_by(region, if_known)).alias("primary_region")
 
 
-def purchase_aggregates(approximate: bool = False) -> list[Column]:
+def purchase_aggregates(codes: Codebook, approximate: bool = False) -> list[Column]:
     """All numeric features that do not depend on the snapshot date."""
     return [
         *spend_aggregates(),
         *promotion_aggregates(),
-        *diversity_aggregates(approximate),
+        *diversity_aggregates(codes, approximate),
         *date_aggregates(),
     ]
 
@@ -132,39 +130,48 @@ def feature_table(customers: DataFrame, snapshot: date | None) -> DataFrame:
 
 
 def features_from_enriched(
-    enriched: DataFrame, snapshot: date | None, approximate: bool = False
+    enriched: DataFrame,
+    snapshot: date | None,
+    approximate: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The feature table from enriched sales, with no join at all."""
-    tier = F.first("loyalty_tier", ignorenulls=True).alias("loyalty_tier")
-    customers = per_customer(enriched, *purchase_aggregates(approximate), primary_region(), tier)
-    return feature_table(customers, snapshot)
+    """The feature table from enriched sales alone, or its rows for the customers in ``only``."""
+    listed = ("region", "loyalty_tier", *(() if approximate else _DIVERSITY.values()))
+    codes = Codebook.learn(dict.fromkeys(listed, enriched))
+    tier = codes.choose("loyalty_tier", F.max).alias("loyalty_tier")
+    aggregates = [*purchase_aggregates(codes, approximate), primary_region(enriched, codes), tier]
+    sales = enriched if only is None else matching(enriched, only, "customer_id", "transaction_id")
+    return feature_table(per_customer(codes.encode(in_cents(sales)), *aggregates), snapshot)
 
 
 def features_from_star(star: Star) -> DataFrame:
     """The feature table from the raw star; the customer table joins after the aggregation."""
-    sales = with_booked_amounts(star.sales("region", *PURCHASE_ATTRIBUTES))
-    customers = per_customer(sales, *purchase_aggregates(), primary_region())
+    codes = _codebook(star, "region", *_DIVERSITY.values())
+    sales = codes.encode(booked(star.sales("region", *PURCHASE_ATTRIBUTES)))
+    region = primary_region(star.sales(), codes)
+    customers = per_customer(sales, *purchase_aggregates(codes), region)
     customers = star.describe_totals(customers, "customer_id", "loyalty_tier")
     return feature_table(customers, snapshot_date(star.sales()))
 
 
 def numeric_features(star: Star) -> DataFrame:
     """The feature table without tier and region, for which stores and customers are not read."""
-    sales = with_booked_amounts(star.sales(*PURCHASE_ATTRIBUTES))
-    return as_of(per_customer(sales, *purchase_aggregates()), snapshot_date(star.sales()))
+    codes = _codebook(star, *_DIVERSITY.values())
+    sales = codes.encode(booked(star.sales(*PURCHASE_ATTRIBUTES)))
+    return as_of(per_customer(sales, *purchase_aggregates(codes)), snapshot_date(star.sales()))
 
 
 def revenue_and_recency(star: Star) -> DataFrame:
     """Each buyer's number of sales, total revenue, recency and churn label."""
-    revenue = from_cents(F.sum(to_cents("net_revenue"))).alias("total_revenue")
-    sales = with_booked_amounts(star.sales("discount_pct"))
+    revenue = from_cents(F.sum("net_revenue")).alias("total_revenue")
+    sales = booked(star.sales("discount_pct"))
     customers = per_customer(sales, transaction_count(), revenue, *date_aggregates())
     return as_of(customers, snapshot_date(star.sales()))
 
 
 def spend_features(spark: SparkSession, source: Source) -> DataFrame:
     """Spend, cost and margin totals per customer, with mean sale value and margin rate."""
-    sales = with_booked_amounts(open_star(spark, source).sales("unit_cost", "discount_pct"))
+    sales = booked(open_star(spark, source).sales("unit_cost", "discount_pct"))
     return per_customer(sales, *spend_aggregates())
 
 
@@ -176,14 +183,17 @@ def promotion_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def diversity_features(spark: SparkSession, source: Source, approximate: bool = False) -> DataFrame:
     """Numbers of categories, brands, stores and promotion types that each customer has used."""
-    sales = open_star(spark, source).sales("category", "brand", "promotion_type")
-    return per_customer(sales, *diversity_aggregates(approximate))
+    star = open_star(spark, source)
+    codes = Codebook() if approximate else _codebook(star, *_DIVERSITY.values())
+    sales = codes.encode(star.sales("category", "brand", "promotion_type"))
+    return per_customer(sales, *diversity_aggregates(codes, approximate))
 
 
 def static_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's loyalty tier and primary region, the first in which they bought."""
     star = open_star(spark, source)
-    regions = per_customer(star.sales("region"), primary_region())
+    codes = _codebook(star, "region")
+    regions = per_customer(codes.encode(star.sales("region")), primary_region(star.sales(), codes))
     customers = star.describe_totals(regions, "customer_id", "loyalty_tier")
     return customers.select("customer_id", "loyalty_tier", "primary_region")
 
@@ -205,3 +215,7 @@ def features_with_customers(spark: SparkSession, source: Source) -> DataFrame:
         "customer_id", "transaction_count", "total_revenue", RECENCY, "churn_label"
     )
     return star.table(CUSTOMERS).join(activity, "customer_id", "left")
+
+
+def _codebook(star: Star, *columns: str) -> Codebook:
+    return Codebook.learn({column: star.table_with(column) for column in columns})

@@ -1,17 +1,14 @@
 """Checks of what the star assumes: keys resolve, amounts are positive, the two revenues agree."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.amounts import booked_discount_cents
 from tillstar.functions.money import from_cents, rounded_amount, to_cents
 from tillstar.operators.frames import stack
-from tillstar.operators.lookup import lookup
+from tillstar.operators.lookup import fits_broadcast, lookup
 from tillstar.operators.skew import key_counts
 from tillstar.plans.metrics import measured_sales, totals
-from tillstar.session import run_together
 from tillstar.sources.schemas import DIMENSIONS, SALE_DATE
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, Star, open_star
@@ -53,20 +50,20 @@ def key_audit(star: Star, sales: DataFrame) -> DataFrame:
 def with_unknown_key(star: Star, sales: DataFrame) -> DataFrame:
     """Add ``unknown_key``, which names a sale's first non-null key that its dimension lacks.
 
-    The unknown keys are found first. They are usually few enough to broadcast, so sales are marked
-    without a shuffle even against the large customer table.
+    Against a dimension too large to broadcast, the unknown keys are found first. They are usually
+    few, so the sales themselves are still marked without a shuffle.
     """
-
-    def orphans(key: str) -> DataFrame:
-        used = sales.select(key).dropna().distinct()
-        return materialize(used.join(star.table(DIMENSIONS[key]), key, "left_anti"), "orphans")
-
-    found = run_together(sales.sparkSession, [partial(orphans, key) for key in DIMENSIONS])
     marked, faults = sales, []
-    for key, keys in zip(DIMENSIONS, found):
-        fault = f"unknown_{key.removesuffix('_id')}"
-        marked = lookup(marked, keys.withColumn(fault, F.lit(fault)), key, "transaction_id", sales)
-        faults.append(fault)
+    for key, dimension in DIMENSIONS.items():
+        keys, is_found = star.table(dimension).select(key), F.col(f"found_{key}").isNotNull()
+        if fits_broadcast(keys):
+            is_unknown = F.col(key).isNotNull() & ~is_found
+        else:
+            used = sales.select(key).dropna().distinct()
+            keys, is_unknown = materialize(used.join(keys, key, "left_anti"), "orphans"), is_found
+        flags = keys.withColumn(f"found_{key}", F.lit(True))
+        marked = lookup(marked, flags, key, "transaction_id", profile=sales)
+        faults.append(F.when(is_unknown, f"unknown_{key.removesuffix('_id')}"))
     return marked.select(*sales.columns, F.coalesce(*faults).alias("unknown_key"))
 
 

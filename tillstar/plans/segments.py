@@ -6,16 +6,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import from_cents, rounded_ratio, to_cents
-from tillstar.plans.enrichment import with_booked_amounts
+from tillstar.functions.money import from_cents, rounded_ratio
+from tillstar.plans.enrichment import booked, in_cents
 from tillstar.plans.metrics import promotion_group
 from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.star import Source, open_star
 
 
 def booked_total(amount: str, name: str | None = None) -> Column:
-    """The exact sum of a booked amount; null if no sale has one."""
-    return from_cents(F.sum(to_cents(amount))).alias(name or amount)
+    """The exact sum of a booked amount in cents; null if no sale has one."""
+    return from_cents(F.sum(amount)).alias(name or amount)
 
 
 def revenue_between(
@@ -26,7 +26,7 @@ def revenue_between(
     On a table partitioned by date, the files of other dates are never opened.
     """
     return (
-        enriched.where(F.col(SALE_DATE).between(first, last))
+        in_cents(enriched.where(F.col(SALE_DATE).between(first, last)))
         .groupBy(*by)
         .agg(_lines(), booked_total("net_revenue"), booked_total("gross_margin"))
     )
@@ -37,7 +37,7 @@ def daily_segment_revenue(spark: SparkSession, source: Source) -> DataFrame:
     segment = ("region", "category", "loyalty_tier")
     sales = open_star(spark, source).sales(*segment, "unit_cost", "discount_pct")
     return (
-        with_booked_amounts(sales)
+        booked(sales)
         .groupBy(SALE_DATE, *segment)
         .agg(
             _lines(),
@@ -52,9 +52,9 @@ def daily_segment_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def promotion_margin_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Discount, margin and loss-making sales per category and promotion type."""
     sales = open_star(spark, source).sales("category", "unit_cost", "promotion_type", "discount_pct")
-    rate = rounded_ratio(F.sum(to_cents("gross_margin")), F.sum(to_cents("net_revenue")), 4)
+    rate = rounded_ratio(F.sum("gross_margin"), F.sum("net_revenue"), 4)
     return (
-        with_booked_amounts(sales)
+        booked(sales)
         .groupBy("category", promotion_group())
         .agg(
             _lines(),

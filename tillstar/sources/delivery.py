@@ -19,12 +19,14 @@ class Delivery:
 
     def read(self, table: str) -> DataFrame:
         """All delivered rows of a table."""
-        self._check(table)
+        found = self._checked(table)
+        if found.schema == SCHEMAS[table]:
+            return found
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's rows as a stream that takes up new files as they appear."""
-        self._check(table)
+        self._checked(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,6 +38,8 @@ class Delivery:
             location = self.folder / f"{{{table}.parquet}}"
         return reader.parquet(location.path)
 
-    def _check(self, table: str) -> None:
-        # A declared schema alone would read a missing column as nulls without complaint.
-        check_schema(table, self.spark.read.parquet(self.location(table).path).schema)
+    def _checked(self, table: str) -> DataFrame:
+        # The declared schema alone would read a missing column as nulls without complaint.
+        found = self.spark.read.parquet(self.location(table).path)
+        check_schema(table, found.schema)
+        return found

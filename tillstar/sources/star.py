@@ -30,6 +30,10 @@ class Star:
             self._opened[name] = checked(name, self._read(name))
         return self._opened[name]
 
+    def table_with(self, column: str) -> DataFrame:
+        """The dimension that holds an attribute, or the fact for one of its own columns."""
+        return self.table(next(t for t in (SALES, *DIMENSIONS.values()) if column in columns_of(t)))
+
     def check(self) -> "Star":
         """Open the fact and all dimensions now, so that a job stops before it writes anything."""
         for name in (SALES, *DIMENSIONS.values()):

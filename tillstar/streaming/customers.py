@@ -7,8 +7,9 @@ and not the history of sales.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.codebook import Codebook
 from tillstar.plans.activity import absences, purchase_spans
-from tillstar.plans.enrichment import with_booked_amounts
+from tillstar.plans.enrichment import booked
 from tillstar.plans.features import (
     PURCHASE_ATTRIBUTES,
     feature_table,
@@ -27,9 +28,12 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep the customer feature table current, with the same aggregates as the batch job."""
     job = StreamJob(spark, source, target, LIVE_CUSTOMER_FEATURES, pace)
-    sales = with_booked_amounts(job.sales("region", *PURCHASE_ATTRIBUTES))
+    sales = booked(job.sales("region", *PURCHASE_ATTRIBUTES))
+    # Values cannot be numbered in advance, since any batch may bring a store that is not listed.
+    codes = Codebook()
+    aggregates = [*purchase_aggregates(codes), primary_region(sales, codes)]
     # Guests stay in the state as one group, since their sales count towards the snapshot date.
-    purchases = sales.groupBy("customer_id").agg(*purchase_aggregates(), primary_region())
+    purchases = sales.groupBy("customer_id").agg(*aggregates)
 
     def features(state: DataFrame) -> DataFrame:
         customers = state.dropna(subset="customer_id")
