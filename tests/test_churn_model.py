@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, database, final_plan, frame, rows_of, sale, star_of
-from tillstar.jobs.churn import MODEL, score_customers, train_churn_model
+from tillstar.jobs.churn import (
+    MODEL,
+    score_customers,
+    standardize_features,
+    stored_scaling,
+    train_churn_model,
+)
+from tillstar.operators.encoding import standardize
 from tillstar.operators.logistic import INTERCEPT
 from tillstar.plans import churn_model, training_data
 from tillstar.plans.features import RECENCY
@@ -93,6 +100,14 @@ def test_the_split_is_stratified_and_reported(spark, odd, odd_customers, caplog)
     assert "churn_rate" in caplog.text
 
 
+def test_the_stored_scaling_fits_other_customers(spark, typical, odd, target, customers, odd_customers):
+    standardize_features(spark, typical, target)
+    scaling = stored_scaling(Warehouse(spark, target))
+    found = by_customer(standardize(training_data.model_input(spark, odd), scaling, "customer_id"))
+    seen = customers[FEATURES]
+    assert np.allclose(found[FEATURES], (odd_customers[FEATURES] - seen.mean()) / seen.std(ddof=0))
+
+
 @pytest.mark.parametrize("delivery", ["typical", "odd"])
 def test_coefficients_are_the_minimum(spark, request, delivery):
     source = request.getfixturevalue(delivery)

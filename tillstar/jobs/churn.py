@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs.feature_table import stored_features
+from tillstar.operators.encoding import Scale, learn_scaling, standardize
+from tillstar.operators.frames import small_frame
 from tillstar.operators.logistic import LogisticModel, fit_logistic
 from tillstar.plans.churn_model import Training, held_out_preview, prediction_columns, train
 from tillstar.plans.training_data import (
@@ -14,13 +16,16 @@ from tillstar.plans.training_data import (
     SEED,
     TEST_FRACTION,
     complete_customers,
+    model_input,
     with_rank_label,
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
+from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, open_star
 from tillstar.sources.warehouse import Warehouse
 
+SCALING = "feature_scaling"
 MODEL = "churn_model"
 EVALUATION = "churn_model_evaluation"
 PREDICTIONS = "churn_predictions"
@@ -44,6 +49,25 @@ def store_training(training: Training, warehouse: Warehouse) -> None:
     report("Test predictions", held_out_preview(warehouse.read(PREDICTIONS)))
 
 
+def stored_scaling(warehouse: Warehouse) -> list[Scale]:
+    """The scaling that ``standardize_features`` stored, for use on other customers."""
+    return [Scale(*row) for row in warehouse.read(SCALING).orderBy("feature").collect()]
+
+
+def standardize_features(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Every complete customer's features with mean 0 and population deviation 1.
+
+    The means and scales are stored as a table, so that later rows can be scaled alike.
+    """
+    customers = materialize(model_input(spark, source), "model-input")
+    scaling = learn_scaling(customers, MODEL_FEATURES)
+    columns = "feature string, feature_mean double, feature_scale double"
+    Warehouse(spark, target).write(SCALING, small_frame(spark, scaling, columns).coalesce(1))
+    return standardize(customers, scaling, "customer_id")
+
+
 def train_churn_model(
     spark: SparkSession,
     source: Source,

@@ -162,9 +162,8 @@ def top_customers(spark: SparkSession, source: Source, k: int = TOP) -> DataFram
     return best.join(attributes, "customer_id", "left").orderBy(*order).limit(k)
 
 
-def business_metrics(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+def business_metrics(spark: SparkSession, star: Star) -> dict[str, DataFrame]:
     """The eight business metrics by name, each with its own columns and order, from two scans."""
-    star = open_star(spark, source)
     groups = ("store_id", "category", SALE_DATE, "promotion_type")
     subtotals = (
         measured_sales(star, "category", "unit_cost", "promotion_type")

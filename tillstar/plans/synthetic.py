@@ -53,6 +53,12 @@ class StarSize:
     products: int = 5000
     promotions: int = 50
 
+    def __post_init__(self):
+        if self.stores < 2 or min(self.products, self.promotions) < 1:
+            raise ValueError("a star needs two stores, a product and a promotion")
+        if self.sales and self.customers < 1:
+            raise ValueError("sales cannot be generated without customers")
+
     @classmethod
     def like(cls, star: Star) -> "StarSize":
         """As many sales and customers as an existing star has."""
@@ -110,7 +116,7 @@ def sales(spark: SparkSession, size: StarSize, hot_share: float = HOT_SHARE) ->
         F.col("id").alias("transaction_id"),
         store.alias("store_id"),
         uniform_integer("id", "product_id", 1, size.products).alias("product_id"),
-        uniform_integer("id", "customer_id", 1, size.customers).alias("customer_id"),
+        uniform_integer("id", "customer_id", 1, max(1, size.customers)).alias("customer_id"),
         F.when(chance("id", "promoted", PROMOTED_SHARE), promotion).alias("promotion_id"),
         uniform_integer("id", "quantity", *QUANTITIES).cast("int").alias("quantity"),
         uniform_decimal("id", "unit_price", *UNIT_PRICES, places=2).alias("unit_price"),
