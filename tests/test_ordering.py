@@ -72,6 +72,13 @@ def test_among_first_takes_its_own_size_from_each_group(rows):
     assert_same_rows(first, expected)
 
 
+def test_plans_stay_small_with_the_ranges_of_a_large_cluster(spark, rows):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "8192"}):
+        first = rows.where(among_first(rows, ["at", "id"], 1234))
+        positions = numbered(rows, ["at", "id"], "position").where("position <= 1234")
+        assert_same_rows(positions.drop("position"), first)
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_per_group_equals_a_window(rows, k):
     order = [F.desc("amount"), F.asc("id")]

@@ -18,8 +18,9 @@ from tillstar.reporting import log
 INTERCEPT = "(intercept)"
 MAX_ITERATIONS = 1000
 
-# MLlib's default of 1e-6 stops too early when one extreme row dominates the scaling.
-_TOLERANCE = 1e-8
+# MLlib's default of 1e-6 stops early when one extreme row dominates the scaling, and at 1e-8 the
+# line search runs out of floating-point precision.
+_TOLERANCE = 1e-7
 # An axis whose squared coordinates add up to less cannot move the typical logit by more than this.
 _NEGLIGIBLE_SPREAD = 1e-4
 _ROUNDING_NOISE = 1e-13

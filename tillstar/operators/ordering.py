@@ -36,7 +36,7 @@ def running_totals(
     ``order`` must be unique within a group. Null is a group like any other. Sums skip nulls, and
     are null until a value has been seen.
     """
-    ranged = _with_range(rows, [*by, *order]).withColumns(dict(totals))
+    ranged = _Ranges(rows, [*by, *order]).numbered_rows().withColumns(dict(totals))
     so_far = Window.partitionBy(*by, "_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({name: F.sum(name).over(so_far) for name in totals})
@@ -70,25 +70,26 @@ def among_first_by_group(
     The condition compares with that row, so applying it moves no data either. A size must not
     exceed its group's.
     """
-    keys = _with_range(rows.select(group.alias("_group"), *order), ["_group", *order])
-    parts = sorted(keys.groupBy("_range", "_group").count().collect(), key=lambda part: part[0])
+    keys = rows.select(group.alias("_group"), *order)
+    ranges = _Ranges(keys, keys.columns)
+    parts = ranges.numbered_rows().groupBy("_range", "_group").count().collect()
+
     missing = dict(sizes)
     cut_at = F.lit(None).cast("long")
-    for number, value, count in parts:
+    for number, value, count in sorted(parts, key=lambda part: part["_range"]):
         if 0 < missing.get(value, 0) <= count:
-            is_part = (F.col("_range") == number) & F.col("_group").eqNullSafe(value)
+            is_part = ranges.holds(number) & F.col("_group").eqNullSafe(value)
             cut_at = F.when(is_part, missing[value]).otherwise(cut_at)
         missing[value] = missing.get(value, 0) - count
 
     key = F.struct(*order)
-    position = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
+    position = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
     cut_parts = keys.where(cut_at.isNotNull()).withColumn("_is_last", position == cut_at)
     last_rows = cut_parts.where("_is_last").select("_group", F.to_json(key, _LOSSLESS_JSON))
 
-    key_type = rows.select(*order).schema
     condition = F.lit(False)
     for value, last in last_rows.collect():
-        limit = F.from_json(F.lit(last), key_type, _LOSSLESS_JSON)
+        limit = F.from_json(F.lit(last), keys.schema[1:], _LOSSLESS_JSON)
         condition |= group.eqNullSafe(value) & (key <= limit)
     return condition
 
@@ -113,31 +114,43 @@ def top_per_group(
     return best(rows, *by)
 
 
-def _with_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_range``, a number that never falls as ``keys`` rise.
+class _Ranges:
+    """Consecutive ranges of some key columns, each with about the same number of rows.
 
-    The boundaries are sampled once and fixed in the plan, so a row gets the same number in every
+    The boundaries are sampled once and fixed in the plan, so a row falls in the same range in every
     scan and every retry. ``repartitionByRange`` samples anew each time and promises no such thing.
     """
-    wanted = min(MAX_RANGES, _RANGES_PER_TASK * shuffle_width(rows.sparkSession))
-    depth = math.ceil(math.log2(wanted))
-    keyed = rows.select("*", F.struct(*keys).alias("_key"), F.lit(0).alias("_range"))
-    samples = _SAMPLES_PER_RANGE * 2**depth
-    sample = keyed.select("_key").sample(min(1.0, samples / max(1, rows.count())), seed=0)
-    as_json = F.to_json("_key", _LOSSLESS_JSON)
-    ordered = sample.orderBy("_key").limit(2 * samples).select(as_json).collect()
-    if not ordered:
-        return keyed.drop("_key")
-
-    starts = ",".join(ordered[len(ordered) * part // 2**depth][0] for part in range(2**depth))
-    key_list = ArrayType(keyed.schema["_key"].dataType)
-    start_of = F.from_json(F.lit(f"[{starts}]"), key_list, _LOSSLESS_JSON)
-    # A binary search, with one projection per step.
-    key, found = F.col("_key"), F.col("_range")
-    for step in (2**level for level in reversed(range(depth))):
-        further = found + step
-        keyed = keyed.withColumn("_range", F.when(key >= start_of[further], further).otherwise(found))
-    return keyed.drop("_key")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        wanted = min(MAX_RANGES, _RANGES_PER_TASK * shuffle_width(rows.sparkSession))
+        self._rows, self._key = rows, F.struct(*keys)
+
+        samples = _SAMPLES_PER_RANGE * wanted
+        sample = rows.select(*keys).sample(min(1.0, samples / max(1, rows.count())), seed=0)
+        as_json = F.to_json(self._key, _LOSSLESS_JSON)
+        ordered = sample.orderBy(*keys).limit(2 * samples).select(as_json).collect()
+
+        self._depth = math.ceil(math.log2(wanted)) if ordered else 0
+        count = 2**self._depth
+        inner = ",".join(ordered[len(ordered) * part // count][0] for part in range(1, count))
+        self._ends = F.from_json(F.lit(f"[{inner}]"), ArrayType(sample.schema), _LOSSLESS_JSON)
+
+    def numbered_rows(self) -> DataFrame:
+        """The rows with ``_range``, found by a binary search with one projection per step.
+
+        Filter with ``holds`` instead of that column: Spark would inline every step into the next.
+        """
+        rows = self._rows.select("*", self._key.alias("_key"), F.lit(0).alias("_range"))
+        key, found = F.col("_key"), F.col("_range")
+        for step in (2**level for level in reversed(range(self._depth))):
+            is_further = key >= self._ends[found + (step - 1)]
+            rows = rows.withColumn("_range", F.when(is_further, found + step).otherwise(found))
+        return rows.drop("_key")
+
+    def holds(self, number: int) -> Column:
+        """Whether a row lies in the range of that number."""
+        above = self._key >= self._ends[number - 1] if number > 0 else F.lit(True)
+        return above & (self._key < self._ends[number]) if number < 2**self._depth - 1 else above
 
 
 def _carried_totals(ranged: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
