@@ -72,7 +72,8 @@ def test_among_first_takes_its_own_size_from_each_group(rows):
     assert_same_rows(first, expected)
 
 
-def test_plans_stay_small_with_the_ranges_of_a_large_cluster(spark, rows):
+def test_plans_stay_small_with_the_ranges_of_a_large_cluster(spark):
+    rows = spark.range(40_000).selectExpr("id", "id % 3 AS at")
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "8192"}):
         first = rows.where(among_first(rows, ["at", "id"], 1234))
         positions = numbered(rows, ["at", "id"], "position").where("position <= 1234")

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillstar.session import shuffle_width
 
@@ -21,7 +21,7 @@ MAX_RANGES = 2**15
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 20
 
-# Boundary rows return to the plan as JSON, because Python's datetimes would shift with the zone.
+# Collected rows return to the plan as JSON, because Python's datetimes would shift with the zone.
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,19 +36,23 @@ def running_totals(
     ``order`` must be unique within a group. Null is a group like any other. Sums skip nulls, and
     are null until a value has been seen.
     """
-    ranged = _Ranges(rows, [*by, *order]).numbered_rows().withColumns(dict(totals))
+    ranges = _Ranges(rows, [*by, *order])
+    ranged = ranges.numbered_rows().withColumns(dict(totals))
     so_far = Window.partitionBy(*by, "_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    local = local.withColumn("_carried", _carried(ranged, ranges.count, by, list(totals)))
 
-    same_part = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in [*by, "_range"]]
-    joined = local.join(F.broadcast(_carried_totals(ranged, by, list(totals))), same_part, "left")
+    continues = F.lit(True)
+    for name in by:
+        continues &= F.col(name).eqNullSafe(F.col("_carried")[name])
 
     def with_carried(name: str) -> Column:
-        return F.coalesce(F.col(name) + F.col(_carried(name)), name, _carried(name)).alias(name)
+        carried = F.when(continues, F.col("_carried")[name])
+        return F.coalesce(F.col(name) + carried, name, carried).alias(name)
 
     kept = [name for name in rows.columns if name not in totals]
-    return joined.select(*kept, *map(with_carried, totals))
+    return local.select(*kept, *map(with_carried, totals))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +93,7 @@ def among_first_by_group(
 
     condition = F.lit(False)
     for value, last in last_rows.collect():
-        limit = F.from_json(F.lit(last), keys.schema[1:], _LOSSLESS_JSON)
-        condition |= group.eqNullSafe(value) & (key <= limit)
+        condition |= group.eqNullSafe(value) & (key <= _constant(last, keys.schema[1:]))
     return condition
 
 
@@ -130,45 +133,57 @@ class _Ranges:
         as_json = F.to_json(self._key, _LOSSLESS_JSON)
         ordered = sample.orderBy(*keys).limit(2 * samples).select(as_json).collect()
 
-        self._depth = math.ceil(math.log2(wanted)) if ordered else 0
-        count = 2**self._depth
-        inner = ",".join(ordered[len(ordered) * part // count][0] for part in range(1, count))
-        self._ends = F.from_json(F.lit(f"[{inner}]"), ArrayType(sample.schema), _LOSSLESS_JSON)
+        self._key_type = sample.schema
+        self._depth = math.ceil(math.log2(min(wanted, max(1, len(ordered)))))
+        self.count = 2**self._depth
+        self._ends = [ordered[len(ordered) * end // self.count][0] for end in range(1, self.count)]
 
     def numbered_rows(self) -> DataFrame:
         """The rows with ``_range``, found by a binary search with one projection per step.
 
-        Filter with ``holds`` instead of that column: Spark would inline every step into the next.
+        That is twice as fast as a higher-order function, but never filter or join on the column:
+        the optimiser would inline every step into the next. Filter with ``holds``.
         """
         rows = self._rows.select("*", self._key.alias("_key"), F.lit(0).alias("_range"))
         key, found = F.col("_key"), F.col("_range")
         for step in (2**level for level in reversed(range(self._depth))):
-            is_further = key >= self._ends[found + (step - 1)]
-            rows = rows.withColumn("_range", F.when(is_further, found + step).otherwise(found))
+            middles = _constants(self._ends[step - 1 :: 2 * step], self._key_type)
+            rows = rows.withColumn("_range", found * 2 + (key >= middles[found]).cast("int"))
         return rows.drop("_key")
 
     def holds(self, number: int) -> Column:
         """Whether a row lies in the range of that number."""
-        above = self._key >= self._ends[number - 1] if number > 0 else F.lit(True)
-        return above & (self._key < self._ends[number]) if number < 2**self._depth - 1 else above
+        inside = F.lit(True)
+        if number > 0:
+            inside &= self._key >= _constant(self._ends[number - 1], self._key_type)
+        if number < self.count - 1:
+            inside &= self._key < _constant(self._ends[number], self._key_type)
+        return inside
 
 
-def _carried_totals(ranged: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """What a group brings into each range from its earlier ranges.
+def _carried(ranged: DataFrame, ranges: int, by: Sequence[str], totals: Sequence[str]) -> Column:
+    """For each row's range, the group that began in an earlier range and its totals until here.
 
-    Only the first group of a range can have begun earlier, so there are fewer than ``MAX_RANGES``
-    rows, whatever the number of groups.
+    Only a range's first group can have begun earlier, so at most ``MAX_RANGES`` rows are collected,
+    whatever the number of groups.
     """
     per_range = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in totals))
     in_order = Window.partitionBy(*by).orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select(
-        F.row_number().over(in_order).alias("_part"),
-        *(F.col(name).alias(_carried(name)) for name in [*by, "_range"]),
-        *(F.sum(name).over(earlier).alias(_carried(name)) for name in totals),
+    parts = per_range.select(
+        "_range",
+        F.row_number().over(in_order).alias("part"),
+        F.struct(*by, *(F.sum(name).over(earlier).alias(name) for name in totals)).alias("carried"),
     )
-    return carried.where(F.col("_part") > 1).drop("_part")
+    continued = parts.where(F.col("part") > 1)
+    found = dict(continued.select("_range", F.to_json("carried", _LOSSLESS_JSON)).collect())
+    listed = [found.get(number, "{}") for number in range(ranges)]
+    return _constants(listed, parts.schema["carried"].dataType)[F.col("_range")]
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+def _constant(json: str, kind: StructType | ArrayType) -> Column:
+    return F.from_json(F.lit(json), kind, _LOSSLESS_JSON)
+
+
+def _constants(jsons: Sequence[str], kind: StructType) -> Column:
+    return _constant(f"[{','.join(jsons)}]", ArrayType(kind))
