@@ -12,7 +12,8 @@ from datetime import date, datetime, timedelta
 NAN, INFINITY = float("nan"), float("inf")
 BIG = 2**40
 
-PRICES = [10.05, 0.05, 19.99, 250.0, 1.005, 2.675, -1.005, 0.004, 0.0, 98765.43, None, NAN, INFINITY]
+PRICES = [10.05, 0.05, 19.99, 250.0, 1.005, 2.675, -1.005, 0.004, 0.0, 98765.43]
+PRICES += [None, NAN, INFINITY]
 DAYS = [date(2024, 1, 1) + timedelta(days) for days in (0, 59, 60, 121, 182, 273, 274, 304, 305)]
 LAST_DAY = date(2024, 12, 31)
 

@@ -91,7 +91,8 @@ def database(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in DELIVERED:
         path = Path(source) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -102,7 +103,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_same_rows(found, expected, ordered: bool = False, tolerance: float = 1e-15) -> None:
     """Compare DataFrames or tuples; doubles may differ only in their last digits."""
-    found, expected = (rows_of(x) if isinstance(x, DataFrame) else list(x) for x in (found, expected))
+    found, expected = (
+        rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (found, expected)
+    )
     if not ordered:
         found, expected = sorted(found, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(found) == len(expected)

@@ -96,11 +96,14 @@ def test_a_sample_keeps_whole_rows_and_is_drawn_before_aggregating(spark, typica
 
 def test_the_split_is_stratified_and_reported(spark, odd, odd_customers, caplog):
     with caplog.at_level(logging.INFO, "tillstar"):
-        assert_split_by_label(by_customer(training_data.stratified_split(spark, odd)), odd_customers)
+        split = training_data.stratified_split(spark, odd)
+    assert_split_by_label(by_customer(split), odd_customers)
     assert "churn_rate" in caplog.text
 
 
-def test_the_stored_scaling_fits_other_customers(spark, typical, odd, target, customers, odd_customers):
+def test_the_stored_scaling_fits_other_customers(
+    spark, typical, odd, target, customers, odd_customers
+):
     standardize_features(spark, typical, target)
     scaling = stored_scaling(Warehouse(spark, target))
     found = by_customer(standardize(training_data.model_input(spark, odd), scaling, "customer_id"))
@@ -130,8 +133,8 @@ def test_training_fits_the_train_rows_and_evaluates_both(spark, typical, custome
     best = best_probabilities(customers[FEATURES], customers.churn_label, is_train)
     assert found.churn_probability.to_numpy() == pytest.approx(best, abs=1e-4)
     assert (found.predicted_label == (best > 0.5)).all()
-    for title in ("Class balance", "iterations (cap 1000)", "roc_auc", INTERCEPT, "Test predictions"):
-        assert title in caplog.text
+    reported = ("Class balance", "iterations (cap 1000)", "roc_auc", INTERCEPT, "Test predictions")
+    assert all(title in caplog.text for title in reported)
 
     for row in churn_model.churn_model_evaluation(spark, typical).collect():
         members = (found.split == row.split).to_numpy()
@@ -158,7 +161,8 @@ def test_categories_enter_as_scaled_indicators(spark, odd, odd_customers):
 
 def test_leaked_recency_dominates_the_model(spark, typical, customers):
     result = churn_model.churn_leakage_check(spark, typical).toArrow().to_pandas()
-    for variant, features in (("without_recency", FEATURES), ("with_recency", [*FEATURES, RECENCY])):
+    variants = {"without_recency": FEATURES, "with_recency": [*FEATURES, RECENCY]}
+    for variant, features in variants.items():
         rows = result[result.variant == variant]
         assert len(rows) == len(features) + 1 and set(rows.customers) == {len(customers)}
         scores = assert_is_minimum(dict(zip(rows.feature, rows.coefficient)), customers, features)
@@ -173,7 +177,7 @@ def test_every_buyer_is_scored_or_marked(spark, odd, odd_customers):
         assert len(found) == len(connection.sql(statement("customer_features")).fetchall())
     scored, skipped = found[found.is_scored], found[~found.is_scored]
     assert scored.index.equals(odd_customers.index) and len(skipped) > 0
-    assert scored.churn_probability.to_numpy() == pytest.approx(odd_customers.best.to_numpy(), abs=1e-3)
+    assert np.allclose(scored.churn_probability, odd_customers.best, rtol=0, atol=1e-3)
     assert skipped[["churn_probability", "predicted_label"]].isna().all(axis=None)
 
 

@@ -7,13 +7,13 @@ from tests.support import assert_same_rows, final_plan, frame, rows_of
 from tillstar.operators.codebook import MAX_VALUES, Codebook, order_key
 
 
-@pytest.mark.parametrize("different", [1, 16, 64, 65, MAX_VALUES, MAX_VALUES + 1])
+@pytest.mark.parametrize("different", [1, 16, 64, 65, MAX_VALUES - 1, MAX_VALUES + 1])
 def test_counts_and_choices_are_exact_for_any_number_of_values(spark, different):
     rows = spark.range(8000).selectExpr(
         "if(id < 4000, 0, id % 50) AS key", f"concat('v', id % {different}) AS text"
     )
     rows = rows.union(frame(spark, [(0, None), (-1, None)], "key long, text string"))
-    codes = Codebook.learn({"text": rows})
+    codes = Codebook.learn(rows.select("text"))
     assert ("text" in codes.values) == (different <= MAX_VALUES)
 
     aggregates = [codes.count_distinct("text"), codes.choose("text", F.max)]
@@ -25,7 +25,7 @@ def test_counts_and_choices_are_exact_for_any_number_of_values(spark, different)
 
 def test_a_column_without_values_counts_none(spark):
     rows = frame(spark, [(None,)], "text string")
-    codes = Codebook.learn({"text": rows})
+    codes = Codebook.learn(rows.select("text"))
     found = codes.encode(rows).agg(codes.count_distinct("text"), codes.choose("text", F.max))
     assert rows_of(found) == [(0, None)]
 

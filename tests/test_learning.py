@@ -74,7 +74,8 @@ def test_the_fit_reaches_the_minimum(spark, shape):
     scaled = brute_force.standardized(inputs)
     best = brute_force.best_weights(scaled, labels)
     fitted = np.array([*model.weights, model.intercept])
-    assert brute_force.loss(scaled, labels, fitted) < brute_force.loss(scaled, labels, best) * 1.00001
+    lowest = brute_force.loss(scaled, labels, best)
+    assert brute_force.loss(scaled, labels, fitted) < lowest * 1.00001
     found = [chance for (chance,) in rows.select(model.probability()).collect()]
     assert found == pytest.approx(brute_force.probabilities(scaled, best), abs=1e-3)
 

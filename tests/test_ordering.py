@@ -23,7 +23,7 @@ def rows(spark):
     return spark.range(ROWS, numPartitions=5).selectExpr(
         "id",
         "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 > 0 THEN concat('g\"', id % 97) END AS team",
-        "TIMESTAMP_NTZ '2024-09-29 02:30:00' + INTERVAL 1 MICROSECOND * if(id % 5 = 0, -id, 0) AS at",
+        "TIMESTAMP_NTZ '2024-09-29 02:30' - INTERVAL 1 MICROSECOND * if(id % 5 = 0, id, 0) AS at",
         "if(id < 2500 OR id % 11 = 0, NULL, hash(id) % 1000) AS amount",
     )
 

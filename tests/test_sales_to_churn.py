@@ -14,7 +14,8 @@ def assert_summary_is_right(summary, source: str) -> None:
     with database(source) as connection:
 
         def counted(name: str, churners: str = "NULL") -> tuple:
-            return connection.sql(f"SELECT count(*), {churners} FROM ({statement(name)})").fetchall()[0]
+            counts = connection.sql(f"SELECT count(*), {churners} FROM ({statement(name)})")
+            return counts.fetchall()[0]
 
         expected = {
             "warehouse": counted("enriched_sales"),

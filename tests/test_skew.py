@@ -17,8 +17,11 @@ MEASURES = {"amount": F.sum, "largest": F.max}
 @pytest.fixture
 def rows(spark):
     return spark.range(3000).selectExpr(
-        "id", "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 > 0 THEN id % 9 END AS key", "id % 13 AS amount"
-    ).withColumn("largest", F.col("id") % 101)
+        "id",
+        "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 > 0 THEN id % 9 END AS key",
+        "id % 13 AS amount",
+        "id % 101 AS largest",
+    )
 
 
 def test_tier_boundaries(spark):
@@ -110,5 +113,6 @@ def test_heavy_hitters_are_found_in_any_row_order(spark, heavy_rows):
 
 
 def test_sampled_shares_are_close(spark):
-    values = spark.range(10**6).selectExpr("CASE id % 10 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END k")
+    key = "CASE id % 10 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS k"
+    values = spark.range(10**6).selectExpr(key)
     assert sample_hot_keys(values, "k", 0.01) == {-1: pytest.approx(0.1, abs=0.01)}

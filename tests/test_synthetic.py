@@ -67,15 +67,19 @@ def test_generated_customers(spark, typical):
     more = synthetic.customers(spark, 90_000)
     assert_same_rows(customers, more.where("customer_id <= 5000"))
     assert extremes(more, "signup_date") == (date(2018, 1, 1), date(2025, 12, 29))
-    shares = {"loyalty_tier = 'gold'": 0.25, "signup_date < '2021-12-31'": 0.5, "customer_id % 2 = 0": 0.5}
+    shares = {
+        "loyalty_tier = 'gold'": 0.25,
+        "signup_date < '2021-12-31'": 0.5,
+        "customer_id % 2 = 0": 0.5,
+    }
     assert_independent_shares(more, shares)
 
 
 def test_generated_dimensions_use_their_whole_ranges(spark):
     star = synthetic.generated_star(spark, synthetic.StarSize(sales=10, customers=10))
-    different = {"country": 7, "region": 5, "store_type": 4, "category": 8, "brand": 100, "promotion_type": 5}
+    different = dict(country=7, region=5, store_type=4, category=8, brand=100, promotion_type=5)
     for column, count in different.items():
-        assert star.table_with(column).select(column).distinct().count() == count
+        assert star.domains(column)[0].distinct().count() == count
     low, high = extremes(star.table("dim_product"), "unit_cost")
     assert 1 <= low < 2 and 190 < high <= 191
     low, high = extremes(star.table("dim_promotion"), "discount_pct")
@@ -83,7 +87,8 @@ def test_generated_dimensions_use_their_whole_ranges(spark):
 
 
 def test_a_generated_warehouse_has_churn_skew_and_no_orphans(spark, typical, target):
-    inventory = {row[0]: row[1:] for row in generate_star_warehouse(spark, typical, target).collect()}
+    stored = generate_star_warehouse(spark, typical, target)
+    inventory = {row[0]: row[1:] for row in stored.collect()}
     kept = inventory["fact_sales"][1]
     assert kept / 50_000 == pytest.approx(0.9, abs=0.012)
     assert inventory == {

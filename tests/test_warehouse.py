@@ -48,7 +48,8 @@ def test_a_rewrite_replaces_rows_and_schema_and_leaves_no_stale_date(
 ):
     with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": overwrite_mode}):
         warehouse.write_by_date("daily", dated(spark, (MAY[0], 1), (MAY[1], 2)))
-        warehouse.write_by_date("daily", frame(spark, [(MAY[1], "x")], "transaction_date date, b string"))
+        changed = frame(spark, [(MAY[1], "x")], "transaction_date date, b string")
+        warehouse.write_by_date("daily", changed)
     assert rows_of(warehouse.read("daily")) == [(MAY[1], "x")]
     assert rows_of(spark.sql(f"SELECT b FROM {warehouse.catalog_name('daily')}")) == [("x",)]
 
@@ -150,7 +151,8 @@ def test_clustered_files_cover_ascending_ranges_and_split_a_hot_customer(spark,
         write_sales_clustered(spark, odd, target)
     folder = Path(target) / CLUSTERED_SALES
     files = [pq.read_table(folder / file)["customer_id"].drop_null() for file in data_files(folder)]
-    files = sorted((ids.to_pylist() for ids in files if len(ids)), key=lambda ids: (ids[0], ids[-1]))
+    files = [ids.to_pylist() for ids in files if len(ids)]
+    files.sort(key=lambda ids: (ids[0], ids[-1]))
     assert len(files) > 3 and all(ids == sorted(ids) for ids in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
     assert sum(-3 in ids for ids in files) > 1

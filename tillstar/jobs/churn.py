@@ -107,5 +107,6 @@ def score_customers(spark: SparkSession, source: Source, target: str | None = No
     probability = F.col("probability")
     scored = customers.withColumn("probability", F.nanvl(model.probability(), F.lit(None)))
     is_scored = probability.isNotNull().alias("is_scored")
-    warehouse.write(SCORES, scored.select("customer_id", is_scored, *prediction_columns(probability)))
+    scores = scored.select("customer_id", is_scored, *prediction_columns(probability))
+    warehouse.write(SCORES, scores)
     return warehouse.read(SCORES)

@@ -14,17 +14,22 @@ from tillstar.session import run_together
 from tillstar.sources.files import Location
 from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, checked
 from tillstar.sources.star import Source, Star, open_star
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, gather_dates
 
 FACTS = (SALES, ENRICHED_SALES)
 STAR_TABLES = (*DIMENSIONS.values(), *FACTS)
 
 
+def store_enriched_sales(star: Star, warehouse: Warehouse) -> None:
+    """Replace the warehouse's enriched sales by those of ``star``."""
+    warehouse.write_by_date(ENRICHED_SALES, enrich(star, arrange=gather_dates), gathered=True)
+
+
 def store_star(star: Star, warehouse: Warehouse) -> None:
     """Store the four dimensions flat and both facts by date, once every schema has been checked."""
     star.check()
     writes = [
-        partial(warehouse.write_by_date, ENRICHED_SALES, enrich(star)),
+        partial(store_enriched_sales, star, warehouse),
         partial(warehouse.write_by_date, SALES, star.sales()),
         *(partial(warehouse.write, name, star.table(name)) for name in DIMENSIONS.values()),
     ]
@@ -41,7 +46,7 @@ def stored_sales(star: Star, warehouse: Warehouse) -> DataFrame:
 def stored_enriched_sales(star: Star, warehouse: Warehouse) -> DataFrame:
     """The warehouse's enriched sales, which are first built from ``star`` if it has none."""
     if not warehouse.recover(ENRICHED_SALES):
-        warehouse.write_by_date(ENRICHED_SALES, enrich(star))
+        store_enriched_sales(star, warehouse)
     return checked(ENRICHED_SALES, warehouse.read(ENRICHED_SALES))
 
 
@@ -51,7 +56,7 @@ def enrich_sales(spark: SparkSession, source: Source, target: str | None = None)
     Later jobs read it to slice sales and build features without any join.
     """
     warehouse = Warehouse(spark, target)
-    warehouse.write_by_date(ENRICHED_SALES, enrich(open_star(spark, source)))
+    store_enriched_sales(open_star(spark, source), warehouse)
     return warehouse.read(ENRICHED_SALES)
 
 

@@ -113,7 +113,8 @@ def merge_late_sales(spark: SparkSession, source: Source, target: str | None = N
 
     merged = warehouse.read(SALES)
     rewritten = with_merge_action(merged.where(is_rewritten), versions, replaced, "transaction_id")
-    return rewritten.unionByName(merged.where(~is_rewritten).withColumn("merge_action", F.lit(KEPT)))
+    untouched = merged.where(~is_rewritten).withColumn("merge_action", F.lit(KEPT))
+    return rewritten.unionByName(untouched)
 
 
 def refresh_enriched_dates(

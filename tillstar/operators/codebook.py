@@ -6,6 +6,7 @@ about four times slower when groups are customers. Once a column's values are nu
 them is a few 64-bit words and a chosen one is an integer.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import small_frame, union_all
 
-MAX_VALUES = 1024
+# Beyond 64 words, a buffer nears the number of fields for which Spark still generates code.
+MAX_VALUES = 4096
 _MAX_SEARCHED = 16
 _WORD_BITS = 64
 
@@ -30,14 +32,21 @@ class Codebook:
     values: Mapping[str, Sequence] = field(default_factory=dict)
 
     @classmethod
-    def learn(cls, domains: Mapping[str, DataFrame]) -> "Codebook":
-        """List each column from a table that has all its values, unless there are too many."""
-        found = union_all(
-            table.select(column).dropna().distinct().limit(MAX_VALUES + 1)
-            for column, table in domains.items()
-        ).collect()
-        values = {name: [row[name] for row in found if row[name] is not None] for name in domains}
-        return cls({name: sorted(v) for name, v in values.items() if 0 < len(v) <= MAX_VALUES})
+    def learn(cls, *domains: DataFrame) -> "Codebook":
+        """List the columns of tables that hold all their values, in one scan of each.
+
+        With more than ``MAX_VALUES`` values in all, the codebook stays empty.
+        """
+        distinct = union_all(
+            table.groupingSets([[name] for name in table.columns], *table.columns).count()
+            for table in domains
+        )
+        found = distinct.drop("count").take(MAX_VALUES + 1)
+        if len(found) > MAX_VALUES:
+            return cls()
+        columns = [name for table in domains for name in table.columns]
+        values = {name: sorted({row[name] for row in found} - {None}) for name in columns}
+        return cls({name: listed for name, listed in values.items() if listed})
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the numbers that the aggregates read; short lists are searched, long ones joined."""
@@ -57,12 +66,12 @@ class Codebook:
         """The exact number of different non-null values in a group of encoded rows."""
         if column not in self.values:
             return F.size(F.collect_set(column)).cast("long")
-        code = _code(column)
-        words = (
-            f"bit_or(if({code} div {_WORD_BITS} = {word}, shiftleft(1L, {code} % {_WORD_BITS}), 0L))"
-            for word in range((len(self.values[column]) - 1) // _WORD_BITS + 1)
+        word, bit = f"{_code(column)} div {_WORD_BITS}", f"{_code(column)} % {_WORD_BITS}"
+        counts = (
+            f"bit_count(bit_or(if({word} = {number}, shiftleft(1L, {bit}), 0L)))"
+            for number in range(math.ceil(len(self.values[column]) / _WORD_BITS))
         )
-        return F.expr(" + ".join(f"bit_count({word})" for word in words)).cast("long")
+        return F.expr(" + ".join(counts)).cast("long")
 
     def choose(self, column: str, aggregate: Callable[[str], Column]) -> Column:
         """The value that an ``aggregate`` such as ``max`` picks from a group of encoded rows."""

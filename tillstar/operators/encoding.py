@@ -25,22 +25,26 @@ class Scale(NamedTuple):
         return ((F.col(self.feature) - self.mean) / self.scale).alias(self.feature)
 
 
+def as_vector(features: Sequence[str]) -> Column:
+    """Numeric columns as one dense MLlib vector."""
+    return array_to_vector(F.array(*features).cast("array<double>"))
+
+
 def learn_scaling(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     """Each feature's mean and population deviation; a constant feature gets scale 1.
 
-    MLlib's scaler divides by the sample deviation instead. A constant is recognised by its extremes,
-    because a computed deviation can come out a rounding error above zero.
+    MLlib's scaler divides by the sample deviation instead. A constant is recognised by its
+    extremes, because a computed deviation can come out a rounding error above zero.
     """
-    values = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    summary = Summarizer.metrics("count", "min", "max", "mean", "variance").summary(values)
     if rows.isEmpty():
         return [Scale(feature, 0.0, 1.0) for feature in features]
-    count, lows, highs, means, variances = rows.select(summary).first()[0]
-    deviations = np.sqrt(variances.toArray() * (count - 1) / count)
-    return [
-        Scale(feature, float(low), 1.0) if low == high else Scale(feature, float(mean), float(spread))
-        for feature, low, high, mean, spread in zip(features, lows, highs, means, deviations)
-    ]
+    statistics = Summarizer.metrics("count", "min", "max", "mean", "variance")
+    (summary,) = rows.select(statistics.summary(as_vector(features))).first()
+    count, *vectors = summary
+    low, high, mean, variance = (vector.toArray() for vector in vectors)
+    centres = np.where(low == high, low, mean)
+    scales = np.where(low == high, 1.0, np.sqrt(variance * (count - 1) / count))
+    return list(map(Scale, features, centres.tolist(), scales.tolist()))
 
 
 def standardize(rows: DataFrame, scaling: Sequence[Scale], *kept: str) -> DataFrame:

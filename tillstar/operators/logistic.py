@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.encoding import Scale, learn_scaling, standardize
+from tillstar.operators.encoding import Scale, as_vector, learn_scaling, standardize
 from tillstar.operators.frames import small_frame
 from tillstar.operators.sampling import class_sizes
 from tillstar.reporting import log
@@ -96,21 +96,20 @@ def fit_logistic(
     count = sum(sizes.values())
     scaling = learn_scaling(rows, features)
 
+    scaled = standardize(rows, scaling, label)
+    vectors = scaled.select(F.col(label).alias("label"), as_vector(features).alias("scaled"))
     # Every iteration is a Spark job, so nearly empty tasks would only add scheduling time.
-    scaled = standardize(rows, scaling, label).coalesce(math.ceil(count / _MIN_ROWS_PER_TASK))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_scaled").transform(scaled)
-    rotated, axes = _on_principal_axes(vectors, len(features), count)
-    if rotated is None:
-        return LogisticModel(scaling, [0.0] * len(features), math.log(sizes[1] / sizes[0]), 0)
-
-    fitted = LogisticRegression(
-        featuresCol="_axes",
-        labelCol=label,
-        regParam=penalty / count,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=_TOLERANCE,
-    ).fit(rotated)
+    vectors = vectors.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).persist()
+    try:
+        rotated, axes = _on_principal_axes(vectors, len(features), count)
+        if rotated is None:
+            return LogisticModel(scaling, [0.0] * len(features), math.log(sizes[1] / sizes[0]), 0)
+        fitted = LogisticRegression(
+            regParam=penalty / count, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
+        ).fit(rotated)
+    finally:
+        vectors.unpersist()
+
     iterations = fitted.summary.totalIterations
     log.info("Fitted %d rows in %d iterations (cap %d)", count, iterations, max_iterations)
     if iterations >= max_iterations:
@@ -122,19 +121,19 @@ def fit_logistic(
 def _on_principal_axes(
     vectors: DataFrame, width: int, count: int
 ) -> tuple[DataFrame | None, np.ndarray]:
-    """The rows with ``_axes``, their coordinates on the axes along which they vary, and those axes.
+    """The rows with ``features`` as coordinates on the axes along which they vary, and those axes.
 
     A rotation changes neither the loss nor the penalty, so the minimum stays the same. But totals
     such as revenue, cost and quantity are nearly collinear, and on uncorrelated inputs the solver
     needs about a fifth of the passes. There are no rows if every feature is constant.
     """
-    rotation = PCA(k=width, inputCol="_scaled", outputCol="_rotated").fit(vectors)
+    rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(vectors)
     variances = rotation.explainedVariance.toArray() * width
     kept = np.flatnonzero(variances > max(_NEGLIGIBLE_SPREAD / count, _ROUNDING_NOISE))
     axes = rotation.pc.toArray()[:, kept]
     if not kept.size:
         return None, axes
-    slicer = VectorSlicer(inputCol="_rotated", outputCol="_axes", indices=kept.tolist())
+    slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=kept.tolist())
     return slicer.transform(rotation.transform(vectors)), axes
 
 

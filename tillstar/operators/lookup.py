@@ -67,5 +67,7 @@ def _salts(key: str, salts_by_key: dict) -> Column:
     """How many salts each row's key has: 1 unless it is listed."""
     if not salts_by_key:
         return F.lit(1)
-    listed = F.map_from_arrays(F.lit(list(salts_by_key)), F.lit(list(salts_by_key.values())))
-    return F.when(F.col(key).isin(list(salts_by_key)), F.element_at(listed, F.col(key))).otherwise(1)
+    hot, salts = list(salts_by_key), list(salts_by_key.values())
+    listed = F.element_at(F.map_from_arrays(F.lit(hot), F.lit(salts)), F.col(key))
+    # A map is searched from its start, so the hash set of ``isin`` spares all other rows that.
+    return F.when(F.col(key).isin(hot), listed).otherwise(1)

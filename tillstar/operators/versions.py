@@ -32,4 +32,5 @@ def with_merge_action(
     applied = versions.select(key, F.lit(INSERTED).alias("_applied"))
     known = replaced.select(key, F.lit(UPDATED).alias("_known"))
     action = F.coalesce("_known", "_applied", F.lit(KEPT)).alias("merge_action")
-    return merged.join(applied, key, "left").join(known, key, "left").select(*merged.columns, action)
+    marked = merged.join(applied, key, "left").join(known, key, "left")
+    return marked.select(*merged.columns, action)

@@ -126,7 +126,7 @@ def feature_coefficients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def churn_leakage_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Weights and ROC AUC without and with recency as a feature, to show what leakage looks like."""
+    """Weights and ROC AUC without and with recency as a feature, to show what leakage does."""
     customers = labelled_customers(spark, source)
     honest, leaking = run_together(
         spark,

@@ -137,7 +137,7 @@ def features_from_enriched(
 ) -> DataFrame:
     """The feature table from enriched sales alone, or its rows for the customers in ``only``."""
     listed = ("region", "loyalty_tier", *(() if approximate else _DIVERSITY.values()))
-    codes = Codebook.learn(dict.fromkeys(listed, enriched))
+    codes = Codebook.learn(enriched.select(*listed))
     tier = codes.choose("loyalty_tier", F.max).alias("loyalty_tier")
     aggregates = [*purchase_aggregates(codes, approximate), primary_region(enriched, codes), tier]
     sales = enriched if only is None else matching(enriched, only, "customer_id", "transaction_id")
@@ -146,7 +146,7 @@ def features_from_enriched(
 
 def features_from_star(star: Star) -> DataFrame:
     """The feature table from the raw star; the customer table joins after the aggregation."""
-    codes = _codebook(star, "region", *_DIVERSITY.values())
+    codes = Codebook.learn(*star.domains("region", *_DIVERSITY.values()))
     sales = codes.encode(booked(star.sales("region", *PURCHASE_ATTRIBUTES)))
     region = primary_region(star.sales(), codes)
     customers = per_customer(sales, *purchase_aggregates(codes), region)
@@ -156,7 +156,7 @@ def features_from_star(star: Star) -> DataFrame:
 
 def numeric_features(star: Star) -> DataFrame:
     """The feature table without tier and region, for which stores and customers are not read."""
-    codes = _codebook(star, *_DIVERSITY.values())
+    codes = Codebook.learn(*star.domains(*_DIVERSITY.values()))
     sales = codes.encode(booked(star.sales(*PURCHASE_ATTRIBUTES)))
     return as_of(per_customer(sales, *purchase_aggregates(codes)), snapshot_date(star.sales()))
 
@@ -184,7 +184,7 @@ def promotion_features(spark: SparkSession, source: Source) -> DataFrame:
 def diversity_features(spark: SparkSession, source: Source, approximate: bool = False) -> DataFrame:
     """Numbers of categories, brands, stores and promotion types that each customer has used."""
     star = open_star(spark, source)
-    codes = Codebook() if approximate else _codebook(star, *_DIVERSITY.values())
+    codes = Codebook() if approximate else Codebook.learn(*star.domains(*_DIVERSITY.values()))
     sales = codes.encode(star.sales("category", "brand", "promotion_type"))
     return per_customer(sales, *diversity_aggregates(codes, approximate))
 
@@ -192,7 +192,7 @@ def diversity_features(spark: SparkSession, source: Source, approximate: bool =
 def static_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's loyalty tier and primary region, the first in which they bought."""
     star = open_star(spark, source)
-    codes = _codebook(star, "region")
+    codes = Codebook.learn(*star.domains("region"))
     regions = per_customer(codes.encode(star.sales("region")), primary_region(star.sales(), codes))
     customers = star.describe_totals(regions, "customer_id", "loyalty_tier")
     return customers.select("customer_id", "loyalty_tier", "primary_region")
@@ -215,7 +215,3 @@ def features_with_customers(spark: SparkSession, source: Source) -> DataFrame:
         "customer_id", "transaction_count", "total_revenue", RECENCY, "churn_label"
     )
     return star.table(CUSTOMERS).join(activity, "customer_id", "left")
-
-
-def _codebook(star: Star, *columns: str) -> Codebook:
-    return Codebook.learn({column: star.table_with(column) for column in columns})

@@ -147,7 +147,8 @@ def treated_store_totals(sales: DataFrame, tier: str, hot: Sequence[int | None])
 
 def _summaries(spark: SparkSession, source: Source, keys: Sequence[str]) -> DataFrame:
     sales = open_star(spark, source).sales()
-    return stack("key_column", {key: skew.skew_summary(skew.key_counts(sales, key)) for key in keys})
+    summaries = {key: skew.skew_summary(skew.key_counts(sales, key)) for key in keys}
+    return stack("key_column", summaries)
 
 
 def _with_revenue(stores: DataFrame) -> DataFrame:

@@ -148,12 +148,13 @@ def top_customers(spark: SparkSession, source: Source, k: int = TOP) -> DataFram
     """The ``k`` customers with the highest net revenue, listed or not, with their attributes."""
     star = open_star(spark, source)
     order = highest_first("customer_id")
+    revenue = rounded_amount("net").alias("total_net_revenue")
     per_customer = (
         measured_sales(star)
-        .where(F.col("customer_id").isNotNull())
+        .dropna(subset="customer_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("transaction_count"), *totals("net"))
-        .select("customer_id", "transaction_count", rounded_amount("net").alias("total_net_revenue"))
+        .select("customer_id", "transaction_count", revenue)
     )
     best = materialize(per_customer.orderBy(*order).limit(k), "top-customers")
     # An outer join would shuffle every customer; a filter on k ids reaches the table's files.

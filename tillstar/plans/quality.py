@@ -80,7 +80,9 @@ def with_status(star: Star) -> DataFrame:
         is_missing |= F.col(name).isNull()
     is_bad = (F.col("quantity") <= 0) | (price < _MIN_PRICE)
     status = F.coalesce(
-        F.when(is_missing, "missing_value"), "unknown_key", F.when(is_bad, "bad_amount"), F.lit(VALID)
+        F.when(is_missing, "missing_value"),
+        F.col("unknown_key"),
+        F.when(is_bad, "bad_amount").otherwise(VALID),
     )
     return with_unknown_key(star, star.sales()).withColumn("status", status).drop("unknown_key")
 

@@ -1,4 +1,4 @@
-"""Slices of the booked amounts, which are rounded per sale and therefore add up without rounding."""
+"""Slices of the booked amounts, which are rounded per sale and so add up exactly."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -51,7 +51,8 @@ def daily_segment_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def promotion_margin_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Discount, margin and loss-making sales per category and promotion type."""
-    sales = open_star(spark, source).sales("category", "unit_cost", "promotion_type", "discount_pct")
+    star = open_star(spark, source)
+    sales = star.sales("category", "unit_cost", "promotion_type", "discount_pct")
     rate = rounded_ratio(F.sum("gross_margin"), F.sum("net_revenue"), 4)
     return (
         booked(sales)

@@ -122,7 +122,8 @@ key_counts AS (
         FROM fact_sales
     )
     UNPIVOT INCLUDE NULLS (
-        key_value FOR key_column IN (store_id, product_id, customer_id, promotion_id, transaction_date)
+        key_value
+        FOR key_column IN (store_id, product_id, customer_id, promotion_id, transaction_date)
     )
     GROUP BY ALL
 ),

@@ -161,7 +161,9 @@ def store_reach_approx(spark: SparkSession, source: Source, error: float = 0.05)
     )
 
 
-def store_basket_percentiles(spark: SparkSession, source: Source, accuracy: int = 2000) -> DataFrame:
+def store_basket_percentiles(
+    spark: SparkSession, source: Source, accuracy: int = 2000
+) -> DataFrame:
     """Median, 90th and 99th percentile of a sale's net per store, from mergeable sketches.
 
     Each is a net that occurs, at a rank within ``1 / accuracy`` of the store's priced sales.

@@ -126,7 +126,7 @@ def sales(spark: SparkSession, size: StarSize, hot_share: float = HOT_SHARE) ->
 
 
 def with_hot_store(rows: DataFrame, store: int = HOT_STORE, share: float = HOT_SHARE) -> DataFrame:
-    """Move a random ``share`` of sales to ``store``, adding ``is_moved`` and ``original_store_id``."""
+    """Move a random ``share`` of sales to ``store``, noting which and where they came from."""
     is_moved = chance("transaction_id", "moved", share)
     original = F.col("store_id")
     return rows.withColumns(
@@ -175,13 +175,16 @@ def generate_sales(spark: SparkSession, source: Source) -> DataFrame:
 def inject_hot_store(
     spark: SparkSession, source: Source, store: int = HOT_STORE, share: float = HOT_SHARE
 ) -> DataFrame:
-    """Each sale's store before and after moving a share to one store, to test under heavier skew."""
+    """Each sale's store before and after moving a share to one store, to test heavier skew."""
     moved = with_hot_store(open_star(spark, source).sales(), store, share)
     return moved.select("transaction_id", "original_store_id", "store_id", "is_moved")
 
 
 def inject_churn(
-    spark: SparkSession, source: Source, fraction: float = CHURNER_SHARE, cutoff: date = CHURN_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    fraction: float = CHURNER_SHARE,
+    cutoff: date = CHURN_CUTOFF,
 ) -> DataFrame:
     """The source's sales with churn planted, to test that features and model pick it up."""
     return with_churn(open_star(spark, source).sales(), fraction, cutoff)

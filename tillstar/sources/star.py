@@ -1,16 +1,15 @@
 """The sales star: one fact table and four dimensions, wherever they are stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.lookup import lookup
+from tillstar.operators.lookup import fits_broadcast, lookup
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import DIMENSIONS, SALES, checked, columns_of
 from tillstar.sources.warehouse import Warehouse, is_warehouse
 
-# Customers come first: that join is the one that shuffles, and sales are still narrow then.
-_JOIN_ORDER = ("customer_id", "store_id", "product_id", "promotion_id")
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class Star:
@@ -30,9 +29,9 @@ class Star:
             self._opened[name] = checked(name, self._read(name))
         return self._opened[name]
 
-    def table_with(self, column: str) -> DataFrame:
-        """The dimension that holds an attribute, or the fact for one of its own columns."""
-        return self.table(next(t for t in (SALES, *DIMENSIONS.values()) if column in columns_of(t)))
+    def domains(self, *columns: str) -> list[DataFrame]:
+        """Where columns take their values from: a dimension, or the fact for one of its own."""
+        return [self.table(table).select(*own) for table, own in _by_table(columns).items()]
 
     def check(self) -> "Star":
         """Open the fact and all dimensions now, so that a job stops before it writes anything."""
@@ -44,21 +43,28 @@ class Star:
         """Every sale with the named dimension attributes, null where its key does not resolve."""
         return self.describe(self.table(SALES), *attributes)
 
-    def describe(self, sales: DataFrame, *attributes: str) -> DataFrame:
+    def describe(
+        self, sales: DataFrame, *attributes: str, arrange: Arrangement | None = None
+    ) -> DataFrame:
         """Add attributes to any rows of sales, joining only the dimensions that hold them.
 
-        A stream cannot be sampled, so its hot keys are taken from the sales that the star holds.
+        Everything that shuffles happens while the rows are still narrow: first the joins to large
+        dimensions, then ``arrange``, whose partitioning the remaining broadcast joins preserve. A
+        stream cannot be sampled, so its hot keys are taken from the sales that the star holds.
         """
-        profile = self.table(SALES) if sales.isStreaming else sales
-        unresolved = list(attributes)
-        for key in _JOIN_ORDER:
-            wanted = [name for name in unresolved if name in columns_of(DIMENSIONS[key])[1:]]
-            if wanted:
-                dimension = self.table(DIMENSIONS[key]).select(key, *wanted)
-                sales = lookup(sales, dimension, key, "transaction_id", profile)
-                unresolved = [name for name in unresolved if name not in wanted]
-        if unresolved:
-            raise ValueError(f"no dimension has the attributes {unresolved}")
+        wanted = _by_table(attributes)
+        dimensions = {
+            key: self.table(table).select(key, *wanted[table])
+            for key, table in DIMENSIONS.items()
+            if table in wanted
+        }
+        large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+        profile = self.table(SALES) if large and sales.isStreaming else sales
+        for key in large:
+            sales = lookup(sales, dimensions.pop(key), key, "transaction_id", profile)
+        sales = arrange(sales) if arrange else sales
+        for key, dimension in dimensions.items():
+            sales = lookup(sales, dimension, key, "transaction_id")
         return sales
 
     def describe_totals(self, totals: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -76,3 +82,13 @@ def open_star(spark: SparkSession, source: Source) -> Star:
     if is_warehouse(spark, source):
         return Star(Warehouse(spark, source).read)
     return Star(Delivery(spark, source).read)
+
+
+def _by_table(columns: Iterable[str]) -> dict[str, list[str]]:
+    found: dict[str, list[str]] = {}
+    for column in columns:
+        holders = [table for table in (SALES, *DIMENSIONS.values()) if column in columns_of(table)]
+        if not holders:
+            raise ValueError(f"no table of the star has the column {column}")
+        found.setdefault(holders[0], []).append(column)
+    return found

@@ -36,6 +36,11 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
     return (Location(spark, str(folder)) / _NOTES).exists()
 
 
+def gather_dates(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together, so that a date gets few files and a huge one several."""
+    return _rebalanced(rows, SALE_DATE)
+
+
 class Warehouse:
     """The tables under ``folder``, or under a fresh scratch folder if there is none.
 
@@ -83,16 +88,19 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.location(table).path)
         self._publish(table, note)
 
-    def write_by_date(self, table: str, rows: DataFrame) -> None:
-        """Store a table partitioned by sale date, replacing all earlier dates and the schema."""
+    def write_by_date(self, table: str, rows: DataFrame, gathered: bool = False) -> None:
+        """Store a table partitioned by sale date, replacing all earlier dates and the schema.
+
+        Say if the rows are ``gathered`` by ``gather_dates`` already, to save a shuffle.
+        """
         note = self._begin(table, rows, by_date=True)
-        self._write_dates(table, rows, "static")
+        self._write_dates(table, rows if gathered else gather_dates(rows), "static")
         self._publish(table, note)
 
     def write_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Store a table hashed into sorted buckets, so that joins on ``key`` need no shuffle."""
         note = self._begin(table, rows, bucket_key=key, buckets=buckets)
-        writer = _gathered(rows, buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer = _rebalanced(rows, buckets, key).write.bucketBy(buckets, key).sortBy(key)
         name, path = self.catalog_name(table), self.location(table).path
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         self._publish(table, note)
@@ -108,7 +116,7 @@ class Warehouse:
         """A writer that appends a stream exactly once to a table partitioned by sale date."""
         note = self._begin(table, stream, streamed=True)
         self._note(table).write_json(note | {"ready": True})
-        writer = _gathered(stream, SALE_DATE).writeStream.format("parquet").partitionBy(SALE_DATE)
+        writer = stream.writeStream.format("parquet").partitionBy(SALE_DATE)
         return writer.option("path", self.location(table).path)
 
     def update(self, table: str, rows: DataFrame, dates: Collection[date] | None = None) -> None:
@@ -152,10 +160,10 @@ class Warehouse:
                 partition = f"{self.catalog_name(table)} PARTITION ({SALE_DATE} = DATE '{day}')"
                 nothing = rows.drop(SALE_DATE).limit(0)
                 self.spark.sql(f"INSERT OVERWRITE {partition} TABLE {{nothing}}", nothing=nothing)
-        self._write_dates(table, rows, "dynamic")
+        self._write_dates(table, gather_dates(rows), "dynamic")
 
     def _write_dates(self, table: str, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = _gathered(rows, SALE_DATE).write.partitionBy(SALE_DATE).mode("overwrite")
+        writer = rows.write.partitionBy(SALE_DATE).mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location(table).path)
 
     def _begin(self, table: str, rows: DataFrame, **layout) -> dict:
@@ -201,12 +209,8 @@ class Warehouse:
         return self.root / _NOTES / f"{_plain_name(table)}.pending.json"
 
 
-def _gathered(rows: DataFrame, *partitioning: int | str) -> DataFrame:
-    """Bring the rows of one date or bucket together, so that each gets few files.
-
-    Unlike ``repartition``, rebalancing cuts an oversized one into several tasks. It needs adaptive
-    execution.
-    """
+def _rebalanced(rows: DataFrame, *partitioning: int | str) -> DataFrame:
+    """Like ``repartition``, but adaptive execution cuts an oversized partition into several."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return rows.hint("rebalance", *partitioning)
     return rows.repartition(*partitioning)

@@ -41,7 +41,9 @@ CATCH_UP = Pace()
 class StreamJob:
     """A stream from a delivery folder into one warehouse table."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, table: str, pace: Pace):
+    def __init__(
+        self, spark: SparkSession, source: str, target: str | None, table: str, pace: Pace
+    ):
         self.spark = spark
         self.table = table
         self.pace = pace
@@ -93,7 +95,7 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         wanted = _DISK_STATE if large_state else {}
-        unset = {name: value for name, value in wanted.items() if not self.spark.conf.get(name, None)}
+        unset = {name: wanted[name] for name in wanted if not self.spark.conf.get(name, None)}
         with scoped_settings(self.spark, unset):
             query = writer.start(checkpointLocation=self.warehouse.checkpoint(self.table).path)
         try:

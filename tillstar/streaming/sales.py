@@ -6,6 +6,7 @@ from tillstar.jobs.load import stored_sales
 from tillstar.jobs.refresh import latest_sales, merge_dates, replaced_sales
 from tillstar.plans.enrichment import enrich
 from tillstar.sources.schemas import SALES, SALES_FEED
+from tillstar.sources.warehouse import gather_dates
 from tillstar.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LIVE_ENRICHED_SALES = "live_enriched_sales"
@@ -19,7 +20,7 @@ def stream_enrich_sales(
     The file sink lists the files of each committed batch, so a sale appears exactly once.
     """
     job = StreamJob(spark, source, target, LIVE_ENRICHED_SALES, pace)
-    enriched = enrich(job.star, job.sales())
+    enriched = enrich(job.star, job.sales(), arrange=gather_dates)
     return job.run(job.warehouse.append_by_date(job.table, enriched))
 
 
