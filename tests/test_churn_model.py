@@ -1,6 +1,7 @@
 """The model reports and jobs against a NumPy fit of customers that SQL selects and labels."""
 
 import logging
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, database, final_plan, frame, rows_of, sale, star_of
+from tests.odd_rows import LAST_DAY, odd_tables
+from tests.support import (
+    assert_same_rows,
+    database,
+    deliver,
+    final_plan,
+    frame,
+    rows_of,
+    sale,
+    star_of,
+)
 from tillstar.jobs.churn import (
     MODEL,
     score_customers,
@@ -222,6 +233,39 @@ def test_revenue_at_risk_weighs_revenue_by_probability(spark, typical, customers
         assert row.revenue_at_risk == pytest.approx(tier.best @ tier.total_revenue, rel=1e-3)
 
 
+def test_the_backtest_scores_the_past_against_what_happened_later(spark, odd, tmp_path):
+    tables = odd_tables()
+    cutoff = LAST_DAY - timedelta(days=61)
+    earlier = [row for row in tables["fact_sales"] if row["transaction_date"] <= cutoff]
+    back = {row["customer_id"] for row in tables["fact_sales"] if row["transaction_date"] > cutoff}
+    past = labelled(deliver(tmp_path, tables | {"fact_sales": earlier}))
+    churned = np.array([key not in back for key in past.index], int)
+
+    def quality(scores: pd.Series) -> tuple:
+        measures = (brute_force.roc_auc, brute_force.average_precision)
+        return len(past), int(churned.sum()), *(how(scores.to_numpy(), churned) for how in measures)
+
+    expected = [("model", *quality(past.best)), ("recency", *quality(past[RECENCY]))]
+    assert_same_rows(churn_model.churn_backtest(spark, odd), expected, tolerance=1e-3)
+
+
+def test_lift_of_a_known_ranking(spark):
+    rows = [(key, int(key in (0, 1, 2, 19)), 0.9 if key < 3 else 0.1) for key in range(20)]
+    scored = frame(spark, reversed(rows), "customer_id long, churn_label int, probability double")
+    assert rows_of(churn_model.lift_by_decile(scored)) == [
+        (1, 2, 2, 0.9, 1.0, 5.0, 0.5),
+        (2, 2, 1, 0.5, 0.5, 2.5, 0.75),
+        *((decile, 2, 0, 0.1, 0.0, 0.0, 0.75) for decile in range(3, 10)),
+        (10, 2, 1, 0.1, 0.5, 2.5, 1.0),
+    ]
+
+
+def test_the_riskiest_test_customers_churn_most(spark, typical, customers):
+    deciles = churn_model.churn_lift_by_decile(spark, typical).collect()
+    assert sum(row.customers for row in deciles) == pytest.approx(0.2 * len(customers), abs=1)
+    assert deciles[0].lift > 2 and deciles[-1].lift < 0.5 and deciles[-1].churners_caught == 1
+
+
 def test_training_stops_on_a_single_class(spark):
     star = star_of(spark, fact_sales=[sale(1)], dim_product=[{"product_id": 1, "unit_cost": 2.0}])
     with pytest.raises(ValueError, match="two classes"):

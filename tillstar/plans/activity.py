@@ -1,9 +1,13 @@
 """When customers are active, and the absences in between, under the inactivity rule for churn."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import rounded_amount, rounded_ratio
 from tillstar.plans.features import CHURN_DAYS, date_aggregates, snapshot_date
+from tillstar.plans.metrics import measured_sales, totals
 from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.star import Source, open_star
 
@@ -46,18 +50,58 @@ def purchase_spans(sales: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     return sales.groupBy("customer_id", period).agg(*date_aggregates())
 
 
-def absences(spans: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+def absences(spans: DataFrame, snapshot: date | None, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Every gap of more than ``churn_days`` in ``purchase_spans``.
 
-    A gap runs to the customer's next purchase, or without a comeback to the latest sale of all.
+    A gap runs to the customer's next purchase, or without a comeback to the ``snapshot``.
     """
-    snapshot = F.lit(snapshot_date(spans, "last_purchase_date")).cast("date")
     in_order = Window.partitionBy("customer_id").orderBy("period")
     comeback = F.lead("first_purchase_date").over(in_order).alias("comeback_date")
-    gap = F.datediff(F.coalesce("comeback_date", snapshot), "last_purchase_date")
+    end = F.coalesce("comeback_date", F.lit(snapshot))
     return (
         spans.dropna(subset="customer_id")
         .select("customer_id", "last_purchase_date", comeback)
-        .withColumn("gap_days", gap)
+        .withColumn("gap_days", F.datediff(end, "last_purchase_date"))
         .where(F.col("gap_days") > churn_days)
     )
+
+
+def comeback_rate_by_month(
+    spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS
+) -> DataFrame:
+    """How often the inactivity rule cried wolf, by the month in which it declared a churn.
+
+    A high rate of comebacks means that ``churn_days`` is too short. Recent months have had less
+    time for them.
+    """
+    sales = open_star(spark, source).sales()
+    gaps = absences(purchase_spans(sales, churn_days), snapshot_date(sales), churn_days)
+    declared = F.date_add("last_purchase_date", churn_days + 1)
+    return gaps.groupBy(F.trunc(declared, "month").alias("churn_month")).agg(
+        F.count("*").alias("churns"),
+        F.count("comeback_date").alias("comebacks"),
+        rounded_ratio(F.count("comeback_date"), F.count("*"), 4).alias("comeback_rate"),
+    )
+
+
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later one, for how much.
+
+    It shows churn without any cutoff. Sales shrink to one row per customer and month first, so no
+    window holds more rows than there are months.
+    """
+    month = F.trunc(SALE_DATE, "month").alias("month")
+    age = F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    return (
+        measured_sales(open_star(spark, source))
+        .dropna(subset="customer_id")
+        .groupBy("customer_id", month)
+        .agg(*totals("net"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", age)
+        .agg(F.count("*").alias("buyers"), *totals("net"))
+        .withColumn("retention_rate", rounded_ratio(F.col("buyers"), cohort_size, 4))
+        .withColumn("total_net_revenue", rounded_amount("net"))
+        .drop("net")
+    )

@@ -6,13 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import from_cents, rounded_ratio, to_cents
+from tillstar.functions.money import from_cents, quotient, rounded_ratio, to_cents
 from tillstar.operators.curves import ranking_quality
 from tillstar.operators.encoding import Indicators
 from tillstar.operators.frames import stack
 from tillstar.operators.logistic import LogisticModel, fit_logistic, require_two_classes
+from tillstar.operators.ordering import numbered
 from tillstar.operators.sampling import TEST, TRAIN, class_sizes, sample_rows, split_by_class
-from tillstar.plans.features import RECENCY, features_from_star, numeric_features
+from tillstar.plans.features import (
+    CHURN_DAYS,
+    RECENCY,
+    features_from_star,
+    numeric_features,
+    recency_features,
+    snapshot_date,
+)
 from tillstar.plans.training_data import (
     LABEL,
     MODEL_FEATURES,
@@ -24,6 +32,7 @@ from tillstar.plans.training_data import (
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
+from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, open_star
 
@@ -145,6 +154,64 @@ def churn_leakage_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def churn_backtest(spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """How well an earlier model, and recency alone, foretold who counts as churned today.
+
+    The ordinary evaluation takes features and label from the same sales. Here the model is trained
+    and applied as of the last day on which a customer who is churned now can have bought, so
+    nothing that decides the outcome is visible to either score.
+    """
+    star = open_star(spark, source)
+    today = F.lit(snapshot_date(star.sales())).cast("date")
+    past = star.with_sales(star.sales().where(F.datediff(today, SALE_DATE) > churn_days))
+    customers = labelled_customers(spark, past)
+    model = fit_logistic(customers, MODEL_FEATURES, LABEL)
+
+    scorers = {"model": model.logit(), "recency": F.col(RECENCY).cast("double")}
+    outcomes = recency_features(spark, star, churn_days).select("customer_id", LABEL)
+    scores = (
+        customers.select("customer_id", *(score.alias(name) for name, score in scorers.items()))
+        .join(outcomes, "customer_id")
+        .unpivot(LABEL, list(scorers), "scorer", "value")
+    )
+    quality = ranking_quality(scores, "value", LABEL, ["scorer"])
+    return quality.withColumnsRenamed({"row_count": "customers", "positives": "churners"})
+
+
+def lift_by_decile(scored: DataFrame) -> DataFrame:
+    """Predicted and actual churn in each tenth of the customers, by falling ``probability``."""
+    sizes = class_sizes(scored, LABEL)
+    everyone, churners = F.lit(sum(sizes.values())), F.lit(sizes.get(1, 0))
+    riskiest_first = scored.withColumn("safety", -F.col("probability"))
+    ranked = numbered(riskiest_first, ["safety", "customer_id"], "rank")
+    decile = quotient((F.col("rank") - 1) * 10, everyone).cast("int") + 1
+    # The window sees ten rows.
+    caught = F.sum("churners").over(Window.orderBy("decile"))
+    return (
+        ranked.groupBy(decile.alias("decile"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum(LABEL).alias("churners"),
+            F.round(F.avg("probability"), 4).alias("predicted_rate"),
+            rounded_ratio(F.sum(LABEL), F.count("*"), 4).alias("churn_rate"),
+            F.round(F.try_divide(F.avg(LABEL) * everyone, churners), 2).alias("lift"),
+        )
+        .withColumn("churners_caught", rounded_ratio(caught, churners, 4))
+    )
+
+
+def churn_lift_by_decile(spark: SparkSession, source: Source) -> DataFrame:
+    """What a campaign aimed at the riskiest tenths would reach, measured on test customers.
+
+    Predicted against actual rates also show whether the probabilities can be taken at face value,
+    as the revenue at risk takes them.
+    """
+    training = train(materialize(numeric_features(open_star(spark, source)), "features"))
+    held_out = training.customers.where(F.col("split") == TEST)
+    probability = training.model.probability().alias("probability")
+    return lift_by_decile(materialize(held_out.select("customer_id", LABEL, probability), "scores"))
+
+
 def threshold_costs(scored: DataFrame, intervention_cost: int, churn_cost: int) -> DataFrame:
     """What each whole-percent threshold would cost, from ``probability`` and the label.
 

@@ -33,6 +33,10 @@ class Star:
         """Where columns take their values from: a dimension, or the fact for one of its own."""
         return [self.table(table).select(*own) for table, own in _by_table(columns).items()]
 
+    def with_sales(self, sales: DataFrame) -> "Star":
+        """The same dimensions around other sales, such as those up to an earlier date."""
+        return Star(lambda name: sales if name == SALES else self.table(name))
+
     def check(self) -> "Star":
         """Open the fact and all dimensions now, so that a job stops before it writes anything."""
         for name in (SALES, *DIMENSIONS.values()):

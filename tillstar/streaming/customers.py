@@ -51,4 +51,8 @@ def stream_churn_alerts(
     A late sale inside an absence shortens, splits or withdraws its alert.
     """
     job = StreamJob(spark, source, target, LIVE_CHURN_ALERTS, pace)
-    return job.keep_current(purchase_spans(job.sales()), absences, large_state=True)
+
+    def alerts(spans: DataFrame) -> DataFrame:
+        return absences(spans, snapshot_date(spans, "last_purchase_date"))
+
+    return job.keep_current(purchase_spans(job.sales()), alerts, large_state=True)
