@@ -38,6 +38,7 @@ from tillstar.plans import (
 )
 from tillstar.reporting import log
 from tillstar.session import start_session
+from tillstar.sources.warehouse import TableNotReady
 from tillstar.streaming import customers, dashboards, sales
 from tillstar.streaming.runner import Pace
 
@@ -95,7 +96,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = start_session(f"tillstar {function.__name__}")
-    result = function(spark, **arguments)
+    try:
+        result = function(spark, **arguments)
+    except (ValueError, FileExistsError, TableNotReady) as refusal:
+        raise SystemExit(f"tillstar: {refusal}") from refusal
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)

@@ -10,25 +10,34 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; the library also runs in a session that someone else built.
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
 def start_session(
     name: str = "tillstar", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults; ``spark-submit`` usually names the master."""
-    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Return a session with the library's defaults; ``spark-submit`` usually names the master.
+
+    No result depends on them, so the library also runs in a session that someone else built.
+    """
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    # Spark would list a table's date folders with one task each.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for setting, value in not_yet_set(spark, listing).items():
+        spark.conf.set(setting, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session's owner has made no choice."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

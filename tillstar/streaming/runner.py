@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.session import scoped_settings
+from tillstar.session import not_yet_set, scoped_settings
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import SALES
 from tillstar.sources.scratch import temporary_copy
@@ -94,9 +94,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        wanted = _DISK_STATE if large_state else {}
-        unset = {name: wanted[name] for name in wanted if not self.spark.conf.get(name, None)}
-        with scoped_settings(self.spark, unset):
+        state_settings = not_yet_set(self.spark, _DISK_STATE) if large_state else {}
+        with scoped_settings(self.spark, state_settings):
             query = writer.start(checkpointLocation=self.warehouse.checkpoint(self.table).path)
         try:
             query.awaitTermination()
