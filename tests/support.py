@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
@@ -122,6 +123,30 @@ def assert_matches_statement(result: DataFrame, name: str, source: str, **option
         assert_same_rows(result, expected.fetchall(), **options)
 
 
+def run_side_by_side(
+    spark: SparkSession, checks: Mapping[Hashable, Callable[[SparkSession], None]]
+) -> dict[Hashable, Future]:
+    """Run each check in a session of its own. On small data they mostly wait for the scheduler."""
+
+    def run(check: Callable[[SparkSession], None]) -> None:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        before = session.conf.getAll
+        check(session)
+        assert session.conf.getAll == before
+
+    current = spark.conf.getAll
+    settings = {name: current[name] for name in filter(spark.conf.isModifiable, current)}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {key: pool.submit(run, check) for key, check in checks.items()}
+
+
+def selected_parameters(request: pytest.FixtureRequest, test: Callable) -> list[dict]:
+    """The parameters of those cases of a test that this run has selected."""
+    return [item.callspec.params for item in request.session.items if item.function is test]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()
@@ -155,9 +180,7 @@ def stopped_in(owner: type, method: str, when: Callable[..., bool], after: bool
 
 def forget_catalog(spark: SparkSession, target: str) -> None:
     """Remove a warehouse's catalog entries but not its files, as a new session would find it."""
-    database = Warehouse(spark, target).database
-    for table in spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
-        spark.sql(f"DROP TABLE {database}.{table.tableName}")
+    spark.sql(f"DROP DATABASE {Warehouse(spark, target).database} CASCADE")
 
 
 def _same(ours, theirs, tolerance: float) -> bool:

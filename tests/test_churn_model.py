@@ -88,7 +88,7 @@ def odd_customers(odd) -> pd.DataFrame:
 
 def test_equal_recencies_are_labelled_by_id(spark):
     rows = frame(spark, [(key, 0) for key in range(1, 9)], f"customer_id long, {RECENCY} int")
-    churned = training_data.with_rank_label(rows).where("churn_label = 1")
+    churned = rows.where(training_data.rank_label(rows) == 1)
     assert sorted(row.customer_id for row in churned.collect()) == [7, 8]
 
 

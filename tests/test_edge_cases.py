@@ -1,10 +1,11 @@
 """Every command copes with a delivery that has no rows."""
 
 import inspect
+from functools import partial
 
 import pytest
 
-from tests.support import deliver
+from tests.support import deliver, run_side_by_side, selected_parameters
 from tillstar import cli
 from tillstar.jobs import churn, sales_to_churn
 from tillstar.plans import churn_model
@@ -14,15 +15,21 @@ COMMANDS = [run for run in cli.commands() if "source" in inspect.signature(run).
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return deliver(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.__name__)
-def test_no_rows(spark, empty, command):
-    if command.__module__ in NEED_TWO_CLASSES:
-        with pytest.raises(ValueError, match="two classes"):
-            command(spark, empty)
-    else:
-        # Only summaries per table or per key column still have rows.
-        assert len(command(spark, empty).collect()) <= 6
+def outcomes(request, spark, tmp_path_factory) -> dict:
+    empty = deliver(tmp_path_factory.mktemp("empty"), {})
+
+    def check(command, session) -> None:
+        if command.__module__ in NEED_TWO_CLASSES and command is not churn.standardize_features:
+            with pytest.raises(ValueError, match="two classes"):
+                command(session, empty)
+        else:
+            # Only summaries per table or per key column still have rows.
+            assert len(command(session, empty).collect()) <= 6
+
+    commands = [case["command"] for case in selected_parameters(request, test_no_rows)]
+    return run_side_by_side(spark, {command: partial(check, command) for command in commands})
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_no_rows(outcomes, command):
+    outcomes[command].result()

@@ -18,6 +18,10 @@ def matrix_frame(spark, inputs: np.ndarray, labels: np.ndarray):
     return frame(spark, rows, ", ".join(f"{name} double" for name in names) + ", label int"), names
 
 
+def with_split(rows):
+    return rows.withColumn("split", split_by_class(rows, "label", "id", 0.2, seed=42))
+
+
 def test_a_sample_depends_on_keys_and_seed_only(spark):
     rows = spark.range(40_000)
     sample = sample_rows(rows, "id", 0.1, seed=1)
@@ -32,15 +36,15 @@ def test_a_sample_depends_on_keys_and_seed_only(spark):
 )
 def test_a_split_takes_its_share_of_each_class(spark, negatives, positives, for_testing):
     rows = spark.range(negatives + positives).selectExpr("id", f"int(id < {positives}) AS label")
-    split = split_by_class(rows, "label", "id", 0.2, seed=42)
+    split = with_split(rows)
     assert dict(split.where("split = 'test'").groupBy("label").count().collect()) == for_testing
     assert_same_rows(split.drop("split"), rows)
 
 
 def test_a_split_ignores_row_order_and_id_order(spark):
     rows = spark.range(5000).selectExpr("id", "int(id % 4 = 0) AS label")
-    split = split_by_class(rows, "label", "id", 0.2, seed=42)
-    assert_same_rows(split, split_by_class(rows.orderBy(F.desc("id")), "label", "id", 0.2, seed=42))
+    split = with_split(rows)
+    assert_same_rows(split, with_split(rows.orderBy(F.desc("id"))))
     assert split.where("split = 'test' AND id < 2500").count() == pytest.approx(500, abs=60)
 
 

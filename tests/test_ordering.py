@@ -56,14 +56,14 @@ def test_a_hot_group_is_spread_over_tasks(spark, rows):
 
 @pytest.mark.parametrize("size", [0, 1, 4499, ROWS])
 def test_among_first_cuts_through_ties(rows, size):
-    first = rows.where(among_first(rows, ["at", "id"], size))
+    first = rows.where(among_first(rows, [rows.at, rows.id], size))
     assert_same_rows(first, rows.orderBy("at", "id").limit(size))
 
 
 def test_among_first_takes_its_own_size_from_each_group(rows):
     group = F.nullif(F.col("id") % 4, F.lit(3))
     sizes = {0: 700, 1: 0, None: 1500}
-    first = rows.where(among_first_by_group(rows, ["amount", "id"], group, sizes))
+    first = rows.where(among_first_by_group(rows, [rows.amount, rows.id], group, sizes))
     expected = [
         tuple(row)
         for value, size in sizes.items()
@@ -75,7 +75,7 @@ def test_among_first_takes_its_own_size_from_each_group(rows):
 def test_plans_stay_small_with_the_ranges_of_a_large_cluster(spark):
     rows = spark.range(40_000).selectExpr("id", "id % 3 AS at")
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "8192"}):
-        first = rows.where(among_first(rows, ["at", "id"], 1234))
+        first = rows.where(among_first(rows, [rows.at, rows.id], 1234))
         positions = numbered(rows, ["at", "id"], "position").where("position <= 1234")
         assert_same_rows(positions.drop("position"), first)
 

@@ -59,13 +59,23 @@ def test_an_unknown_attribute_is_refused(spark, tiny):
 
 def test_reports_run_alike_on_a_delivery_a_warehouse_and_the_catalog(spark, odd, target):
     build_sales_warehouse(spark, odd, target)
-    database = Warehouse(spark, target).database
-    by_name = Star(lambda name: spark.table(f"{database}.{name}"))
+    by_name = f"catalog:{Warehouse(spark, target).database}"
     expected = rows_of(revenue_by_region(spark, odd))
     assert rows_of(revenue_by_region(spark, target)) == expected
     assert rows_of(revenue_by_region(spark, by_name)) == expected
 
 
+def test_catalog_tables_may_have_32_bit_keys(spark, tiny):
+    session = spark.newSession()
+    delivered = open_star(session, tiny)
+    for name in ("dim_store", "dim_promotion"):
+        delivered.table(name).createTempView(name)
+    sales = delivered.sales()
+    sales.withColumn("store_id", sales.store_id.cast("int")).createTempView("fact_sales")
+    found = revenue_by_region(session, Star.in_catalog(session))
+    assert rows_of(found) == rows_of(revenue_by_region(spark, tiny))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     copy = materialize(spark.range(5), "numbers")
     assert_same_rows(copy, spark.range(5))

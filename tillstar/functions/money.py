@@ -10,7 +10,8 @@ So amounts are computed as whole numbers of
 
 A total in millicents would overflow on a large table, so it is carried as an *exact amount*: a
 struct of whole cents and leftover millicents that are summed apart. One sale may be worth up to
-9e13, the most that a double holds to the cent, and one total up to 4e16.
+9e13, the most that a double holds to the cent, and one total up to 4e16. Beyond that Spark
+raises an overflow error, provided that its default ANSI mode is on.
 """
 
 from pyspark.sql import Column

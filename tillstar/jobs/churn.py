@@ -17,7 +17,8 @@ from tillstar.plans.training_data import (
     TEST_FRACTION,
     complete_customers,
     model_input,
-    with_rank_label,
+    rank_label,
+    recencies,
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
@@ -100,7 +101,8 @@ def score_customers(spark: SparkSession, source: Source, target: str | None = No
     warehouse = Warehouse(spark, target)
     customers = stored_features(open_star(spark, source), warehouse)
     if not warehouse.has(MODEL):
-        labelled = with_rank_label(complete_customers(customers))
+        complete = complete_customers(customers)
+        labelled = complete.withColumn(LABEL, rank_label(recencies(complete)))
         warehouse.write(MODEL, fit_logistic(labelled, MODEL_FEATURES, LABEL).to_frame(spark))
 
     model = LogisticModel.from_frame(warehouse.read(MODEL))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import rebalanced
 from tillstar.operators.skew import key_counts
 from tillstar.plans.quality import VALID, with_status
 from tillstar.reporting import report
@@ -26,7 +27,7 @@ def validate_sales(spark: SparkSession, source: Source, target: str | None = Non
         spark,
         [
             lambda: warehouse.write(VALID_SALES, sales.where(is_valid).drop("status")),
-            lambda: warehouse.write(QUARANTINE, sales.where(~is_valid)),
+            lambda: warehouse.write(QUARANTINE, rebalanced(sales.where(~is_valid))),
         ],
     )
     valid = warehouse.read(VALID_SALES).select("transaction_id", F.lit(VALID).alias("status"))

@@ -1,4 +1,4 @@
-"""Small helpers for assembling DataFrames."""
+"""Small helpers for assembling and partitioning DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.session import shuffle_width
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name; a column that a frame lacks is null in its rows."""
@@ -19,6 +21,23 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def rebalanced(rows: DataFrame, *partitioning: int | str) -> DataFrame:
+    """Like ``repartition``, but adaptive execution merges small partitions and cuts huge ones."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *partitioning)
+    return rows.repartition(*partitioning or [shuffle_width(spark)])
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than the cluster can use, without a shuffle.
+
+    One task merges a sketch from every partition, so their number should not grow with the table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """At least one summary row as a DataFrame, handed over as Arrow to need no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import stack
+from tillstar.operators.frames import for_sketching, stack
 
 # A key at the smallest share of interest is expected this often in a sample.
 _SIGHTINGS_PER_HOT_KEY = 200
@@ -44,9 +44,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     are exact. Neither pass needs memory or shuffle that grows with the number of distinct values.
     """
     total = rows.count()
-    # One task merges a summary from every partition, so their number must not grow with the table.
-    partitions = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    summary = rows.select(*columns).coalesce(partitions).freqItems(list(columns), min_share)
+    summary = for_sketching(rows.select(*columns)).freqItems(list(columns), min_share)
 
     def counted(column: str, candidates: list) -> DataFrame:
         kept = rows.where(is_among(column, candidates))

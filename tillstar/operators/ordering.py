@@ -60,13 +60,13 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str]
     return running_totals(rows, order, {name: F.lit(1)}, by)
 
 
-def among_first(rows: DataFrame, order: Sequence[str], size: int) -> Column:
+def among_first(rows: DataFrame, order: Sequence[Column], size: int) -> Column:
     """A condition that holds for exactly the first ``size`` rows in a unique ``order``."""
     return among_first_by_group(rows, order, F.lit(0), {0: size})
 
 
 def among_first_by_group(
-    rows: DataFrame, order: Sequence[str], group: Column, sizes: Mapping[Any, int]
+    rows: DataFrame, order: Sequence[Column], group: Column, sizes: Mapping[Any, int]
 ) -> Column:
     """A condition that holds for exactly the first ``sizes[g]`` rows of each of a few groups.
 
@@ -74,22 +74,14 @@ def among_first_by_group(
     The condition compares with that row, so applying it moves no data either. A size must not
     exceed its group's.
     """
-    keys = rows.select(group.alias("_group"), *order)
-    ranges = _Ranges(keys, keys.columns)
-    parts = ranges.numbered_rows().groupBy("_range", "_group").count().collect()
+    named = {f"key_{place}": column for place, column in enumerate(order)}
+    key = F.struct(*(column.alias(name) for name, column in named.items()))
+    keys = rows.withColumns({"_group": group, **named}).select("_group", *named)
 
-    missing = dict(sizes)
-    cut_at = F.lit(None).cast("long")
-    for number, value, count in sorted(parts, key=lambda part: part["_range"]):
-        if 0 < missing.get(value, 0) <= count:
-            is_part = ranges.holds(number) & F.col("_group").eqNullSafe(value)
-            cut_at = F.when(is_part, missing[value]).otherwise(cut_at)
-        missing[value] = missing.get(value, 0) - count
-
-    key = F.struct(*order)
-    position = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    cut_at = _cut_positions(_Ranges(keys, keys.columns), sizes)
+    position = F.row_number().over(Window.partitionBy("_group").orderBy(*named))
     cut_parts = keys.where(cut_at.isNotNull()).withColumn("_is_last", position == cut_at)
-    last_rows = cut_parts.where("_is_last").select("_group", F.to_json(key, _LOSSLESS_JSON))
+    last_rows = cut_parts.where("_is_last").select("_group", _as_json(F.struct(*named)))
 
     condition = F.lit(False)
     for value, last in last_rows.collect():
@@ -130,8 +122,7 @@ class _Ranges:
 
         samples = _SAMPLES_PER_RANGE * wanted
         sample = rows.select(*keys).sample(min(1.0, samples / max(1, rows.count())), seed=0)
-        as_json = F.to_json(self._key, _LOSSLESS_JSON)
-        ordered = sample.orderBy(*keys).limit(2 * samples).select(as_json).collect()
+        ordered = sample.limit(2 * samples).orderBy(*keys).select(_as_json(self._key)).collect()
 
         self._key_type = sample.schema
         self._depth = math.ceil(math.log2(min(wanted, max(1, len(ordered)))))
@@ -161,6 +152,19 @@ class _Ranges:
         return inside
 
 
+def _cut_positions(ranges: _Ranges, sizes: Mapping[Any, int]) -> Column:
+    """In the range where a ``_group`` reaches its size, at which of its rows; null elsewhere."""
+    parts = ranges.numbered_rows().groupBy("_range", "_group").count().collect()
+    missing = dict(sizes)
+    cut_at = F.lit(None).cast("long")
+    for number, value, count in sorted(parts, key=lambda part: part["_range"]):
+        if 0 < missing.get(value, 0) <= count:
+            is_part = ranges.holds(number) & F.col("_group").eqNullSafe(value)
+            cut_at = F.when(is_part, missing[value]).otherwise(cut_at)
+        missing[value] = missing.get(value, 0) - count
+    return cut_at
+
+
 def _carried(ranged: DataFrame, ranges: int, by: Sequence[str], totals: Sequence[str]) -> Column:
     """For each row's range, the group that began in an earlier range and its totals until here.
 
@@ -176,11 +180,15 @@ def _carried(ranged: DataFrame, ranges: int, by: Sequence[str], totals: Sequence
         F.struct(*by, *(F.sum(name).over(earlier).alias(name) for name in totals)).alias("carried"),
     )
     continued = parts.where(F.col("part") > 1)
-    found = dict(continued.select("_range", F.to_json("carried", _LOSSLESS_JSON)).collect())
+    found = dict(continued.select("_range", _as_json("carried")).collect())
     listed = [found.get(number, "{}") for number in range(ranges)]
     return _constants(listed, parts.schema["carried"].dataType)[F.col("_range")]
 
 
+def _as_json(struct: Column | str) -> Column:
+    return F.to_json(struct, _LOSSLESS_JSON)
+
+
 def _constant(json: str, kind: StructType | ArrayType) -> Column:
     return F.from_json(F.lit(json), kind, _LOSSLESS_JSON)
 

@@ -1,11 +1,10 @@
 """Repeatable samples and splits. Membership follows from a row's key, never from its position."""
 
 import math
-from collections.abc import Mapping
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import chance, draw
@@ -29,23 +28,17 @@ def class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
 
 
 def split_by_class(
-    rows: DataFrame,
-    label: str,
-    key: str,
-    test_fraction: float,
-    seed: int,
-    sizes: Mapping[Any, int] | None = None,
-) -> DataFrame:
-    """Add ``split``: a random ``test_fraction`` of each class, to the nearest row, is for testing.
-
-    ``sampleBy`` and ``randomSplit`` meet the fraction only on average. Pass ``class_sizes`` as
-    ``sizes`` if they are known already.
+    rows: DataFrame, label: str, key: str, test_fraction: float, seed: int
+) -> Column:
+    """``test`` for a random ``test_fraction`` of each class, to the nearest row, else ``train``.
+
+    ``sampleBy`` and ``randomSplit`` meet the fraction only on average. The result reads just
+    ``label`` and ``key``, so it can be worked out on those two columns and applied to wider rows.
     """
     if not 0 <= test_fraction <= 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, not {test_fraction}")
-    share = Fraction(str(test_fraction))
-    sizes = class_sizes(rows, label) if sizes is None else sizes
-    test_sizes = {value: math.floor(share * size + Fraction(1, 2)) for value, size in sizes.items()}
-    drawn = rows.withColumn("_draw", draw(key, f"split:{seed}"))
-    is_test = among_first_by_group(drawn, ["_draw", key], F.col(label), test_sizes)
-    return drawn.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN)).drop("_draw")
+    share, half = Fraction(str(test_fraction)), Fraction(1, 2)
+    sizes = {value: math.floor(share * n + half) for value, n in class_sizes(rows, label).items()}
+    at_random = [draw(key, f"split:{seed}"), F.col(key)]
+    is_test = among_first_by_group(rows, at_random, F.col(label), sizes)
+    return F.when(is_test, TEST).otherwise(TRAIN)

@@ -1,5 +1,5 @@
 """Questions about the sales star. None of them changes a stored table.
 
-A report takes ``(spark, source)``, where the source is a delivery folder, a warehouse folder or
-a ``Star``, and returns a DataFrame.
+A report takes ``(spark, source)``, where the source is a delivery folder, a warehouse folder,
+``catalog:<database>`` or a ``Star``, and returns a DataFrame.
 """

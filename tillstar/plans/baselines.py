@@ -7,7 +7,7 @@ from tillstar.operators.curves import ranking_quality, threshold_counts
 from tillstar.operators.sampling import class_sizes
 from tillstar.plans.features import RECENCY
 from tillstar.plans.training_data import LABEL, MODEL_FEATURES, labelled_customers
-from tillstar.sources.star import Source
+from tillstar.sources.star import Source, open_star
 
 
 def roc_auc_by_feature(spark: SparkSession, source: Source) -> DataFrame:
@@ -15,9 +15,8 @@ def roc_auc_by_feature(spark: SparkSession, source: Source) -> DataFrame:
 
     A feature that falls with churn scores below 0.5. One near 0 or 1 gives the label away.
     """
-    values = labelled_customers(spark, source).unpivot(
-        LABEL, [*MODEL_FEATURES, RECENCY], "feature", "value"
-    )
+    customers = labelled_customers(open_star(spark, source))
+    values = customers.unpivot(LABEL, [*MODEL_FEATURES, RECENCY], "feature", "value")
     return ranking_quality(values, "value", LABEL, ["feature"]).select("feature", "roc_auc")
 
 
@@ -46,4 +45,4 @@ def precision_recall_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _low_spend_scores(spark: SparkSession, source: Source) -> DataFrame:
-    return labelled_customers(spark, source).withColumn("score", -F.col("total_revenue"))
+    return labelled_customers(open_star(spark, source)).withColumn("score", -F.col("total_revenue"))

@@ -28,7 +28,8 @@ from tillstar.plans.training_data import (
     TEST_FRACTION,
     complete_customers,
     labelled_customers,
-    with_rank_label,
+    rank_label,
+    recencies,
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
@@ -89,7 +90,10 @@ def train(
     The table is scanned several times, so pass a stored or materialised one.
     """
     complete = complete_customers(feature_rows, features, categories)
-    labelled = with_rank_label(sample_rows(complete, "customer_id", sample_fraction, seed))
+    sampled = sample_rows(complete, "customer_id", sample_fraction, seed)
+    keys = recencies(sampled)
+    label = rank_label(keys)
+    labelled = keys.withColumn(LABEL, label)
 
     sizes = class_sizes(labelled, LABEL)
     total = sum(sizes.values())
@@ -97,7 +101,8 @@ def train(
     report("Class balance", [balance(k, n, round(n / total, 4)) for k, n in sorted(sizes.items())])
     require_two_classes(sizes)
 
-    customers = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed, sizes)
+    split = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed)
+    customers = sampled.withColumn(LABEL, label).withColumn("split", split)
     is_train = F.col("split") == TRAIN
     indicators = {}
     for column in categories:
@@ -130,13 +135,13 @@ def feature_coefficients(spark: SparkSession, source: Source) -> DataFrame:
 
     A weight is the change in the log odds of churn per standard deviation of its feature.
     """
-    model = fit_logistic(labelled_customers(spark, source), MODEL_FEATURES, LABEL)
+    model = fit_logistic(labelled_customers(open_star(spark, source)), MODEL_FEATURES, LABEL)
     return model.to_frame(spark).drop("iterations")
 
 
 def churn_leakage_check(spark: SparkSession, source: Source) -> DataFrame:
     """Weights and ROC AUC without and with recency as a feature, to show what leakage does."""
-    customers = labelled_customers(spark, source)
+    customers = labelled_customers(open_star(spark, source))
     honest, leaking = run_together(
         spark,
         [
@@ -164,7 +169,7 @@ def churn_backtest(spark: SparkSession, source: Source, churn_days: int = CHURN_
     star = open_star(spark, source)
     today = F.lit(snapshot_date(star.sales())).cast("date")
     past = star.with_sales(star.sales().where(F.datediff(today, SALE_DATE) > churn_days))
-    customers = labelled_customers(spark, past)
+    customers = labelled_customers(past)
     model = fit_logistic(customers, MODEL_FEATURES, LABEL)
 
     scorers = {"model": model.logit(), "recency": F.col(RECENCY).cast("double")}
@@ -269,6 +274,6 @@ def revenue_at_risk_by_tier(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _scored_customers(spark: SparkSession, source: Source) -> DataFrame:
-    customers = labelled_customers(spark, source)
+    customers = labelled_customers(open_star(spark, source))
     model = fit_logistic(customers, MODEL_FEATURES, LABEL)
     return customers.withColumn("probability", model.probability())

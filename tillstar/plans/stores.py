@@ -21,6 +21,7 @@ from tillstar.functions.money import (
     rounded_ratio,
     to_cents,
 )
+from tillstar.operators.frames import for_sketching
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import running_totals, top_per_group
 from tillstar.plans.metrics import TOP, highest_first, measured_sales, net_revenue_by, totals
@@ -171,7 +172,6 @@ def store_basket_percentiles(
     net = net_millicents() / (CENTS * MILLS)
     sales = open_star(spark, source).sales("discount_pct").select("store_id", net.alias("net"))
     sketch = F.percentile_approx("net", list(PERCENTILES.values()), accuracy)
-    return sales.groupBy("store_id").agg(
-        F.count("net").alias("priced_sales"),
-        *(sketch[position].alias(name) for position, name in enumerate(PERCENTILES)),
-    )
+    percentiles = (F.get(sketch, place).alias(name) for place, name in enumerate(PERCENTILES))
+    priced = F.count("net").alias("priced_sales")
+    return for_sketching(sales).groupBy("store_id").agg(priced, *percentiles)

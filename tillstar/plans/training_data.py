@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import rounded_ratio
@@ -18,7 +18,7 @@ from tillstar.plans.features import CHURN_DAYS, RECENCY, numeric_features
 from tillstar.plans.labels import CHURN_QUANTILE
 from tillstar.reporting import report
 from tillstar.sources.scratch import materialize
-from tillstar.sources.star import Source, open_star
+from tillstar.sources.star import Source, Star, open_star
 
 # The numeric columns of the feature table that the model may see.
 MODEL_FEATURES = (
@@ -63,19 +63,24 @@ def complete_customers(
     return feature_rows.select("customer_id", *carried, *needed).dropna(subset=needed)
 
 
-def with_rank_label(customers: DataFrame, quantile: float = CHURN_QUANTILE) -> DataFrame:
-    """Label the customers beyond ``quantile`` in the order of recency, then id.
+def rank_label(customers: DataFrame, quantile: float = CHURN_QUANTILE) -> Column:
+    """1 for the customers beyond ``quantile`` in the order of recency, then id; otherwise 0.
 
     The id breaks ties, so the class sizes are fixed even if all recencies are equal.
     """
     retained = _retained(customers.count(), quantile)
-    is_retained = among_first(customers, [RECENCY, "customer_id"], retained)
-    return customers.withColumn(LABEL, (~is_retained).cast("int"))
+    return (~among_first(customers, [F.col(RECENCY), F.col("customer_id")], retained)).cast("int")
 
 
-def labelled_customers(spark: SparkSession, source: Source) -> DataFrame:
+def recencies(customers: DataFrame) -> DataFrame:
+    """Just the two columns that labelling and splitting scan repeatedly, computed once."""
+    return materialize(customers.select("customer_id", RECENCY), "recency")
+
+
+def labelled_customers(star: Star) -> DataFrame:
     """``model_input`` with the rank label, computed once and cheap to scan again."""
-    return with_rank_label(materialize(model_input(spark, source), "model-input"))
+    customers = materialize(complete_customers(numeric_features(star)), "model-input")
+    return customers.withColumn(LABEL, rank_label(customers))
 
 
 def split_summary(customers: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def churn_label_rank(
     spark: SparkSession, source: Source, quantile: float = CHURN_QUANTILE
 ) -> DataFrame:
     """Each complete customer's exact position by recency, then id, and the label that follows."""
-    customers = materialize(model_input(spark, source).select("customer_id", RECENCY), "recency")
+    customers = recencies(model_input(spark, source))
     ranked = numbered(customers, [RECENCY, "customer_id"], "recency_position")
     is_churned = F.col("recency_position") > _retained(customers.count(), quantile)
     return ranked.withColumn(LABEL, is_churned.cast("int"))
@@ -116,13 +121,10 @@ def churn_label_rank(
 
 def churn_label_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """The class balance of the rank label, and how it agrees with the 60-day label."""
-    customers = materialize(model_input(spark, source).select("customer_id", RECENCY), "recency")
+    customers = recencies(model_input(spark, source))
     threshold_label = (F.col(RECENCY) > CHURN_DAYS).cast("int").alias("threshold_label")
-    pairs = (
-        with_rank_label(customers)
-        .groupBy(F.col(LABEL).alias("rank_label"), threshold_label)
-        .agg(F.count("*").alias("customers"))
-    )
+    labels = (rank_label(customers).alias("rank_label"), threshold_label)
+    pairs = customers.groupBy(*labels).agg(F.count("*").alias("customers"))
     # The windows see at most four rows.
     everyone = F.sum("customers").over(Window.partitionBy())
     same_rank_label = F.sum("customers").over(Window.partitionBy("rank_label"))
@@ -138,10 +140,12 @@ def stratified_split(
     spark: SparkSession, source: Source, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Assign labelled customers at random to train and test sets with the same churn rate."""
-    customers = labelled_customers(spark, source)
-    customers = split_by_class(customers, LABEL, "customer_id", test_fraction, seed)
-    report("Customers per split", split_summary(customers))
-    return customers.select("customer_id", LABEL, "split")
+    customers = recencies(model_input(spark, source))
+    labelled = customers.select("customer_id", rank_label(customers).alias(LABEL))
+    split = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed)
+    assigned = labelled.withColumn("split", split)
+    report("Customers per split", split_summary(assigned))
+    return assigned
 
 
 def _retained(customers: int, quantile: float) -> int:

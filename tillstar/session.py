@@ -13,7 +13,9 @@ T = TypeVar("T")
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_MIN_LISTING_TASKS = 16
 
 
 def start_session(
@@ -28,8 +30,8 @@ def start_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
 
     # Spark would list a table's date folders with one task each.
-    cores = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    tasks = max(_MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
     for setting, value in not_yet_set(spark, listing).items():
         spark.conf.set(setting, value)
     return spark

@@ -11,18 +11,30 @@ from tillstar.sources.warehouse import Warehouse, is_warehouse
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
+_CATALOG = "catalog:"
+
 
 class Star:
     """Tables by name, opened on first use and checked against their declared schemas.
 
-    ``read`` returns the table of a given name. ``Star(spark.table)`` works on the session's
-    catalog, in any table format, and ``Star(frames.get)`` on a dictionary of DataFrames.
+    ``read`` returns the table of a given name, for example from a dictionary of DataFrames.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str | None = None) -> "Star":
+        """A star that others keep in the catalog, in any table format; 32-bit keys are widened."""
+
+        def read(name: str) -> DataFrame:
+            rows = spark.table(f"{database}.{name}" if database else name)
+            narrow = [key for key, kind in rows.dtypes if key in DIMENSIONS and kind == "int"]
+            return rows.withColumns({key: rows[key].cast("long") for key in narrow})
+
+        return cls(read)
+
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table; a missing or mistyped one raises ``SchemaError``."""
         if name not in self._opened:
@@ -80,9 +92,14 @@ Source = str | Star
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
-    """The star in a delivery folder or a warehouse folder; a ``Star`` is returned as it is."""
+    """The star in a delivery folder, a warehouse folder or ``catalog:<database>``.
+
+    A ``Star`` is returned as it is.
+    """
     if isinstance(source, Star):
         return source
+    if str(source).startswith(_CATALOG):
+        return Star.in_catalog(spark, source.removeprefix(_CATALOG))
     if is_warehouse(spark, source):
         return Star(Warehouse(spark, source).read)
     return Star(Delivery(spark, source).read)

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstar.operators.frames import rebalanced
 from tillstar.session import scoped_settings
 from tillstar.sources.files import Location
 from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.scratch import OwnedFolder, scratch_folder
 
+_DATABASE = "_database"
 _NOTES = "_tables"
 _STAGING = "_staging"
 _CHECKPOINTS = "_checkpoints"
@@ -38,7 +40,7 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 def gather_dates(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together, so that a date gets few files and a huge one several."""
-    return _rebalanced(rows, SALE_DATE)
+    return rebalanced(rows, SALE_DATE)
 
 
 class Warehouse:
@@ -52,7 +54,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.absolute()
         self.database = f"tillstar_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
+        # The database has a folder of its own, so that dropping it takes no table's files along.
+        home = _quoted(self.root / _DATABASE)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL and ``spark.table`` find a table."""
@@ -100,7 +104,7 @@ class Warehouse:
     def write_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Store a table hashed into sorted buckets, so that joins on ``key`` need no shuffle."""
         note = self._begin(table, rows, bucket_key=key, buckets=buckets)
-        writer = _rebalanced(rows, buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer = rebalanced(rows, buckets, key).write.bucketBy(buckets, key).sortBy(key)
         name, path = self.catalog_name(table), self.location(table).path
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
         self._publish(table, note)
@@ -209,13 +213,6 @@ class Warehouse:
         return self.root / _NOTES / f"{_plain_name(table)}.pending.json"
 
 
-def _rebalanced(rows: DataFrame, *partitioning: int | str) -> DataFrame:
-    """Like ``repartition``, but adaptive execution cuts an oversized partition into several."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", *partitioning)
-    return rows.repartition(*partitioning)
-
-
 def _layout_clause(note: dict) -> str:
     if "bucket_key" in note:
         key = _plain_name(note["bucket_key"])
