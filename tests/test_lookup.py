@@ -43,6 +43,13 @@ def test_a_large_table_is_joined_without_losing_or_doubling_rows(no_broadcast, s
     assert_same_rows(joined, skewed.join(table, "key", "left"))
 
 
+def test_a_table_whose_parts_fit_in_memory_is_hashed(spark, skewed, table):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        joined = lookup(skewed, table, "key", "id")
+        assert "ShuffledHashJoin" in final_plan(joined)
+    assert_same_rows(joined, skewed.join(table, "key", "left"))
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark, no_broadcast, skewed, table):
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = lookup(skewed, table, "key", "id").groupBy(F.spark_partition_id()).count()

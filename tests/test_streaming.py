@@ -18,6 +18,7 @@ from tests.support import (
     stopped_in,
     version,
 )
+from tillstar.session import scoped_settings
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import customers, dashboards, sales
 from tillstar.streaming.runner import Pace
@@ -76,6 +77,12 @@ def test_enrichment_appends_each_sale_once_despite_a_failed_batch(spark, tmp_pat
     assert_matches_statement(enriched, "enriched_sales", source)
 
 
+def test_small_state_has_few_partitions_on_a_wide_cluster(spark, odd, target):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        dashboards.stream_daily_revenue(spark, odd, target)
+    assert len(list(Path(target).glob("_checkpoints/*/state/0/[0-9]*"))) == 8
+
+
 def test_late_sales_shorten_split_and_withdraw_alerts(spark, tmp_path, target):
     def alerts_after(*rows: dict) -> list[tuple]:
         source = deliver(tmp_path / "in", {"fact_sales": rows})

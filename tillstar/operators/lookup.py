@@ -15,8 +15,7 @@ _SALTS_PER_TASK = 4
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _fits_memory(table, parts=1)
 
 
 def lookup(
@@ -30,7 +29,8 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    slices = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    tasks = shuffle_width(rows.sparkSession)
+    slices = _SALTS_PER_TASK * tasks
     sampled = rows if profile is None else profile
     shares = sample_hot_keys(sampled, key, max(MIN_HOT_SHARE, 1 / slices))
     salts = _salts(key, {value: math.ceil(share * slices) for value, share in shares.items()})
@@ -39,6 +39,9 @@ def lookup(
     spread = F.xxhash64(spread_by)
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    if _fits_memory(table, tasks):
+        # Unique keys spread evenly, so each task can hash its part and the rows need no sorting.
+        copies = copies.hint("shuffle_hash")
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
 
@@ -63,6 +66,13 @@ def bucketed_join(rows: DataFrame, table: DataFrame, key: str, buckets: int) ->
     return by_bucket.unionByName(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key))
 
 
+def _fits_memory(table: DataFrame, parts: int) -> bool:
+    """Whether each of so many equal parts of a table is as small as a broadcast has to be."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold * parts
+
+
 def _salts(key: str, salts_by_key: dict) -> Column:
     """How many salts each row's key has: 1 unless it is listed."""
     if not salts_by_key:

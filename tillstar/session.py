@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+Settings = Mapping[str, str]
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,7 +20,7 @@ _MIN_LISTING_TASKS = 16
 
 
 def start_session(
-    name: str = "tillstar", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "tillstar", master: str | None = None, settings: Settings | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; ``spark-submit`` usually names the master.
 
@@ -37,13 +38,13 @@ def start_session(
     return spark
 
 
-def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+def not_yet_set(spark: SparkSession, defaults: Settings) -> Settings:
     """Those of the defaults for which the session's owner has made no choice."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def scoped_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block, then put the old values back.
 
     Spark reads most settings when a query runs, so a DataFrame that is only defined inside the

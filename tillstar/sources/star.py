@@ -45,6 +45,15 @@ class Star:
         """Where columns take their values from: a dimension, or the fact for one of its own."""
         return [self.table(table).select(*own) for table, own in _by_table(columns).items()]
 
+    def dimensions(self, *attributes: str) -> dict[str, DataFrame]:
+        """The dimensions that hold the attributes, by key and with no other columns."""
+        wanted = _by_table(attributes)
+        return {
+            key: self.table(table).select(key, *wanted[table])
+            for key, table in DIMENSIONS.items()
+            if table in wanted
+        }
+
     def with_sales(self, sales: DataFrame) -> "Star":
         """The same dimensions around other sales, such as those up to an earlier date."""
         return Star(lambda name: sales if name == SALES else self.table(name))
@@ -68,12 +77,7 @@ class Star:
         dimensions, then ``arrange``, whose partitioning the remaining broadcast joins preserve. A
         stream cannot be sampled, so its hot keys are taken from the sales that the star holds.
         """
-        wanted = _by_table(attributes)
-        dimensions = {
-            key: self.table(table).select(key, *wanted[table])
-            for key, table in DIMENSIONS.items()
-            if table in wanted
-        }
+        dimensions = self.dimensions(*attributes)
         large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
         profile = self.table(SALES) if large and sales.isStreaming else sales
         for key in large:

@@ -40,7 +40,7 @@ def stream_customer_features(
         customers = job.star.describe_totals(customers, "customer_id", "loyalty_tier")
         return feature_table(customers, snapshot_date(state, "last_purchase_date"))
 
-    return job.keep_current(purchases, features, large_state=True)
+    return job.keep_current(purchases, features, job.large_state())
 
 
 def stream_churn_alerts(
@@ -55,4 +55,4 @@ def stream_churn_alerts(
     def alerts(spans: DataFrame) -> DataFrame:
         return absences(spans, snapshot_date(spans, "last_purchase_date"))
 
-    return job.keep_current(purchase_spans(job.sales()), alerts, large_state=True)
+    return job.keep_current(purchase_spans(job.sales()), alerts, job.large_state())

@@ -28,7 +28,7 @@ def stream_daily_revenue(
         lines = F.col("lines").alias("transaction_lines")
         return days.select(SALE_DATE, lines, rounded_amount("net").alias("daily_net_revenue"))
 
-    return job.keep_current(daily, rounded)
+    return job.keep_current(daily, rounded, job.small_state("discount_pct"))
 
 
 def stream_top_stores(
@@ -45,7 +45,7 @@ def stream_top_stores(
         rank = F.row_number().over(Window.orderBy(*highest_first("store_id")))
         return best_stores(job.star, subtotals, k).select(rank.alias("store_rank"), "*")
 
-    return job.keep_current(stores, leaderboard)
+    return job.keep_current(stores, leaderboard, job.small_state("discount_pct"))
 
 
 def stream_daily_skew(
@@ -53,6 +53,7 @@ def stream_daily_skew(
 ) -> DataFrame:
     """Keep each day's store skew, busiest store and recommended treatment tier current."""
     job = StreamJob(spark, source, target, LIVE_DAILY_SKEW, pace)
+    daily = key_counts(job.sales(), SALE_DATE, "store_id")
 
     def diagnosis(counts: DataFrame) -> DataFrame:
         store = F.col("store_id")
@@ -68,4 +69,4 @@ def stream_daily_skew(
             treatment_tier().alias("tier"),
         )
 
-    return job.keep_current(key_counts(job.sales(), SALE_DATE, "store_id"), diagnosis)
+    return job.keep_current(daily, diagnosis, job.small_state())

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.session import not_yet_set, scoped_settings
+from tillstar.operators.lookup import fits_broadcast
+from tillstar.session import Settings, not_yet_set, scoped_settings, shuffle_width
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import SALES
 from tillstar.sources.scratch import temporary_copy
 from tillstar.sources.star import Star
 from tillstar.sources.warehouse import Warehouse
 
-# State that grows with customers or sales belongs on the executors' disks, not in their heaps.
+_SMALL_STATE_PARTITIONS = 8
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,8 +60,23 @@ class StreamJob:
         """The arriving sales with attributes from the dimensions, which stand still."""
         return self.star.describe(self.arrivals(SALES), *attributes)
 
+    def large_state(self) -> Settings:
+        """Settings for state that grows with customers or sales: on disk, not in the heap."""
+        return not_yet_set(self.spark, _DISK_STATE)
+
+    def small_state(self, *attributes: str) -> Settings:
+        """Settings for state that grows with days and stores: few partitions.
+
+        Each partition writes checkpoint files in every batch, however empty it is. Their number is
+        that of all the stream's shuffles, so it stays if looking up ``attributes`` needs one.
+        """
+        if not all(map(fits_broadcast, self.star.dimensions(*attributes).values())):
+            return {}
+        partitions = min(_SMALL_STATE_PARTITIONS, shuffle_width(self.spark))
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+
     def keep_current(
-        self, state: DataFrame, finish: Callable[[DataFrame], DataFrame], large_state: bool = False
+        self, state: DataFrame, finish: Callable[[DataFrame], DataFrame], settings: Settings
     ) -> DataFrame:
         """After each batch, replace the table by ``finish`` of a streaming aggregation.
 
@@ -71,10 +87,10 @@ class StreamJob:
         def replace(totals: DataFrame) -> None:
             self.warehouse.write(self.table, finish(totals))
 
-        return self.each_batch(state, "complete", replace, large_state)
+        return self.each_batch(state, "complete", replace, settings)
 
     def each_batch(
-        self, stream: DataFrame, mode: str, apply: Callable[[DataFrame], None], large_state: bool
+        self, stream: DataFrame, mode: str, apply: Callable[[DataFrame], None], settings: Settings
     ) -> DataFrame:
         """Hand each batch's output to ``apply``, which must be safe to repeat.
 
@@ -86,16 +102,15 @@ class StreamJob:
             with temporary_copy(self.spark, batch, "batch") as rows:
                 apply(rows)
 
-        return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle), large_state)
+        return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle), settings)
 
-    def run(self, writer: DataStreamWriter, large_state: bool = False) -> DataFrame:
-        """Run or resume the stream until it ends, and return its table."""
+    def run(self, writer: DataStreamWriter, settings: Settings) -> DataFrame:
+        """Run or resume the stream with settings of its own until it ends; return its table."""
         if self.pace.interval:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        state_settings = not_yet_set(self.spark, _DISK_STATE) if large_state else {}
-        with scoped_settings(self.spark, state_settings):
+        with scoped_settings(self.spark, settings):
             query = writer.start(checkpointLocation=self.warehouse.checkpoint(self.table).path)
         try:
             query.awaitTermination()

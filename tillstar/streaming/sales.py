@@ -21,7 +21,7 @@ def stream_enrich_sales(
     """
     job = StreamJob(spark, source, target, LIVE_ENRICHED_SALES, pace)
     enriched = enrich(job.star, job.sales(), arrange=gather_dates)
-    return job.run(job.warehouse.append_by_date(job.table, enriched))
+    return job.run(job.warehouse.append_by_date(job.table, enriched), settings={})
 
 
 def stream_merge_sales(
@@ -40,4 +40,4 @@ def stream_merge_sales(
         replaced = replaced_sales(job.warehouse.read(SALES), versions)
         merge_dates(job.warehouse, SALES, versions, replaced)
 
-    return job.each_batch(winners, "update", merge, large_state=True)
+    return job.each_batch(winners, "update", merge, job.large_state())
