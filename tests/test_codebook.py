@@ -17,7 +17,7 @@ def test_counts_and_choices_are_exact_for_any_number_of_values(spark, different)
     assert ("text" in codes.values) == (different <= MAX_VALUES)
 
     aggregates = [codes.count_distinct("text"), codes.choose("text", F.max)]
-    found = codes.encode(rows).groupBy("key").agg(*aggregates)
+    found = codes.encode(rows, ["text"]).groupBy("key").agg(*aggregates)
     assert_same_rows(found, rows.groupBy("key").agg(F.count_distinct("text"), F.max("text")))
     plan = final_plan(found)
     assert ("ObjectHashAggregate" in plan or "SortAggregate" in plan) == (different > MAX_VALUES)
@@ -26,7 +26,8 @@ def test_counts_and_choices_are_exact_for_any_number_of_values(spark, different)
 def test_a_column_without_values_counts_none(spark):
     rows = frame(spark, [(None,)], "text string")
     codes = Codebook.learn(rows.select("text"))
-    found = codes.encode(rows).agg(codes.count_distinct("text"), codes.choose("text", F.max))
+    encoded = codes.encode(rows, ["text"])
+    found = encoded.agg(codes.count_distinct("text"), codes.choose("text", F.max))
     assert rows_of(found) == [(0, None)]
 
 

@@ -88,8 +88,9 @@ def test_a_folder_that_the_warehouse_did_not_make_is_never_overwritten(spark, ta
 
 def test_a_table_is_not_rebuilt_from_itself(spark, odd, target):
     build_sales_warehouse(spark, odd, target)
-    with pytest.raises(ValueError, match="from itself"):
-        build_sales_warehouse(spark, target, target)
+    for itself in (f"{target}/", f"catalog:{Warehouse(spark, target).database}"):
+        with pytest.raises(ValueError, match="from itself"):
+            build_sales_warehouse(spark, itself, target)
     assert_same_rows(open_star(spark, target).check().sales(), open_star(spark, odd).sales())
 
 

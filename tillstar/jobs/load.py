@@ -11,8 +11,7 @@ from tillstar.plans.quality import with_unknown_key
 from tillstar.plans.segments import booked_total
 from tillstar.plans.synthetic import StarSize, generated_star
 from tillstar.session import run_together
-from tillstar.sources.files import Location
-from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, checked
+from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, STORES, checked
 from tillstar.sources.star import Source, Star, open_star
 from tillstar.sources.warehouse import Warehouse, gather_dates
 
@@ -27,7 +26,8 @@ def store_enriched_sales(star: Star, warehouse: Warehouse) -> None:
 
 def store_star(star: Star, warehouse: Warehouse) -> None:
     """Store the four dimensions flat and both facts by date, once every schema has been checked."""
-    star.check()
+    if warehouse.backs(STORES, star.check().table(STORES)):
+        raise ValueError("a warehouse cannot be loaded from itself")
     writes = [
         partial(store_enriched_sales, star, warehouse),
         partial(warehouse.write_by_date, SALES, star.sales()),
@@ -69,8 +69,6 @@ def build_sales_warehouse(
     their net revenue and margin.
     """
     warehouse = Warehouse(spark, target)
-    if not isinstance(source, Star) and Location(spark, str(source)).absolute() == warehouse.root:
-        raise ValueError("a warehouse cannot be loaded from itself")
     store_star(open_star(spark, source), warehouse)
 
     def inventory(table: str) -> DataFrame:

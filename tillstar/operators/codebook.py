@@ -7,7 +7,7 @@ them is a few 64-bit words and a chosen one is an integer.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +48,15 @@ class Codebook:
         values = {name: sorted({row[name] for row in found} - {None}) for name in columns}
         return cls({name: listed for name, listed in values.items() if listed})
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the numbers that the aggregates read; short lists are searched, long ones joined."""
+    def encode(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Add the numbers that the aggregates read, for those of the columns that are listed.
+
+        Short lists are searched, and long ones joined.
+        """
         types = dict(rows.dtypes)
         searched = {}
-        for column, values in self.values.items():
+        for column in (name for name in columns if name in self.values):
+            values = self.values[column]
             if len(values) <= _MAX_SEARCHED:
                 position = F.array_position(F.lit(list(values)), F.col(column))
                 searched[_code(column)] = position.cast("int") - 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.amounts import booked_discount_cents, cost_cents, gross_cents
 from tillstar.functions.money import from_cents, to_cents
 from tillstar.sources.schemas import ENRICHED_SALES, columns_of
-from tillstar.sources.star import Arrangement, Star
+from tillstar.sources.star import Star, Step, unchanged
 
 ATTRIBUTES = (
     "country",
@@ -43,9 +43,7 @@ def in_cents(enriched: DataFrame) -> DataFrame:
     return enriched.withColumns({name: to_cents(name) for name in AMOUNTS})
 
 
-def enrich(
-    star: Star, sales: DataFrame | None = None, arrange: Arrangement | None = None
-) -> DataFrame:
+def enrich(star: Star, sales: DataFrame | None = None, arrange: Step = unchanged) -> DataFrame:
     """The 23 columns of the wide table for the star's own sales, or for other ``sales``.
 
     No sale is dropped or doubled: a null or unknown key leaves its attributes null. To repartition

@@ -5,6 +5,7 @@ shuffle. Sales are pre-aggregated in every task, which keeps a very busy account
 task. Guests have no row, but their sales count towards the snapshot date.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ CHURN_DAYS = 60
 RECENCY = "days_since_last_purchase"
 
 # The dimension attributes that ``purchase_aggregates`` read.
-PURCHASE_ATTRIBUTES = ("category", "brand", "unit_cost", "promotion_type", "discount_pct")
+_AMOUNT_ATTRIBUTES = ("unit_cost", "discount_pct")
+PURCHASE_ATTRIBUTES = ("category", "brand", "promotion_type", *_AMOUNT_ATTRIBUTES)
 
 _DIVERSITY = {
     "distinct_categories": "category",
@@ -141,24 +143,23 @@ def features_from_enriched(
     tier = codes.choose("loyalty_tier", F.max).alias("loyalty_tier")
     aggregates = [*purchase_aggregates(codes, approximate), primary_region(enriched, codes), tier]
     sales = enriched if only is None else matching(enriched, only, "customer_id", "transaction_id")
-    return feature_table(per_customer(codes.encode(in_cents(sales)), *aggregates), snapshot)
+    return feature_table(per_customer(codes.encode(in_cents(sales), listed), *aggregates), snapshot)
 
 
 def features_from_star(star: Star) -> DataFrame:
     """The feature table from the raw star; the customer table joins after the aggregation."""
-    codes = Codebook.learn(*star.domains("region", *_DIVERSITY.values()))
-    sales = codes.encode(booked(star.sales("region", *PURCHASE_ATTRIBUTES)))
+    sales, codes = _encoded_sales(star, ["region", *_DIVERSITY.values()], *_AMOUNT_ATTRIBUTES)
     region = primary_region(star.sales(), codes)
-    customers = per_customer(sales, *purchase_aggregates(codes), region)
+    customers = per_customer(booked(sales), *purchase_aggregates(codes), region)
     customers = star.describe_totals(customers, "customer_id", "loyalty_tier")
     return feature_table(customers, snapshot_date(star.sales()))
 
 
 def numeric_features(star: Star) -> DataFrame:
     """The feature table without tier and region, for which stores and customers are not read."""
-    codes = Codebook.learn(*star.domains(*_DIVERSITY.values()))
-    sales = codes.encode(booked(star.sales(*PURCHASE_ATTRIBUTES)))
-    return as_of(per_customer(sales, *purchase_aggregates(codes)), snapshot_date(star.sales()))
+    sales, codes = _encoded_sales(star, _DIVERSITY.values(), *_AMOUNT_ATTRIBUTES)
+    customers = per_customer(booked(sales), *purchase_aggregates(codes))
+    return as_of(customers, snapshot_date(star.sales()))
 
 
 def revenue_and_recency(star: Star) -> DataFrame:
@@ -183,17 +184,15 @@ def promotion_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def diversity_features(spark: SparkSession, source: Source, approximate: bool = False) -> DataFrame:
     """Numbers of categories, brands, stores and promotion types that each customer has used."""
-    star = open_star(spark, source)
-    codes = Codebook() if approximate else Codebook.learn(*star.domains(*_DIVERSITY.values()))
-    sales = codes.encode(star.sales("category", "brand", "promotion_type"))
+    sales, codes = _encoded_sales(open_star(spark, source), _DIVERSITY.values())
     return per_customer(sales, *diversity_aggregates(codes, approximate))
 
 
 def static_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's loyalty tier and primary region, the first in which they bought."""
     star = open_star(spark, source)
-    codes = Codebook.learn(*star.domains("region"))
-    regions = per_customer(codes.encode(star.sales("region")), primary_region(star.sales(), codes))
+    sales, codes = _encoded_sales(star, ["region"])
+    regions = per_customer(sales, primary_region(star.sales(), codes))
     customers = star.describe_totals(regions, "customer_id", "loyalty_tier")
     return customers.select("customer_id", "loyalty_tier", "primary_region")
 
@@ -215,3 +214,14 @@ def features_with_customers(spark: SparkSession, source: Source) -> DataFrame:
         "customer_id", "transaction_count", "total_revenue", RECENCY, "churn_label"
     )
     return star.table(CUSTOMERS).join(activity, "customer_id", "left")
+
+
+def _encoded_sales(star: Star, listed: Collection[str], *plain: str) -> tuple[DataFrame, Codebook]:
+    """The sales with the ``listed`` columns numbered and with ``plain`` attributes, and the codes.
+
+    Attributes are numbered in their dimension, so that a value is looked up once per product or
+    store and not once per sale.
+    """
+    codes = Codebook.learn(*star.domains(*listed))
+    sales = star.sales(*listed, *plain, prepare=lambda rows: codes.encode(rows, rows.columns[1:]))
+    return codes.encode(sales, star.sales().columns), codes

@@ -3,17 +3,23 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import fits_broadcast, lookup
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import DIMENSIONS, SALES, checked, columns_of
 from tillstar.sources.warehouse import Warehouse, is_warehouse
 
-Arrangement = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 _CATALOG = "catalog:"
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
 class Star:
     """Tables by name, opened on first use and checked against their declared schemas.
 
@@ -64,28 +70,35 @@ class Star:
             self.table(name)
         return self
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self, *attributes: str, prepare: Step = unchanged) -> DataFrame:
         """Every sale with the named dimension attributes, null where its key does not resolve."""
-        return self.describe(self.table(SALES), *attributes)
+        return self.describe(self.table(SALES), *attributes, prepare=prepare)
 
     def describe(
-        self, sales: DataFrame, *attributes: str, arrange: Arrangement | None = None
+        self,
+        sales: DataFrame,
+        *attributes: str,
+        prepare: Step = unchanged,
+        arrange: Step = unchanged,
     ) -> DataFrame:
         """Add attributes to any rows of sales, joining only the dimensions that hold them.
 
+        ``prepare`` may add narrow columns to each dimension before it is joined.
         Everything that shuffles happens while the rows are still narrow: first the joins to large
         dimensions, then ``arrange``, whose partitioning the remaining broadcast joins preserve. A
         stream cannot be sampled, so its hot keys are taken from the sales that the star holds.
         """
-        dimensions = self.dimensions(*attributes)
-        large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+        small = self.dimensions(*attributes)
+        large = {key: small.pop(key) for key in list(small) if not fits_broadcast(small[key])}
         profile = self.table(SALES) if large and sales.isStreaming else sales
-        for key in large:
-            sales = lookup(sales, dimensions.pop(key), key, "transaction_id", profile)
-        sales = arrange(sales) if arrange else sales
-        for key, dimension in dimensions.items():
-            sales = lookup(sales, dimension, key, "transaction_id")
-        return sales
+
+        described = sales
+        for key, dimension in large.items():
+            described = lookup(described, prepare(dimension), key, "transaction_id", profile)
+        described = arrange(described)
+        for key, dimension in small.items():
+            described = described.join(F.broadcast(prepare(dimension)), key, "left")
+        return described
 
     def describe_totals(self, totals: DataFrame, key: str, *attributes: str) -> DataFrame:
         """Add one dimension's attributes to rows that are unique in its key, and so not skewed."""

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -74,6 +75,11 @@ class Warehouse:
         """Whether the table is stored completely."""
         return self._note(table).read_json().get("ready", False)
 
+    def backs(self, table: str, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from the table's files, which ``write`` would remove first."""
+        files = (Location(self.spark, unquote(file)).absolute() for file in rows.inputFiles())
+        return any(file.path.startswith(f"{self.location(table).path}/") for file in files)
+
     def read(self, table: str) -> DataFrame:
         """A stored table by name, with its columns in the order in which they were written."""
         note = self._ready_note(table)
