@@ -42,19 +42,17 @@ from tillstar.sources.warehouse import TableNotReady
 from tillstar.streaming import customers, dashboards, sales
 from tillstar.streaming.runner import Pace
 
-_MODULES = (
-    *(sales_to_churn, load, validation, metrics_report, feature_table, churn, refresh, layouts),
-    *(sales, dashboards, customers),
-    *(metrics, segments, stores, key_skew, quality, activity, features, labels),
-    *(training_data, baselines, churn_model, synthetic),
-)
+_JOBS = (sales_to_churn, load, validation, metrics_report, feature_table, churn, refresh, layouts)
+_STREAMS = (sales, dashboards, customers)
+_SALES_REPORTS = (metrics, segments, stores, key_skew, quality, synthetic)
+_CUSTOMER_REPORTS = (activity, features, labels, training_data, baselines, churn_model)
 
 
 def commands() -> list[Callable[..., DataFrame]]:
     """The functions of ``spark`` and a ``source`` or ``target`` that can be run by name."""
     return [
         function
-        for module in _MODULES
+        for module in (*_JOBS, *_STREAMS, *_SALES_REPORTS, *_CUSTOMER_REPORTS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

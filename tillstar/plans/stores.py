@@ -163,7 +163,7 @@ def store_reach_approx(spark: SparkSession, source: Source, error: float = 0.05)
 
 
 def store_basket_percentiles(
-    spark: SparkSession, source: Source, accuracy: int = 2000
+    spark: SparkSession, source: Source, accuracy: int = 10_000
 ) -> DataFrame:
     """Median, 90th and 99th percentile of a sale's net per store, from mergeable sketches.
 

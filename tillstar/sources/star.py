@@ -1,11 +1,13 @@
 """The sales star: one fact table and four dimensions, wherever they are stored."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import fits_broadcast, lookup
+from tillstar.session import run_together
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import DIMENSIONS, SALES, checked, columns_of
 from tillstar.sources.warehouse import Warehouse, is_warehouse
@@ -66,12 +68,12 @@ class Star:
 
     def check(self) -> "Star":
         """Open the fact and all dimensions now, so that a job stops before it writes anything."""
-        for name in (SALES, *DIMENSIONS.values()):
-            self.table(name)
+        self._open(SALES, *DIMENSIONS.values())
         return self
 
     def sales(self, *attributes: str, prepare: Step = unchanged) -> DataFrame:
         """Every sale with the named dimension attributes, null where its key does not resolve."""
+        self._open(SALES, *_by_table(attributes))
         return self.describe(self.table(SALES), *attributes, prepare=prepare)
 
     def describe(
@@ -104,6 +106,11 @@ class Star:
         """Add one dimension's attributes to rows that are unique in its key, and so not skewed."""
         return totals.join(self.table(DIMENSIONS[key]).select(key, *attributes), key, "left")
 
+    def _open(self, *names: str) -> None:
+        """List and check several tables at once, since each mostly waits for storage."""
+        unopened = [name for name in dict.fromkeys(names) if name not in self._opened]
+        run_together(SparkSession.active(), [partial(self.table, name) for name in unopened])
+
 
 Source = str | Star
 
