@@ -157,6 +157,13 @@ def test_training_fits_the_train_rows_and_evaluates_both(spark, typical, custome
         assert 0 < row.iterations < 1000
 
 
+def test_a_sample_is_labelled_and_split_on_its_own(spark, typical):
+    found = by_customer(train_churn_model(spark, typical, sample_fraction=0.2))
+    sample = by_customer(training_data.sample_model_input(spark, typical, fraction=0.2))
+    is_churned = sample[RECENCY].rank(method="first") > 0.75 * len(sample)
+    assert_split_by_label(found, sample.assign(churn_label=is_churned.astype(int)))
+
+
 def test_categories_enter_as_scaled_indicators(spark, odd, odd_customers):
     found = by_customer(churn_model.churn_model_with_categories(spark, odd))
     assert_split_by_label(found, odd_customers)

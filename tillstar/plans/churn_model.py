@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import from_cents, quotient, rounded_ratio, to_cents
 from tillstar.operators.curves import ranking_quality
 from tillstar.operators.encoding import Indicators
-from tillstar.operators.frames import stack
+from tillstar.operators.frames import rebalanced, stack
 from tillstar.operators.logistic import LogisticModel, fit_logistic, require_two_classes
 from tillstar.operators.ordering import numbered
 from tillstar.operators.sampling import TEST, TRAIN, class_sizes, sample_rows, split_by_class
@@ -89,9 +89,11 @@ def train(
     Test rows affect neither the scaling, nor the indicators of ``categories``, nor the weights.
     The table is scanned several times, so pass a stored or materialised one.
     """
-    complete = complete_customers(feature_rows, features, categories)
-    sampled = sample_rows(complete, "customer_id", sample_fraction, seed)
-    keys = recencies(sampled)
+    chosen = complete_customers(feature_rows, features, categories)
+    if sample_fraction != 1:
+        sample = sample_rows(chosen, "customer_id", sample_fraction, seed)
+        chosen = materialize(rebalanced(sample), "sample")
+    keys = recencies(chosen)
     label = rank_label(keys)
     labelled = keys.withColumn(LABEL, label)
 
@@ -102,7 +104,7 @@ def train(
     require_two_classes(sizes)
 
     split = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed)
-    customers = sampled.withColumn(LABEL, label).withColumn("split", split)
+    customers = chosen.withColumn(LABEL, label).withColumn("split", split)
     is_train = F.col("split") == TRAIN
     indicators = {}
     for column in categories:
