@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.context_tree import score_by_context_tree
 from tillstar.llm.corpus import in_fold, read_table
 from tillstar.llm.decontamination import mark_contamination
 from tillstar.llm.exact_copies import mark_exact_copies
 from tillstar.llm.language_id import identify_languages, train_language_model
+from tillstar.llm.near_copies import mark_near_copies
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.personal_data import find_personal_data
+from tillstar.llm.repeated_bytes import remove_repeated_bytes
+from tillstar.llm.repeated_phrases import remove_repeated_phrases
+from tillstar.llm.secret_scan import SecretFilter, find_secrets
+from tillstar.llm.unigrams import score_by_unigrams
 
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
@@ -37,6 +43,23 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_copy_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near copies; the one with the smallest id is kept."""
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+    return mark_near_copies(_texts(spark, source)).select("doc_id", "class_id", "class_size", kept)
+
+
+def words_left_of_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 20-word phrases that occurred before."""
+    single_spaced = F.regexp_replace("kept_text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
+    return remove_repeated_phrases(_texts(spark, source)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words lie in 13-word passages of the ``benchmark`` table."""
     benchmark = read_table(spark, source, "benchmark")
@@ -63,17 +86,62 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def secret_report(docs: DataFrame, model: SecretFilter) -> DataFrame:
+    """Where each document's secrets are, without their values; its ``source`` is its path."""
+    return find_secrets(docs, model, path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        span_list(F.col("secrets")).alias("spans"),
+        F.col("secrets.score").alias("scores"),
+    )
+
+
+def bytes_left_of_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred before."""
+    return remove_repeated_bytes(_texts(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
     marked = mark_exact_copies(_texts(spark, source))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability by word frequencies and by context-tree weighting.
+
+    Neither model has seen the held-out tenth.
+    """
+    docs, held_out = _texts(spark, source), in_fold(0, 10)
+    return score_by_context_tree(score_by_unigrams(docs, ~held_out), ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
 def span_list(findings: Column) -> Column:
     """Findings as ``kind:start:end``, joined by commas."""
     spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
     return F.array_join(spans, ",")
 
 
+def _total_length(spans: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
