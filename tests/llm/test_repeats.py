@@ -155,14 +155,14 @@ def test_automata_find_every_repeat_even_if_hashes_collide(texts, window, hash_v
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2), max_size=80))
-def test_matching_statistics_are_those_of_the_sorted_suffixes(symbols):
+@given(st.lists(st.integers(0, 2), max_size=80), st.sampled_from([None, 1, 7]))
+def test_matching_statistics_are_those_of_the_sorted_suffixes(symbols, stride):
     symbols = [*symbols, 3]
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     text = np.array(symbols)
     assert sorted_suffixes(text).tolist() == order
 
-    streamed = RunLengthIndex.build(text).matching_statistics(text, len(text))
+    streamed = RunLengthIndex.build(text, stride).matching_statistics(text, len(text))
     found = {at: (partner, length) for part in streamed for at, partner, length in zip(*part)}
     for before, start in zip(order, order[1:]):
         agree = [ours == theirs for ours, theirs in zip(symbols[start:], symbols[before:])]

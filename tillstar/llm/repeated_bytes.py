@@ -13,6 +13,8 @@ from tillstar.llm.arrays import Ragged, bytes_of
 from tillstar.llm.passages import Grain, remove_repeats
 from tillstar.llm.run_length_index import RunLengthIndex
 
+_STRIDE = 64
+
 
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 100, block: int = 4096, crowd: int = 256
@@ -36,7 +38,7 @@ def repeated_strings(passages: pa.Array, window: int) -> Ragged:
     raw = bytes_of(passages)
     # Each passage ends with a symbol of its own, so that no match leaves it.
     text = np.insert(raw.values.astype(np.int32), raw.bounds[1:], 256 + np.arange(len(passages)))
-    index = RunLengthIndex.build(text)
+    index = RunLengthIndex.build(text, _STRIDE)
 
     places = np.arange(len(text))
     links = places.copy()

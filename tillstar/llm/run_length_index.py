@@ -31,11 +31,15 @@ class RunLengthIndex:
     last_positions: np.ndarray
 
     @classmethod
-    def build(cls, text: np.ndarray) -> "RunLengthIndex":
-        """Index a text whose last symbol occurs nowhere else."""
+    def build(cls, text: np.ndarray, stride: int | None = None) -> "RunLengthIndex":
+        """Index a text whose last symbol occurs nowhere else.
+
+        With a ``stride``, runs are also cut at every so many positions of the text. That costs a
+        sample each, and lets a long copy be streamed in short pieces side by side.
+        """
         suffixes = sorted_suffixes(text)
         transform = text[suffixes - 1]
-        rows = np.flatnonzero(changes(transform))
+        rows = np.flatnonzero(changes(transform) | (suffixes % (stride or len(text)) == 0))
         lengths = np.diff(rows, append=len(text))
         by_symbol = _ranked(transform[rows].astype(np.int64), int(text.max()).bit_length())[0]
         landings = np.empty_like(rows)
