@@ -2,18 +2,20 @@
 
 import math
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -153,6 +155,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counted_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how often any action has read them all since."""
+    seen, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), lambda: seen.value / size
+
+
+def table_files(spark: SparkSession, target: str, table: str) -> set[Path]:
+    """The files that hold a stored table's current rows."""
+    files = Warehouse(spark, target).read(table).select(F.input_file_name()).distinct()
+    return {Path(unquote(urlparse(file).path)) for (file,) in files.collect()}
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files below a folder, relative to it."""
     return {str(file.relative_to(folder)) for file in Path(folder).glob("**/*.parquet")}

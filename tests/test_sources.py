@@ -1,5 +1,6 @@
 """Declared schemas, the ways to open a star, and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from tillstar.jobs.load import build_sales_warehouse
 from tillstar.jobs.sales_to_churn import run_sales_to_churn
 from tillstar.jobs.validation import validate_sales
 from tillstar.plans.metrics import revenue_by_region
+from tillstar.sources.files import Location
 from tillstar.sources.schemas import SchemaError, columns_of
 from tillstar.sources.scratch import materialize, shared_folder, temporary_copy
 from tillstar.sources.star import Star, open_star
@@ -42,6 +44,32 @@ def test_a_faulty_schema_stops_a_job_before_it_writes(spark, tmp_path, target, j
     assert not list(Path(target).glob("**/*.parquet"))
 
 
+@pytest.mark.parametrize("files", [2, 12])
+@pytest.mark.parametrize("fault", ["is missing", "is float"])
+def test_one_faulty_file_among_many_stops_every_load(spark, tmp_path, target, fault, files):
+    source = deliver(tmp_path / "in", {"fact_sales": [sale(1)]})
+    deliver(source, {"fact_sales": [sale(number) for number in range(2, 30)]}, files)
+    faulty = arrow_table("fact_sales", [sale(30)]).drop_columns("unit_price")
+    if fault == "is float":
+        faulty = faulty.append_column("unit_price", pa.array([10.05], pa.float32()))
+    pq.write_table(faulty, f"{source}/fact_sales.parquet/last one.parquet")
+    for job in (build_sales_warehouse, validate_sales, run_sales_to_churn, stream_enrich_sales):
+        with pytest.raises(SchemaError, match=f"unit_price {fault}.*last"):
+            job(spark, source, target)
+    assert not list(Path(target).glob("**/*.parquet"))
+
+
+def test_a_fingerprint_notices_a_nested_file_rewritten_at_its_size(spark, tmp_path):
+    file = tmp_path / "day=1" / "sales.parquet"
+    file.parent.mkdir()
+    file.write_text("one")
+    os.utime(file, (0, 1000))
+    before = Location(spark, str(tmp_path)).fingerprint()
+    assert Location(spark, str(tmp_path)).fingerprint() == before
+    file.write_text("two")
+    assert Location(spark, str(tmp_path)).fingerprint() != before
+
+
 def test_further_columns_are_ignored_and_utc_instants_are_read_as_utc(spark, tmp_path):
     sales = arrow_table("fact_sales", [sale(1)])
     instants = sales["transaction_ts"].cast(pa.timestamp("us", "UTC"))

@@ -38,6 +38,14 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_width(spark), 4 * spark.sparkContext.defaultParallelism))
 
 
+def checksum(rows: DataFrame) -> str:
+    """A short text that changes with any value of any row, but not with their order."""
+    # Spark's hash skips nulls, so it would not notice a value that moves to a neighbouring column.
+    parts = [part for name in rows.columns for part in (rows[name], rows[name].isNull())]
+    hashes = F.xxhash64(*parts).cast("decimal(20,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """At least one summary row as a DataFrame, handed over as Arrow to need no Python worker."""
     fields = StructType.fromDDL(schema)

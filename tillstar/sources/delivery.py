@@ -1,9 +1,36 @@
-"""Input tables as they are delivered: ``<table>.parquet`` files or folders, side by side."""
+"""Input tables as they are delivered: ``<table>.parquet`` files or folders, side by side.
 
+Spark infers a schema from one file and reads a column that another file lacks as nulls, which would
+lose revenue without a word. So every file is checked.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tillstar.operators.frames import small_frame
+from tillstar.session import run_together, shuffle_width
 from tillstar.sources.files import Location
-from tillstar.sources.schemas import SCHEMAS, check_schema
+from tillstar.sources.schemas import SCHEMAS, SchemaError, check_schema
+
+_FILES_CHECKED_SINGLY = 8
+_BATCH_BYTES_PER_TASK = 256 << 20
+
+# Values that no real row has. A stream reads them in place of a column that a file lacks.
+_STAND_INS = {
+    "bigint": "-9223372036854770123L",
+    "int": "-2147480123",
+    "double": "-1.0123E308D",
+    "string": "'(tillstar: this column is missing)'",
+    "date": "DATE '9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
 
 
 class Delivery:
@@ -17,29 +44,77 @@ class Delivery:
         """Where a table is delivered."""
         return self.folder / f"{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether the table was delivered."""
+        return self.location(table).exists()
+
     def read(self, table: str) -> DataFrame:
-        """All delivered rows of a table."""
-        found = self._checked(table)
-        if found.schema == SCHEMAS[table]:
-            return found
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
+        """All delivered rows of a table; a fault in any file's schema raises ``SchemaError``."""
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
+        files = rows.inputFiles()
+        if len(files) > _FILES_CHECKED_SINGLY:
+            files = _one_file_per_schema(self.spark, files)
+        run_together(self.spark, [partial(self._check_file, table, file) for file in files])
+        return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's rows as a stream that takes up new files as they appear."""
-        self._checked(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        """A table's rows as a stream that takes up new files as they appear.
+
+        Files that are there already are checked now. A later one stops the stream if it lacks a
+        column that the stream reads, or holds it in a type that cannot be read without loss. By
+        default a batch has a few hundred megabytes for each task of a shuffle.
+        """
+        self.read(table)
+        stand_ins = {field: _STAND_INS[field.dataType.simpleString()] for field in SCHEMAS[table]}
+        fields = [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
+            for field, value in stand_ins.items()
+        ]
+        reader = self.spark.readStream.schema(StructType(fields))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            batch_bytes = _BATCH_BYTES_PER_TASK * shuffle_width(self.spark)
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # The file source would otherwise ignore a file that turns up with a week-old timestamp.
         reader = reader.option("maxFileAge", "36500d")
         location = self.location(table)
         if not location.is_folder():
             # The file source watches folders and patterns, so a single file is named by a pattern.
             location = self.folder / f"{{{table}.parquet}}"
-        return reader.parquet(location.path)
 
-    def _checked(self, table: str) -> DataFrame:
-        # The declared schema alone would read a missing column as nulls without complaint.
-        found = self.spark.read.parquet(self.location(table).path)
-        check_schema(table, found.schema)
-        return found
+        guarded = []
+        for field, value in stand_ins.items():
+            fault = F.concat(F.lit(f"{field.name} is missing in "), F.col("_metadata.file_path"))
+            unless_missing = F.when(F.col(field.name) == F.expr(value), F.raise_error(fault))
+            guarded.append(unless_missing.otherwise(F.col(field.name)).alias(field.name))
+        return reader.parquet(location.path).select(*guarded)
+
+    def _check_file(self, table: str, file: str) -> None:
+        try:
+            check_schema(table, self.spark.read.parquet(unquote(file)).schema)
+        except SchemaError as fault:
+            raise SchemaError(f"{fault} (in {file})") from None
+
+
+def _one_file_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """Have the executors read all footers, and return a file for each schema that they find."""
+
+    def schema_of(file: str) -> str:
+        try:
+            with pq.ParquetFile(file.replace("s3a://", "s3://", 1)) as parquet:
+                # The first line only names the Python object.
+                return str(parquet.schema).partition("\n")[2]
+        except (OSError, pa.ArrowException):
+            # Arrow knows fewer file systems than Spark, which then checks this file itself.
+            return file
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = pa.array(map(schema_of, batch["file"].to_pylist()), pa.string())
+            yield batch.append_column("schema", schemas)
+
+    listed = small_frame(spark, zip(files), "file string")
+    footers = listed.repartition(min(len(files), shuffle_width(spark)))
+    footers = footers.mapInArrow(read_footers, "file string, schema string")
+    return [file for _, file in footers.groupBy("schema").agg(F.min("file")).collect()]

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tillstar.operators.frames import checksum
+
 
 @dataclass(frozen=True)
 class Location:
@@ -39,11 +41,19 @@ class Location:
         """Whether this is a folder rather than a single file."""
         return self.file_system.getFileStatus(self.hadoop_path).isDirectory()
 
-    def fingerprint(self) -> list[int]:
-        """File count, bytes and modification time: enough to notice that an input was replaced."""
-        content = self.file_system.getContentSummary(self.hadoop_path)
-        modified = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
-        return [content.getFileCount(), content.getLength(), modified]
+    def names(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        listed = self.file_system.listStatus(self.hadoop_path)
+        return [status.getPath().getName() for status in listed]
+
+    def make_folder(self) -> None:
+        """Make this folder, unless it exists."""
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def fingerprint(self) -> str:
+        """A checksum of the names, lengths and times of all data files here, at any depth."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return checksum(files.select("path", "length", "modificationTime"))
 
     def write_json(self, content: dict) -> None:
         """Store a small JSON object here."""

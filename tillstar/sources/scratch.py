@@ -20,7 +20,7 @@ class OwnedFolder:
 
     def __init__(self, parent: Location, purpose: str):
         self.location = parent / f"{purpose}-{uuid.uuid4().hex}"
-        self.location.file_system.mkdirs(self.location.hadoop_path)
+        self.location.make_folder()
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -54,6 +54,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _copy(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but ``rows`` then has the plan that adaptive execution ended up with."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize`` for one block, so that a long-running stream leaves nothing behind."""
