@@ -4,6 +4,7 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def test_nan_and_infinity_are_unknown(spark):
     assert rows_of(prices.repartition(2).select(to_cents("price"))) == [(None,)] * 4
 
 
+@pytest.mark.parametrize("price", [1e17, -1e300])
+def test_an_amount_beyond_64_bits_is_an_error(spark, price):
+    with pytest.raises(Exception, match="too large"):
+        frame(spark, [(price,)], "price double").select(to_cents("price")).collect()
+
+
 @few_batches
 @given(st.lists(st.tuples(st.integers(-(10**9), 10**9), st.integers(-40, 40)), min_size=50))
 @example([(1, 20000), (-1, 20000), (1, -20000), (1, 20001), (5, 0)])

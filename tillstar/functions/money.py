@@ -14,6 +14,8 @@ struct of whole cents and leftover millicents that are summed apart. One sale ma
 raises an overflow error, provided that its default ANSI mode is on.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,4 +96,10 @@ def _whole_units(value: Column, places: int) -> Column:
     factor = 10**places
     nearest = F.rint(value * factor)
     by_digits = (value.try_cast(f"decimal(18,{places})") * factor).cast("long")
-    return F.when(nearest / factor == value, nearest.try_cast("long")).otherwise(by_digits)
+    has_further_digits = (nearest / factor != value) & (F.abs(value) < 1e14)
+    # Spark sorts NaN above infinity, so both fall through to null.
+    return (
+        F.when(has_further_digits, by_digits)
+        .when(F.abs(value) < 9e18 / factor, nearest.cast("long"))
+        .when(F.abs(value) < math.inf, F.raise_error("an amount is too large for 64 bits"))
+    )

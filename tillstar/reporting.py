@@ -1,25 +1,26 @@
 """What jobs tell the person who runs them, through the ``tillstar`` logger."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger("tillstar")
 
-MAX_LOGGED_ROWS = 100
+_ROWS_PER_MESSAGE = 100
 
 
-def report(title: str, summary: DataFrame | Sequence[Row]) -> None:
-    """Log a short summary as an aligned table."""
-    rows = summary.take(MAX_LOGGED_ROWS + 1) if isinstance(summary, DataFrame) else summary
-    if not rows:
+def report(title: str, summary: DataFrame | Iterable[Row]) -> None:
+    """Log all rows of a summary as an aligned table, a page at a time."""
+    rows = iter(summary.toLocalIterator() if isinstance(summary, DataFrame) else summary)
+    page = list(islice(rows, _ROWS_PER_MESSAGE))
+    if not page:
         log.info("%s: no rows", title)
-        return
-    lines = [list(rows[0].asDict())]
-    lines += [["null" if cell is None else str(cell) for cell in row] for row in rows]
-    widths = [max(map(len, column)) for column in zip(*lines)]
-    text = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
-    if len(rows) > MAX_LOGGED_ROWS:
-        text[MAX_LOGGED_ROWS + 1 :] = ["(further rows are not shown)"]
-    log.info("%s\n  %s", title, "\n  ".join(text))
+    while page:
+        lines = [list(page[0].asDict())]
+        lines += [["null" if cell is None else str(cell) for cell in row] for row in page]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        text = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
+        log.info("%s\n  %s", title, "\n  ".join(text))
+        page = list(islice(rows, _ROWS_PER_MESSAGE))
