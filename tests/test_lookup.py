@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan
-from tillstar.operators.lookup import bucketed_join, fits_broadcast, lookup, matching
+from tillstar.operators.lookup import (
+    bucketed_join,
+    fits_broadcast,
+    likely_among,
+    lookup,
+    matching,
+    near_keys,
+)
 from tillstar.session import scoped_settings
 from tillstar.sources.warehouse import Warehouse
 
@@ -64,6 +71,19 @@ def test_matching_is_a_semi_join(no_broadcast, skewed, table):
     assert_same_rows(matching(skewed, table, "key", "id"), skewed.join(table, "key", "left_semi"))
 
 
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    keys, rows = (spark.range(0, 200_000, step).toDF("key") for step in (20, 1))
+    passed = rows.where(likely_among(keys, "key"))
+    assert passed.join(keys, "key").count() == 10_000
+    assert passed.count() < 10_000 + 0.01 * 190_000
+
+
+def test_one_old_key_does_not_widen_the_ranges_of_the_recent_ones(spark):
+    rows = spark.range(100_000).toDF("key")
+    keys = rows.where("key = 7 OR key >= 99000")
+    assert_same_rows(rows.where(near_keys(keys, "key")), keys)
+
+
 @pytest.mark.parametrize("with_hot_key", [False, True])
 def test_bucketed_tables_join_without_a_shuffle(spark, target, skewed, table, with_hot_key):
     rows = skewed if with_hot_key else skewed.where("id % 3 > 0")

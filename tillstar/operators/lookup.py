@@ -1,16 +1,22 @@
 """Joining many rows to a table with unique keys, however large the table or hot a key."""
 
 import math
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frequent import is_among, sample_hot_keys
 from tillstar.session import shuffle_width
+from tillstar.sources.scratch import materialize
 
 # Rarer keys are left to Spark's adaptive skew handling; this bounds the hot keys at a thousand.
 MIN_HOT_SHARE = 0.001
 _SALTS_PER_TASK = 4
+# A Bloom filter has 16 bits per key until it takes 32 MB; beyond that it lets more rows through.
+_KEYS_PER_WORD, _MAX_WORDS = 4, 1 << 22
+_KEY_RANGES = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,11 +35,18 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
+    min_share = max(MIN_HOT_SHARE, 1 / _SALTS_PER_TASK / shuffle_width(rows.sparkSession))
+    shares = sample_hot_keys(rows if profile is None else profile, key, min_share)
+    return salted_join(rows, table, key, spread_by, shares)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, shares: Mapping[Any, float]
+) -> DataFrame:
+    """The shuffle of ``lookup``, for callers who know the hot keys and their shares of the rows."""
     tasks = shuffle_width(rows.sparkSession)
-    slices = _SALTS_PER_TASK * tasks
-    sampled = rows if profile is None else profile
-    shares = sample_hot_keys(sampled, key, max(MIN_HOT_SHARE, 1 / slices))
-    salts = _salts(key, {value: math.ceil(share * slices) for value, share in shares.items()})
+    needed = {value: math.ceil(share * _SALTS_PER_TASK * tasks) for value, share in shares.items()}
+    salts = _salts(key, {value: count for value, count in needed.items() if count > 1})
 
     # A null key matches nothing, so its rows can go to any task without a copy of anything.
     spread = F.xxhash64(spread_by)
@@ -46,11 +59,45 @@ def lookup(
 
 
 def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The rows whose ``key`` is among the unique ``keys``, with the safeguards of ``lookup``."""
-    flagged = lookup(rows, keys.select(key, F.lit(True).alias("_matches")), key, spread_by)
+    """The rows whose ``key`` is among the unique ``keys``, from one scan and cheap to read again.
+
+    Other rows are dropped in that scan: exactly if the keys can be broadcast, and otherwise all but
+    a hundredth of them, before a join with the safeguards of ``lookup``.
+    """
+    keys = keys.select(key)
+    if fits_broadcast(keys):
+        return materialize(rows.join(F.broadcast(keys), key, "left_semi"), "matching")
+    likely = materialize(rows.where(likely_among(keys, key)), "matching")
+    flagged = lookup(likely, keys.withColumn("_matches", F.lit(True)), key, spread_by)
     return flagged.where("_matches").drop("_matches")
 
 
+def likely_among(keys: DataFrame, key: str) -> Column:
+    """A Bloom filter: true for every non-null ``key`` that ``keys`` has, and for few others."""
+    size = min(_MAX_WORDS, keys.count() // _KEYS_PER_WORD + 1)
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {size})")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    mask = F.expr(" | ".join(bits))
+
+    blank = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    words = blank.union(keys.select(word, mask)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    return F.col(key).isNotNull() & (F.get(in_order.scalar(), word).bitwiseAND(mask) == mask)
+
+
+def near_keys(keys: DataFrame, key: str) -> Column:
+    """A few ranges that hold all of some whole-number keys, with which a scan can skip row groups."""
+    extremes = F.min(key), F.max(key)
+    lowest, highest = keys.agg(*extremes).first()
+    is_near = F.lit(False)
+    if lowest is not None:
+        cell = F.floor(F.col(key) / ((highest - lowest) / _KEY_RANGES + 1))
+        for _, low, high in keys.dropna(subset=key).groupBy(cell).agg(*extremes).collect():
+            is_near |= F.col(key).between(low, high)
+    return is_near
+
+
 def bucketed_join(rows: DataFrame, table: DataFrame, key: str, buckets: int) -> DataFrame:
     """Inner-join two tables stored in the same buckets of ``key``, shuffling neither.
 
