@@ -1,5 +1,6 @@
 """Stored tables: replacement, layouts, and what happens after a stop."""
 
+import logging
 import re
 from collections import Counter
 from datetime import date
@@ -8,21 +9,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
+    counted_scans,
     data_files,
     final_plan,
     forget_catalog,
     frame,
     rows_of,
     stopped_in,
+    table_files,
 )
 from tillstar.jobs.layouts import CLUSTERED_SALES, revenue_for_date_range, write_sales_clustered
 from tillstar.jobs.load import build_sales_warehouse
+from tillstar.jobs.metrics_report import sales_metrics_report
 from tillstar.jobs.validation import QUARANTINE, VALID_SALES, validate_sales
 from tillstar.session import scoped_settings
+from tillstar.sources.files import Location
 from tillstar.sources.star import open_star
 from tillstar.sources.warehouse import TableNotReady, Warehouse
 
@@ -94,13 +100,55 @@ def test_a_table_is_not_rebuilt_from_itself(spark, odd, target):
     assert_same_rows(open_star(spark, target).check().sales(), open_star(spark, odd).sales())
 
 
-def test_a_half_written_table_cannot_be_read(spark, warehouse):
-    warehouse.write("numbers", spark.range(3))
+@pytest.mark.parametrize("write", [Warehouse.write, Warehouse.write_by_date])
+def test_a_failed_write_leaves_the_earlier_rows_or_no_table(spark, warehouse, write):
+    failing = dated(spark, (MAY[1], 0)).repartition(2).withColumn("amount", 1 / F.col("amount"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        warehouse.write("numbers", spark.range(3).selectExpr("1 / id AS inverse"))
-    assert not warehouse.has("numbers")
+        write(warehouse, "daily", failing)
+    assert not warehouse.has("daily")
     with pytest.raises(TableNotReady):
-        warehouse.read("numbers")
+        warehouse.read("daily")
+
+    write(warehouse, "daily", dated(spark, (MAY[0], 1)))
+    for _ in range(2):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(warehouse, "daily", failing)
+    assert rows_of(warehouse.read("daily")) == [(MAY[0], 1)]
+
+
+def test_a_note_that_was_cut_short_leaves_the_version_before(spark, target, warehouse):
+    warehouse.write("numbers", spark.range(1))
+    warehouse.write("numbers", spark.range(2))
+    notes = Path(target).glob("_tables/numbers.*.json")
+    latest = max(notes, key=lambda note: note.stat().st_mtime_ns)
+    cut_short = Location(spark, str(latest))
+    cut_short.file_system.create(cut_short.hadoop_path, True).close()
+    assert rows_of(warehouse.read("numbers")) == [(0,)]
+
+
+def test_a_scratch_warehouse_leaves_no_database_or_table(spark):
+    before, rows = spark.catalog.listDatabases(), dated(spark, (MAY[0], 1))
+    scratch = Warehouse(spark)
+    scratch.write_by_date("daily", rows)
+    scratch.write_bucketed("bucketed", rows, "amount", 2)
+    assert rows_of(scratch.read("daily")) == rows_of(scratch.read("bucketed")) == rows_of(rows)
+    assert "Exchange" not in final_plan(scratch.read("bucketed").groupBy("amount").count())
+    assert spark.catalog.listDatabases() == before
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_a_named_database_and_format_are_remembered(spark, target):
+    Warehouse(spark, target, "remembered", "ORC")
+    Warehouse(spark, target).write("numbers", spark.range(2))
+    assert all(file.endswith(".orc") for file in spark.table("remembered.numbers").inputFiles())
+
+
+def test_a_table_that_someone_else_made_is_never_replaced(spark):
+    warehouse = Warehouse(spark, "catalog:shared_with_others")
+    spark.range(3).write.saveAsTable("shared_with_others.numbers")
+    with pytest.raises(FileExistsError):
+        warehouse.write("numbers", spark.range(1))
+    assert spark.table("shared_with_others.numbers").count() == 3
 
 
 def test_a_load_that_was_stopped_can_be_run_again(spark, odd, target):
@@ -111,28 +159,34 @@ def test_a_load_that_was_stopped_can_be_run_again(spark, odd, target):
 
 def test_an_update_changes_adds_and_removes_dates_and_leaves_the_others(spark, target, warehouse):
     warehouse.write_by_date("daily", dated(spark, (MAY[0], 1), (MAY[1], 2), (MAY[2], 3)))
-    before = data_files(f"{target}/daily")
-    warehouse.update("daily", dated(spark, (MAY[1], 20), (MAY[3], 40)), MAY[1:])
+    before = table_files(spark, target, "daily")
+    warehouse.replace_dates("daily", dated(spark, (MAY[1], 20), (MAY[3], 40)), MAY[1:])
 
     assert_same_rows(warehouse.read("daily"), [(MAY[0], 1), (MAY[1], 20), (MAY[3], 40)])
-    assert {file[:27] for file in before & data_files(f"{target}/daily")} == {
-        "transaction_date=2024-05-01"
-    }
-    assert not Path(f"{target}/daily/transaction_date=2024-05-03").exists()
-    assert not data_files(f"{target}/_staging")
+    kept = before & table_files(spark, target, "daily")
+    assert {file.parent.name for file in kept} == {"transaction_date=2024-05-01"}
+    assert warehouse.dates("daily") == {MAY[0], MAY[1], MAY[3]}
+    assert len(data_files(target)) == 5
 
 
-def test_an_update_that_lost_a_date_halfway_is_finished_by_recovery(spark, target, warehouse):
+@pytest.mark.parametrize("is_scratch", [False, True])
+def test_dates_can_be_replaced_again_and_again_from_themselves(spark, target, is_scratch):
+    warehouse = Warehouse(spark, None if is_scratch else target)
     warehouse.write_by_date("daily", dated(spark, (MAY[0], 1), (MAY[1], 2)))
-    with stopped_in(Warehouse, "_write_dates", lambda *_: True):
-        warehouse.update("daily", dated(spark, (MAY[2], 2)), MAY[1:3])
-    forget_catalog(spark, target)
+    for step in (1, -1, 0, 0):
+        later = warehouse.read("daily").where(F.col("transaction_date") > MAY[0])
+        moved = later.selectExpr(f"transaction_date + {step}", "amount * 2").toDF(*later.columns)
+        warehouse.replace_dates("daily", moved, MAY[1:])
+    assert_same_rows(warehouse.read("daily"), [(MAY[0], 1), (MAY[1], 32)])
 
-    reopened = Warehouse(spark, target)
-    with pytest.raises(TableNotReady):
-        reopened.read("daily")
-    assert reopened.recover("daily")
-    assert_same_rows(reopened.read("daily"), [(MAY[0], 1), (MAY[2], 2)])
+
+def test_an_update_that_was_stopped_changes_no_date(spark, target, warehouse):
+    rows = dated(spark, (MAY[0], 1), (MAY[1], 2))
+    warehouse.write_by_date("daily", rows)
+    with stopped_in(Warehouse, "_publish", lambda *_: True):
+        warehouse.replace_dates("daily", dated(spark, (MAY[0], 5), (MAY[2], 2)), MAY[:3])
+    forget_catalog(spark, target)
+    assert_same_rows(Warehouse(spark, target).read("daily"), rows)
 
 
 def test_each_date_gets_one_file_unless_it_is_oversized(spark, target, warehouse):
@@ -143,7 +197,7 @@ def test_each_date_gets_one_file_unless_it_is_oversized(spark, target, warehouse
     assert len(data_files(f"{target}/small")) == 7
     with scoped_settings(spark, TINY_TASKS):
         warehouse.write_by_date("large", rows)
-    files = Counter(file.split("/")[0] for file in data_files(f"{target}/large"))
+    files = Counter(file.split("/")[-2] for file in data_files(f"{target}/large"))
     assert files["transaction_date=2024-05-01"] > 4
 
 
@@ -171,3 +225,20 @@ def test_every_sale_is_either_valid_or_quarantined_unchanged(spark, odd, target,
     validate_sales(spark, odd, target)
     both = warehouse.read(VALID_SALES).unionByName(warehouse.read(QUARANTINE).drop("status"))
     assert_same_rows(both, open_star(spark, odd).sales())
+
+
+def test_validation_reads_the_sales_once_and_reports_each_status(spark, odd, caplog):
+    star = open_star(spark, odd)
+    sales, scans = counted_scans(star.sales())
+    with caplog.at_level(logging.INFO, "tillstar"):
+        statuses = validate_sales(spark, star.with_table("fact_sales", sales))
+    for status, count in Counter(row.status for row in statuses.collect()).items():
+        assert re.search(rf"^  {status} +{count}$", caplog.messages[-1], re.MULTILINE)
+    assert scans() == 1
+
+
+def test_stored_metrics_keep_their_row_order(spark, odd, target):
+    metrics = {row.metric for row in sales_metrics_report(spark, odd, target).collect()}
+    assert len(metrics) == 8
+    for name in metrics:
+        assert_matches_statement(Warehouse(spark, target).read(name), name, odd, ordered=True)

@@ -1,5 +1,6 @@
 """Loading a delivered or generated star into the warehouse, together with the enriched sales."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tillstar.operators.frames import stack
 from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.quality import with_unknown_key
 from tillstar.plans.segments import booked_total
-from tillstar.plans.synthetic import StarSize, generated_star
+from tillstar.plans.synthetic import CHURN_CUTOFF, CHURNER_SHARE, HOT_SHARE, StarSize, generated_star
 from tillstar.session import run_together
 from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, STORES, checked
 from tillstar.sources.star import Source, Star, open_star
@@ -19,34 +20,47 @@ FACTS = (SALES, ENRICHED_SALES)
 STAR_TABLES = (*DIMENSIONS.values(), *FACTS)
 
 
-def store_enriched_sales(star: Star, warehouse: Warehouse) -> None:
-    """Replace the warehouse's enriched sales by those of ``star``."""
-    warehouse.write_by_date(ENRICHED_SALES, enrich(star, arrange=gather_dates), gathered=True)
+def store_enriched_sales(star: Star, warehouse: Warehouse, given: DataFrame | None = None) -> None:
+    """Replace the warehouse's enriched sales by the given ones, or by new ones from ``star``."""
+    rows = enrich(star, arrange=gather_dates) if given is None else gather_dates(given)
+    warehouse.write_by_date(ENRICHED_SALES, rows, gathered=True)
 
 
-def store_star(star: Star, warehouse: Warehouse) -> None:
-    """Store the four dimensions flat and both facts by date, once every schema has been checked."""
+def store_star(star: Star, warehouse: Warehouse, enriched: DataFrame | None = None) -> None:
+    """Store the four dimensions flat and both facts by date, once every schema has been checked.
+
+    The enriched sales are built unless they are given.
+    """
     if warehouse.backs(STORES, star.check().table(STORES)):
         raise ValueError("a warehouse cannot be loaded from itself")
     writes = [
-        partial(store_enriched_sales, star, warehouse),
+        partial(store_enriched_sales, star, warehouse, enriched),
         partial(warehouse.write_by_date, SALES, star.sales()),
         *(partial(warehouse.write, name, star.table(name)) for name in DIMENSIONS.values()),
     ]
     run_together(warehouse.spark, writes)
 
 
+def complete_star(star: Star, warehouse: Warehouse) -> None:
+    """Load from ``star`` those of the six tables that the warehouse lacks."""
+    lacking = [name for name in DIMENSIONS.values() if not warehouse.has(name)]
+    writes = [partial(warehouse.write, name, star.table(name)) for name in lacking]
+    facts = [partial(store, star, warehouse) for store in (stored_enriched_sales, stored_sales)]
+    run_together(warehouse.spark, facts + writes)
+
+
 def stored_sales(star: Star, warehouse: Warehouse) -> DataFrame:
     """The warehouse's sales, which are first loaded from ``star`` if it has none."""
-    if not warehouse.recover(SALES):
+    if not warehouse.has(SALES):
         warehouse.write_by_date(SALES, star.sales())
     return checked(SALES, warehouse.read(SALES))
 
 
 def stored_enriched_sales(star: Star, warehouse: Warehouse) -> DataFrame:
-    """The warehouse's enriched sales, which are first built from ``star`` if it has none."""
-    if not warehouse.recover(ENRICHED_SALES):
-        store_enriched_sales(star, warehouse)
+    """The warehouse's enriched sales. If it has none, those of ``star`` are stored, or built."""
+    if not warehouse.has(ENRICHED_SALES):
+        given = star.table(ENRICHED_SALES) if star.has(ENRICHED_SALES) else None
+        store_enriched_sales(star, warehouse, given)
     return checked(ENRICHED_SALES, warehouse.read(ENRICHED_SALES))
 
 
@@ -91,15 +105,19 @@ def generate_warehouse(
     stores: int = StarSize.stores,
     products: int = StarSize.products,
     promotions: int = StarSize.promotions,
+    hot_share: float = HOT_SHARE,
+    churner_share: float = CHURNER_SHARE,
+    cutoff: date = CHURN_CUTOFF,
 ) -> DataFrame:
     """Store a generated star of the given sizes for load tests, and check it as read back.
 
-    Half of the sales are in one store, and planted churn removes about a tenth. The result has each
-    table's shape and its rows with a key that does not resolve, which should be none.
+    One store has the hot share of the sales, and the churners' sales from the cutoff on are removed.
+    The result has each table's shape and its rows with a key that does not resolve, which should be
+    none.
     """
     warehouse = Warehouse(spark, target)
     size = StarSize(sales, customers, stores, products, promotions)
-    store_star(generated_star(spark, size), warehouse)
+    store_star(generated_star(spark, size, hot_share, churner_share, cutoff), warehouse)
     star = Star(warehouse.read)
 
     def inventory(table: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import rebalanced
 from tillstar.operators.skew import key_counts
 from tillstar.plans.quality import VALID, with_status
 from tillstar.reporting import report
-from tillstar.session import run_together
+from tillstar.sources.schemas import SALES, columns_of
 from tillstar.sources.star import Source, open_star
 from tillstar.sources.warehouse import Warehouse
 
@@ -18,18 +17,13 @@ QUARANTINE = "fact_sales_quarantine"
 def validate_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store valid sales, quarantine the others with their fault, and return each sale's status.
 
-    Every sale goes unchanged to exactly one of the two tables, and the result is read from them.
+    One pass takes every sale unchanged to one of the two tables, and the result is read from them.
     """
     sales = with_status(open_star(spark, source).check())
     warehouse = Warehouse(spark, target)
-    is_valid = F.col("status") == VALID
-    run_together(
-        spark,
-        [
-            lambda: warehouse.write(VALID_SALES, sales.where(is_valid).drop("status")),
-            lambda: warehouse.write(QUARANTINE, rebalanced(sales.where(~is_valid))),
-        ],
-    )
+    table_of = F.when(F.col("status") == VALID, VALID_SALES).otherwise(QUARANTINE)
+    tables = {VALID_SALES: columns_of(SALES), QUARANTINE: [*columns_of(SALES), "status"]}
+    warehouse.write_parts(sales, table_of, tables)
     valid = warehouse.read(VALID_SALES).select("transaction_id", F.lit(VALID).alias("status"))
     statuses = valid.unionByName(warehouse.read(QUARANTINE).select("transaction_id", "status"))
     report("Sales per status", key_counts(statuses, "status").orderBy("status"))

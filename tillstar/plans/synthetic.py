@@ -150,14 +150,20 @@ def with_churn(
     return rows.where(~(is_churner & (F.col(SALE_DATE) >= cutoff)))
 
 
-def generated_star(spark: SparkSession, size: StarSize) -> Star:
+def generated_star(
+    spark: SparkSession,
+    size: StarSize,
+    hot_share: float = HOT_SHARE,
+    churner_share: float = CHURNER_SHARE,
+    cutoff: date = CHURN_CUTOFF,
+) -> Star:
     """A whole star of that size, with the hot store and with churn planted."""
     tables = {
         STORES: stores(spark, size.stores),
         PRODUCTS: products(spark, size.products),
         CUSTOMERS: customers(spark, size.customers),
         PROMOTIONS: promotions(spark, size.promotions),
-        SALES: with_churn(sales(spark, size)),
+        SALES: with_churn(sales(spark, size, hot_share), churner_share, cutoff),
     }
     return Star(tables.__getitem__)
 

@@ -10,12 +10,10 @@ from tillstar.operators.lookup import fits_broadcast, lookup
 from tillstar.session import run_together
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import DIMENSIONS, SALES, checked, columns_of
-from tillstar.sources.warehouse import Warehouse, is_warehouse
+from tillstar.sources.warehouse import CATALOG, Warehouse, is_warehouse
 
 Step = Callable[[DataFrame], DataFrame]
 
-_CATALOG = "catalog:"
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The step that does nothing."""
@@ -26,22 +24,26 @@ class Star:
     """Tables by name, opened on first use and checked against their declared schemas.
 
     ``read`` returns the table of a given name, for example from a dictionary of DataFrames.
+    ``has`` tells whether a derived table, such as the enriched sales, can be read too.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+    def __init__(
+        self, read: Callable[[str], DataFrame], has: Callable[[str], bool] = lambda _table: False
+    ):
+        self._read, self.has = read, has
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str | None = None) -> "Star":
         """A star that others keep in the catalog, in any table format; 32-bit keys are widened."""
+        prefix = f"{database}." if database else ""
 
         def read(name: str) -> DataFrame:
-            rows = spark.table(f"{database}.{name}" if database else name)
+            rows = spark.table(prefix + name)
             narrow = [key for key, kind in rows.dtypes if key in DIMENSIONS and kind == "int"]
             return rows.withColumns({key: rows[key].cast("long") for key in narrow})
 
-        return cls(read)
+        return cls(read, lambda name: spark.catalog.tableExists(prefix + name))
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table; a missing or mistyped one raises ``SchemaError``."""
@@ -49,22 +51,19 @@ class Star:
             self._opened[name] = checked(name, self._read(name))
         return self._opened[name]
 
-    def domains(self, *columns: str) -> list[DataFrame]:
-        """Where columns take their values from: a dimension, or the fact for one of its own."""
-        return [self.table(table).select(*own) for table, own in _by_table(columns).items()]
-
     def dimensions(self, *attributes: str) -> dict[str, DataFrame]:
         """The dimensions that hold the attributes, by key and with no other columns."""
         wanted = _by_table(attributes)
+        self._open(*wanted)
         return {
             key: self.table(table).select(key, *wanted[table])
             for key, table in DIMENSIONS.items()
             if table in wanted
         }
 
-    def with_sales(self, sales: DataFrame) -> "Star":
-        """The same dimensions around other sales, such as those up to an earlier date."""
-        return Star(lambda name: sales if name == SALES else self.table(name))
+    def with_table(self, table: str, rows: DataFrame) -> "Star":
+        """The same raw tables but for one, such as the sales up to an earlier date."""
+        return Star(lambda name: rows if name == table else self.table(name))
 
     def check(self) -> "Star":
         """Open the fact and all dimensions now, so that a job stops before it writes anything."""
@@ -122,11 +121,10 @@ def open_star(spark: SparkSession, source: Source) -> Star:
     """
     if isinstance(source, Star):
         return source
-    if str(source).startswith(_CATALOG):
-        return Star.in_catalog(spark, source.removeprefix(_CATALOG))
-    if is_warehouse(spark, source):
-        return Star(Warehouse(spark, source).read)
-    return Star(Delivery(spark, source).read)
+    if str(source).startswith(CATALOG):
+        return Star.in_catalog(spark, source.removeprefix(CATALOG))
+    tables = (Warehouse if is_warehouse(spark, source) else Delivery)(spark, source)
+    return Star(tables.read, tables.has)
 
 
 def _by_table(columns: Iterable[str]) -> dict[str, list[str]]:

@@ -1,37 +1,42 @@
-"""Named Parquet tables under one folder.
+"""Named tables under one folder.
 
-Tables are ordinary external tables of the session's catalog. Each also has a small note with its
-layout and whether its last write finished. The note lets a later session register the table again,
-keeps jobs from reading a half-written table, and marks the table's folder as one that a job may
-overwrite. A table must have one writer at a time.
+Tables are ordinary external tables of the session's catalog. Each has two places for its files. A
+write goes to the one not in use, and only when it is complete are the table's note and the catalog
+pointed there. Readers thus never see half a write, a failed one leaves the earlier rows, and new
+rows may be derived from those they replace. The dates of a partitioned table are replaced in the
+same way, each between two copies.
+
+The note lets a later session register the table again, and marks its folder as one that a job may
+write to. A table must have one writer at a time.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import rebalanced
-from tillstar.session import scoped_settings
 from tillstar.sources.files import Location
 from tillstar.sources.schemas import SALE_DATE
-from tillstar.sources.scratch import OwnedFolder, scratch_folder
+from tillstar.sources.scratch import scratch_folder
+
+CATALOG = "catalog:"
+FILE_FORMATS = ("parquet", "orc", "avro")
 
 _DATABASE = "_database"
 _NOTES = "_tables"
-_STAGING = "_staging"
 _CHECKPOINTS = "_checkpoints"
 _VERSION_PROPERTY = "tillstar.version"
 
 
 class TableNotReady(RuntimeError):
-    """A table was never stored, or its last write did not finish."""
+    """No write of a table has finished yet."""
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
@@ -45,57 +50,89 @@ def gather_dates(rows: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """The tables under ``folder``, or under a fresh scratch folder if there is none.
+    """The tables under a folder, or under that of ``catalog:<database>``.
 
-    They are listed in a catalog database that is named after the folder.
+    The ``database`` that lists them and the ``file_format`` of new tables are remembered once they
+    are given. By default, they are a database named after the folder and Parquet. Without a target,
+    tables lie in scratch space and are temporary views, so nothing outlasts the application.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        root = Location(spark, str(folder)) if folder else scratch_folder(spark, "warehouse")
-        self.spark = spark
-        self.root = root.absolute()
-        self.database = f"tillstar_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
-        # The database has a folder of its own, so that dropping it takes no table's files along.
-        home = _quoted(self.root / _DATABASE)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str | None = None,
+        database: str | None = None,
+        file_format: str | None = None,
+    ):
+        if file_format and file_format.lower() not in FILE_FORMATS:
+            raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
+        if str(target).startswith(CATALOG):
+            database = _plain_name(target.removeprefix(CATALOG).lower())
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            target = spark.catalog.getDatabase(database).locationUri
+        root = Location(spark, str(target)) if target else scratch_folder(spark, "warehouse")
+        self.spark, self.root = spark, root.absolute()
+
+        given = {"database": database, "file_format": file_format}
+        given = {name: _plain_name(value.lower()) for name, value in given.items() if value}
+        settings = self.root / _NOTES / "_settings.json"
+        chosen = settings.read_json() | given
+        if given:
+            settings.write_json(chosen)
+        by_folder = f"tillstar_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self.database = _plain_name(chosen.get("database", by_folder))
+        self.file_format = chosen.get("file_format", "parquet")
+        self._is_scratch = not (target or database)
+        if not self._is_scratch:
+            # The database has a folder of its own, so that dropping it takes no table along.
+            home = _quoted(self.root / _DATABASE)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL and ``spark.table`` find a table."""
-        return f"{self.database}.{_plain_name(table)}"
+        return ("_" if self._is_scratch else ".").join([self.database, _plain_name(table)])
 
     def location(self, table: str) -> Location:
-        """The folder that holds a table's files."""
-        return self.root / _plain_name(table)
+        """The folder below which a table's current files are."""
+        return self.root / self._ready_note(table)["folder"]
 
     def checkpoint(self, job: str) -> Location:
         """Where a resumable job that writes to this warehouse keeps its progress."""
         return self.root / _CHECKPOINTS / _plain_name(job)
 
     def has(self, table: str) -> bool:
-        """Whether the table is stored completely."""
-        return self._note(table).read_json().get("ready", False)
+        """Whether a write of the table has finished."""
+        return "version" in self._note(table)
+
+    def label(self, table: str) -> str | None:
+        """What the table's last write said about its rows, such as the feed that it applied."""
+        return self._note(table).get("label")
+
+    def dates(self, table: str) -> set[date]:
+        """The dates of a table that ``write_by_date`` made, from its folders and without a scan."""
+        folders = (self.location(table) / "copy=0").names()
+        copies = {name.removeprefix(f"{SALE_DATE}="): 0 for name in folders}
+        copies |= self._ready_note(table)["copies"]
+        return {date.fromisoformat(day) for day, copy in copies.items() if copy is not None}
 
     def backs(self, table: str, rows: DataFrame) -> bool:
-        """Whether ``rows`` are read from the table's files, which ``write`` would remove first."""
+        """Whether ``rows`` are read from the table's files."""
         files = (Location(self.spark, unquote(file)).absolute() for file in rows.inputFiles())
-        return any(file.path.startswith(f"{self.location(table).path}/") for file in files)
+        return any(file.path.startswith(f"{(self.root / table).path}/") for file in files)
 
     def read(self, table: str) -> DataFrame:
         """A stored table by name, with its columns in the order in which they were written."""
         note = self._ready_note(table)
-        schema = StructType.fromJson(note["schema"])
-        if note.get("streamed"):
-            # Only a read by path consults the stream's log of committed files.
-            rows = self.spark.read.schema(schema).parquet(self.location(table).path)
-        else:
-            self._register(table, note)
-            rows = self.spark.table(self.catalog_name(table))
-        return rows if rows.columns == schema.fieldNames() else rows.select(*schema.fieldNames())
+        if "batch" in note:
+            return self._from_files(note)
+        self._register(table, note)
+        rows, columns = self.spark.table(self.catalog_name(table)), _schema(note).fieldNames()
+        return rows if rows.columns == columns else rows.select(*columns)
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, table: str, rows: DataFrame, label: str | None = None) -> None:
         """Store an unpartitioned table, replacing any earlier rows and schema."""
-        note = self._begin(table, rows)
-        rows.write.mode("overwrite").parquet(self.location(table).path)
+        note = self._begin(table, rows, label=label)
+        self._save(rows.write, note)
         self._publish(table, note)
 
     def write_by_date(self, table: str, rows: DataFrame, gathered: bool = False) -> None:
@@ -103,16 +140,22 @@ class Warehouse:
 
         Say if the rows are ``gathered`` by ``gather_dates`` already, to save a shuffle.
         """
-        note = self._begin(table, rows, by_date=True)
-        self._write_dates(table, rows if gathered else gather_dates(rows), "static")
+        note = self._begin(table, rows, copies={})
+        rows = (rows if gathered else gather_dates(rows)).withColumn("copy", F.lit(0))
+        self._save(rows.write.partitionBy("copy", SALE_DATE), note)
+        (self.root / note["folder"] / "copy=0").make_folder()
         self._publish(table, note)
 
     def write_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Store a table hashed into sorted buckets, so that joins on ``key`` need no shuffle."""
         note = self._begin(table, rows, bucket_key=key, buckets=buckets)
+        # Spark writes and reads buckets only through a catalog entry, so one is made for the while.
+        name, path = f"{self.catalog_name(table)}_{note['version']}", self.root / note["folder"]
         writer = rebalanced(rows, buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        name, path = self.catalog_name(table), self.location(table).path
-        writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        writer.saveAsTable(name, format=note["format"], mode="overwrite", path=path.path)
+        if self._is_scratch:
+            self.spark.table(name).createOrReplaceTempView(self.catalog_name(table))
+        self.spark.sql(f"DROP TABLE {name}")
         self._publish(table, note)
 
     def write_clustered(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -122,108 +165,173 @@ class Warehouse:
         """
         self.write(table, rows.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
-    def append_by_date(self, table: str, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once to a table partitioned by sale date."""
-        note = self._begin(table, stream, streamed=True)
-        self._note(table).write_json(note | {"ready": True})
-        writer = stream.writeStream.format("parquet").partitionBy(SALE_DATE)
-        return writer.option("path", self.location(table).path)
-
-    def update(self, table: str, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Replace a stored table's rows, or just those of some dates, by rows derived from it.
-
-        ``rows`` must hold everything that belongs to ``dates``; a date without rows disappears.
-        They are staged before the table is touched, so ``recover`` can finish a stopped update.
+    def write_parts(
+        self,
+        rows: DataFrame,
+        table_of: Column,
+        columns: Mapping[str, Sequence[str]],
+        label: str | None = None,
+    ) -> None:
+        """Replace several tables together and in one pass; ``table_of`` names each row's table."""
+        first, *others = columns
+        note = self._begin(first, rows.select(*columns[first]), label=label)
+        self._save(rows.withColumn("part", table_of).write.partitionBy("part"), note)
+        for table in columns:
+            (self.root / note["folder"] / f"part={table}").make_folder()
+        for table in others:
+            schema = rows.select(*columns[table]).schema.toNullable()
+            self._keep(table, {"beside": first, "schema": schema.jsonValue()})
+        self._publish(first, note | {"folder": f"{note['folder']}/part={first}"})
+        for table in others:
+            self._register(table, self._note(table))
+
+    def append_by_date(self, table: str, rows: DataFrame, batch: int) -> None:
+        """Add a stream's batch of gathered rows; writing a batch again replaces it.
+
+        Only ``read`` knows which batches are complete, so the table is not in the catalog.
         """
-        if dates is not None and not dates:
-            return
-        note = self._ready_note(table)
-        staging = OwnedFolder(self.root / _STAGING, table)
-        staged = staging.location / "rows"
-        rows.to(StructType.fromJson(note["schema"])).write.parquet(staged.path)
-        days = None if dates is None else sorted(day.isoformat() for day in dates)
-        self._pending(table).write_json({"note": note, "rows": staged.path, "dates": days})
-        self.recover(table)
-        staging.remove()
-
-    def recover(self, table: str) -> bool:
-        """Finish a stopped ``update``, if any, and tell whether the table is now complete."""
-        pending = self._pending(table).read_json()
-        if pending:
-            note = pending["note"]
-            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-            rows = reader.parquet(pending["rows"])
-            self._note(table).write_json(note | {"ready": False})
-            if pending["dates"] is None:
-                rows.write.mode("overwrite").parquet(self.location(table).path)
-            else:
-                self._register(table, note)
-                self._replace_dates(table, rows, set(map(date.fromisoformat, pending["dates"])))
-            self._publish(table, note)
-            self._pending(table).write_json({})
-        return self.has(table)
-
-    def _replace_dates(self, table: str, rows: DataFrame, dates: set[date]) -> None:
-        remaining = {row[SALE_DATE] for row in rows.select(SALE_DATE).distinct().collect()}
-        with scoped_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-            for day in dates - remaining:
-                partition = f"{self.catalog_name(table)} PARTITION ({SALE_DATE} = DATE '{day}')"
-                nothing = rows.drop(SALE_DATE).limit(0)
-                self.spark.sql(f"INSERT OVERWRITE {partition} TABLE {{nothing}}", nothing=nothing)
-        self._write_dates(table, gather_dates(rows), "dynamic")
-
-    def _write_dates(self, table: str, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(SALE_DATE).mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location(table).path)
+        note = self._ready_note(table) if batch else self._begin(table, rows)
+        writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy(SALE_DATE, "batch")
+        self._save(writer, note, whole=not batch)
+        self._publish(table, note | {"batch": batch})
+
+    def replace_dates(
+        self, table: str, rows: DataFrame, dates: Collection[date], label: str | None = None
+    ) -> None:
+        """Replace the rows of some dates, all at once; a date that ``rows`` lack disappears."""
+        note = self._ready_note(table) | {"label": label, "version": uuid.uuid4().hex}
+        remaining = {day for (day,) in rows.select(SALE_DATE).distinct().collect()}
+        before = note["copies"]
+        note["copies"] = before | {
+            str(day): 1 - (before.get(str(day)) or 0) if day in remaining else None
+            for day in remaining.union(dates)
+        }
+        rows = gather_dates(rows.to(_schema(note))).withColumn("copy", _current_copy(note))
+        self._save(rows.write.partitionBy("copy", SALE_DATE), note, whole=False)
+        self._publish(table, note)
 
     def _begin(self, table: str, rows: DataFrame, **layout) -> dict:
-        if self.location(table).exists() and not self._note(table).exists():
-            raise FileExistsError(f"{self.location(table).path} is not a table of this warehouse")
-        note = {"ready": False, "schema": rows.schema.toNullable().jsonValue(), **layout}
-        if self._pending(table).exists():
-            self._pending(table).write_json({})
-        self._note(table).write_json(note)
-        return note
+        """The note of a new version, in the place that the current one does not use."""
+        current, folder = self._note(table), self.root / table
+        if not current:
+            if folder.exists() or self._listed_version(table) == "":
+                raise FileExistsError(f"{table} exists, but is not a table of {self.root.path}")
+            self._keep(table, {})
+        place = "b" if current.get("place") == "a" else "a"
+        return layout | {
+            "place": place,
+            "folder": f"{table}/{place}",
+            "format": self.file_format,
+            "schema": rows.schema.toNullable().jsonValue(),
+            "version": uuid.uuid4().hex,
+        }
+
+    def _save(self, writer: DataFrameWriter, note: dict, whole: bool = True) -> None:
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
+        writer.save((self.root / note["folder"]).path, note["format"], "overwrite")
 
     def _publish(self, table: str, note: dict) -> None:
-        note = note | {"ready": True, "version": uuid.uuid4().hex}
-        self._register(table, note)
-        self._note(table).write_json(note)
+        self._keep(table, note)
+        if "batch" not in note and not self._is_scratch:
+            self._register(table, note)
 
     def _register(self, table: str, note: dict) -> None:
         """Enter the table in the catalog, unless this version of it is there already."""
         name, version = self.catalog_name(table), uuid.UUID(note["version"]).hex
-        if self.spark.catalog.tableExists(name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if properties.get(_VERSION_PROPERTY) == version:
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({StructType.fromJson(note['schema']).toDDL()}) USING parquet "
-            f"{_layout_clause(note)} LOCATION {_quoted(self.location(table))} "
-            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')"
-        )
-        if note.get("by_date"):
-            self.spark.catalog.recoverPartitions(name)
+        if self._is_scratch:
+            if "buckets" not in note:
+                self._from_files(note).createOrReplaceTempView(name)
+            return
+        listed = self._listed_version(table)
+        if listed == "":
+            raise FileExistsError(f"{name} exists, but is not a table of {self.root.path}")
+        if listed != version:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            for statement in _definition(name, note, self.root / note["folder"]):
+                self.spark.sql(statement)
+            self.spark.sql(f"ALTER TABLE {name} SET {_version_clause(version)}")
+
+    def _listed_version(self, table: str) -> str | None:
+        """The version in the catalog: None without an entry, and empty for someone else's table."""
+        name = self.catalog_name(table)
+        if self._is_scratch or not self.spark.catalog.tableExists(name):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        return dict(properties).get(_VERSION_PROPERTY, "")
+
+    def _from_files(self, note: dict) -> DataFrame:
+        schema, is_current = _schema(note), F.lit(True)
+        if "copies" in note:
+            schema, is_current = schema.add("copy", "integer"), F.col("copy") == _current_copy(note)
+        if "batch" in note:
+            schema, is_current = schema.add("batch", "long"), F.col("batch") <= note["batch"]
+        rows = self.spark.read.load((self.root / note["folder"]).path, note["format"], schema)
+        return rows.where(is_current).select(*_schema(note).fieldNames())
 
     def _ready_note(self, table: str) -> dict:
-        note = self._note(table).read_json()
-        if not note.get("ready"):
-            raise TableNotReady(f"{table} is missing or half-written in {self.root.path}")
+        note = self._note(table)
+        if "version" not in note:
+            raise TableNotReady(f"{table} has not been stored in {self.root.path}")
         return note
 
-    def _note(self, table: str) -> Location:
-        return self.root / _NOTES / f"{_plain_name(table)}.json"
+    def _note(self, table: str) -> dict:
+        """The later of a table's two notes. They are written by turns, so one is always whole."""
+        notes = (self._note_file(table, turn).read_json() for turn in (0, 1))
+        note = max(notes, key=lambda note: note.get("turn", -1))
+        if "beside" in note and "version" in (first := self._note(note["beside"])):
+            return first | note | {"folder": f"{note['beside']}/{first['place']}/part={table}"}
+        return note
+
+    def _keep(self, table: str, note: dict) -> None:
+        turn = self._note(table).get("turn", -1) + 1
+        self._note_file(table, turn).write_json(note | {"turn": turn})
+
+    def _note_file(self, table: str, turn: int) -> Location:
+        return self.root / _NOTES / f"{_plain_name(table)}.{turn % 2}.json"
+
+
+def _schema(note: dict) -> StructType:
+    return StructType.fromJson(note["schema"])
+
+
+def _current_copy(note: dict) -> Column:
+    """Which copy of a row's date is in use; null for a date that has been removed."""
+
+    def is_in(wanted: int | None) -> Column:
+        days = [day for day, copy in note["copies"].items() if copy == wanted]
+        return F.col(SALE_DATE).isin(list(map(date.fromisoformat, days)))
 
-    def _pending(self, table: str) -> Location:
-        return self.root / _NOTES / f"{_plain_name(table)}.pending.json"
+    return F.when(~is_in(None), is_in(1).cast("int"))
 
 
-def _layout_clause(note: dict) -> str:
-    if "bucket_key" in note:
+def _definition(name: str, note: dict, folder: Location) -> list[str]:
+    """The statements that describe a table's files to the catalog."""
+    layout, files, changes = "", folder, []
+    if "buckets" in note:
         key = _plain_name(note["bucket_key"])
-        return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {note['buckets']:d} BUCKETS"
-    return f"PARTITIONED BY ({SALE_DATE})" if note.get("by_date") else ""
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {note['buckets']:d} BUCKETS"
+    if "copies" in note:
+        layout, files = f"PARTITIONED BY ({SALE_DATE})", folder / "copy=0"
+        moved = {date.fromisoformat(day): copy for day, copy in note["copies"].items() if copy != 0}
+        partitions = {day: f"PARTITION ({SALE_DATE} = DATE '{day}')" for day in moved}
+        second_copies = [
+            f"{partitions[day]} LOCATION {_quoted(folder / 'copy=1' / f'{SALE_DATE}={day}')}"
+            for day in filter(moved.get, moved)
+        ]
+        changes.append("RECOVER PARTITIONS")
+        if moved:
+            changes.append(f"DROP IF EXISTS {', '.join(partitions.values())}")
+        if second_copies:
+            changes.append(f"ADD {' '.join(second_copies)}")
+    return [
+        f"CREATE TABLE {name} ({_schema(note).toDDL()}) USING {_plain_name(note['format'])} "
+        f"{layout} LOCATION {_quoted(files)} {_version_clause('incomplete')}",
+        *(f"ALTER TABLE {name} {change}" for change in changes),
+    ]
+
+
+def _version_clause(version: str) -> str:
+    return f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')"
 
 
 def _plain_name(name: str) -> str:
