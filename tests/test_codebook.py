@@ -31,10 +31,11 @@ def test_a_column_without_values_counts_none(spark):
     assert rows_of(found) == [(0, None)]
 
 
-@pytest.mark.parametrize(("extreme", "kind"), [(2**40, "bigint"), (2**63 - 1, "struct")])
+@pytest.mark.parametrize(("extreme", "kind"), [(2**40, "bigint"), (2**63 - 1, "decimal")])
 def test_an_order_key_sorts_like_its_parts(spark, extreme, kind):
     pairs = [(major, minor) for major in (-5, 0, 300) for minor in (-extreme, -1, 7, extreme)]
     rows = frame(spark, reversed(pairs), "major int, minor long")
-    keyed = rows.withColumn("key", order_key(rows, F.col("major"), F.col("minor")))
+    extremes = [-5, 300, -extreme, extreme]
+    keyed = rows.withColumn("key", order_key(F.col("major"), F.col("minor"), extremes))
     assert dict(keyed.dtypes)["key"].startswith(kind)
     assert rows_of(keyed.orderBy("key").drop("key")) == pairs

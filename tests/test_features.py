@@ -1,18 +1,27 @@
 """Customer features on hand-worked rows, and where their compact state does not apply."""
 
+import logging
+
+import pytest
+
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
+    counted_scans,
     deliver,
     final_plan,
     rows_of,
     sale,
     star_of,
 )
-from tillstar.jobs.feature_table import build_customer_features
-from tillstar.plans import features
-from tillstar.sources.star import open_star
+from tillstar.jobs.feature_table import CHURN_PER_TIER, build_customer_features
+from tillstar.plans import features, training_data
+from tillstar.plans.enrichment import enrich
+from tillstar.session import scoped_settings
+from tillstar.sources.schemas import ENRICHED_SALES, SALES
+from tillstar.sources.star import Star, open_star
+from tillstar.sources.warehouse import Warehouse
 
 
 def test_churn_starts_after_sixty_days_counted_from_any_sale(spark):
@@ -64,6 +73,45 @@ def test_thousands_of_stores_and_extreme_ids_give_the_same_features(spark, tmp_p
     source = deliver(tmp_path, tables)
 
     from_star = features.features_from_star(open_star(spark, source))
-    assert "collect_set" in final_plan(from_star)
+    with scoped_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = final_plan(from_star)
+    assert "bit_or" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
     assert_matches_statement(from_star, "customer_features", source)
     assert_matches_statement(build_customer_features(spark, source), "customer_features", source)
+
+
+@pytest.mark.parametrize(
+    ("report", "passes"),
+    [
+        (training_data.model_input, 2),
+        (features.static_features, 1),
+        (features.diversity_features, 1),
+    ],
+)
+def test_passes_over_the_sales_in_a_whole_call(spark, odd, report, passes):
+    star = open_star(spark, odd)
+    sales, scans = counted_scans(star.sales())
+    report(spark, star.with_table(SALES, sales)).collect()
+    assert scans() == passes
+
+
+def test_the_table_takes_two_passes_over_a_source_with_enriched_sales_only(spark, odd):
+    enriched, scans = counted_scans(enrich(open_star(spark, odd)))
+    tables = {ENRICHED_SALES: enriched}
+    built = build_customer_features(spark, Star(tables.__getitem__, tables.__contains__))
+    assert_matches_statement(built, "customer_features", odd)
+    assert scans() == 2
+
+
+def test_every_tier_is_reported_and_stored(spark, target, caplog):
+    tiers = [f"tier {number:03}" for number in range(150)]
+    star = star_of(
+        spark,
+        fact_sales=[sale(key, customer_id=key) for key in range(150)],
+        dim_customer=[{"customer_id": key, "loyalty_tier": tier} for key, tier in enumerate(tiers)],
+    )
+    with caplog.at_level(logging.INFO, "tillstar"):
+        build_customer_features(spark, star, target)
+    expected = ["as of 2024-03-01", "Customers per churn label", *tiers]
+    assert all(text in caplog.text for text in expected)
+    assert Warehouse(spark, target).read(CHURN_PER_TIER).count() == 150

@@ -1,34 +1,58 @@
 """Building the stored customer feature table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.load import stored_enriched_sales
-from tillstar.plans.features import features_from_enriched, features_from_star, snapshot_date
+from tillstar.plans.features import features_from_enriched, features_from_star
 from tillstar.plans.labels import churn_per_tier, customers_per_label
-from tillstar.reporting import log, report
-from tillstar.sources.schemas import CUSTOMER_FEATURES, checked
+from tillstar.reporting import report
+from tillstar.session import run_together
+from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES, checked
 from tillstar.sources.star import Source, Star, open_star
 from tillstar.sources.warehouse import Warehouse
 
+CHURN_PER_TIER = "churn_per_tier"
+
 
 def store_features(
     enriched: DataFrame, warehouse: Warehouse, approximate: bool = False
 ) -> DataFrame:
-    """Replace the feature table, read it back, and log label balance and churn per tier from it."""
-    snapshot = snapshot_date(enriched)
-    log.info("Customer features are as of %s", snapshot)
-    warehouse.write(CUSTOMER_FEATURES, features_from_enriched(enriched, snapshot, approximate))
-
+    """Replace the feature table, read it back, and report label balance and churn per tier."""
+    warehouse.write(CUSTOMER_FEATURES, features_from_enriched(enriched, approximate=approximate))
     stored = checked(CUSTOMER_FEATURES, warehouse.read(CUSTOMER_FEATURES))
-    report("Customers per churn label", customers_per_label(stored))
-    report("Churn per loyalty tier", churn_per_tier(stored))
+
+    def report_tiers() -> None:
+        warehouse.write(CHURN_PER_TIER, churn_per_tier(stored))
+        report("Churn per loyalty tier", warehouse.read(CHURN_PER_TIER))
+
+    report_labels = partial(report, "Customers per churn label", customers_per_label(stored))
+    run_together(warehouse.spark, [report_labels, report_tiers])
     return stored
 
 
+def existing_enriched_sales(star: Star, warehouse: Warehouse) -> DataFrame | None:
+    """The enriched sales of the warehouse, or else those of ``star``, if either has them."""
+    if warehouse.has(ENRICHED_SALES):
+        return checked(ENRICHED_SALES, warehouse.read(ENRICHED_SALES))
+    return star.table(ENRICHED_SALES) if star.has(ENRICHED_SALES) else None
+
+
 def stored_features(star: Star, warehouse: Warehouse) -> DataFrame:
-    """The warehouse's feature table, which is first built from ``star`` if it has none."""
-    if not warehouse.recover(CUSTOMER_FEATURES):
-        warehouse.write(CUSTOMER_FEATURES, features_from_star(star))
+    """The warehouse's feature table.
+
+    If it has none, that of ``star`` is stored, or one is built: from enriched sales where there are
+    some, and only otherwise from the raw tables.
+    """
+    if not warehouse.has(CUSTOMER_FEATURES):
+        if star.has(CUSTOMER_FEATURES):
+            features = star.table(CUSTOMER_FEATURES)
+        elif (enriched := existing_enriched_sales(star, warehouse)) is not None:
+            features = features_from_enriched(enriched)
+        else:
+            features = features_from_star(star)
+        warehouse.write(CUSTOMER_FEATURES, features)
     return checked(CUSTOMER_FEATURES, warehouse.read(CUSTOMER_FEATURES))
 
 
@@ -38,8 +62,10 @@ def build_customer_features(
     """Rebuild the customer feature table from the stored enriched sales, and return its rows.
 
     It holds spend, promotion use, diversity, recency and the 60-day churn label of every buyer. The
-    source is read only if the target has no enriched sales yet.
+    enriched sales are those of the target, or else of the source, and are built if neither has any.
     """
-    warehouse = Warehouse(spark, target)
-    enriched = stored_enriched_sales(open_star(spark, source), warehouse)
+    star, warehouse = open_star(spark, source), Warehouse(spark, target)
+    enriched = existing_enriched_sales(star, warehouse)
+    if enriched is None:
+        enriched = stored_enriched_sales(star, warehouse)
     return store_features(enriched, warehouse, approximate)

@@ -9,14 +9,16 @@ them is a few 64-bit words and a chosen one is an integer.
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import small_frame, union_all
+from tillstar.operators.ordering import top_per_group
 
-# Beyond 64 words, a buffer nears the number of fields for which Spark still generates code.
-MAX_VALUES = 4096
+# A column with more values would need over 15 words in every group's buffer.
+MAX_VALUES = 960
 _MAX_SEARCHED = 16
 _WORD_BITS = 64
 
@@ -35,18 +37,18 @@ class Codebook:
     def learn(cls, *domains: DataFrame) -> "Codebook":
         """List the columns of tables that hold all their values, in one scan of each.
 
-        With more than ``MAX_VALUES`` values in all, the codebook stays empty.
+        A column with more than ``MAX_VALUES`` values is left out, which affects no other.
         """
+        columns = [name for table in domains for name in table.columns]
         distinct = union_all(
             table.groupingSets([[name] for name in table.columns], *table.columns).count()
             for table in domains
         )
-        found = distinct.drop("count").take(MAX_VALUES + 1)
-        if len(found) > MAX_VALUES:
-            return cls()
-        columns = [name for table in domains for name in table.columns]
+        owner = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in columns))
+        distinct = distinct.withColumn("_owner", owner).dropna(subset="_owner")
+        found = top_per_group(distinct, ["_owner"], columns, MAX_VALUES + 1, "_rank").collect()
         values = {name: sorted({row[name] for row in found} - {None}) for name in columns}
-        return cls({name: listed for name, listed in values.items() if listed})
+        return cls({name: listed for name, listed in values.items() if 0 < len(listed) <= MAX_VALUES})
 
     def encode(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Add the numbers that the aggregates read, for those of the columns that are listed.
@@ -67,9 +69,13 @@ class Codebook:
         return rows.withColumns(searched)
 
     def count_distinct(self, column: str) -> Column:
-        """The exact number of different non-null values in a group of encoded rows."""
+        """The exact number of different non-null values in a group of encoded rows.
+
+        An unlisted column is counted from its distinct pairs with the group, so that the other
+        aggregates keep their fixed width.
+        """
         if column not in self.values:
-            return F.size(F.collect_set(column)).cast("long")
+            return F.count_distinct(column)
         word, bit = f"{_code(column)} div {_WORD_BITS}", f"{_code(column)} % {_WORD_BITS}"
         counts = (
             f"bit_count(bit_or(if({word} = {number}, shiftleft(1L, {bit}), 0L)))"
@@ -84,18 +90,17 @@ class Codebook:
         return F.get(F.lit(list(self.values[column])), aggregate(_code(column)))
 
 
-def order_key(rows: DataFrame, major: Column, minor: Column) -> Column:
-    """A value that sorts ``rows`` like two non-null integers, for ``min_by`` and ``max_by``.
+def order_key(major: Column, minor: Column, extremes: Sequence[int | None] = ()) -> Column:
+    """A number that sorts like a 32-bit and then a 64-bit integer, for ``min_by`` and ``max_by``.
 
-    It is one 64-bit number if their ranges fit in one, and otherwise a struct.
+    Given the ``extremes`` of both, smallest first, it has 64 bits if their ranges fit in those.
+    Otherwise it is a decimal, which is slower but has a fixed width too.
     """
-    if not rows.isStreaming:
-        first, last, low, high = rows.agg(
-            F.min(major), F.max(major), F.min(minor), F.max(minor)
-        ).first()
-        if first is not None and (last - first + 1) * (high - low + 1) < 2**63:
+    if extremes and None not in extremes:
+        first, last, low, high = extremes
+        if (last - first + 1) * (high - low + 1) < 2**63:
             return (major.cast("long") - first) * (high - low + 1) + (minor.cast("long") - low)
-    return F.struct(major, minor)
+    return major.cast("decimal(10,0)") * F.lit(Decimal(2**64)) + minor
 
 
 def _code(column: str) -> str:

@@ -1,11 +1,12 @@
 """Customer features: one row per buyer, from amounts that are rounded per sale.
 
 Each family of features is a list of aggregates, so any combination of them costs one scan and one
-shuffle. Sales are pre-aggregated in every task, which keeps a very busy account from loading one
-task. Guests have no row, but their sales count towards the snapshot date.
+shuffle, after one narrow scan for the snapshot date and the values to number. Sales are
+pre-aggregated in every task, which keeps a very busy account from loading one task. Guests have no
+row, but their sales count towards the snapshot date.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.amounts import discount_mills
 from tillstar.functions.money import MILLS, divide_rounded, from_cents, rounded_ratio
 from tillstar.operators.codebook import Codebook, order_key
-from tillstar.operators.lookup import matching
-from tillstar.plans.enrichment import booked, in_cents
+from tillstar.plans.enrichment import AMOUNTS, booked, in_cents
+from tillstar.reporting import log
 from tillstar.sources.schemas import CUSTOMER_FEATURES, CUSTOMERS, SALE_DATE, columns_of
+from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, Star, open_star
 
 # A customer who has stayed away for more days than this counts as churned.
@@ -35,6 +37,15 @@ _DIVERSITY = {
     "distinct_promotion_types": "promotion_type",
 }
 
+# The columns that ``features_from_enriched`` reads.
+FEATURE_INPUTS = (
+    *("transaction_id", "customer_id", SALE_DATE, "quantity", "discount_pct"),
+    *("region", "loyalty_tier", *_DIVERSITY.values(), *AMOUNTS),
+)
+
+# Makes the aggregate that counts the different values of a column.
+Counter = Callable[[str], Column]
+
 
 def snapshot_date(rows: DataFrame, column: str = SALE_DATE) -> date | None:
     """The latest date in the data. Using it in place of the clock makes features repeatable."""
@@ -77,15 +88,13 @@ def promotion_aggregates() -> list[Column]:
     ]
 
 
-def diversity_aggregates(codes: Codebook, approximate: bool = False) -> list[Column]:
+def diversity_aggregates(count_distinct: Counter) -> list[Column]:
     """How many different categories, brands, stores and promotion types a customer has used.
 
-    A customer's state cannot outgrow the chain's lists of stores and brands, however much they buy.
-    With a few hundred of each, exact counts take far less room than the four sketches of
-    ``approximate``, which pay off only when customers meet thousands of values.
+    With a few hundred of each, a codebook's exact counts take far less room than four sketches,
+    which pay off only when customers meet thousands of values.
     """
-    count = F.approx_count_distinct if approximate else codes.count_distinct
-    return [count(column).alias(name) for name, column in _DIVERSITY.items()]
+    return [count_distinct(column).alias(name) for name, column in _DIVERSITY.items()]
 
 
 def date_aggregates() -> list[Column]:
@@ -96,19 +105,19 @@ def date_aggregates() -> list[Column]:
     ]
 
 
-def primary_region(sales: DataFrame, codes: Codebook) -> Column:
+def primary_region(codes: Codebook, extremes: Sequence[int | None] = ()) -> Column:
     """The region of a customer's earliest sale that has one; ties go to the smaller sale id."""
-    moment = order_key(sales, F.unix_date(SALE_DATE), F.col("transaction_id"))
+    moment = order_key(F.unix_date(SALE_DATE), F.col("transaction_id"), extremes)
     if_known = F.when(F.col("region").isNotNull(), moment)
     return codes.choose("region", lambda region: F.min_by(region, if_known)).alias("primary_region")
 
 
-def purchase_aggregates(codes: Codebook, approximate: bool = False) -> list[Column]:
+def purchase_aggregates(count_distinct: Counter) -> list[Column]:
     """All numeric features that do not depend on the snapshot date."""
     return [
         *spend_aggregates(),
         *promotion_aggregates(),
-        *diversity_aggregates(codes, approximate),
+        *diversity_aggregates(count_distinct),
         *date_aggregates(),
     ]
 
@@ -132,34 +141,44 @@ def feature_table(customers: DataFrame, snapshot: date | None) -> DataFrame:
 
 
 def features_from_enriched(
-    enriched: DataFrame,
-    snapshot: date | None,
-    approximate: bool = False,
-    only: DataFrame | None = None,
+    enriched: DataFrame, snapshot: date | None = None, approximate: bool = False
 ) -> DataFrame:
-    """The feature table from enriched sales alone, or its rows for the customers in ``only``."""
+    """The feature table from enriched sales alone, as of their latest date or a given one."""
     listed = ("region", "loyalty_tier", *(() if approximate else _DIVERSITY.values()))
-    codes = Codebook.learn(enriched.select(*listed))
-    tier = codes.choose("loyalty_tier", F.max).alias("loyalty_tier")
-    aggregates = [*purchase_aggregates(codes, approximate), primary_region(enriched, codes), tier]
-    sales = enriched if only is None else matching(enriched, only, "customer_id", "transaction_id")
-    return feature_table(per_customer(codes.encode(in_cents(sales), listed), *aggregates), snapshot)
+    # Columns that go together share a group, so a sale is looked at three times and not six.
+    related = [("store_id", "region"), ("category", "brand"), ("promotion_type", "loyalty_tier")]
+    outline = _Outline(enriched, [listed] if approximate else related)
+    snapshot = snapshot or outline.snapshot
+    log.info("Customer features are as of %s", snapshot)
+
+    codes = Codebook.learn(outline.values.select(*listed))
+    aggregates = [
+        *purchase_aggregates(F.approx_count_distinct if approximate else codes.count_distinct),
+        primary_region(codes, outline.extremes),
+        codes.choose("loyalty_tier", F.max).alias("loyalty_tier"),
+    ]
+    customers = per_customer(codes.encode(in_cents(enriched), listed), *aggregates)
+    return feature_table(customers, snapshot)
 
 
 def features_from_star(star: Star) -> DataFrame:
     """The feature table from the raw star; the customer table joins after the aggregation."""
-    sales, codes = _encoded_sales(star, ["region", *_DIVERSITY.values()], *_AMOUNT_ATTRIBUTES)
-    region = primary_region(star.sales(), codes)
-    customers = per_customer(booked(sales), *purchase_aggregates(codes), region)
+    outline = _Outline(star.sales(), [["store_id"]])
+    listed = ["region", *_DIVERSITY.values()]
+    sales, codes = _encoded_sales(star, listed, *_AMOUNT_ATTRIBUTES, stores=outline.values)
+    region = primary_region(codes, outline.extremes)
+    customers = per_customer(booked(sales), *purchase_aggregates(codes.count_distinct), region)
     customers = star.describe_totals(customers, "customer_id", "loyalty_tier")
-    return feature_table(customers, snapshot_date(star.sales()))
+    return feature_table(customers, outline.snapshot)
 
 
 def numeric_features(star: Star) -> DataFrame:
     """The feature table without tier and region, for which stores and customers are not read."""
-    sales, codes = _encoded_sales(star, _DIVERSITY.values(), *_AMOUNT_ATTRIBUTES)
-    customers = per_customer(booked(sales), *purchase_aggregates(codes))
-    return as_of(customers, snapshot_date(star.sales()))
+    outline = _Outline(star.sales(), [["store_id"]])
+    listed = _DIVERSITY.values()
+    sales, codes = _encoded_sales(star, listed, *_AMOUNT_ATTRIBUTES, stores=outline.values)
+    customers = per_customer(booked(sales), *purchase_aggregates(codes.count_distinct))
+    return as_of(customers, outline.snapshot)
 
 
 def revenue_and_recency(star: Star) -> DataFrame:
@@ -185,14 +204,15 @@ def promotion_features(spark: SparkSession, source: Source) -> DataFrame:
 def diversity_features(spark: SparkSession, source: Source, approximate: bool = False) -> DataFrame:
     """Numbers of categories, brands, stores and promotion types that each customer has used."""
     sales, codes = _encoded_sales(open_star(spark, source), _DIVERSITY.values())
-    return per_customer(sales, *diversity_aggregates(codes, approximate))
+    count = F.approx_count_distinct if approximate else codes.count_distinct
+    return per_customer(sales, *diversity_aggregates(count))
 
 
 def static_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's loyalty tier and primary region, the first in which they bought."""
     star = open_star(spark, source)
     sales, codes = _encoded_sales(star, ["region"])
-    regions = per_customer(sales, primary_region(star.sales(), codes))
+    regions = per_customer(sales, primary_region(codes))
     customers = star.describe_totals(regions, "customer_id", "loyalty_tier")
     return customers.select("customer_id", "loyalty_tier", "primary_region")
 
@@ -216,12 +236,33 @@ def features_with_customers(spark: SparkSession, source: Source) -> DataFrame:
     return star.table(CUSTOMERS).join(activity, "customer_id", "left")
 
 
-def _encoded_sales(star: Star, listed: Collection[str], *plain: str) -> tuple[DataFrame, Codebook]:
-    """The sales with the ``listed`` columns numbered and with ``plain`` attributes, and the codes.
+class _Outline:
+    """What must be known of sales before they are aggregated, from a single scan of them."""
+
+    def __init__(self, sales: DataFrame, groups: Sequence[Sequence[str]]):
+        grouped = sales.groupingSets(groups, *(name for group in groups for name in group)).agg(
+            F.min(SALE_DATE).alias("first"),
+            F.max(SALE_DATE).alias("last"),
+            F.min("transaction_id").alias("low"),
+            F.max("transaction_id").alias("high"),
+        )
+        self.values = materialize(grouped, "outline")
+        first, last = F.min("first"), F.max("last")
+        self.snapshot, *self.extremes = self.values.agg(
+            last, F.unix_date(first), F.unix_date(last), F.min("low"), F.max("high")
+        ).first()
+
+
+def _encoded_sales(
+    star: Star, listed: Collection[str], *plain: str, stores: DataFrame | None = None
+) -> tuple[DataFrame, Codebook]:
+    """The sales with the ``listed`` attributes numbered and with ``plain`` ones, and the codes.
 
     Attributes are numbered in their dimension, so that a value is looked up once per product or
-    store and not once per sale.
+    store and not once per sale. Store ids need not resolve, so they are numbered only if a table
+    of the ``stores`` that occur is at hand.
     """
-    codes = Codebook.learn(*star.domains(*listed))
+    domains = [table.drop(key) for key, table in star.dimensions(*listed).items()]
+    codes = Codebook.learn(*domains, *([] if stores is None else [stores.select("store_id")]))
     sales = star.sales(*listed, *plain, prepare=lambda rows: codes.encode(rows, rows.columns[1:]))
-    return codes.encode(sales, star.sales().columns), codes
+    return codes.encode(sales, ["store_id"]), codes
