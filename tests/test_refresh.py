@@ -3,29 +3,33 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
-    data_files,
+    counted_scans,
     deliver,
     forget_catalog,
     rows_of,
     sale,
     stopped_in,
+    table_files,
     version,
 )
-from tillstar.jobs import refresh
+from tillstar.jobs import churn, refresh
 from tillstar.jobs.feature_table import build_customer_features
 from tillstar.jobs.load import stored_sales
+from tillstar.operators.logistic import LogisticModel
 from tillstar.plans.enrichment import enrich
-from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES, SALES
+from tillstar.plans.features import features_from_star
+from tillstar.sources.schemas import CUSTOMER_FEATURES, CUSTOMERS, ENRICHED_SALES, SALES
 from tillstar.sources.star import open_star
 from tillstar.sources.warehouse import Warehouse
 
 
-def is_partial_write(_table, _rows, overwrite_mode) -> bool:
-    return overwrite_mode == "dynamic"
+def applies_a_feed_to(table: str):
+    return lambda name, note: name == table and bool(note.get("label"))
 
 
 def test_the_latest_change_wins_then_the_latest_delivery(spark, tmp_path, target):
@@ -39,7 +43,7 @@ def test_the_latest_change_wins_then_the_latest_delivery(spark, tmp_path, target
     stored = [sale(1), sale(2, "2024-01-01")]
     source = deliver(tmp_path / "in", {"fact_sales": stored, "fact_sales_feed": feed}, files=2)
     stored_sales(open_star(spark, source), Warehouse(spark, target))
-    untouched = {file for file in data_files(f"{target}/{SALES}") if "2024-01-01" in file}
+    untouched = {file for file in table_files(spark, target, SALES) if "2024-01-01" in str(file)}
 
     merged = refresh.merge_late_sales(spark, source, target)
     assert_same_rows(
@@ -50,7 +54,7 @@ def test_the_latest_change_wins_then_the_latest_delivery(spark, tmp_path, target
             (3, date(2024, 3, 2), 1, "inserted"),
         ],
     )
-    assert untouched and untouched <= data_files(f"{target}/{SALES}")
+    assert untouched and untouched <= table_files(spark, target, SALES)
 
 
 def test_an_empty_feed_keeps_everything(spark, tmp_path):
@@ -59,17 +63,35 @@ def test_an_empty_feed_keeps_everything(spark, tmp_path):
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_a_stopped_merge_loses_and_doubles_no_sale(spark, odd, target, after):
-    with stopped_in(Warehouse, "_write_dates", is_partial_write, after):
-        refresh.merge_late_sales(spark, odd, target)
+@pytest.mark.parametrize(
+    ("job", "table", "name"),
+    [
+        (refresh.merge_late_sales, SALES, "merged_sales_with_actions"),
+        (refresh.refresh_enriched_dates, ENRICHED_SALES, "refreshed_enriched_dates"),
+        (refresh.upsert_customers, CUSTOMERS, "merged_customers"),
+    ],
+)
+def test_a_stopped_merge_returns_what_an_unbroken_one_does(
+    spark, odd, target, job, table, name, after
+):
+    with stopped_in(Warehouse, "_publish", applies_a_feed_to(table), after):
+        job(spark, odd, target)
     forget_catalog(spark, target)
-    merged = refresh.merge_late_sales(spark, odd, target)
-    assert_matches_statement(merged.drop("merge_action"), "merged_sales", odd)
+    assert_matches_statement(job(spark, odd, target), name, odd)
+
+
+def test_a_second_feed_is_judged_against_the_first(spark, tmp_path, target):
+    def actions(folder: str, *fed: dict) -> list[tuple]:
+        feed = [version(number, 1, row) for number, row in enumerate(fed)]
+        source = deliver(tmp_path / folder, {"fact_sales_feed": feed})
+        merged = refresh.merge_late_sales(spark, source, target)
+        return sorted(rows_of(merged.select("transaction_id", "quantity", "merge_action")))
 
+    assert actions("first", sale(1), sale(2)) == [(1, 1, "inserted"), (2, 1, "inserted")]
+    assert actions("second", sale(2, quantity=5)) == [(1, 1, "kept"), (2, 5, "updated")]
 
-def test_refreshed_dates_equal_a_rebuild_also_after_a_stop(spark, odd, target):
-    with stopped_in(Warehouse, "_write_dates", is_partial_write):
-        refresh.refresh_enriched_dates(spark, odd, target)
+
+def test_refreshed_dates_equal_a_rebuild(spark, odd, target):
     refresh.refresh_enriched_dates(spark, odd, target)
     merged = refresh.merge_late_sales(spark, odd, target).drop("merge_action")
     rebuilt = enrich(open_star(spark, odd), merged)
@@ -86,8 +108,42 @@ def test_features_catch_up_when_the_enriched_sales_were_refreshed_first(spark, o
     assert Warehouse(spark, target).read(refresh.STALE_CUSTOMERS).count() == 0
 
 
-def test_a_stopped_customer_upsert_ends_like_an_unbroken_one(spark, odd, target):
-    expected = rows_of(refresh.upsert_customers(spark, odd, target).drop("merge_action"))
-    with stopped_in(Warehouse, "_publish", lambda *_: True):
-        refresh.upsert_customers(spark, odd, target)
-    assert_same_rows(refresh.upsert_customers(spark, odd, target).drop("merge_action"), expected)
+def test_refreshing_features_reads_the_history_once(spark, no_broadcast, odd, target, monkeypatch):
+    build_customer_features(spark, odd, target)
+    refresh.refresh_enriched_dates(spark, odd, target)
+    warehouse = Warehouse(spark, target)
+    read, (history, scans) = warehouse.read, counted_scans(warehouse.read(ENRICHED_SALES))
+    monkeypatch.setattr(
+        warehouse, "read", lambda table: history if table == ENRICHED_SALES else read(table)
+    )
+    refresh.recompute_stale_features(warehouse)
+    assert scans() == 1
+    assert_matches_statement(read(CUSTOMER_FEATURES), "refreshed_customer_features", odd)
+
+
+def test_tiers_reach_both_tables_after_a_stop_between_them(spark, odd, target):
+    build_customer_features(spark, odd, target)
+    with stopped_in(Warehouse, "_publish", lambda table, _: table == CUSTOMER_FEATURES):
+        refresh.refresh_loyalty_tiers(spark, odd, target)
+    tiers = refresh.refresh_loyalty_tiers(spark, odd, target)
+    assert_matches_statement(tiers, "refreshed_loyalty_tiers", odd)
+
+
+def test_a_stopped_daily_run_ends_like_a_rebuild_scored_by_the_old_model(spark, odd, target):
+    star, warehouse = open_star(spark, odd), Warehouse(spark, target)
+    with stopped_in(Warehouse, "_publish", applies_a_feed_to(ENRICHED_SALES), after=True):
+        churn.refresh_churn_scores(spark, odd, target)
+    assert not warehouse.has(churn.SCORES)
+    model = LogisticModel.from_frame(warehouse.read(churn.MODEL))
+    scores = churn.refresh_churn_scores(spark, odd, target)
+
+    assert_matches_statement(warehouse.read(SALES), "merged_sales", odd)
+    customers = refresh.upsert_customers(spark, odd).drop("merge_action")
+    assert_same_rows(warehouse.read(CUSTOMERS), customers)
+    merged = star.with_table(SALES, warehouse.read(SALES)).with_table(CUSTOMERS, customers)
+    assert_same_rows(warehouse.read(ENRICHED_SALES), enrich(merged))
+    features = features_from_star(merged)
+    assert_same_rows(warehouse.read(CUSTOMER_FEATURES), features)
+    probability = F.round(model.probability(), 4)
+    expected = features.select(*scores.columns[:6], probability.isNotNull(), probability)
+    assert_same_rows(scores, expected)

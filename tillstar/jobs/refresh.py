@@ -1,21 +1,24 @@
 """Applying feeds of new, late and corrected rows to stored tables, without rebuilding them.
 
 Of a feed's versions of one row, the one changed last wins, then the one sent last. It replaces the
-stored row in all columns or is added; nothing is deleted. Applying a feed again changes nothing,
-and a job that was stopped finishes its update when it is started again. A target that lacks the
-table is first loaded from the source.
+stored row in all columns or is added; nothing is deleted. A table remembers the last feed applied
+to it and the rows that it replaced, so a job that is started again, after a stop or not, returns
+what an unbroken run returns. A target that lacks the table is first loaded from the source.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.jobs.feature_table import store_features
+from tillstar.jobs.feature_table import stored_features
 from tillstar.jobs.load import stored_enriched_sales, stored_sales
+from tillstar.operators.frames import checksum
+from tillstar.operators.lookup import lookup, matching, near_keys
 from tillstar.operators.versions import KEPT, latest_versions, upsert, with_merge_action
 from tillstar.plans.enrichment import enrich, in_cents
-from tillstar.plans.features import feature_table, features_from_enriched, snapshot_date
+from tillstar.plans.features import FEATURE_INPUTS, feature_table, features_from_enriched
 from tillstar.plans.segments import booked_total
 from tillstar.reporting import log
 from tillstar.sources.schemas import (
@@ -33,88 +36,165 @@ from tillstar.sources.warehouse import Warehouse
 
 # Customers whose enriched sales have changed since their features were computed.
 STALE_CUSTOMERS = "stale_customers"
+SALE_PRECEDENCE = ("changed_ts", "delivery_id")
 
 
-def latest_sales(feed: DataFrame) -> DataFrame:
-    """The winning version of each sale in a feed, which may be a stream."""
-    return latest_versions(feed, "transaction_id", ["changed_ts", "delivery_id"])
+def latest_sales(star: Star) -> DataFrame:
+    """The winning version of each sale in the star's feed, computed once."""
+    winners = latest_versions(star.table(SALES_FEED), "transaction_id", SALE_PRECEDENCE)
+    return materialize(winners.drop(*SALE_PRECEDENCE), "versions")
+
+
+def latest_customers(star: Star) -> DataFrame:
+    """The winning version of each customer in the star's feed, computed once."""
+    precedence = ("changed_ts", "change_id")
+    winners = latest_versions(star.table(CUSTOMER_FEED), "customer_id", precedence)
+    return materialize(winners.drop(*precedence), "versions")
 
 
 def replaced_sales(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Id, customer and date of the stored sales that ``versions`` replace.
 
     A version does not say on which date its sale is stored. But ids rise with arrival and feeds
-    mostly concern recent sales, so their id range lets the scan skip most row groups.
+    mostly concern recent sales, so their id ranges let the scan skip most row groups.
     """
-    lowest, highest = versions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     return (
-        stored.where(F.col("transaction_id").between(lowest, highest))
+        stored.where(near_keys(versions, "transaction_id"))
         .join(versions, "transaction_id", "left_semi")
         .select("transaction_id", "customer_id", SALE_DATE)
     )
 
 
-def merge_dates(
-    warehouse: Warehouse, table: str, versions: DataFrame, replaced: DataFrame
-) -> list[date]:
-    """Rewrite just the dates that gain or lose a version of a sale, and return them."""
+def touched_dates(versions: DataFrame, replaced: DataFrame) -> list[date]:
+    """The dates that gain or lose a version of a sale."""
     touched = versions.select(SALE_DATE).union(replaced.select(SALE_DATE)).distinct()
-    dates = sorted(day for (day,) in touched.collect())
+    return sorted(day for (day,) in touched.collect())
+
+
+def merge_dates(
+    warehouse: Warehouse, table: str, versions: DataFrame, dates: list[date], feed: str | None = None
+) -> None:
+    """Upsert versions of sales by rewriting just the dates that they touch."""
     log.info("Rewriting %d dates of %s", len(dates), table)
     current = warehouse.read(table).where(F.col(SALE_DATE).isin(dates))
-    warehouse.update(table, upsert(current, versions, "transaction_id"), dates)
-    return dates
+    warehouse.replace_dates(table, upsert(current, versions, "transaction_id"), dates, feed)
+
+
+class Merge:
+    """One feed's winning ``versions`` for a table, and the stored rows that they have ``replaced``.
+
+    Those rows are noted before the table changes, since afterwards nothing tells them apart.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: str,
+        versions: DataFrame,
+        find_replaced: Callable[[], DataFrame],
+    ):
+        noted = f"{table}_replaced"
+        self.versions, self.feed = versions, checksum(versions)
+        self.is_applied = warehouse.label(table) == warehouse.label(noted) == self.feed
+        if not self.is_applied:
+            warehouse.write(noted, find_replaced(), self.feed)
+        self.replaced = warehouse.read(noted)
+
+
+def merge_into_sales(star: Star, warehouse: Warehouse) -> tuple[Merge, list[date]]:
+    """Apply the star's sales feed to the stored sales; also return the dates that it touches."""
+    stored, versions = stored_sales(star, warehouse), latest_sales(star)
+    merge = Merge(warehouse, SALES, versions, lambda: replaced_sales(stored, versions))
+    dates = touched_dates(versions, merge.replaced)
+    if not merge.is_applied:
+        merge_dates(warehouse, SALES, versions, dates, merge.feed)
+    return merge, dates
 
 
 def merge_into_enriched(star: Star, warehouse: Warehouse) -> list[date]:
-    """Apply the star's sales feed to the stored enriched sales, and return the rewritten dates.
+    """Apply the star's sales feed to the stored enriched sales, and return the dates it touches.
 
     The customers concerned are noted first. Once a sale has moved to another customer, nothing
     else remembers that the former one's features are out of date.
     """
     stored = stored_enriched_sales(star, warehouse)
-    winners = materialize(latest_sales(star.table(SALES_FEED)), "versions")
-    replaced = materialize(replaced_sales(stored, winners), "replaced")
-
-    stale = winners.select("customer_id").union(replaced.select("customer_id")).dropna()
-    if warehouse.recover(STALE_CUSTOMERS):
-        warehouse.update(STALE_CUSTOMERS, stale.union(warehouse.read(STALE_CUSTOMERS)).distinct())
-    else:
+    versions = materialize(enrich(star, latest_sales(star)), "enriched-versions")
+    merge = Merge(warehouse, ENRICHED_SALES, versions, lambda: replaced_sales(stored, versions))
+    dates = touched_dates(versions, merge.replaced)
+    if not merge.is_applied:
+        stale = versions.select("customer_id").union(merge.replaced.select("customer_id")).dropna()
+        if warehouse.has(STALE_CUSTOMERS):
+            stale = stale.union(warehouse.read(STALE_CUSTOMERS))
         warehouse.write(STALE_CUSTOMERS, stale.distinct())
-    versions = materialize(enrich(star, winners), "enriched-versions")
-    return merge_dates(warehouse, ENRICHED_SALES, versions, replaced)
+        merge_dates(warehouse, ENRICHED_SALES, versions, dates, merge.feed)
+    return dates
+
+
+def merge_into_customers(star: Star, warehouse: Warehouse) -> Merge:
+    """Apply the star's customer feed to the stored customers."""
+    versions = latest_customers(star)
+    if not warehouse.has(CUSTOMERS):
+        warehouse.write(CUSTOMERS, star.table(CUSTOMERS))
+    stored = warehouse.read(CUSTOMERS)
+    known = stored.select("customer_id").join(versions, "customer_id", "left_semi")
+    merge = Merge(warehouse, CUSTOMERS, versions, lambda: known)
+    if not merge.is_applied:
+        warehouse.write(CUSTOMERS, upsert(stored, versions, "customer_id"), merge.feed)
+    return merge
 
 
 def recompute_stale_features(warehouse: Warehouse) -> None:
     """Recompute the noted customers from all their sales, and move the others to the new snapshot.
 
-    Distinct counts and purchase dates cannot be corrected by subtracting a replaced sale. A noted
-    customer without any remaining sale loses their row.
+    Distinct counts and purchase dates cannot be corrected by subtracting a replaced sale. The
+    history is scanned once, and only the noted customers' sales leave that scan. A noted customer
+    without any remaining sale loses their row.
     """
+    snapshot = max(warehouse.dates(ENRICHED_SALES), default=None)
     enriched, stale = warehouse.read(ENRICHED_SALES), warehouse.read(STALE_CUSTOMERS)
-    snapshot = snapshot_date(enriched)
-    log.info("Customer features move to %s", snapshot)
+    sales = matching(enriched.select(*FEATURE_INPUTS), stale, "customer_id", "transaction_id")
+    recomputed = features_from_enriched(sales, snapshot)
 
     untouched = warehouse.read(CUSTOMER_FEATURES).join(stale, "customer_id", "left_anti")
-    recomputed = features_from_enriched(enriched, snapshot, only=stale)
-    warehouse.update(CUSTOMER_FEATURES, feature_table(untouched, snapshot).unionByName(recomputed))
-    warehouse.update(STALE_CUSTOMERS, stale.limit(0))
+    warehouse.write(CUSTOMER_FEATURES, feature_table(untouched, snapshot).unionByName(recomputed))
+    warehouse.write(STALE_CUSTOMERS, stale.limit(0))
+
+
+def carry_tiers(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Give these customers' tiers to all their enriched sales and to their feature rows.
+
+    Only dates on which a sale has another tier are rewritten.
+    """
+    tiers = customers.select("customer_id", F.struct("loyalty_tier").alias("new"))
+    tier = F.when(F.col("new").isNull(), F.col("loyalty_tier")).otherwise(F.col("new.loyalty_tier"))
+
+    enriched = warehouse.read(ENRICHED_SALES)
+    held = enriched.select("transaction_id", "customer_id", "loyalty_tier", SALE_DATE)
+    held = matching(held, tiers, "customer_id", "transaction_id").drop("transaction_id").distinct()
+    outdated = held.join(tiers, "customer_id").where(~tier.eqNullSafe(F.col("loyalty_tier")))
+    if dates := [day for (day,) in outdated.select(SALE_DATE).distinct().collect()]:
+        sales = enriched.where(F.col(SALE_DATE).isin(dates))
+        sales = lookup(sales, tiers, "customer_id", "transaction_id")
+        # The rows of the last sales feed are still those that it left.
+        feed = warehouse.label(ENRICHED_SALES)
+        warehouse.replace_dates(ENRICHED_SALES, sales.withColumn("loyalty_tier", tier), dates, feed)
+
+    features = warehouse.read(CUSTOMER_FEATURES).join(tiers, "customer_id", "left")
+    warehouse.write(CUSTOMER_FEATURES, features.withColumn("loyalty_tier", tier).drop("new"))
 
 
 def merge_late_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Upsert the sales feed into the stored sales, leaving unaffected dates untouched.
 
-    The result is the merged table, with whether this run inserted, updated or kept each sale.
+    The result is the merged table, with whether the feed inserted, updated or kept each sale.
     """
-    star, warehouse = open_star(spark, source), Warehouse(spark, target)
-    versions = materialize(latest_sales(star.table(SALES_FEED)), "versions")
-    replaced = materialize(replaced_sales(stored_sales(star, warehouse), versions), "replaced")
-    is_rewritten = F.col(SALE_DATE).isin(merge_dates(warehouse, SALES, versions, replaced))
-
-    merged = warehouse.read(SALES)
-    rewritten = with_merge_action(merged.where(is_rewritten), versions, replaced, "transaction_id")
+    warehouse = Warehouse(spark, target)
+    merge, dates = merge_into_sales(open_star(spark, source), warehouse)
+    merged, is_rewritten = warehouse.read(SALES), F.col(SALE_DATE).isin(dates)
     untouched = merged.where(~is_rewritten).withColumn("merge_action", F.lit(KEPT))
-    return rewritten.unionByName(untouched)
+    return with_merge_action(
+        merged.where(is_rewritten), merge.versions, merge.replaced, "transaction_id"
+    ).unionByName(untouched)
 
 
 def refresh_enriched_dates(
@@ -140,8 +220,8 @@ def refresh_customer_features(
 ) -> DataFrame:
     """Apply the sales feed to the enriched sales and the feature table, and return the latter."""
     star, warehouse = open_star(spark, source), Warehouse(spark, target)
-    if not warehouse.recover(CUSTOMER_FEATURES):
-        store_features(stored_enriched_sales(star, warehouse), warehouse)
+    stored_enriched_sales(star, warehouse)
+    stored_features(star, warehouse)
     merge_into_enriched(star, warehouse)
     recompute_stale_features(warehouse)
     return warehouse.read(CUSTOMER_FEATURES)
@@ -150,16 +230,37 @@ def refresh_customer_features(
 def upsert_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply new customers and tier changes to the stored customers; no history is kept.
 
-    The result is the merged table, with whether this run inserted, updated or kept each customer.
+    The result is the merged table, with whether the feed inserted, updated or kept each customer.
     """
-    star, warehouse = open_star(spark, source), Warehouse(spark, target)
-    winners = latest_versions(star.table(CUSTOMER_FEED), "customer_id", ["changed_ts", "change_id"])
-    versions = materialize(winners, "versions")
-    if not warehouse.recover(CUSTOMERS):
-        warehouse.write(CUSTOMERS, star.table(CUSTOMERS))
+    warehouse = Warehouse(spark, target)
+    merge = merge_into_customers(open_star(spark, source), warehouse)
+    merged = warehouse.read(CUSTOMERS)
+    return with_merge_action(merged, merge.versions, merge.replaced, "customer_id")
 
-    stored = warehouse.read(CUSTOMERS)
-    known = stored.select("customer_id").join(versions, "customer_id", "left_semi")
-    replaced = materialize(known, "replaced")
-    warehouse.update(CUSTOMERS, upsert(stored, versions, "customer_id"))
-    return with_merge_action(warehouse.read(CUSTOMERS), versions, replaced, "customer_id")
+
+def refresh_loyalty_tiers(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Carry the customer feed's tiers into the enriched sales, past ones too, and the features.
+
+    The result has every sale with its tier in both stored tables, and in the source's customers.
+    """
+    star, warehouse = open_star(spark, source), Warehouse(spark, target)
+    stored_enriched_sales(star, warehouse)
+    stored_features(star, warehouse)
+    carry_tiers(warehouse, latest_customers(star))
+
+    tier = F.col("loyalty_tier")
+    buyers = warehouse.read(CUSTOMER_FEATURES).select("customer_id", tier.alias("feature_tier"))
+    buyers = star.describe_totals(buyers, "customer_id", "loyalty_tier")
+    buyers = materialize(buyers.withColumnRenamed("loyalty_tier", "previous_tier"), "tiers")
+    return lookup(warehouse.read(ENRICHED_SALES), buyers, "customer_id", "transaction_id").select(
+        "transaction_id",
+        "customer_id",
+        SALE_DATE,
+        "net_revenue",
+        "previous_tier",
+        tier,
+        "feature_tier",
+        (~tier.eqNullSafe(F.col("previous_tier"))).alias("is_changed"),
+    )

@@ -9,12 +9,12 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
 def latest_versions(feed: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-    """The version of each key that comes last by ``precedence``, without those columns.
+    """The version of each key that comes last by ``precedence``.
 
     An aggregate rather than a window, so that a key with very many versions is reduced before the
-    shuffle. On a stream, it remembers each key's winner across batches.
+    shuffle.
     """
-    values = [name for name in feed.columns if name != key and name not in precedence]
+    values = [name for name in feed.columns if name != key]
     winner = F.max_by(F.struct(*values), F.struct(*precedence))
     return feed.groupBy(key).agg(winner.alias("winner")).select(key, "winner.*")
 
