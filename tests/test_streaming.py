@@ -4,11 +4,15 @@ import threading
 import time
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import odd_tables
 from tests.support import (
+    arrow_table,
     assert_matches_statement,
     assert_same_rows,
     deliver,
@@ -19,8 +23,9 @@ from tests.support import (
     version,
 )
 from tillstar.session import scoped_settings
+from tillstar.sources.delivery import Delivery
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming import customers, dashboards, sales
+from tillstar.streaming import customers, dashboards, runner, sales
 from tillstar.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -42,6 +47,7 @@ def in_two_deliveries(folder: Path, table: str):
         (dashboards.stream_daily_skew, "daily_store_skew", "fact_sales"),
         (customers.stream_customer_features, "customer_features", "fact_sales"),
         (customers.stream_churn_alerts, "long_absences", "fact_sales"),
+        (sales.stream_enrich_sales, "enriched_sales", "fact_sales"),
         (sales.stream_merge_sales, "merged_sales", "fact_sales_feed"),
     ],
 )
@@ -70,17 +76,55 @@ def test_enrichment_appends_each_sale_once_despite_a_failed_batch(spark, tmp_pat
 
     # Corrupted for the test, so that a batch fails while it is being written.
     late.write_bytes(bytes(len(content)))
-    with pytest.raises(Exception, match="late.parquet"):
+    with mock.patch.object(Delivery, "_check_file"), pytest.raises(Exception, match="late.parquet"):
         sales.stream_enrich_sales(spark, source, target)
     late.write_bytes(content)
     enriched = sales.stream_enrich_sales(spark, source, target)
     assert_matches_statement(enriched, "enriched_sales", source)
 
 
-def test_small_state_has_few_partitions_on_a_wide_cluster(spark, odd, target):
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        dashboards.stream_daily_revenue(spark, odd, target)
-    assert len(list(Path(target).glob("_checkpoints/*/state/0/[0-9]*"))) == 8
+def test_state_has_as_many_partitions_as_the_session(spark, odd, target):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        dashboards.stream_daily_skew(spark, odd, target)
+    assert len(list(Path(target).glob("_checkpoints/*/state/0/[0-9]*"))) == 11
+
+
+def test_a_backlog_is_drained_in_batches_of_a_default_size(spark, odd, target, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.delivery._BATCH_BYTES_PER_TASK", 1)
+    revenue = dashboards.stream_daily_revenue(spark, odd, target)
+    assert_matches_statement(revenue, "daily_sales_and_revenue", odd)
+    assert len(list(Path(target).glob("_checkpoints/*/commits/[0-9]"))) == 3
+
+
+@pytest.mark.parametrize("stream", [customers.stream_customer_features, customers.stream_churn_alerts])
+def test_a_batch_of_one_sale_emits_one_row(spark, tmp_path, target, monkeypatch, stream):
+    source, emitted, copy = deliver(tmp_path / "in", odd_tables()), [], runner.temporary_copy
+    stream(spark, source, target)
+
+    def counting(session, rows, purpose):
+        emitted.append(len(rows.collect()))
+        return copy(session, rows, purpose)
+
+    monkeypatch.setattr(runner, "temporary_copy", counting)
+    stream(spark, deliver(source, {"fact_sales": [sale(5)]}), target)
+    assert emitted == [1]
+
+
+@pytest.mark.parametrize("prices", [None, ["10.0"]], ids=["missing", "mistyped"])
+def test_a_faulty_file_stops_a_running_stream(spark, tmp_path, prices):
+    source = deliver(tmp_path / "in", {"fact_sales": [sale(1, unit_price=None)]})
+    arrivals = Delivery(spark, source).stream("fact_sales").writeStream
+    query = arrivals.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+        faulty = arrow_table("fact_sales", [sale(2)]).drop_columns("unit_price")
+        faulty = faulty.append_column("unit_price", pa.array(prices)) if prices else faulty
+        pq.write_table(faulty, tmp_path / "late.parquet")
+        (tmp_path / "late.parquet").rename(f"{source}/fact_sales.parquet/late.parquet")
+        with pytest.raises(Exception, match="late.parquet"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
 
 
 def test_late_sales_shorten_split_and_withdraw_alerts(spark, tmp_path, target):

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import rounded_amount, rounded_ratio
@@ -43,41 +43,64 @@ def purchase_spans(sales: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Each customer's first and last purchase in every period of ``churn_days + 1`` days.
 
     No absence of more than ``churn_days`` fits inside such a period, so these two dates are all
-    that ``absences`` needs: a handful of rows per customer and year, however much they buy. Guests
-    keep their rows, since they count towards the snapshot date. Works on a stream too.
+    that ``gaps_between`` needs: a handful of rows per customer and year, however much they buy.
+    Guests keep their rows, since they count towards the snapshot date.
     """
     period = F.floor(F.unix_date(SALE_DATE) / (churn_days + 1)).alias("period")
     return sales.groupBy("customer_id", period).agg(*date_aggregates())
 
 
-def absences(spans: DataFrame, snapshot: date | None, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Every gap of more than ``churn_days`` in ``purchase_spans``.
+def gaps_between(spans: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """``last_purchase_date, comeback_date`` of each gap of more than ``churn_days`` between spans.
 
-    A gap runs to the customer's next purchase, or without a comeback to the ``snapshot``.
+    Spans may overlap. Every customer also has the gap before their first purchase and the one after
+    their last, in which the other date is null.
     """
-    in_order = Window.partitionBy("customer_id").orderBy("period")
-    comeback = F.lead("first_purchase_date").over(in_order).alias("comeback_date")
-    end = F.coalesce("comeback_date", F.lit(snapshot))
-    return (
-        spans.dropna(subset="customer_id")
-        .select("customer_id", "last_purchase_date", comeback)
-        .withColumn("gap_days", F.datediff(end, "last_purchase_date"))
-        .where(F.col("gap_days") > churn_days)
+    in_order = Window.partitionBy("customer_id").orderBy("first_purchase_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached, first = F.col("reached"), F.col("first_purchase_date")
+    spans = spans.withColumns(
+        {"reached": F.max("last_purchase_date").over(earlier), "next": F.lead(first).over(in_order)}
     )
 
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("last_purchase_date"), end.alias("comeback_date"))
+
+    before = F.when(reached.isNull() | (F.datediff(first, reached) > churn_days), gap(reached, first))
+    last = F.greatest(reached, "last_purchase_date")
+    after = F.when(F.col("next").isNull(), gap(last, F.col("next")))
+    return spans.select("customer_id", F.inline(F.array_compact(F.array(before, after))))
+
+
+def active_stretches(gaps: DataFrame) -> DataFrame:
+    """The spans that lie between all of some customers' ``gaps_between``."""
+    in_order = Window.partitionBy("customer_id").orderBy("last_purchase_date")
+    end = F.lead("last_purchase_date").over(in_order).alias("last_purchase_date")
+    start = F.col("comeback_date").alias("first_purchase_date")
+    return gaps.select("customer_id", start, end).dropna()
+
+
+def with_gap_days(gaps: DataFrame, snapshot: date | None) -> DataFrame:
+    """Add each gap's length: to the comeback, or without one to the ``snapshot``."""
+    end = F.coalesce("comeback_date", F.lit(snapshot))
+    return gaps.withColumn("gap_days", F.datediff(end, "last_purchase_date"))
+
 
 def comeback_rate_by_month(
     spark: SparkSession, source: Source, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """How often the inactivity rule cried wolf, by the month in which it declared a churn.
 
+    Someone who buys on the first day beyond ``churn_days`` is never labelled, and does not count.
     A high rate of comebacks means that ``churn_days`` is too short. Recent months have had less
     time for them.
     """
     sales = open_star(spark, source).sales()
-    gaps = absences(purchase_spans(sales, churn_days), snapshot_date(sales), churn_days)
+    gaps = gaps_between(purchase_spans(sales.dropna(subset="customer_id"), churn_days), churn_days)
     declared = F.date_add("last_purchase_date", churn_days + 1)
-    return gaps.groupBy(F.trunc(declared, "month").alias("churn_month")).agg(
+    last_day_away = F.coalesce(F.date_sub("comeback_date", 1), F.lit(snapshot_date(sales)))
+    churns = gaps.where(declared <= last_day_away)
+    return churns.groupBy(F.trunc(declared, "month").alias("churn_month")).agg(
         F.count("*").alias("churns"),
         F.count("comeback_date").alias("comebacks"),
         rounded_ratio(F.count("comeback_date"), F.count("*"), 4).alias("comeback_rate"),

@@ -11,5 +11,5 @@ SELECT
     count(comeback) AS comebacks,
     round(comebacks * 100000 // churns * 0.00001, 4)::DOUBLE AS comeback_rate
 FROM gaps
-WHERE coalesce(comeback, (SELECT max(transaction_date) FROM fact_sales)) - transaction_date > 60
+WHERE coalesce(comeback - 1, (SELECT max(transaction_date) FROM fact_sales)) - transaction_date > 60
 GROUP BY churn_month

@@ -1,26 +1,35 @@
 """Streams that keep per-customer tables current without reading a sale twice.
 
-Recency is measured against the latest sale of the whole stream, so a batch can change every row.
-Both tables are therefore rewritten from the state, at a cost that follows the number of customers
-and not the history of sales.
+A batch works out only the customers who bought in it. Recency is measured against the latest sale
+of the whole stream, so the other rows move too, and the table is written once per batch. It carries
+that date as its label, since the sale may be a guest's.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.codebook import Codebook
-from tillstar.plans.activity import absences, purchase_spans
+from tillstar.operators.versions import upsert
+from tillstar.plans.activity import active_stretches, gaps_between, purchase_spans, with_gap_days
 from tillstar.plans.enrichment import booked
 from tillstar.plans.features import (
+    CHURN_DAYS,
     PURCHASE_ATTRIBUTES,
     feature_table,
     primary_region,
     purchase_aggregates,
     snapshot_date,
 )
+from tillstar.sources.schemas import SALE_DATE
 from tillstar.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LIVE_CUSTOMER_FEATURES = "live_customer_features"
 LIVE_CHURN_ALERTS = "live_churn_alerts"
+LIVE_SHORT_ABSENCES = "live_short_absences"
+
+_ABSENCE = ("customer_id", "last_purchase_date", "comeback_date", "gap_days")
 
 
 def stream_customer_features(
@@ -30,17 +39,19 @@ def stream_customer_features(
     job = StreamJob(spark, source, target, LIVE_CUSTOMER_FEATURES, pace)
     sales = booked(job.sales("region", *PURCHASE_ATTRIBUTES))
     # Values cannot be numbered in advance, since any batch may bring a store that is not listed.
-    codes = Codebook()
-    aggregates = [*purchase_aggregates(codes), primary_region(sales, codes)]
+    aggregates = purchase_aggregates(lambda column: F.size(F.collect_set(column)).cast("long"))
     # Guests stay in the state as one group, since their sales count towards the snapshot date.
-    purchases = sales.groupBy("customer_id").agg(*aggregates)
+    purchases = sales.groupBy("customer_id").agg(*aggregates, primary_region(Codebook()))
 
-    def features(state: DataFrame) -> DataFrame:
-        customers = state.dropna(subset="customer_id")
-        customers = job.star.describe_totals(customers, "customer_id", "loyalty_tier")
-        return feature_table(customers, snapshot_date(state, "last_purchase_date"))
+    def merge(touched: DataFrame, _batch: int) -> None:
+        snapshot = _snapshot_after(job, touched)
+        buyers = touched.dropna(subset="customer_id")
+        rows = feature_table(job.star.describe_totals(buyers, "customer_id", "loyalty_tier"), snapshot)
+        if job.warehouse.has(job.table):
+            rows = upsert(feature_table(job.warehouse.read(job.table), snapshot), rows, "customer_id")
+        job.warehouse.write(job.table, rows, snapshot and str(snapshot))
 
-    return job.keep_current(purchases, features, job.large_state())
+    return job.each_batch(purchases, merge, "update", job.large_state())
 
 
 def stream_churn_alerts(
@@ -48,11 +59,31 @@ def stream_churn_alerts(
 ) -> DataFrame:
     """Keep one alert for each absence of more than 60 days, closed when the customer comes back.
 
-    A late sale inside an absence shortens, splits or withdraws its alert.
+    A late sale inside an absence shortens, splits or withdraws its alert. A second table holds the
+    absences that are no alerts: a customer's current one, and that before their first purchase.
+    Together they are all the state there is, and merging a purchase into them twice does no harm.
     """
     job = StreamJob(spark, source, target, LIVE_CHURN_ALERTS, pace)
+    tables = dict.fromkeys((LIVE_CHURN_ALERTS, LIVE_SHORT_ABSENCES), _ABSENCE)
+    table_of = F.when(F.col("gap_days") > CHURN_DAYS, job.table).otherwise(LIVE_SHORT_ABSENCES)
+
+    def merge(spans: DataFrame, _batch: int) -> None:
+        snapshot, spans = _snapshot_after(job, spans), spans.dropna(subset="customer_id")
+        if job.warehouse.has(job.table):
+            known = DataFrame.union(*map(job.warehouse.read, tables)).drop("gap_days")
+            earlier = active_stretches(known.join(spans, "customer_id", "semi"))
+            changed = gaps_between(earlier.unionByName(spans.drop("period")))
+            gaps = known.join(spans, "customer_id", "anti").unionByName(changed)
+        else:
+            gaps = gaps_between(spans)
+        gaps = with_gap_days(gaps, snapshot)
+        job.warehouse.write_parts(gaps, table_of, tables, snapshot and str(snapshot))
+
+    purchases = job.sales().select("customer_id", SALE_DATE)
+    return job.each_batch(purchases, merge, condense=purchase_spans)
 
-    def alerts(spans: DataFrame) -> DataFrame:
-        return absences(spans, snapshot_date(spans, "last_purchase_date"))
 
-    return job.keep_current(purchase_spans(job.sales()), alerts, job.large_state())
+def _snapshot_after(job: StreamJob, purchases: DataFrame) -> date | None:
+    before = job.warehouse.label(job.table)
+    dates = [before and date.fromisoformat(before), snapshot_date(purchases, "last_purchase_date")]
+    return max(filter(None, dates), default=None)

@@ -28,7 +28,7 @@ def stream_daily_revenue(
         lines = F.col("lines").alias("transaction_lines")
         return days.select(SALE_DATE, lines, rounded_amount("net").alias("daily_net_revenue"))
 
-    return job.keep_current(daily, rounded, job.small_state("discount_pct"))
+    return job.keep_current(daily, rounded)
 
 
 def stream_top_stores(
@@ -45,7 +45,7 @@ def stream_top_stores(
         rank = F.row_number().over(Window.orderBy(*highest_first("store_id")))
         return best_stores(job.star, subtotals, k).select(rank.alias("store_rank"), "*")
 
-    return job.keep_current(stores, leaderboard, job.small_state("discount_pct"))
+    return job.keep_current(stores, leaderboard)
 
 
 def stream_daily_skew(
@@ -69,4 +69,4 @@ def stream_daily_skew(
             treatment_tier().alias("tier"),
         )
 
-    return job.keep_current(daily, diagnosis, job.small_state())
+    return job.keep_current(daily, diagnosis)

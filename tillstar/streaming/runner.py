@@ -1,20 +1,17 @@
-"""What the streaming jobs share: their pace, checkpoints, and how a table is kept current."""
+"""What the streaming jobs share: their pace, checkpoints, and how batches reach a table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.operators.lookup import fits_broadcast
-from tillstar.session import Settings, not_yet_set, scoped_settings, shuffle_width
+from tillstar.session import Settings, not_yet_set, scoped_settings
 from tillstar.sources.delivery import Delivery
 from tillstar.sources.schemas import SALES
 from tillstar.sources.scratch import temporary_copy
-from tillstar.sources.star import Star
+from tillstar.sources.star import Star, Step, unchanged
 from tillstar.sources.warehouse import Warehouse
 
-_SMALL_STATE_PARTITIONS = 8
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,8 +25,8 @@ _DISK_STATE = {
 class Pace:
     """How a stream takes up files. Results never depend on it.
 
-    By default it processes what has arrived and ends, which suits a scheduler. With an
-    ``interval`` such as ``"5 minutes"`` it runs until it is stopped.
+    By default it processes what has arrived, in batches that are sized to the cluster, and ends,
+    which suits a scheduler. With an ``interval`` such as ``"5 minutes"`` it runs until stopped.
     """
 
     files_per_batch: int | None = None
@@ -61,56 +58,46 @@ class StreamJob:
         return self.star.describe(self.arrivals(SALES), *attributes)
 
     def large_state(self) -> Settings:
-        """Settings for state that grows with customers or sales: on disk, not in the heap."""
+        """Settings for state that grows with customers: on disk, not in the heap."""
         return not_yet_set(self.spark, _DISK_STATE)
 
-    def small_state(self, *attributes: str) -> Settings:
-        """Settings for state that grows with days and stores: few partitions.
-
-        Each partition writes checkpoint files in every batch, however empty it is. Their number is
-        that of all the stream's shuffles, so it stays if looking up ``attributes`` needs one.
-        """
-        if not all(map(fits_broadcast, self.star.dimensions(*attributes).values())):
-            return {}
-        partitions = min(_SMALL_STATE_PARTITIONS, shuffle_width(self.spark))
-        return {"spark.sql.shuffle.partitions": str(partitions)}
-
-    def keep_current(
-        self, state: DataFrame, finish: Callable[[DataFrame], DataFrame], settings: Settings
-    ) -> DataFrame:
-        """After each batch, replace the table by ``finish`` of a streaming aggregation.
+    def keep_current(self, state: DataFrame, finish: Step) -> DataFrame:
+        """After each batch, replace the table by ``finish`` of a small streaming aggregation.
 
         Spark's state counts every sale once, and the table follows from the state alone, so a
         batch that is replayed after a stop does no harm.
         """
 
-        def replace(totals: DataFrame) -> None:
+        def replace(totals: DataFrame, _batch: int) -> None:
             self.warehouse.write(self.table, finish(totals))
 
-        return self.each_batch(state, "complete", replace, settings)
+        return self.each_batch(state, replace, "complete")
 
     def each_batch(
-        self, stream: DataFrame, mode: str, apply: Callable[[DataFrame], None], settings: Settings
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        settings: Settings | None = None,
+        condense: Step = unchanged,
     ) -> DataFrame:
-        """Hand each batch's output to ``apply``, which must be safe to repeat.
+        """Run or resume the stream until it ends, and return its table.
 
-        The output is written to scratch space first. That evaluates the state once, before the
-        table is touched, and lets ``apply`` use adaptive execution, which stateful streams lack.
+        ``apply`` gets each batch's condensed output and its number, and must be safe to repeat.
+        The output is written to scratch space first. That evaluates it once, and lets ``apply``
+        know its size and use adaptive execution, which stateful streams lack.
         """
 
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            with temporary_copy(self.spark, batch, "batch") as rows:
-                apply(rows)
-
-        return self.run(stream.writeStream.outputMode(mode).foreachBatch(handle), settings)
+        def handle(output: DataFrame, batch: int) -> None:
+            with temporary_copy(self.spark, condense(output), "batch") as rows:
+                apply(rows, batch)
 
-    def run(self, writer: DataStreamWriter, settings: Settings) -> DataFrame:
-        """Run or resume the stream with settings of its own until it ends; return its table."""
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         if self.pace.interval:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with scoped_settings(self.spark, settings):
+        with scoped_settings(self.spark, settings or {}):
             query = writer.start(checkpointLocation=self.warehouse.checkpoint(self.table).path)
         try:
             query.awaitTermination()

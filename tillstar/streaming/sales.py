@@ -1,11 +1,17 @@
 """Streams that keep tables of single sales current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.jobs.load import stored_sales
-from tillstar.jobs.refresh import latest_sales, merge_dates, replaced_sales
+from tillstar.jobs.refresh import SALE_PRECEDENCE, merge_dates, replaced_sales, touched_dates
+from tillstar.operators.lookup import likely_among, near_keys
+from tillstar.operators.versions import latest_versions
 from tillstar.plans.enrichment import enrich
-from tillstar.sources.schemas import SALES, SALES_FEED
+from tillstar.sources.schemas import CUSTOMERS, SALES, SALES_FEED
+from tillstar.sources.scratch import temporary_copy
 from tillstar.sources.warehouse import gather_dates
 from tillstar.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -17,11 +23,20 @@ def stream_enrich_sales(
 ) -> DataFrame:
     """Enrich sales as they arrive and append them to a wide table partitioned by date.
 
-    The file sink lists the files of each committed batch, so a sale appears exactly once.
+    The customer table is cut down to about the batch's buyers while it is scanned, so it is never
+    shuffled whole, and hot keys are those of the batch. A replayed batch replaces its own files, so
+    a sale appears exactly once.
     """
     job = StreamJob(spark, source, target, LIVE_ENRICHED_SALES, pace)
-    enriched = enrich(job.star, job.sales(), arrange=gather_dates)
-    return job.run(job.warehouse.append_by_date(job.table, enriched), settings={})
+    customers = job.star.check().table(CUSTOMERS)
+
+    def append(sales: DataFrame, batch: int) -> None:
+        buying = customers.where(likely_among(sales, "customer_id"))
+        with temporary_copy(spark, buying, "buyers") as buyers:
+            enriched = enrich(job.star.with_table(CUSTOMERS, buyers), sales, arrange=gather_dates)
+            job.warehouse.append_by_date(job.table, enriched, batch)
+
+    return job.each_batch(job.sales(), append)
 
 
 def stream_merge_sales(
@@ -29,15 +44,26 @@ def stream_merge_sales(
 ) -> DataFrame:
     """Upsert a stream of new and corrected sales into the stored sales, and return them.
 
-    The stream's state holds the winning version of every sale in the feed, and each batch applies
-    those winners. So a copy or an older version that arrives later never undoes a newer one.
+    Of each applied version, only the sale's id, the time of change and the delivery number are
+    remembered. So a copy or an older version that arrives later never undoes a newer one.
     """
     job = StreamJob(spark, source, target, SALES, pace)
-    winners = latest_sales(job.arrivals(SALES_FEED))
+    feed = job.arrivals(SALES_FEED)
     stored_sales(job.star, job.warehouse)
+    journal, key = job.warehouse.checkpoint("applied_versions"), "transaction_id"
+    journal.make_folder()
+    reader = spark.read.schema(feed.select(key, *SALE_PRECEDENCE).schema.add("batch", "long"))
 
-    def merge(versions: DataFrame) -> None:
-        replaced = replaced_sales(job.warehouse.read(SALES), versions)
-        merge_dates(job.warehouse, SALES, versions, replaced)
+    def merge(winners: DataFrame, batch: int) -> None:
+        applied = reader.parquet(journal.path).where(F.col("batch") < batch)
+        applied = applied.where(near_keys(winners, key))
+        known, offered = (F.struct(*map(rows.__getitem__, SALE_PRECEDENCE)) for rows in (applied, winners))
+        newer = winners.join(applied, (winners[key] == applied[key]) & (known >= offered), "anti")
+        with temporary_copy(spark, newer, "versions") as versions:
+            dates = touched_dates(versions, replaced_sales(job.warehouse.read(SALES), versions))
+            merge_dates(job.warehouse, SALES, versions, dates)
+            entry = journal / f"batch={batch}"
+            versions.select(key, *SALE_PRECEDENCE).write.mode("overwrite").parquet(entry.path)
 
-    return job.each_batch(winners, "update", merge, job.large_state())
+    latest = partial(latest_versions, key=key, precedence=SALE_PRECEDENCE)
+    return job.each_batch(feed, merge, condense=latest)
