@@ -58,8 +58,25 @@ def test_scaling_uses_the_population_deviation_of_training_rows(spark):
 def test_indicators_tell_null_and_case_apart_and_ignore_unseen_values(spark):
     train = frame(spark, [("gold",), ("Gold",), (None,), ("gold",)], "tier string")
     later = frame(spark, [(None,), ("Gold",), ("gold",), ("new",)], "tier string")
-    encoded = later.withColumns(Indicators.learn(train, "tier").columns()).drop("tier")
-    assert rows_of(encoded) == [(1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)]
+    valued = Indicators.learn(train, "tier").assign(later, "value", [1.0, 2.0, 3.0], "tier")
+    assert_same_rows(valued, [(None, 1.0), ("Gold", 2.0), ("gold", 3.0), ("new", 0.0)])
+
+
+def test_a_category_may_have_thousands_of_levels(spark):
+    rows = spark.range(10_000).selectExpr(
+        "id", "id % 7 AS x", "string(id % 2500) AS region", "int(id % 2500 < 600) AS label"
+    )
+    model = fit_logistic(rows, ["x"], "label", categories=["region"])
+    is_right = (model.probability() > 0.5) == (F.col("label") == 1)
+    assert model.with_effects(rows, "id").where(is_right).count() == 10_000
+
+
+def test_a_nearly_flat_direction_is_still_fitted(spark):
+    rng = np.random.default_rng(7)
+    base, labels = rng.normal(size=200), rng.integers(0, 2, 200)
+    rows, names = matrix_frame(spark, np.column_stack([base, base + labels * 1e-3]), labels)
+    model = fit_logistic(rows, names, "label", penalty=1e-6)
+    assert rows.where((model.probability() > 0.5) == (F.col("label") == 1)).count() == 200
 
 
 @pytest.mark.parametrize("shape", ["collinear", "one_extreme_row", "separable", "few_rows"])

@@ -1,16 +1,18 @@
 """Turning columns into model inputs. Encodings are learned on training rows and fit any rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 2000
+from tillstar.operators.frames import small_frame
+from tillstar.operators.lookup import lookup
 
 
 class Scale(NamedTuple):
@@ -54,25 +56,46 @@ def standardize(rows: DataFrame, scaling: Sequence[Scale], *kept: str) -> DataFr
 
 @dataclass(frozen=True)
 class Indicators:
-    """One 0/1 column for each value that a text column has in the training rows, null included."""
+    """A 0/1 input for each value that a text column has in the training rows, null included.
+
+    However many values there are, a row has one number, found by a join, and one sparse vector.
+    """
 
     column: str
     levels: tuple[str | None, ...]
+    shares: tuple[float, ...]
 
     @classmethod
     def learn(cls, rows: DataFrame, column: str) -> "Indicators":
-        """Collect the column's values, of which a model can only take a limited number."""
-        values = rows.select(column).distinct().orderBy(column).take(MAX_LEVELS + 1)
-        if len(values) > MAX_LEVELS:
-            raise ValueError(f"{column} has more than {MAX_LEVELS} values, so it is no category")
-        return cls(column, tuple(value for (value,) in values))
+        """Collect the column's values, of which the model will hold a weight each."""
+        levels, counts = zip(*rows.groupBy(column).count().orderBy(column).collect())
+        return cls(column, levels, tuple((np.array(counts) / sum(counts)).tolist()))
+
+    @property
+    def scales(self) -> np.ndarray:
+        """Each indicator's population deviation; 1 if it is constant."""
+        shares = np.array(self.shares)
+        return np.where(shares == 1, 1.0, np.sqrt(shares * (1 - shares)))
+
+    def assign(self, rows: DataFrame, name: str, values: Iterable[float], key: str) -> DataFrame:
+        """Add the value of each row's level, or 0 if training never saw it; ``key`` is unique."""
+        table = small_frame(rows.sparkSession, zip(self.levels, values), "text string, value double")
+        table = table.select(_never_null("text").alias("_level"), F.col("value").alias(name))
+        found = lookup(rows.withColumn("_level", _never_null(self.column)), table, "_level", key)
+        return found.drop("_level").fillna(0.0, name)
+
+    def with_vector(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Add the scaled indicators of training rows as a sparse vector.
+
+        They are not centred, which would make them dense and move only the intercept.
+        """
+        numbered = self.assign(rows, "_number", map(float, range(len(self.levels))), key)
+        size = {"ml_attr": {"type": "nominal", "num_vals": len(self.levels) + 1}}
+        numbered = numbered.withMetadata("_number", size)
+        ones = OneHotEncoder(inputCol="_number", outputCol="_ones").fit(numbered).transform(numbered)
+        scaler = ElementwiseProduct(scalingVec=1 / self.scales, inputCol="_ones", outputCol=name)
+        return scaler.transform(ones).drop("_number", "_ones")
 
-    def columns(self) -> dict[str, Column]:
-        """The indicators by name; a value that training never saw sets none of them.
 
-        They are numbered, since values that differ only in case would clash as column names.
-        """
-        return {
-            f"{self.column}_{number}": F.col(self.column).eqNullSafe(level).cast("int")
-            for number, level in enumerate(self.levels)
-        }
+def _never_null(column: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))

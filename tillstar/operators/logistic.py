@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.encoding import Scale, as_vector, learn_scaling, standardize
+from tillstar.operators.encoding import Indicators, Scale, as_vector, learn_scaling, standardize
 from tillstar.operators.frames import small_frame
 from tillstar.operators.sampling import class_sizes
 from tillstar.reporting import log
@@ -21,7 +22,7 @@ MAX_ITERATIONS = 1000
 # MLlib's default of 1e-6 stops early when one extreme row dominates the scaling, and at 1e-8 the
 # line search runs out of floating-point precision.
 _TOLERANCE = 1e-7
-# An axis whose squared coordinates add up to less cannot move the typical logit by more than this.
+# An axis is flat if its squared coordinates add up to less, or its variance is rounding noise.
 _NEGLIGIBLE_SPREAD = 1e-4
 _ROUNDING_NOISE = 1e-13
 _MIN_ROWS_PER_TASK = 25_000
@@ -29,22 +30,33 @@ _MIN_ROWS_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A feature list with its scaling, and weights on the standardised scale."""
+    """A feature list with its scaling, and weights on the standardised scale.
+
+    Each of the ``categories`` has what every one of its levels adds to the log odds.
+    """
 
     scaling: Sequence[Scale]
     weights: Sequence[float]
     intercept: float
     iterations: int
+    categories: Sequence[tuple[Indicators, Sequence[float]]] = ()
 
     @property
     def features(self) -> list[str]:
         """The columns that the model reads."""
         return [scale.feature for scale in self.scaling]
 
+    def with_effects(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the columns from which ``logit`` reads the categories; ``key`` is unique."""
+        for category, effects in self.categories:
+            rows = category.assign(rows, f"{category.column}_effect", effects, key)
+        return rows
+
     def logit(self) -> Column:
         """The log odds of label 1. Rank by these: extreme probabilities round into false ties."""
         terms = (scale.column() * weight for scale, weight in zip(self.scaling, self.weights))
-        return _balanced_sum([F.lit(self.intercept), *terms])
+        effects = (F.col(f"{category.column}_effect") for category, _ in self.categories)
+        return _balanced_sum([F.lit(self.intercept), *terms, *effects])
 
     def probability(self) -> Column:
         """The probability of label 1; null if a feature is."""
@@ -52,6 +64,8 @@ class LogisticModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The whole model as a table: features by falling absolute weight, then the intercept."""
+        if self.categories:
+            raise ValueError("only a model of numeric features can be stored as a table")
         terms = sorted(zip(self.scaling, self.weights), key=lambda term: (-abs(term[1]), term[0]))
         rows = [
             (scale.feature, weight, rank, scale.mean, scale.scale, self.iterations)
@@ -86,55 +100,79 @@ def fit_logistic(
     label: str,
     penalty: float = 1.0,
     max_iterations: int = MAX_ITERATIONS,
+    categories: Sequence[str] = (),
+    sizes: Mapping[int, int] | None = None,
 ) -> LogisticModel:
     """Minimise the summed log loss plus ``penalty`` times half the sum of squared weights.
 
-    The intercept is not penalised. ``rows`` is scanned several times and must have no nulls.
+    The intercept is not penalised. Text columns named in ``categories`` enter as standardised
+    indicators. ``rows`` is scanned several times, once less if the class ``sizes`` are given, and
+    must have no nulls among its features.
     """
-    sizes = class_sizes(rows, label)
+    sizes = sizes or class_sizes(rows, label)
     require_two_classes(sizes)
     count = sum(sizes.values())
     scaling = learn_scaling(rows, features)
+    indicators = [Indicators.learn(rows, column) for column in categories]
 
-    scaled = standardize(rows, scaling, label)
-    vectors = scaled.select(F.col(label).alias("label"), as_vector(features).alias("scaled"))
     # Every iteration is a Spark job, so nearly empty tasks would only add scheduling time.
-    vectors = vectors.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).persist()
+    scaled = standardize(rows, scaling, label, *categories)
+    scaled = scaled.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).persist()
     try:
-        rotated, axes = _on_principal_axes(vectors, len(features), count)
-        if rotated is None:
-            return LogisticModel(scaling, [0.0] * len(features), math.log(sizes[1] / sizes[0]), 0)
+        axes = _conditioning_axes(scaled, features, count)
+        inputs = scaled.withColumns({"_row": F.xxhash64(*features), "_0": _along(axes, features)})
+        for place, category in enumerate(indicators, start=1):
+            inputs = category.with_vector(inputs, f"_{place}", "_row")
+        parts = [f"_{place}" for place in range(len(indicators) + 1)]
+        if indicators:
+            inputs = VectorAssembler(inputCols=parts, outputCol="_all").transform(inputs)
         fitted = LogisticRegression(
-            regParam=penalty / count, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
-        ).fit(rotated)
+            featuresCol="_all" if indicators else "_0",
+            labelCol=label,
+            regParam=penalty / count,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=_TOLERANCE,
+        ).fit(inputs)
     finally:
-        vectors.unpersist()
+        scaled.unpersist()
 
     iterations = fitted.summary.totalIterations
     log.info("Fitted %d rows in %d iterations (cap %d)", count, iterations, max_iterations)
     if iterations >= max_iterations:
         log.warning("The fit reached its iteration cap and may not have converged")
-    weights = axes @ fitted.coefficients.toArray()
-    return LogisticModel(scaling, weights.tolist(), fitted.intercept, iterations)
+    widths = [len(features), *(len(category.levels) for category in indicators)]
+    numeric, *by_level = np.split(fitted.coefficients.toArray(), np.cumsum(widths))
+    effects = [(own, (weights / own.scales).tolist()) for own, weights in zip(indicators, by_level)]
+    return LogisticModel(scaling, (axes @ numeric).tolist(), fitted.intercept, iterations, effects)
 
 
-def _on_principal_axes(
-    vectors: DataFrame, width: int, count: int
-) -> tuple[DataFrame | None, np.ndarray]:
-    """The rows with ``features`` as coordinates on the axes along which they vary, and those axes.
+def _conditioning_axes(scaled: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
+    """A rotation of the features, as columns, on which the solver converges quickly.
 
     A rotation changes neither the loss nor the penalty, so the minimum stays the same. But totals
-    such as revenue, cost and quantity are nearly collinear, and on uncorrelated inputs the solver
-    needs about a fifth of the passes. There are no rows if every feature is constant.
+    such as revenue, cost and quantity are nearly collinear, and on their principal axes the solver
+    needs about a fifth of the passes. MLlib divides each input by its deviation, which would blow
+    up a flat axis, so flat axes are mixed evenly with the narrowest of the others.
     """
-    rotation = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(vectors)
-    variances = rotation.explainedVariance.toArray() * width
-    kept = np.flatnonzero(variances > max(_NEGLIGIBLE_SPREAD / count, _ROUNDING_NOISE))
-    axes = rotation.pc.toArray()[:, kept]
-    if not kept.size:
-        return None, axes
-    slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=kept.tolist())
-    return slicer.transform(rotation.transform(vectors)), axes
+    width = len(features)
+    vectors = scaled.select(as_vector(features).alias("scaled"))
+    principal = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(vectors)
+    axes, variances = principal.pc.toArray().copy(), principal.explainedVariance.toArray() * width
+    mixed = min(width, 1 + np.sum(variances <= max(_NEGLIGIBLE_SPREAD / count, _ROUNDING_NOISE)))
+    if mixed > 1:
+        mirror = np.eye(mixed)[0] - mixed**-0.5
+        axes[:, -mixed:] @= np.eye(mixed) - 2 * np.outer(mirror, mirror) / (mirror @ mirror)
+    return axes
+
+
+def _along(axes: np.ndarray, features: Sequence[str]) -> Column:
+    """The features' coordinates on the axes, as a vector; SQL text spares hundreds of JVM calls."""
+    coordinates = (
+        " + ".join(f"`{name}` * {factor:.17e}" for name, factor in zip(features, axis))
+        for axis in axes.T
+    )
+    return array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
 
 
 def _balanced_sum(terms: Sequence[Column]) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillstar.session import shuffle_width
 
-MAX_RANGES = 2**15
 _RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 20
 
@@ -117,17 +116,20 @@ class _Ranges:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        wanted = min(MAX_RANGES, _RANGES_PER_TASK * shuffle_width(rows.sparkSession))
+        wanted = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
         self._rows, self._key = rows, F.struct(*keys)
 
         samples = _SAMPLES_PER_RANGE * wanted
         sample = rows.select(*keys).sample(min(1.0, samples / max(1, rows.count())), seed=0)
-        ordered = sample.limit(2 * samples).orderBy(*keys).select(_as_json(self._key)).collect()
+        # Counting shuffles the sample, which the sort would otherwise draw from the table twice.
+        counted = sample.groupBy(*keys).agg(F.count("*").alias("_times")).orderBy(*keys)
+        drawn = counted.select(_as_json(self._key), "_times").collect()
+        ordered = [key for key, times in drawn for _ in range(times)]
 
         self._key_type = sample.schema
         self._depth = math.ceil(math.log2(min(wanted, max(1, len(ordered)))))
         self.count = 2**self._depth
-        self._ends = [ordered[len(ordered) * end // self.count][0] for end in range(1, self.count)]
+        self._ends = [ordered[len(ordered) * end // self.count] for end in range(1, self.count)]
 
     def numbered_rows(self) -> DataFrame:
         """The rows with ``_range``, found by a binary search with one projection per step.
@@ -168,7 +170,7 @@ def _cut_positions(ranges: _Ranges, sizes: Mapping[Any, int]) -> Column:
 def _carried(ranged: DataFrame, ranges: int, by: Sequence[str], totals: Sequence[str]) -> Column:
     """For each row's range, the group that began in an earlier range and its totals until here.
 
-    Only a range's first group can have begun earlier, so at most ``MAX_RANGES`` rows are collected,
+    Only a range's first group can have begun earlier, so at most one row per range is collected,
     whatever the number of groups.
     """
     per_range = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in totals))

@@ -1,6 +1,7 @@
 """Repeatable samples and splits. Membership follows from a row's key, never from its position."""
 
 import math
+from collections.abc import Mapping
 from fractions import Fraction
 from typing import Any
 
@@ -11,7 +12,6 @@ from tillstar.functions.draws import chance, draw
 from tillstar.operators.ordering import among_first_by_group
 
 TRAIN, TEST = "train", "test"
-MAX_CLASSES = 1000
 
 
 def sample_rows(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
@@ -21,24 +21,32 @@ def sample_rows(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFr
 
 def class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
     """Rows per value of a class label."""
-    sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, so it is no class label")
-    return sizes
+    return dict(rows.groupBy(label).count().collect())
+
+
+def held_out_sizes(sizes: Mapping[Any, int], test_fraction: float) -> dict[Any, int]:
+    """``test_fraction`` of each class, to the nearest row."""
+    if not 0 <= test_fraction <= 1:
+        raise ValueError(f"the test fraction must lie between 0 and 1, not {test_fraction}")
+    share = Fraction(str(test_fraction))
+    return {value: math.floor(share * size + Fraction(1, 2)) for value, size in sizes.items()}
 
 
 def split_by_class(
-    rows: DataFrame, label: str, key: str, test_fraction: float, seed: int
+    rows: DataFrame,
+    label: str,
+    key: str,
+    test_fraction: float,
+    seed: int,
+    sizes: Mapping[Any, int] | None = None,
 ) -> Column:
     """``test`` for a random ``test_fraction`` of each class, to the nearest row, else ``train``.
 
     ``sampleBy`` and ``randomSplit`` meet the fraction only on average. The result reads just
     ``label`` and ``key``, so it can be worked out on those two columns and applied to wider rows.
+    Pass the class ``sizes`` if they are known, to save a scan.
     """
-    if not 0 <= test_fraction <= 1:
-        raise ValueError(f"the test fraction must lie between 0 and 1, not {test_fraction}")
-    share, half = Fraction(str(test_fraction)), Fraction(1, 2)
-    sizes = {value: math.floor(share * n + half) for value, n in class_sizes(rows, label).items()}
+    held_out = held_out_sizes(sizes or class_sizes(rows, label), test_fraction)
     at_random = [draw(key, f"split:{seed}"), F.col(key)]
-    is_test = among_first_by_group(rows, at_random, F.col(label), sizes)
+    is_test = among_first_by_group(rows, at_random, F.col(label), held_out)
     return F.when(is_test, TEST).otherwise(TRAIN)
