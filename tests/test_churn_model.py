@@ -22,10 +22,13 @@ from tests.support import (
 )
 from tillstar.jobs.churn import (
     MODEL,
+    TRAINED_MODEL,
+    TUNED_MODEL,
     score_customers,
     standardize_features,
     stored_scaling,
     train_churn_model,
+    tune_churn_model,
 )
 from tillstar.operators.encoding import standardize
 from tillstar.operators.logistic import INTERCEPT
@@ -204,11 +207,41 @@ def test_scoring_never_refits_the_stored_model(spark, tiny, target):
     warehouse = Warehouse(spark, target)
     model = rows_of(warehouse.read(MODEL))
     fewer = warehouse.read(CUSTOMER_FEATURES).where("customer_id % 2 = 0")
-    warehouse.update(CUSTOMER_FEATURES, fewer)
+    warehouse.write(CUSTOMER_FEATURES, fewer)
     assert_same_rows(score_customers(spark, tiny, target), before)
     assert_same_rows(warehouse.read(MODEL), model)
 
 
+def test_another_training_does_not_change_the_scores(spark, odd, target, odd_customers):
+    trained = by_customer(train_churn_model(spark, odd, target, quantile=0.5, penalty=1e6))
+    assert trained.churn_probability.to_numpy() == pytest.approx(0.5, abs=0.02)
+    default = by_customer(score_customers(spark, odd, target).where("is_scored"))
+    assert np.allclose(default.churn_probability, odd_customers.best, rtol=0, atol=1e-3)
+    chosen = by_customer(score_customers(spark, odd, target, TRAINED_MODEL).where("is_scored"))
+    assert chosen.churn_probability.equals(trained.churn_probability)
+
+
+def test_tuning_scores_each_fold_and_stores_the_best_fit(spark, odd, target, odd_customers):
+    trials = tune_churn_model(spark, odd, target, c_values=[0.01, 10], folds=3).collect()
+    fold = odd_customers[RECENCY].rank(method="first").to_numpy() % 3
+    inputs, labels = odd_customers[FEATURES].to_numpy(float), odd_customers.churn_label.to_numpy()
+    for trial in trials:
+        held_out = fold == trial.fold
+        # Stretching the inputs by the root of the value divides the penalty by the value.
+        scaled = brute_force.standardized(inputs, ~held_out) * trial.c_value**0.5
+        best = brute_force.best_weights(scaled[~held_out], labels[~held_out])
+        lowest = brute_force.loss(scaled[~held_out], labels[~held_out], best)
+        auc = brute_force.roc_auc(brute_force.logits(scaled[held_out], best), labels[held_out])
+        assert (trial.customers, trial.churners) == (held_out.sum(), labels[held_out].sum())
+        assert trial.train_loss == pytest.approx(lowest, rel=1e-4)
+        assert trial.roc_auc == pytest.approx(auc, abs=0.01)
+
+    winner = max(trials, key=lambda trial: (trial.mean_roc_auc, -trial.c_value)).c_value
+    assert len(trials) == 6 and all(trial.is_best == (trial.c_value == winner) for trial in trials)
+    warehouse = Warehouse(spark, target)
+    assert warehouse.read(TUNED_MODEL).first().c_value == winner and not warehouse.has(MODEL)
+
+
 def test_a_probability_on_a_threshold_is_not_flagged(spark):
     cases = [(0.0, 1), (0.07, 0), (0.29, 1), (0.57, 0), (0.5700001, 1), (0.99, 0), (1.0, 1)]
     scored = frame(spark, cases, "probability double, churn_label int")

@@ -3,7 +3,18 @@
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import data_files, database, deliver, forget_catalog, sale, stopped_in
+from tests.support import (
+    data_files,
+    database,
+    deliver,
+    forget_catalog,
+    sale,
+    stopped_in,
+    table_files,
+)
+from tillstar.jobs.churn import PREDICTIONS
+from tillstar.jobs.load import STAR_TABLES
+from tillstar.jobs.metrics_report import METRICS_REPORT
 from tillstar.jobs.sales_to_churn import run_sales_to_churn
 from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES
 from tillstar.sources.warehouse import Warehouse
@@ -46,7 +57,9 @@ def test_a_restart_keeps_finished_stages_until_the_delivery_changes(spark, tmp_p
 
     deliver(source, {"fact_sales": [sale(5)]})
     assert_summary_is_right(run_sales_to_churn(spark, source, target), source)
-    assert not data_files(target) & everything
+    for table in (*STAR_TABLES, METRICS_REPORT, CUSTOMER_FEATURES, PREDICTIONS):
+        current = {str(file.relative_to(target)) for file in table_files(spark, target, table)}
+        assert current and not current & everything
 
 
 def test_the_model_beats_chance_on_typical_sales(spark, typical):

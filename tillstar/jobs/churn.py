@@ -5,11 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import refresh
 from tillstar.jobs.feature_table import stored_features
+from tillstar.jobs.load import complete_star
 from tillstar.operators.encoding import Scale, learn_scaling, standardize
 from tillstar.operators.frames import small_frame
-from tillstar.operators.logistic import LogisticModel, fit_logistic
-from tillstar.plans.churn_model import Training, held_out_preview, prediction_columns, train
+from tillstar.operators.logistic import MAX_ITERATIONS, LogisticModel, fit_logistic
+from tillstar.plans.churn_model import (
+    Training,
+    cross_validate,
+    held_out_preview,
+    prediction_columns,
+    train,
+)
+from tillstar.plans.features import RECENCY
+from tillstar.plans.labels import CHURN_QUANTILE
 from tillstar.plans.training_data import (
     LABEL,
     MODEL_FEATURES,
@@ -18,16 +28,20 @@ from tillstar.plans.training_data import (
     complete_customers,
     model_input,
     rank_label,
+    ranked_by_recency,
     recencies,
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
+from tillstar.sources.schemas import CUSTOMER_FEATURES, CUSTOMER_FEED, SALES_FEED
 from tillstar.sources.scratch import materialize
-from tillstar.sources.star import Source, open_star
+from tillstar.sources.star import Source, Star, open_star
 from tillstar.sources.warehouse import Warehouse
 
 SCALING = "feature_scaling"
-MODEL = "churn_model"
+# Each job has a model of its own, so that none changes what another scores with.
+MODEL, TRAINED_MODEL, TUNED_MODEL = "churn_model", "churn_model_trained", "churn_model_tuned"
+TRIALS = "churn_model_trials"
 EVALUATION = "churn_model_evaluation"
 PREDICTIONS = "churn_predictions"
 SCORES = "churn_scores"
@@ -42,7 +56,7 @@ def store_training(training: Training, warehouse: Warehouse) -> None:
         [
             lambda: warehouse.write(EVALUATION, training.evaluation()),
             lambda: warehouse.write(PREDICTIONS, training.predictions()),
-            lambda: warehouse.write(MODEL, weights),
+            lambda: warehouse.write(TRAINED_MODEL, weights),
         ],
     )
     report("Size, churn rate and quality per split", warehouse.read(EVALUATION))
@@ -77,38 +91,113 @@ def train_churn_model(
     sample_fraction: float = 1.0,
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
+    quantile: float = CHURN_QUANTILE,
+    penalty: float = 1.0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train and evaluate the churn model on the stored feature table; return its predictions.
 
     The source is read only if the target has no feature table yet. Fitting is distributed, so
-    sampling is a way to save time and not a necessity.
+    sampling is a way to save time and not a necessity. The model is ``churn_model_trained``.
     """
     warehouse = Warehouse(spark, target)
-    customers = stored_features(open_star(spark, source), warehouse)
     training = train(
-        customers, features, sample_fraction=sample_fraction, test_fraction=test_fraction, seed=seed
+        stored_features(open_star(spark, source), warehouse),
+        features,
+        sample_fraction=sample_fraction,
+        test_fraction=test_fraction,
+        seed=seed,
+        quantile=quantile,
+        penalty=penalty,
+        max_iterations=max_iterations,
     )
     store_training(training, warehouse)
     return warehouse.read(PREDICTIONS)
 
 
-def score_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Score every buyer in the feature table with the stored model, and store the scores.
+def tune_churn_model(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    quantile: float = CHURN_QUANTILE,
+    c_values: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
+    max_iterations: int = MAX_ITERATIONS,
+    folds: int = 5,
+) -> DataFrame:
+    """Choose the penalty by held-out ROC AUC, and return a row for each value and fold.
+
+    The penalty is one over the value. Customers join the folds by turns in the order of recency, so
+    all folds have the same churn rate. The best value's fit on all of them is ``churn_model_tuned``.
+    """
+    if folds < 2 or min(c_values, default=0) <= 0:
+        raise ValueError("tuning needs at least two folds and one value, and positive values only")
+    warehouse = Warehouse(spark, target)
+    complete = complete_customers(stored_features(open_star(spark, source), warehouse))
+    fold = F.col("recency_position") % folds
+    customers = materialize(ranked_by_recency(complete, quantile).withColumn("fold", fold), "folds")
+    warehouse.write(TRIALS, cross_validate(customers, c_values, folds, max_iterations))
+
+    best = warehouse.read(TRIALS).where("is_best").first().c_value
+    model = fit_logistic(customers, MODEL_FEATURES, LABEL, 1 / best, max_iterations)
+    chosen = {"c_value": best, "churn_quantile": quantile, "max_iterations": max_iterations}
+    parameters = {name: F.lit(value) for name, value in chosen.items()}
+    warehouse.write(TUNED_MODEL, model.to_frame(spark).withColumns(parameters))
+    return warehouse.read(TRIALS)
+
+
+def score_customers(
+    spark: SparkSession, source: Source, target: str | None = None, model: str = MODEL
+) -> DataFrame:
+    """Score every buyer in the feature table with a stored model, and store the scores.
 
-    A target without a model first gets one, fitted on all complete customers; scoring itself never
-    refits anything. Buyers who lack a feature keep their row and have no score.
+    The default model is fitted on all complete customers if the target lacks it; scoring itself
+    never refits anything. Buyers who lack a feature keep their row and have no score.
     """
     warehouse = Warehouse(spark, target)
-    customers = stored_features(open_star(spark, source), warehouse)
-    if not warehouse.has(MODEL):
-        complete = complete_customers(customers)
+    stored_features(open_star(spark, source), warehouse)
+    return _store_scores(warehouse, _stored_model(warehouse, model))
+
+
+def refresh_churn_scores(
+    spark: SparkSession, source: Source, target: str | None = None, model: str = MODEL
+) -> DataFrame:
+    """The daily run: apply both feeds to the warehouse and the features, and rescore every buyer.
+
+    Of the source, only the feeds are read once the target has its tables and model. The feeds never
+    affect the model. Every step is safe to repeat and scoring comes last, so a stopped run leaves
+    the earlier scores and is simply started again.
+    """
+    star, warehouse = open_star(spark, source), Warehouse(spark, target)
+    feeds = {name: star.table(name) for name in (SALES_FEED, CUSTOMER_FEED)}
+    complete_star(star, warehouse)
+    stored_features(star, warehouse)
+    fitted = _stored_model(warehouse, model)
+
+    def stored() -> Star:
+        return Star(lambda name: feeds[name] if name in feeds else warehouse.read(name))
+
+    customers = refresh.merge_into_customers(stored(), warehouse)
+    refresh.merge_into_sales(stored(), warehouse)
+    refresh.merge_into_enriched(stored(), warehouse)
+    refresh.carry_tiers(warehouse, customers.versions)
+    refresh.recompute_stale_features(warehouse)
+    shown = ("loyalty_tier", "transaction_count", "total_revenue", RECENCY, LABEL)
+    return _store_scores(warehouse, fitted, *shown).drop("predicted_label")
+
+
+def _stored_model(warehouse: Warehouse, name: str) -> LogisticModel:
+    if name == MODEL and not warehouse.has(MODEL):
+        complete = complete_customers(warehouse.read(CUSTOMER_FEATURES))
         labelled = complete.withColumn(LABEL, rank_label(recencies(complete)))
-        warehouse.write(MODEL, fit_logistic(labelled, MODEL_FEATURES, LABEL).to_frame(spark))
+        fitted = fit_logistic(labelled, MODEL_FEATURES, LABEL)
+        warehouse.write(MODEL, fitted.to_frame(warehouse.spark))
+    return LogisticModel.from_frame(warehouse.read(name))
+
 
-    model = LogisticModel.from_frame(warehouse.read(MODEL))
-    probability = F.col("probability")
+def _store_scores(warehouse: Warehouse, model: LogisticModel, *shown: str) -> DataFrame:
+    customers, probability = warehouse.read(CUSTOMER_FEATURES), F.col("probability")
     scored = customers.withColumn("probability", F.nanvl(model.probability(), F.lit(None)))
     is_scored = probability.isNotNull().alias("is_scored")
-    scores = scored.select("customer_id", is_scored, *prediction_columns(probability))
+    scores = scored.select("customer_id", *shown, is_scored, *prediction_columns(probability))
     warehouse.write(SCORES, scores)
     return warehouse.read(SCORES)

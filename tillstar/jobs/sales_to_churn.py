@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.jobs.churn import EVALUATION, MODEL, PREDICTIONS, store_training
+from tillstar.jobs.churn import EVALUATION, PREDICTIONS, TRAINED_MODEL, store_training
 from tillstar.jobs.feature_table import store_features
 from tillstar.jobs.load import STAR_TABLES, store_star
 from tillstar.jobs.metrics_report import METRICS_REPORT, store_metrics
@@ -35,7 +35,7 @@ def run_sales_to_churn(spark: SparkSession, source: str, target: str | None = No
             lambda: store_features(stored.table(ENRICHED_SALES), warehouse),
         ),
         "model": (
-            [MODEL, EVALUATION, PREDICTIONS],
+            [TRAINED_MODEL, EVALUATION, PREDICTIONS],
             lambda: store_training(train(stored.table(CUSTOMER_FEATURES)), warehouse),
         ),
     }

@@ -1,18 +1,32 @@
 """Training the churn model, judging it, and turning its scores into decisions."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import from_cents, quotient, rounded_ratio, to_cents
 from tillstar.operators.curves import ranking_quality
-from tillstar.operators.encoding import Indicators
-from tillstar.operators.frames import rebalanced, stack
-from tillstar.operators.logistic import LogisticModel, fit_logistic, require_two_classes
+from tillstar.operators.frames import rebalanced, small_frame, stack
+from tillstar.operators.logistic import (
+    MAX_ITERATIONS,
+    LogisticModel,
+    fit_logistic,
+    require_two_classes,
+)
 from tillstar.operators.ordering import numbered
-from tillstar.operators.sampling import TEST, TRAIN, class_sizes, sample_rows, split_by_class
+from tillstar.operators.sampling import (
+    TEST,
+    TRAIN,
+    class_sizes,
+    held_out_sizes,
+    sample_rows,
+    split_by_class,
+)
 from tillstar.plans.features import (
     CHURN_DAYS,
     RECENCY,
@@ -21,6 +35,7 @@ from tillstar.plans.features import (
     recency_features,
     snapshot_date,
 )
+from tillstar.plans.labels import CHURN_QUANTILE
 from tillstar.plans.training_data import (
     LABEL,
     MODEL_FEATURES,
@@ -29,11 +44,12 @@ from tillstar.plans.training_data import (
     complete_customers,
     labelled_customers,
     rank_label,
+    rank_label_sizes,
     recencies,
 )
 from tillstar.reporting import report
 from tillstar.session import run_together
-from tillstar.sources.schemas import SALE_DATE
+from tillstar.sources.schemas import SALE_DATE, SALES
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, open_star
 
@@ -83,6 +99,9 @@ def train(
     sample_fraction: float = 1.0,
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
+    quantile: float = CHURN_QUANTILE,
+    penalty: float = 1.0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Training:
     """Clean, sample, label and split the customers of a feature table, then fit on the train rows.
 
@@ -94,24 +113,69 @@ def train(
         sample = sample_rows(chosen, "customer_id", sample_fraction, seed)
         chosen = materialize(rebalanced(sample), "sample")
     keys = recencies(chosen)
-    label = rank_label(keys)
-    labelled = keys.withColumn(LABEL, label)
-
-    sizes = class_sizes(labelled, LABEL)
-    total = sum(sizes.values())
+    total = keys.count()
+    sizes = rank_label_sizes(total, quantile)
     balance = Row(LABEL, "customers", "share")
-    report("Class balance", [balance(k, n, round(n / total, 4)) for k, n in sorted(sizes.items())])
+    report("Class balance", [balance(k, n, round(n / total, 4)) for k, n in sizes.items()])
     require_two_classes(sizes)
 
-    split = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed)
+    label = rank_label(keys, quantile, total)
+    labelled = keys.withColumn(LABEL, label)
+    split = split_by_class(labelled, LABEL, "customer_id", test_fraction, seed, sizes)
     customers = chosen.withColumn(LABEL, label).withColumn("split", split)
-    is_train = F.col("split") == TRAIN
-    indicators = {}
-    for column in categories:
-        indicators |= Indicators.learn(customers.where(is_train), column).columns()
-    customers = customers.withColumns(indicators)
-    model = fit_logistic(customers.where(is_train), [*features, *indicators], LABEL)
-    return Training(model, customers)
+    train_rows = customers.where(F.col("split") == TRAIN)
+    train_sizes = dict(Counter(sizes) - Counter(held_out_sizes(sizes, test_fraction)))
+    model = fit_logistic(
+        train_rows, features, LABEL, penalty, max_iterations, categories, train_sizes
+    )
+    return Training(model, model.with_effects(customers, "customer_id"))
+
+
+def cross_validate(
+    customers: DataFrame, c_values: Sequence[float], folds: int, max_iterations: int
+) -> DataFrame:
+    """Per inverse penalty and ``fold``: the loss on the other folds, and the ROC AUC on this one.
+
+    The rows of the value with the highest mean ROC AUC, or the smallest such, are marked as best.
+    """
+    spark, trials = customers.sparkSession, list(product(sorted(set(c_values)), range(folds)))
+
+    def fit(c_value: float, fold: int) -> LogisticModel:
+        others = customers.where(F.col("fold") != fold)
+        return fit_logistic(others, MODEL_FEATURES, LABEL, 1 / c_value, max_iterations)
+
+    models = []
+    # Each fit caches its rows, so only those of one value run together.
+    for start in range(0, len(trials), folds):
+        models += run_together(spark, [partial(fit, *trial) for trial in trials[start:][:folds]])
+    penalties = [
+        (trial, float(c_value), fold, sum(weight**2 for weight in model.weights) / c_value / 2)
+        for trial, ((c_value, fold), model) in enumerate(zip(trials, models))
+    ]
+    penalties = small_frame(spark, penalties, "trial int, c_value double, fold int, penalty double")
+
+    logits = F.posexplode(F.array(*(model.logit() for model in models))).alias("trial", "logit")
+    scored = materialize(customers.select(LABEL, "fold", logits), "trial-scores")
+    is_held_out = F.col("trial") % folds == F.col("fold")
+    miss = F.col("logit") * (1 - 2 * F.col(LABEL))
+    loss = F.sum(F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))).alias("loss")
+    results = (
+        penalties.join(scored.where(~is_held_out).groupBy("trial").agg(loss), "trial")
+        .join(ranking_quality(scored.where(is_held_out), "logit", LABEL, ["trial"]), "trial", "left")
+        .withColumn("mean_roc_auc", F.avg("roc_auc").over(Window.partitionBy("c_value")))
+    )
+    # The window sees one row per trial.
+    best = F.first("c_value").over(Window.orderBy(F.desc_nulls_last("mean_roc_auc"), "c_value"))
+    return results.select(
+        "c_value",
+        "fold",
+        F.coalesce("row_count", F.lit(0)).alias("customers"),
+        F.coalesce("positives", F.lit(0)).alias("churners"),
+        (F.col("loss") + F.col("penalty")).alias("train_loss"),
+        "roc_auc",
+        "mean_roc_auc",
+        (F.col("c_value") == best).alias("is_best"),
+    )
 
 
 def held_out_preview(predictions: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
@@ -170,7 +234,7 @@ def churn_backtest(spark: SparkSession, source: Source, churn_days: int = CHURN_
     """
     star = open_star(spark, source)
     today = F.lit(snapshot_date(star.sales())).cast("date")
-    past = star.with_sales(star.sales().where(F.datediff(today, SALE_DATE) > churn_days))
+    past = star.with_table(SALES, star.sales().where(F.datediff(today, SALE_DATE) > churn_days))
     customers = labelled_customers(past)
     model = fit_logistic(customers, MODEL_FEATURES, LABEL)
 

@@ -63,15 +63,31 @@ def complete_customers(
     return feature_rows.select("customer_id", *carried, *needed).dropna(subset=needed)
 
 
-def rank_label(customers: DataFrame, quantile: float = CHURN_QUANTILE) -> Column:
+def rank_label(
+    customers: DataFrame, quantile: float = CHURN_QUANTILE, count: int | None = None
+) -> Column:
     """1 for the customers beyond ``quantile`` in the order of recency, then id; otherwise 0.
 
-    The id breaks ties, so the class sizes are fixed even if all recencies are equal.
+    The id breaks ties, so the class sizes are fixed even if all recencies are equal. Pass the
+    customers' ``count`` if it is known.
     """
-    retained = _retained(customers.count(), quantile)
+    retained = _retained(count or customers.count(), quantile)
     return (~among_first(customers, [F.col(RECENCY), F.col("customer_id")], retained)).cast("int")
 
 
+def rank_label_sizes(count: int, quantile: float = CHURN_QUANTILE) -> dict[int, int]:
+    """How many of so many customers get each rank label that any of them gets."""
+    retained = _retained(count, quantile)
+    return {label: size for label, size in enumerate([retained, count - retained]) if size}
+
+
+def ranked_by_recency(customers: DataFrame, quantile: float = CHURN_QUANTILE) -> DataFrame:
+    """Add each customer's exact ``recency_position``, from 1, and the rank label that follows."""
+    ranked = numbered(customers, [RECENCY, "customer_id"], "recency_position")
+    is_churned = F.col("recency_position") > _retained(customers.count(), quantile)
+    return ranked.withColumn(LABEL, is_churned.cast("int"))
+
+
 def recencies(customers: DataFrame) -> DataFrame:
     """Just the two columns that labelling and splitting scan repeatedly, computed once."""
     return materialize(customers.select("customer_id", RECENCY), "recency")
@@ -113,10 +129,7 @@ def churn_label_rank(
     spark: SparkSession, source: Source, quantile: float = CHURN_QUANTILE
 ) -> DataFrame:
     """Each complete customer's exact position by recency, then id, and the label that follows."""
-    customers = recencies(model_input(spark, source))
-    ranked = numbered(customers, [RECENCY, "customer_id"], "recency_position")
-    is_churned = F.col("recency_position") > _retained(customers.count(), quantile)
-    return ranked.withColumn(LABEL, is_churned.cast("int"))
+    return ranked_by_recency(recencies(model_input(spark, source)), quantile)
 
 
 def churn_label_agreement(spark: SparkSession, source: Source) -> DataFrame:
