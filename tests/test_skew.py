@@ -1,17 +1,24 @@
 """Skew diagnosis, and treatments that never change a total."""
 
 import logging
+import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, frame, rows_of, sale, star_of
+from tests.support import assert_same_rows, counted_scans, final_plan, frame, rows_of, sale, star_of
+from tillstar.jobs.load import generate_warehouse
 from tillstar.operators import skew
 from tillstar.operators.frequent import heavy_hitters, sample_hot_keys
+from tillstar.plans import key_skew
 from tillstar.plans.key_skew import diagnose_and_treat_skew, revenue_by_store_split
+from tillstar.plans.returns import sales_with_return_history
 from tillstar.session import scoped_settings
+from tillstar.sources.warehouse import Warehouse
 
 MEASURES = {"amount": F.sum, "largest": F.max}
+SALTED_SHUFFLE = r"Exchange hashpartitioning\(\w+#\w+, \w+#\w+, "
 
 
 @pytest.fixture
@@ -61,6 +68,7 @@ def test_self_join_sizes_equal_the_real_join(rows):
 def test_salting_keeps_totals(rows, salts):
     salted = skew.salted_aggregate(rows, "key", MEASURES, "id", salts)
     assert_same_rows(salted, skew.plain_aggregate(rows, ["key"], MEASURES))
+    assert re.search(SALTED_SHUFFLE, final_plan(salted))
 
 
 @pytest.mark.parametrize("hot", [[], [1], [None], [1, 3, None], [404]])
@@ -99,6 +107,48 @@ def test_every_tier_gives_the_same_totals(spark, caplog, hot_store, hot_sales, t
     expected = [(key, stores.count(key), 10.0 * stores.count(key), tier) for key in set(stores)]
     assert_same_rows(result.select("store_id", "row_count", "total_net_revenue", "tier"), expected)
     assert f"Recommended tier for {len(stores)} sales: {tier}" in caplog.text
+    plan = f"{final_plan(result)} {result.inputFiles()}"
+    marks = {"AQE": "tillstar-store-totals", "SALT": SALTED_SHUFFLE, "SPLIT": "REPARTITION_BY_NUM"}
+    taken = [name for name, mark in marks.items() if re.search(mark, plan)]
+    assert (taken or ["NONE"]) == [tier]
+
+
+def test_the_load_test_reaches_every_tier_on_the_same_sales(spark, tiny):
+    stores = key_skew.load_test_skew_tiers(spark, tiny)
+    totals = F.count("*"), F.sum("row_count"), F.sum("total_net_revenue")
+    stars = sorted(rows_of(stores.groupBy("hot_share_pct", "tier").agg(*totals)))
+    assert [star[:2] for star in stars] == [(1, "NONE"), (10, "AQE"), (50, "SALT"), (90, "SPLIT")]
+    assert all(star[2:] == (200, stars[0][3], pytest.approx(stars[0][4], abs=2)) for star in stars)
+
+
+def test_a_generated_warehouse_can_call_for_splitting(spark, target):
+    cutoff = datetime(2024, 1, 9).date()
+    generate_warehouse(spark, 40_000, 50, target, hot_share=0.9, churner_share=1, cutoff=cutoff)
+    assert diagnose_and_treat_skew(spark, target).first().tier == "SPLIT"
+    assert len(Warehouse(spark, target).dates("fact_sales")) == 8
+
+
+@pytest.mark.parametrize(("partition_size", "shared"), [("10k", "yes"), (None, "no")])
+def test_a_hot_customers_sales_are_shared_in_the_join_to_returns(
+    spark, caplog, partition_size, shared
+):
+    returned = {"return_id": 1, "transaction_id": 1, "return_ts": datetime(2024, 2, 1)}
+    sales = [sale(number, customer_id=1 if number % 9 else number) for number in range(18_000)]
+    star = star_of(spark, fact_sales=sales, fact_returns=[returned])
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    with scoped_settings(spark, small_tasks), caplog.at_level(logging.INFO, "tillstar"):
+        joined = sales_with_return_history(spark, star, partition_size)
+    assert f"was shared: {shared}" in caplog.text
+    assert_same_rows(joined.groupBy("prior_returns").count(), [(1, 16_000), (0, 2000)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_too_many_pairs_for_64_bits_are_an_error(spark, monkeypatch, ansi):
+    huge = frame(spark, [(1, 4 * 10**9)], "store_id long, row_count long")
+    monkeypatch.setattr(skew, "key_counts", lambda *_: huge)
+    with scoped_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="too many pairs"):
+            key_skew.store_pair_counts(spark, star_of(spark)).collect()
 
 
 @pytest.mark.parametrize("heavy_rows", ["id < 100", "id >= 19900", "id % 200 = 0"])
@@ -108,8 +158,10 @@ def test_heavy_hitters_are_found_in_any_row_order(spark, heavy_rows):
         f"if({heavy_rows}, NULL, id) AS b",
         "if(id < 99, -1, id) AS just_too_rare",
     )
+    values, scans = counted_scans(values)
     found = heavy_hitters(values, values.columns, 0.005)
     assert_same_rows(found, [("a", -1, 100), ("b", None, 100)])
+    assert scans() == 2
 
 
 def test_sampled_shares_are_close(spark):

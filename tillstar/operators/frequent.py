@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import for_sketching, stack
+from tillstar.operators.frames import for_sketching
 
 # A key at the smallest share of interest is expected this often in a sample.
 _SIGHTINGS_PER_HOT_KEY = 200
@@ -43,12 +43,15 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     row order. A second pass counts only those candidates, so false ones drop out and the counts
     are exact. Neither pass needs memory or shuffle that grows with the number of distinct values.
     """
-    total = rows.count()
     summary = for_sketching(rows.select(*columns)).freqItems(list(columns), min_share)
 
-    def counted(column: str, candidates: list) -> DataFrame:
-        kept = rows.where(is_among(column, candidates))
-        return kept.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("row_count"))
+    def tallied(name: str, candidates: list) -> Column:
+        value = F.when(is_among(name, candidates), F.struct(F.col(name).alias("key_value")))
+        return F.struct(F.lit(name).alias("key_column"), value.alias("candidate"))
 
-    counts = {name: counted(name, found) for name, found in zip(columns, summary.first())}
-    return stack("key_column", counts).where(F.col("row_count") / total >= min_share)
+    # All other values of a column share one group, so its counts add up to the number of rows.
+    values = rows.select(F.inline(F.array(*map(tallied, columns, summary.first()))))
+    counts = values.groupBy("key_column", "candidate").agg(F.count("*").alias("row_count"))
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("key_column"))
+    heavy = counts.withColumn("share", share).where(F.col("share") >= min_share)
+    return heavy.dropna(subset="candidate").select("key_column", "candidate.key_value", "row_count")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import quotient, rounded_ratio
 from tillstar.operators.frequent import is_among
 from tillstar.session import scoped_settings
+from tillstar.sources.scratch import checkpointed
 
 NONE, AQE, SALT, SPLIT = "NONE", "AQE", "SALT", "SPLIT"
 
@@ -113,21 +114,34 @@ def self_join_sizes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def adaptive_skew_joins(
-    spark: SparkSession, partition_size: str = SKEWED_PARTITION_SIZE
+    spark: SparkSession, partition_size: str | None = None
 ) -> AbstractContextManager:
-    """The AQE tier: actions inside the block split skewed join partitions above the given size."""
+    """The AQE tier: actions inside the block split skewed join partitions above a size.
+
+    That is the given size, or else the one that the session's owner has set, or else 64 MiB.
+    """
+    threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
     return scoped_settings(
         spark,
         {
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_size,
+            threshold: partition_size or spark.conf.get(threshold, SKEWED_PARTITION_SIZE),
             # Otherwise Spark leaves a join unsplit when an aggregation on its key follows.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         },
     )
 
 
+def split_skewed_joins(
+    joined: DataFrame, partition_size: str | None = None
+) -> tuple[DataFrame, bool]:
+    """Compute rows under ``adaptive_skew_joins``; also tell whether any partition was split."""
+    with adaptive_skew_joins(joined.sparkSession, partition_size):
+        rows = checkpointed(joined)
+    return rows, "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_aggregate(
     rows: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, Combiner]
 ) -> DataFrame:

@@ -4,8 +4,9 @@ Null is a key like any other here, because a shuffle sends all nulls to one task
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import exact_sum, rounded_amount
@@ -13,10 +14,11 @@ from tillstar.operators import skew
 from tillstar.operators.frames import stack
 from tillstar.operators.frequent import heavy_hitters, is_among
 from tillstar.plans.metrics import highest_first, measured_sales
+from tillstar.plans.synthetic import CHURN_CUTOFF, CHURNER_SHARE, StarSize, generated_star
 from tillstar.reporting import log, report
-from tillstar.sources.schemas import DIMENSIONS, SALE_DATE
+from tillstar.sources.schemas import CUSTOMERS, DIMENSIONS, SALE_DATE, SALES, STORES
 from tillstar.sources.scratch import materialize
-from tillstar.sources.star import Source, open_star
+from tillstar.sources.star import Source, Star, open_star
 
 FOREIGN_KEYS = tuple(DIMENSIONS)
 BUSIEST = 5
@@ -82,7 +84,10 @@ def store_pair_counts(spark: SparkSession, source: Source, k: int = BUSIEST) ->
     """The ``k`` stores that would emit most rows if sales were joined to sales on the store."""
     sizes = skew.self_join_sizes(open_star(spark, source).sales(), "store_id")
     largest = skew.busiest_keys(sizes, "store_id", k)
-    return largest.select("store_id", F.col("pair_count").cast("long"))
+    pairs = F.col("pair_count")
+    overflow = F.raise_error("a store has too many pairs for 64 bits; use skew.self_join_sizes")
+    checked = F.when(pairs <= 2**63 - 1, pairs.cast("long")).otherwise(overflow)
+    return largest.select("store_id", checked.alias("pair_count"))
 
 
 def revenue_by_store_salted(
@@ -113,26 +118,45 @@ def diagnose_and_treat_skew(spark: SparkSession, source: Source) -> DataFrame:
 
     The diagnosis is logged and repeated on every row. The totals are the same under every tier.
     """
+    stores, diagnosis = _diagnosed_store_totals(open_star(spark, source))
+    return stores.withColumns(diagnosis).orderBy(*highest_first("store_id"))
+
+
+def load_test_skew_tiers(
+    spark: SparkSession,
+    source: Source,
+    hot_shares_pct: Sequence[int] = (1, 10, 50, 90),
+    churner_share: float = CHURNER_SHARE,
+    cutoff: date = CHURN_CUTOFF,
+    sales: int | None = None,
+    customers: int | None = None,
+    stores: int = StarSize.stores,
+) -> DataFrame:
+    """Diagnose and treat generated stars that differ only in their hot store's share of the sales.
+
+    The default shares call for each of the four tiers. Unless they are given, the stars have the
+    source's numbers of sales and customers. Every store has a row, also one without sales.
+    """
     star = open_star(spark, source)
-    counts = materialize(skew.key_counts(star.sales(), "store_id"), "store-counts")
-    diagnosis = skew.skew_summary(counts).withColumn("tier", skew.treatment_tier()).first()
-    busiest = skew.busiest_keys(counts, "store_id", BUSIEST).collect()
-    report("Store skew", [diagnosis])
-    report("Busiest stores", busiest)
-    log.info("Recommended tier for %d sales: %s", diagnosis.total_rows, diagnosis.tier)
+    sales = star.table(SALES).count() if sales is None else sales
+    customers = star.table(CUSTOMERS).count() if customers is None else customers
+    size = StarSize(sales, customers, stores)
 
-    hottest = [row.store_id for row in busiest[:1]]
-    stores = treated_store_totals(measured_sales(star), diagnosis.tier, hottest)
-    severity = {name: F.lit(diagnosis[name]).cast("double") for name in _SEVERITY}
-    return (
-        _with_revenue(stores.withColumnRenamed("lines", "row_count"))
-        .withColumns(severity | {"tier": F.lit(diagnosis.tier)})
-        .orderBy(*highest_first("store_id"))
-    )
+    def treated(share: int) -> DataFrame:
+        made = generated_star(spark, size, share / 100, churner_share, cutoff)
+        log.info("Load test with %d%% of the sales in one store", share)
+        totals, diagnosis = _diagnosed_store_totals(made)
+        rows = made.table(STORES).select("store_id").join(totals, "store_id", "left")
+        return rows.fillna(0, "row_count").withColumns(diagnosis)
+
+    return stack("hot_share_pct", {share: treated(share) for share in hot_shares_pct})
 
 
 def treated_store_totals(sales: DataFrame, tier: str, hot: Sequence[int | None]) -> DataFrame:
-    """``lines`` and ``net`` of measured sales per store, by the treatment that ``tier`` names."""
+    """``lines`` and ``net`` of measured sales per store, by the treatment that ``tier`` names.
+
+    Under ``AQE``, partial sums absorb the hot store, and any shuffle join in ``sales`` is split.
+    """
     measures = {"lines": F.sum, "net": exact_sum}
     if tier == skew.SPLIT:
         return skew.split_aggregate(sales, "store_id", measures, "transaction_id", hot)
@@ -145,6 +169,21 @@ def treated_store_totals(sales: DataFrame, tier: str, hot: Sequence[int | None])
     return stores
 
 
+def _diagnosed_store_totals(star: Star) -> tuple[DataFrame, dict[str, Column]]:
+    counts = materialize(skew.key_counts(star.sales(), "store_id"), "store-counts")
+    diagnosis = skew.skew_summary(counts).withColumn("tier", skew.treatment_tier()).first()
+    busiest = skew.busiest_keys(counts, "store_id", BUSIEST).collect()
+    report("Store skew", [diagnosis])
+    report("Busiest stores", busiest)
+    log.info("Recommended tier for %d sales: %s", diagnosis.total_rows, diagnosis.tier)
+
+    hottest = [row.store_id for row in busiest[:1]]
+    stores = treated_store_totals(measured_sales(star), diagnosis.tier, hottest)
+    severity = {name: F.lit(diagnosis[name]).cast("double") for name in _SEVERITY}
+    stores = _with_revenue(stores.withColumnRenamed("lines", "row_count"))
+    return stores, severity | {"tier": F.lit(diagnosis.tier)}
+
+
 def _summaries(spark: SparkSession, source: Source, keys: Sequence[str]) -> DataFrame:
     sales = open_star(spark, source).sales()
     summaries = {key: skew.skew_summary(skew.key_counts(sales, key)) for key in keys}
