@@ -7,11 +7,13 @@ import pytest
 
 from tests.support import deliver, run_side_by_side, selected_parameters
 from tillstar import cli
-from tillstar.jobs import churn, sales_to_churn
-from tillstar.plans import churn_model
+from tillstar.jobs import churn, publish, sales_to_churn
+from tillstar.plans import churn_model, key_skew
 
 NEED_TWO_CLASSES = {churn.__name__, sales_to_churn.__name__, churn_model.__name__}
 COMMANDS = [run for run in cli.commands() if "source" in inspect.signature(run).parameters]
+COMMANDS.remove(publish.publish_warehouse)
+FIXED_ROWS = {publish.rehearse_publishing: 70, key_skew.load_test_skew_tiers: 800}
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,8 @@ def outcomes(request, spark, tmp_path_factory) -> dict:
         if command.__module__ in NEED_TWO_CLASSES and command is not churn.standardize_features:
             with pytest.raises(ValueError, match="two classes"):
                 command(session, empty)
+        elif command in FIXED_ROWS:
+            assert command(session, empty).where("row_count = 0").count() == FIXED_ROWS[command]
         else:
             # Only summaries per table or per key column still have rows.
             assert len(command(session, empty).collect()) <= 6

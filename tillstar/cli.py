@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import UnionType
+from typing import get_origin
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from tillstar.jobs import (
     layouts,
     load,
     metrics_report,
+    publish,
     refresh,
     sales_to_churn,
     validation,
@@ -31,6 +33,7 @@ from tillstar.plans import (
     labels,
     metrics,
     quality,
+    returns,
     segments,
     stores,
     synthetic,
@@ -42,9 +45,10 @@ from tillstar.sources.warehouse import TableNotReady
 from tillstar.streaming import customers, dashboards, sales
 from tillstar.streaming.runner import Pace
 
-_JOBS = (sales_to_churn, load, validation, metrics_report, feature_table, churn, refresh, layouts)
+_LOADS = (sales_to_churn, load, publish, validation)
+_JOBS = (*_LOADS, metrics_report, feature_table, churn, refresh, layouts)
 _STREAMS = (sales, dashboards, customers)
-_SALES_REPORTS = (metrics, segments, stores, key_skew, quality, synthetic)
+_SALES_REPORTS = (metrics, segments, stores, returns, key_skew, quality, synthetic)
 _CUSTOMER_REPORTS = (activity, features, labels, training_data, baselines, churn_model)
 
 
@@ -108,16 +112,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if parameter.name == "source":
-        command.add_argument(flag, required=True, help="folder of the input tables")
+        command.add_argument(flag, required=True, help="input folder or catalog:<database>")
     elif parameter.name == "target":
-        command.add_argument(flag, required=True, help="folder of the warehouse")
+        command.add_argument(flag, required=True, help="warehouse folder or catalog:<database>")
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="take up at most so many at once")
         command.add_argument("--interval", help='keep running, with a batch every e.g. "5 minutes"')
     elif kind is bool:
         command.add_argument(flag, action="store_true")
-    elif kind == Sequence[str]:
-        command.add_argument(flag, nargs="+")
+    elif get_origin(kind) is Sequence:
+        command.add_argument(flag, nargs="+", type=kind.__args__[0])
     else:
         kind = kind.__args__[0] if isinstance(kind, UnionType) else kind
         required = parameter.default is parameter.empty
