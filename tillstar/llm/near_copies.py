@@ -25,6 +25,7 @@ from tillstar.llm.arrays import Ragged, records, span_hashes
 from tillstar.llm.components import connected_components
 from tillstar.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillstar.llm.staging import Stage, staging, stored
+from tillstar.operators.lookup import likely_among
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 _TOLERANCE = 1e-9
@@ -78,12 +79,12 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         partial(band_keys, likeness=likeness), "keys array<long>", _SKETCHED_AT_ONCE
     )
     with staging(docs.sparkSession) as stage:
-        distinct = texts.groupBy("fingerprint", "text").agg(
+        sketched = texts.withColumn("keys", sketch("text")["keys"]).groupBy("fingerprint", "keys")
+        distinct = sketched.agg(
             F.min("doc_id").cast("long").alias("first_id"), F.count("*").alias("copies")
         )
-        sketched = {"node": F.monotonically_increasing_id(), "keys": sketch("text")["keys"]}
-        nodes = stage(distinct.withColumns(sketched), "sketched-texts")
-        members = _Linker(nodes, likeness, stage).classified_nodes()
+        nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "sketches")
+        members = _Linker(nodes, texts, likeness, stage).classified_nodes()
 
         preference = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
         classes = members.groupBy("class").agg(
@@ -103,33 +104,34 @@ class _Linker:
     it can have in common with a partner found through this bucket.
     """
 
-    def __init__(self, nodes: DataFrame, likeness: Likeness, stage: Stage):
-        self._nodes, self._likeness, self._stage = nodes, likeness, stage
-        self._texts = nodes.select("node", "text")
+    def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage):
+        self._nodes, self._texts, self._likeness, self._stage = nodes, texts, likeness, stage
         self._stars = nodes.select(F.col("node").alias("high"), F.col("node").alias("low")).limit(0)
         self._tried = self._stars
 
     def classified_nodes(self) -> DataFrame:
-        """The nodes with their ``class``, without their texts and bands."""
+        """The nodes with their ``class``, without their bands."""
         bands = self._nodes.select("node", F.explode("keys").alias("bucket"))
-        unsettled = self._pivot_round(bands.withColumn("reach", F.lit(1.0)))
+        candidates = self._candidates(bands.withColumn("reach", F.lit(1.0)))
+        self._fetch_texts_of(candidates)
+        unsettled = self._pivot_round(candidates)
         if not unsettled.isEmpty():
-            unsettled = self._pivot_round(self._by_rarest_shingles(unsettled))
+            unsettled = self._pivot_round(self._candidates(self._by_rarest_shingles(unsettled)))
         if not unsettled.isEmpty():
             self._link(self._across_classes(unsettled))
-        return self._stage(self._with_class(self._nodes.drop("text", "keys")), "classified-texts")
+        return self._stage(self._with_class(self._nodes.drop("keys")), "classified-texts")
 
-    def _pivot_round(self, buckets: DataFrame) -> DataFrame:
+    def _candidates(self, buckets: DataFrame) -> DataFrame:
+        """The members that are not alone and may be like the one with the ``best`` reach."""
+        sizes = buckets.groupBy("bucket").agg(F.max("reach").alias("best"), F.count("*").alias("n"))
+        near = buckets.join(self._stage(sizes.where(F.col("n") > 1), "shared-buckets"), "bucket")
+        return self._stage(near.where(self._may_be_alike("reach", "best")), "bucket-members")
+
+    def _pivot_round(self, near: DataFrame) -> DataFrame:
         """Verify all members against their pivots; return those that may still hide a link."""
-        # The pivot has the largest reach, so a member that cannot be like it is like no other.
-        pivots = buckets.groupBy("bucket").agg(F.max("reach").alias("best"), F.count("*").alias("n"))
-        near = buckets.join(self._stage(pivots.where(F.col("n") > 1), "shared-buckets"), "bucket")
-        near = self._stage(near.where(self._may_be_alike("reach", "best")), "bucket-members")
         pivot = F.min(F.when(F.col("reach") == F.col("best"), F.col("node"))).alias("other")
         pivots = self._stage(near.groupBy("bucket").agg(pivot), "pivots")
         others = near.join(pivots, "bucket").where(F.col("node") != F.col("other"))
-
-        self._narrow_texts_to(near)
         self._link(others)
         members = self._with_class(others.select("bucket", "node", "reach"))
         mixed = members.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("is_mixed"))
@@ -142,12 +144,12 @@ class _Linker:
         Each of them has the threshold's share of its weight in common with the other, so that much
         must be left from this shingle on, in the order of rising frequency.
         """
-        self._narrow_texts_to(members)
+        texts = self._texts.join(members.select("node").distinct(), "node")
         weigh = corpus.by_chunk(
             partial(shingle_shares, likeness=self._likeness),
             "shares array<struct<bucket long, share double>>",
         )
-        shares = self._texts.select("node", F.inline(weigh("text")["shares"]))
+        shares = texts.select("node", F.inline(weigh("text")["shares"]))
         shares = self._stage(shares, "shingle-shares")
         common = shares.groupBy("bucket").count().where(F.col("count") > 1)
         shared = shares.join(self._stage(common, "shared-shingles"), "bucket")
@@ -192,9 +194,13 @@ class _Linker:
         bound = 1 / (1 / F.col(reach) + 1 / F.col(other_reach) - 1)
         return bound >= self._likeness.threshold - _TOLERANCE
 
-    def _narrow_texts_to(self, members: DataFrame) -> None:
-        wanted = self._texts.join(members.select("node").distinct(), "node")
-        self._texts = self._stage(wanted, "candidate-texts")
+    def _fetch_texts_of(self, members: DataFrame) -> None:
+        """Keep ``node, text`` of these members only; the other texts do not leave their scan."""
+        wanted = self._nodes.select("node", "fingerprint").join(members, "node", "left_semi")
+        wanted = self._stage(wanted, "candidates")
+        likely = self._texts.where(likely_among(wanted, "fingerprint")).drop("doc_id").distinct()
+        texts = likely.join(wanted, "fingerprint").select("node", "text")
+        self._texts = self._stage(texts, "candidate-texts")
 
     def _with_class(self, rows: DataFrame) -> DataFrame:
         joined = rows.join(self._stars.toDF("node", "class"), "node", "left")
