@@ -42,6 +42,17 @@ def classes_of_all_pairs(rows: list[tuple]) -> list[tuple]:
     return [(row[0], least, len(members)) for row, least, members in zip(rows, smallest, classes)]
 
 
+def count_verified_pairs(monkeypatch) -> list[int]:
+    link, verified = near_copies._Linker._link, []
+
+    def counting(linker, pairs):
+        link(linker, pairs)
+        verified.append(linker._tried.count())
+
+    monkeypatch.setattr(near_copies._Linker, "_link", counting)
+    return verified
+
+
 def similar_rows() -> list[tuple]:
     """A chain of edits, a cloud around the threshold, and texts made mostly of one passage."""
     chain = [prose(1, 200)]
@@ -50,7 +61,8 @@ def similar_rows() -> list[tuple]:
     random.Random(0).shuffle(chain)
     cloud = [edited(prose(2, 150), seed, seed % 5 + 1) for seed in range(60)]
     sharing = [f"{prose(3, 100)} {prose(seed, seed % 40 + 8)}" for seed in range(100, 180)]
-    return [*enumerate([*chain, *cloud, *sharing, chain[0].upper()]), *odd_rows()]
+    refrains = [f"{prose(4, 6)} " * (seed % 9 * 3 + 5) + prose(seed, seed % 13) for seed in range(40)]
+    return [*enumerate([*chain, *cloud, *sharing, *refrains, chain[0].upper()]), *odd_rows()]
 
 
 @pytest.mark.parametrize(
@@ -75,18 +87,26 @@ def test_one_row_of_each_class_stays(spark):
 def test_large_groups_are_not_expanded_into_pairs(spark, monkeypatch):
     copies = [f"{prose(1, 120)} copy{number}" for number in range(400)]
     sharing = [f"{prose(2, 100)} {prose(seed, 18)}" for seed in range(1000, 1400)]
-    link, verified = near_copies._Linker._link, []
-
-    def counting(linker, pairs):
-        link(linker, pairs)
-        verified.append(linker._tried.count())
-
-    monkeypatch.setattr(near_copies._Linker, "_link", counting)
+    verified = count_verified_pairs(monkeypatch)
     result = mark_near_copies(documents(spark, enumerate(copies + sharing)))
     assert Counter(row.class_size for row in result.collect()) == {400: 400, 1: 400}
     assert verified[-1] < 10 * 800
 
 
+def test_outliers_are_not_compared_with_a_whole_cloud(spark, monkeypatch):
+    words = prose(1, 150).split()
+
+    def with_edits(seed: int, edits: int) -> str:
+        places = random.Random(seed).sample(range(5, 145, 5), edits)
+        return " ".join(f"edit{seed}" if at in places else word for at, word in enumerate(words))
+
+    texts = [with_edits(seed, 1 if seed < 300 else 4) for seed in range(500)]
+    verified = count_verified_pairs(monkeypatch)
+    result = mark_near_copies(documents(spark, enumerate(texts)))
+    assert Counter(row.class_size for row in result.collect()) == {300: 300, 1: 200}
+    assert verified[-1] < 10 * 500
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert mark_near_copies(documents(spark, [])).collect() == []
 

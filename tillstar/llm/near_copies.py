@@ -100,8 +100,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 class _Linker:
     """Grows classes from verified links.
 
-    Buckets are rows of ``bucket, node, reach``. The reach bounds the share of a text's weight that
-    it can have in common with a partner found through this bucket.
+    Buckets are rows of ``bucket, node, reach``. The reach bounds what a text can have in common with
+    a partner found through this bucket: so many ``shingles`` and ``repeats`` of them, of a ``total``.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage):
@@ -112,7 +112,7 @@ class _Linker:
     def classified_nodes(self) -> DataFrame:
         """The nodes with their ``class``, without their bands."""
         bands = self._nodes.select("node", F.explode("keys").alias("bucket"))
-        candidates = self._candidates(bands.withColumn("reach", F.lit(1.0)))
+        candidates = self._candidates(bands.withColumn("reach", _reach(*map(F.lit, (1, 0, 1)))))
         self._fetch_texts_of(candidates)
         unsettled = self._pivot_round(candidates)
         if not unsettled.isEmpty():
@@ -122,14 +122,19 @@ class _Linker:
         return self._stage(self._with_class(self._nodes.drop("keys")), "classified-texts")
 
     def _candidates(self, buckets: DataFrame) -> DataFrame:
-        """The members that are not alone and may be like the one with the ``best`` reach."""
-        sizes = buckets.groupBy("bucket").agg(F.max("reach").alias("best"), F.count("*").alias("n"))
-        near = buckets.join(self._stage(sizes.where(F.col("n") > 1), "shared-buckets"), "bucket")
-        return self._stage(near.where(self._may_be_alike("reach", "best")), "bucket-members")
+        """The members that are not alone and may be like the best partner their bucket can hold."""
+        ideal = _reach(F.max("reach.shingles"), F.max("reach.repeats"), F.min("reach.total"))
+        summaries = buckets.groupBy("bucket").agg(
+            F.max(_share("reach")).alias("best"), ideal.alias("ideal"), F.count("*").alias("size")
+        )
+        near = buckets.join(self._stage(summaries.where("size > 1"), "shared-buckets"), "bucket")
+        partner = F.least("best", _share("ideal", "reach"))
+        near = near.where(self._may_be_alike(_share("reach"), partner))
+        return self._stage(near.drop("ideal", "size"), "bucket-members")
 
     def _pivot_round(self, near: DataFrame) -> DataFrame:
         """Verify all members against their pivots; return those that may still hide a link."""
-        pivot = F.min(F.when(F.col("reach") == F.col("best"), F.col("node"))).alias("other")
+        pivot = F.min(F.when(_share("reach") == F.col("best"), F.col("node"))).alias("other")
         pivots = self._stage(near.groupBy("bucket").agg(pivot), "pivots")
         others = near.join(pivots, "bucket").where(F.col("node") != F.col("other"))
         self._link(others)
@@ -146,17 +151,17 @@ class _Linker:
         """
         texts = self._texts.join(members.select("node").distinct(), "node")
         weigh = corpus.by_chunk(
-            partial(shingle_shares, likeness=self._likeness),
-            "shares array<struct<bucket long, share double>>",
+            partial(weigh_shingles, likeness=self._likeness),
+            "found array<struct<bucket long, repeats int, total int>>",
         )
-        shares = texts.select("node", F.inline(weigh("text")["shares"]))
-        shares = self._stage(shares, "shingle-shares")
-        common = shares.groupBy("bucket").count().where(F.col("count") > 1)
-        shared = shares.join(self._stage(common, "shared-shingles"), "bucket")
+        weighed = self._stage(texts.select("node", F.inline(weigh("text")["found"])), "shingles")
+        common = weighed.groupBy("bucket").count().where(F.col("count") > 1)
+        shared = weighed.join(self._stage(common, "shared-shingles"), "bucket")
         from_here = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        reach = F.sum("share").over(from_here.rowsBetween(Window.unboundedPreceding, 0))
-        buckets = shared.select("bucket", "node", reach.alias("reach"))
-        is_enough = F.col("reach") >= self._likeness.threshold - _TOLERANCE
+        from_here = from_here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        left = F.row_number().over(from_here), F.sum("repeats").over(from_here)
+        buckets = shared.select("bucket", "node", _reach(*left, F.col("total")).alias("reach"))
+        is_enough = _share("reach") >= self._likeness.threshold - _TOLERANCE
         return self._stage(buckets.where(is_enough), "rarest-shingles")
 
     def _across_classes(self, members: DataFrame) -> DataFrame:
@@ -171,7 +176,8 @@ class _Linker:
             F.col("reach").alias("other_reach"),
         )
         pairs = outsiders.join(others, "bucket").where(F.col("class") != F.col("other_class"))
-        return pairs.where(self._may_be_alike("reach", "other_reach"))
+        shares = _share("reach", "other_reach"), _share("other_reach", "reach")
+        return pairs.where(self._may_be_alike(*shares))
 
     def _link(self, pairs: DataFrame) -> None:
         """Verify the new ones among the pairs ``node, other``, and merge the classes they link."""
@@ -189,10 +195,9 @@ class _Linker:
             self._stars.union(links.select("high", "low")), self._stage
         )
 
-    def _may_be_alike(self, reach: str, other_reach: str) -> Column:
+    def _may_be_alike(self, share: Column, other_share: Column) -> Column:
         """With shares a and b in common, the similarity is at most ``1 / (1/a + 1/b - 1)``."""
-        bound = 1 / (1 / F.col(reach) + 1 / F.col(other_reach) - 1)
-        return bound >= self._likeness.threshold - _TOLERANCE
+        return 1 / (1 / share + 1 / other_share - 1) >= self._likeness.threshold - _TOLERANCE
 
     def _fetch_texts_of(self, members: DataFrame) -> None:
         """Keep ``node, text`` of these members only; the other texts do not leave their scan."""
@@ -207,6 +212,16 @@ class _Linker:
         return joined.withColumn("class", F.coalesce("class", "node"))
 
 
+def _reach(shingles: Column, repeats: Column, total: Column) -> Column:
+    return F.struct(shingles.alias("shingles"), repeats.alias("repeats"), total.alias("total"))
+
+
+def _share(reach: str, partner: str | None = None) -> Column:
+    """The largest share of its weight that a text can have in common with a partner, or with any."""
+    common = F.least(f"{reach}.shingles", f"{partner or reach}.shingles")
+    return (common + F.col(f"{reach}.repeats")) / F.col(f"{reach}.total")
+
+
 def band_keys(texts: pa.Array, likeness: Likeness) -> dict:
     """A hash of each band of each text's signature, which includes the band's number."""
     width, bands = likeness.registers_per_band, likeness.bands
@@ -216,12 +231,12 @@ def band_keys(texts: pa.Array, likeness: Likeness) -> dict:
     return {"keys": Ragged(keys, np.arange(len(texts) + 1) * bands).to_lists()}
 
 
-def shingle_shares(texts: pa.Array, likeness: Likeness) -> dict:
-    """Each text's shingles with their shares of its weight."""
+def weigh_shingles(texts: pa.Array, likeness: Likeness) -> dict:
+    """Each text's distinct shingles, how often each comes again, and the number of all."""
     hashes, weights = weighted_shingles(texts, likeness.shingle_words)
     totals = np.repeat(np.add.reduceat(weights, hashes.bounds[:-1]), hashes.sizes)
-    shares = records(bucket=hashes.values.view(np.int64), share=weights / totals)
-    return {"shares": Ragged(shares, hashes.bounds).to_lists()}
+    found = records(bucket=hashes.values.view(np.int64), repeats=weights - 1, total=totals)
+    return {"found": Ragged(found, hashes.bounds).to_lists()}
 
 
 def similarities(texts: pa.Array, others: pa.Array, likeness: Likeness) -> dict:
