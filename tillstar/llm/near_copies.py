@@ -25,7 +25,7 @@ from tillstar.llm.arrays import Ragged, records, span_hashes
 from tillstar.llm.components import connected_components
 from tillstar.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillstar.llm.staging import Stage, staging, stored
-from tillstar.operators.lookup import likely_among
+from tillstar.operators.lookup import likely_among, lookup
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 _TOLERANCE = 1e-9
@@ -183,11 +183,14 @@ class _Linker:
         """Verify the new ones among the pairs ``node, other``, and merge the classes they link."""
         ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
         new = pairs.select(*ends).distinct().join(self._tried, ["high", "low"], "left_anti")
-        for end in ("high", "low"):
-            new = new.join(self._texts.toDF(end, f"{end}_text"), end)
+        new = with_texts = self._stage(new, "new-pairs")
+        # A pivot is in many pairs, and its salts share their verification among the tasks.
+        for end, other_end in (("high", "low"), ("low", "high")):
+            texts = self._texts.toDF(end, f"{end}_text")
+            with_texts = lookup(with_texts, texts, end, spread_by=other_end, profile=new)
         verify = corpus.by_chunk(partial(similarities, likeness=self._likeness), "value double")
         similarity = verify("high_text", "low_text")["value"].alias("similarity")
-        verified = self._stage(new.select("high", "low", similarity), "verified-pairs")
+        verified = self._stage(with_texts.select("high", "low", similarity), "verified-pairs")
 
         links = verified.where(F.col("similarity") >= self._likeness.threshold - _TOLERANCE)
         self._tried = self._tried.union(verified.select("high", "low"))
