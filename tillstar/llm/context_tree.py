@@ -28,10 +28,15 @@ BOUNDARY = 0xFF
 MAX_DEPTH = 6
 
 
-def score_by_context_tree(
+def score_by_context_tree(docs: DataFrame, is_training: Column, *options, **named) -> DataFrame:
+    """Add the columns of ``context_tree_scores`` to every row."""
+    return corpus.attach(docs, context_tree_scores(docs, is_training, *options, **named))
+
+
+def context_tree_scores(
     docs: DataFrame, is_training: Column, depth: int = 4, broadcast_grams: int = 1 << 20
 ) -> DataFrame:
-    """Add ``log10_probability`` of each text with its end, and its code length ``bits_per_byte``.
+    """Per ``corpus.KEY``: the ``log10_probability`` of the text, and its ``bits_per_byte``.
 
     The model has contexts of up to ``depth`` bytes and is learnt from the rows where
     ``is_training`` is true, a repeated row counting each time. Those rows are scored too, and
@@ -47,13 +52,11 @@ def score_by_context_tree(
         sums = sum_over_items(docs, costs, ["log_probability"], items, broadcast_grams, stage)
         sums = stored(sums, "context-tree-scores")
 
-    def scores(found: Column) -> Column:
-        return F.struct(
-            (found["log_probability"] / math.log(10)).alias("log10_probability"),
-            (-found["log_probability"] / math.log(2) / found["n_items"]).alias("bits_per_byte"),
-        )
-
-    return corpus.attach(docs, sums, scores)
+    return sums.select(
+        *corpus.KEY,
+        (F.col("log_probability") / math.log(10)).alias("log10_probability"),
+        (-F.col("log_probability") / math.log(2) / F.col("n_items")).alias("bits_per_byte"),
+    )
 
 
 def byte_grams(texts: pa.Array, depth: int) -> Ragged:

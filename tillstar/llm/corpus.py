@@ -62,8 +62,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(slot)[name] for name in names}).drop(slot)
 
 
-def attach(docs: DataFrame, results: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
-    """Add to each document the fields of ``derive(result)``.
+def attach(
+    docs: DataFrame,
+    results: DataFrame,
+    derive: Callable[[Column], Column] = lambda result: result.dropFields(*KEY),
+) -> DataFrame:
+    """Add to each document the fields of ``derive(result)``, by default those of its result.
 
     ``results`` has at most one row per ``KEY``, which ``derive`` gets as a struct, or null for a
     document that has none. Only a row repeated many times makes this join skewed, and adaptive

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.context_tree import score_by_context_tree
-from tillstar.llm.corpus import in_fold, read_table
+from tillstar.llm.context_tree import context_tree_scores
+from tillstar.llm.corpus import KEY, attach, in_fold, read_table
 from tillstar.llm.decontamination import mark_contamination
 from tillstar.llm.exact_copies import mark_exact_copies
 from tillstar.llm.language_id import identify_languages, train_language_model
@@ -14,7 +14,8 @@ from tillstar.llm.personal_data import find_personal_data
 from tillstar.llm.repeated_bytes import remove_repeated_bytes
 from tillstar.llm.repeated_phrases import remove_repeated_phrases
 from tillstar.llm.secret_scan import SecretFilter, find_secrets
-from tillstar.llm.unigrams import score_by_unigrams
+from tillstar.llm.unigrams import unigram_scores
+from tillstar.operators.frames import union_all
 
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
@@ -120,7 +121,9 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     Neither model has seen the held-out tenth.
     """
     docs, held_out = _texts(spark, source), in_fold(0, 10)
-    return score_by_context_tree(score_by_unigrams(docs, ~held_out), ~held_out).select(
+    both = union_all([unigram_scores(docs, ~held_out), context_tree_scores(docs, ~held_out)])
+    scores = both.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in both.drop(*KEY).columns))
+    return attach(docs, scores).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -12,10 +12,15 @@ from tillstar.llm.staging import staging, stored
 from tillstar.llm.tallies import Items, count_items, sum_over_items
 
 
-def score_by_unigrams(
+def score_by_unigrams(docs: DataFrame, is_training: Column, **options) -> DataFrame:
+    """Add the columns of ``unigram_scores`` to every row."""
+    return corpus.attach(docs, unigram_scores(docs, is_training, **options))
+
+
+def unigram_scores(
     docs: DataFrame, is_training: Column, smoothing: float = 0.1, broadcast_words: int = 1 << 18
 ) -> DataFrame:
-    """Add ``n_tokens, n_known, train_tokens`` and the ``unigram_log10_probability``.
+    """Per ``corpus.KEY``: ``n_tokens, n_known, train_tokens`` and ``unigram_log10_probability``.
 
     Tokens are the words, with A to Z in lower case, and one end. Each has its count in the rows
     where ``is_training`` is true plus the ``smoothing``, and all unknown ones share one further
@@ -34,15 +39,13 @@ def score_by_unigrams(
         sums = sum_over_items(docs, table, list(values), items, broadcast_words, stage)
         sums = stored(sums, "unigram-scores")
 
-    def scores(found: Column) -> Column:
-        return F.struct(
-            found["n_items"].alias("n_tokens"),
-            found["known"].cast("long").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            found["log10"].alias("unigram_log10_probability"),
-        )
-
-    return corpus.attach(docs, sums, scores)
+    return sums.select(
+        *corpus.KEY,
+        F.col("n_items").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.col("log10").alias("unigram_log10_probability"),
+    )
 
 
 def words_and_end(texts: pa.Array) -> Ragged:
