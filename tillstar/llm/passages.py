@@ -7,9 +7,9 @@ repeat. Every other goes to its anchor's *shard*, which is named after a block o
 anchor, so a copied passage arrives there in one piece.
 
 An anchor that occurs too often for one shard is *crowded*. Its passages are merged where they are
-identical, and sharded again with whole windows as anchors. A shard's size is thus bounded by the
-block and the crowd limit, however often a passage recurs. Hashes only route: whether a window is a
-repeat is always decided on its content.
+identical and rid of the repeats within each batch, and what is left is sharded again with whole
+windows as anchors. A shard's size is thus bounded by the block and the crowd limit, however often a
+passage recurs. Hashes only route: whether a window is a repeat is always decided on its content.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -91,7 +91,8 @@ def _marks(docs: DataFrame, grain: Grain, matcher: Matcher, stage: Stage) -> Dat
     passages = _sharded(texts, grain, grain.crowd, stage)
 
     crowded = passages.where(F.col("shard").isNull())
-    distinct = stage(_earliest(crowded), "crowded-passages")
+    thin_out = partial(without_local_repeats, matcher=matcher, grain=grain)
+    distinct = stage(_earliest(crowded).mapInArrow(thin_out, crowded.schema), "crowded-passages")
     fine = _sharded(distinct, replace(grain, anchor=grain.window), None, stage)
     fine_distinct = stage(_earliest(fine), "crowded-windows")
 
@@ -206,14 +207,43 @@ def match_shards(
         has_id = passages["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         place = [passages[name].fill_null(0).to_numpy() for name in (*corpus.KEY, "start")]
         passages = passages.filter(changes(has_id, *place))
+        spans = _flagged_spans(matcher(passages["content"], window))
+        yield pa.record_batch(_in_documents(passages, *spans))
 
-        flags = matcher(passages["content"], window)
-        starts, ends = runs(np.insert(flags.values, flags.bounds[1:], False))
-        origins = flags.bounds + np.arange(len(flags.bounds))
-        rows = np.searchsorted(origins, starts, "right") - 1
-        shift = passages["start"].to_numpy()[rows] - origins[rows]
-        keys = {name: passages[name].take(rows) for name in corpus.KEY}
-        yield pa.record_batch(keys | {"start": starts + shift, "end": ends + shift})
+
+def without_local_repeats(
+    batches: Iterator[pa.RecordBatch], matcher: Matcher, grain: Grain
+) -> Iterator[pa.RecordBatch]:
+    """The parts of passages that are new to their batch; of a line said again and again, one."""
+    for batch in batches:
+        for part in chunks(batch["content"], _CACHED_BYTES):
+            order = [(name, "ascending") for name in (*corpus.KEY, "start")]
+            passages = batch[part].sort_by(order, null_placement="at_start")
+            repeated = matcher(passages["content"], grain.window)
+            windows, is_new = repeated.windows(grain.window).values, np.zeros_like(repeated.values)
+            is_new[windows] = ~repeated.values[windows]
+
+            spans = _flagged_spans(Ragged(is_new, repeated.bounds))
+            contents = passages["content"].to_pylist()
+            parts = [grain.excerpts(contents[row], [span])[0] for row, *span in zip(*spans)]
+            columns = {"shard": [None] * len(parts), "content": parts}
+            yield pa.record_batch(_in_documents(passages, *spans) | columns, schema=batch.schema)
+
+
+def _flagged_spans(flags: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each run of true flags, and its start and end within that row."""
+    starts, ends = runs(np.insert(flags.values, flags.bounds[1:], False))
+    origins = flags.bounds + np.arange(len(flags.bounds))
+    rows = np.searchsorted(origins, starts, "right") - 1
+    return rows, starts - origins[rows], ends - origins[rows]
+
+
+def _in_documents(
+    passages: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> dict:
+    origins = passages["start"].to_numpy()[rows]
+    keys = {name: passages[name].take(rows) for name in corpus.KEY}
+    return keys | {"start": origins + starts, "end": origins + ends}
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
