@@ -105,6 +105,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | in
     return mix((sums[starts + lengths] - sums[starts]) * inverses[starts])
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every window of ``values``, built from ever wider windows."""
+    singles = hashes = values * np.uint64(_MIXERS[0])
+    done = 1
+    for bit in bin(width)[3:]:
+        hashes, done = hashes[:-done] * np.uint64(pow(_BASE, done, 2**64)) + hashes[done:], 2 * done
+        if bit == "1":
+            hashes, done = hashes[:-1] * np.uint64(_BASE) + singles[done:], done + 1
+    return hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, so that every bit depends on all of them."""
     for shift, multiplier in zip((30, 27), _MIXERS):

@@ -28,9 +28,10 @@ from tillstar.llm.arrays import (
     changes,
     chunks,
     hashed_words,
+    ranges,
     records,
     runs,
-    span_hashes,
+    window_hashes,
     word_edges,
 )
 from tillstar.llm.staging import Stage, staging, stored
@@ -42,7 +43,7 @@ from tillstar.session import shuffle_width
 Matcher = Callable[[pa.Array, int], Ragged]
 
 # So many bytes keep the working arrays in a core's own cache, which doubles the speed.
-_CACHED_BYTES = 24 << 10
+_CACHED_BYTES = 48 << 10
 
 
 @dataclass(frozen=True)
@@ -162,28 +163,35 @@ def _earliest(passages: DataFrame) -> DataFrame:
 def find_anchors(texts: pa.Array, grain: Grain) -> dict:
     """Each text's runs of windows with one anchor, cut at the borders of blocks."""
     units = grain.units(texts)
-    windows = units.windows(grain.window)
-    places = np.arange(max(len(units.values) - grain.anchor + 1, 0))
-    hashes = span_hashes(units.values, places, grain.anchor)
+    hashes = window_hashes(units.values, grain.anchor)
 
     # With its place in the low bits, the smallest number is the leftmost of the smallest hashes.
     low_bits = np.uint64(2**31 - 1)
-    least, reach = (hashes & ~low_bits) | places.view(np.uint64), 1
+    least, reach = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(reach, grain.window - grain.anchor + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    chosen = (least[windows.values] & low_bits).view(np.int64)
 
-    anchors = hashes[chosen]
-    starts = (windows.values - np.repeat(units.bounds[:-1], windows.sizes)).astype(np.int32)
+    # From here on, only windows that choose a new occurrence or begin a block are looked at.
+    origins, counts = units.bounds[:-1], np.maximum(units.sizes - grain.window + 1, 0)
+    blocks = -(-counts // grain.block)
+    is_new = changes(least)
+    is_new[origins[counts > 0]] = True
+    is_cut = is_new.copy()
+    is_cut[np.repeat(origins, blocks) + grain.block * ranges(0, blocks)] = True
+    cuts = np.flatnonzero(is_cut)
+    rows = np.searchsorted(units.bounds, cuts, "right") - 1
+    in_one_text = cuts < (origins + counts)[rows]
+    cuts, rows = cuts[in_one_text], rows[in_one_text]
+
+    anchors, starts = hashes[least[cuts] & low_bits].view(np.int64), cuts - origins[rows]
     heads = np.flatnonzero(changes(anchors) | (starts % grain.block == 0))
-    edges = np.append(heads, len(anchors))
+    rows, starts = rows[heads], starts[heads]
+    ends = np.where(np.roll(starts, -1) > 0, np.roll(starts, -1), counts[rows])
+    occurrences = np.add.reduceat(is_new[cuts], heads, dtype=np.int64)
     found = records(
-        anchor=anchors[heads].view(np.int64),
-        occurrences=np.diff(np.searchsorted(np.flatnonzero(changes(chosen)), edges)),
-        start=starts[heads],
-        windows=np.diff(edges),
+        anchor=anchors[heads], occurrences=occurrences, start=starts, windows=ends - starts
     )
-    return {"runs": Ragged(found, np.searchsorted(heads, windows.bounds)).to_lists()}
+    return {"runs": Ragged.of_sizes(found, np.bincount(rows, minlength=len(texts))).to_lists()}
 
 
 def cut_passages(texts: pa.Array, wanted: pa.Array, grain: Grain) -> dict:
