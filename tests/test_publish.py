@@ -16,7 +16,8 @@ def expected_manifest(source: str, file_format: str) -> list[tuple]:
     rows = []
     with database(source) as connection:
         for table in (*RAW, *DERIVED):
-            stored = connection.sql(statement(DERIVED[table]) if table in DERIVED else f"FROM {table}")
+            sql = statement(DERIVED[table]) if table in DERIVED else f"FROM {table}"
+            stored = connection.sql(sql)
             for column, values in zip(stored.columns, zip(*stored.fetchall())):
                 missing = sum(repr(value) in ("None", "nan", "inf", "-inf") for value in values)
                 rows.append((table, column, file_format, column == SALE_DATE, len(values), missing))

@@ -96,7 +96,9 @@ def test_a_backlog_is_drained_in_batches_of_a_default_size(spark, odd, target, m
     assert len(list(Path(target).glob("_checkpoints/*/commits/[0-9]"))) == 3
 
 
-@pytest.mark.parametrize("stream", [customers.stream_customer_features, customers.stream_churn_alerts])
+@pytest.mark.parametrize(
+    "stream", [customers.stream_customer_features, customers.stream_churn_alerts]
+)
 def test_a_batch_of_one_sale_emits_one_row(spark, tmp_path, target, monkeypatch, stream):
     source, emitted, copy = deliver(tmp_path / "in", odd_tables()), [], runner.temporary_copy
     stream(spark, source, target)

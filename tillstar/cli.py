@@ -8,7 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_origin
 
 from pyspark.sql import DataFrame
@@ -50,13 +50,14 @@ _JOBS = (*_LOADS, metrics_report, feature_table, churn, refresh, layouts)
 _STREAMS = (sales, dashboards, customers)
 _SALES_REPORTS = (metrics, segments, stores, returns, key_skew, quality, synthetic)
 _CUSTOMER_REPORTS = (activity, features, labels, training_data, baselines, churn_model)
+RETAIL = (*_JOBS, *_STREAMS, *_SALES_REPORTS, *_CUSTOMER_REPORTS)
 
 
-def commands() -> list[Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = RETAIL) -> list[Callable[..., DataFrame]]:
     """The functions of ``spark`` and a ``source`` or ``target`` that can be run by name."""
     return [
         function
-        for module in (*_JOBS, *_STREAMS, *_SALES_REPORTS, *_CUSTOMER_REPORTS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -65,11 +66,11 @@ def commands() -> list[Callable[..., DataFrame]]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = RETAIL) -> argparse.ArgumentParser:
     """A parser with one subcommand per function of ``commands``."""
     parser = argparse.ArgumentParser("tillstar", description="Retail sales analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for function in commands():
+    for function in commands(modules):
         text = inspect.getdoc(function)
         command = subcommands.add_parser(
             function.__name__.replace("_", "-"),
@@ -86,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = RETAIL) -> None:
     """Run one command, log what it reports, and print or write its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     function, show = arguments.pop("function"), arguments.pop("show")
     output = arguments.pop("output", None)
     pace = {name: arguments.pop(name) for name in vars(Pace()) if name in arguments}

@@ -127,7 +127,7 @@ def tune_churn_model(
     """Choose the penalty by held-out ROC AUC, and return a row for each value and fold.
 
     The penalty is one over the value. Customers join the folds by turns in the order of recency, so
-    all folds have the same churn rate. The best value's fit on all of them is ``churn_model_tuned``.
+    all folds have the same churn rate. The best value's fit on everyone is ``churn_model_tuned``.
     """
     if folds < 2 or min(c_values, default=0) <= 0:
         raise ValueError("tuning needs at least two folds and one value, and positive values only")

@@ -10,7 +10,13 @@ from tillstar.operators.frames import stack
 from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.quality import with_unknown_key
 from tillstar.plans.segments import booked_total
-from tillstar.plans.synthetic import CHURN_CUTOFF, CHURNER_SHARE, HOT_SHARE, StarSize, generated_star
+from tillstar.plans.synthetic import (
+    CHURN_CUTOFF,
+    CHURNER_SHARE,
+    HOT_SHARE,
+    StarSize,
+    generated_star,
+)
 from tillstar.session import run_together
 from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, STORES, checked
 from tillstar.sources.star import Source, Star, open_star
@@ -111,7 +117,7 @@ def generate_warehouse(
 ) -> DataFrame:
     """Store a generated star of the given sizes for load tests, and check it as read back.
 
-    One store has the hot share of the sales, and the churners' sales from the cutoff on are removed.
+    One store has the hot share of the sales, and the churners stop buying at the cutoff.
     The result has each table's shape and its rows with a key that does not resolve, which should be
     none.
     """

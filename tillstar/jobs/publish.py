@@ -29,7 +29,8 @@ def publish_warehouse(
     its new ones are complete, and the database's other tables are left alone.
     """
     star = open_star(spark, source).check()
-    given = {name: star.table(name) for name in (ENRICHED_SALES, CUSTOMER_FEATURES) if star.has(name)}
+    derived = filter(star.has, (ENRICHED_SALES, CUSTOMER_FEATURES))
+    given = {name: star.table(name) for name in derived}
     warehouse = Warehouse(spark, folder or f"{CATALOG}{database}", database, file_format)
     store_star(star, warehouse, given.get(ENRICHED_SALES))
     if CUSTOMER_FEATURES not in given:

@@ -72,7 +72,11 @@ def touched_dates(versions: DataFrame, replaced: DataFrame) -> list[date]:
 
 
 def merge_dates(
-    warehouse: Warehouse, table: str, versions: DataFrame, dates: list[date], feed: str | None = None
+    warehouse: Warehouse,
+    table: str,
+    versions: DataFrame,
+    dates: list[date],
+    feed: str | None = None,
 ) -> None:
     """Upsert versions of sales by rewriting just the dates that they touch."""
     log.info("Rewriting %d dates of %s", len(dates), table)

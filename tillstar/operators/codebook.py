@@ -48,7 +48,7 @@ class Codebook:
         distinct = distinct.withColumn("_owner", owner).dropna(subset="_owner")
         found = top_per_group(distinct, ["_owner"], columns, MAX_VALUES + 1, "_rank").collect()
         values = {name: sorted({row[name] for row in found} - {None}) for name in columns}
-        return cls({name: listed for name, listed in values.items() if 0 < len(listed) <= MAX_VALUES})
+        return cls({name: values[name] for name in columns if 0 < len(values[name]) <= MAX_VALUES})
 
     def encode(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Add the numbers that the aggregates read, for those of the columns that are listed.

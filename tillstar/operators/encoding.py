@@ -79,7 +79,8 @@ class Indicators:
 
     def assign(self, rows: DataFrame, name: str, values: Iterable[float], key: str) -> DataFrame:
         """Add the value of each row's level, or 0 if training never saw it; ``key`` is unique."""
-        table = small_frame(rows.sparkSession, zip(self.levels, values), "text string, value double")
+        valued = zip(self.levels, values)
+        table = small_frame(rows.sparkSession, valued, "text string, value double")
         table = table.select(_never_null("text").alias("_level"), F.col("value").alias(name))
         found = lookup(rows.withColumn("_level", _never_null(self.column)), table, "_level", key)
         return found.drop("_level").fillna(0.0, name)
@@ -92,9 +93,9 @@ class Indicators:
         numbered = self.assign(rows, "_number", map(float, range(len(self.levels))), key)
         size = {"ml_attr": {"type": "nominal", "num_vals": len(self.levels) + 1}}
         numbered = numbered.withMetadata("_number", size)
-        ones = OneHotEncoder(inputCol="_number", outputCol="_ones").fit(numbered).transform(numbered)
+        encoder = OneHotEncoder(inputCol="_number", outputCol="_ones").fit(numbered)
         scaler = ElementwiseProduct(scalingVec=1 / self.scales, inputCol="_ones", outputCol=name)
-        return scaler.transform(ones).drop("_number", "_ones")
+        return scaler.transform(encoder.transform(numbered)).drop("_number", "_ones")
 
 
 def _never_null(column: str) -> Column:

@@ -87,7 +87,7 @@ def likely_among(keys: DataFrame, key: str) -> Column:
 
 
 def near_keys(keys: DataFrame, key: str) -> Column:
-    """A few ranges that hold all of some whole-number keys, with which a scan can skip row groups."""
+    """A few ranges that hold all of some whole-number keys, so that a scan can skip row groups."""
     extremes = F.min(key), F.max(key)
     lowest, highest = keys.agg(*extremes).first()
     is_near = F.lit(False)

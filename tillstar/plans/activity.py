@@ -66,7 +66,8 @@ def gaps_between(spans: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     def gap(start: Column, end: Column) -> Column:
         return F.struct(start.alias("last_purchase_date"), end.alias("comeback_date"))
 
-    before = F.when(reached.isNull() | (F.datediff(first, reached) > churn_days), gap(reached, first))
+    is_long = reached.isNull() | (F.datediff(first, reached) > churn_days)
+    before = F.when(is_long, gap(reached, first))
     last = F.greatest(reached, "last_purchase_date")
     after = F.when(F.col("next").isNull(), gap(last, F.col("next")))
     return spans.select("customer_id", F.inline(F.array_compact(F.array(before, after))))

@@ -159,9 +159,10 @@ def cross_validate(
     is_held_out = F.col("trial") % folds == F.col("fold")
     miss = F.col("logit") * (1 - 2 * F.col(LABEL))
     loss = F.sum(F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))).alias("loss")
+    quality = ranking_quality(scored.where(is_held_out), "logit", LABEL, ["trial"])
     results = (
         penalties.join(scored.where(~is_held_out).groupBy("trial").agg(loss), "trial")
-        .join(ranking_quality(scored.where(is_held_out), "logit", LABEL, ["trial"]), "trial", "left")
+        .join(quality, "trial", "left")
         .withColumn("mean_roc_auc", F.avg("roc_auc").over(Window.partitionBy("c_value")))
     )
     # The window sees one row per trial.

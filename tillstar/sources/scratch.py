@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but ``rows`` then has the plan that adaptive execution ended up with."""
+    """Like ``materialize``, but ``rows`` then shows the final plan of adaptive execution."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)

@@ -46,9 +46,11 @@ def stream_customer_features(
     def merge(touched: DataFrame, _batch: int) -> None:
         snapshot = _snapshot_after(job, touched)
         buyers = touched.dropna(subset="customer_id")
-        rows = feature_table(job.star.describe_totals(buyers, "customer_id", "loyalty_tier"), snapshot)
+        buyers = job.star.describe_totals(buyers, "customer_id", "loyalty_tier")
+        rows = feature_table(buyers, snapshot)
         if job.warehouse.has(job.table):
-            rows = upsert(feature_table(job.warehouse.read(job.table), snapshot), rows, "customer_id")
+            stored = feature_table(job.warehouse.read(job.table), snapshot)
+            rows = upsert(stored, rows, "customer_id")
         job.warehouse.write(job.table, rows, snapshot and str(snapshot))
 
     return job.each_batch(purchases, merge, "update", job.large_state())

@@ -52,13 +52,13 @@ def stream_merge_sales(
     stored_sales(job.star, job.warehouse)
     journal, key = job.warehouse.checkpoint("applied_versions"), "transaction_id"
     journal.make_folder()
+    rank = F.struct(*SALE_PRECEDENCE)
     reader = spark.read.schema(feed.select(key, *SALE_PRECEDENCE).schema.add("batch", "long"))
 
     def merge(winners: DataFrame, batch: int) -> None:
         applied = reader.parquet(journal.path).where(F.col("batch") < batch)
-        applied = applied.where(near_keys(winners, key))
-        known, offered = (F.struct(*map(rows.__getitem__, SALE_PRECEDENCE)) for rows in (applied, winners))
-        newer = winners.join(applied, (winners[key] == applied[key]) & (known >= offered), "anti")
+        applied = applied.where(near_keys(winners, key)).select(key, rank).toDF("id", "rank")
+        newer = winners.join(applied, (F.col(key) == F.col("id")) & (rank <= F.col("rank")), "anti")
         with temporary_copy(spark, newer, "versions") as versions:
             dates = touched_dates(versions, replaced_sales(job.warehouse.read(SALES), versions))
             merge_dates(job.warehouse, SALES, versions, dates)
