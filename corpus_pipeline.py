@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return a subset of their rows with every column unchanged, whatever its name, and an empty
 table passes through all of them. A null ``doc_id``, ``lang`` or ``source`` is no reason to go.
+
+Run it as ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.corpus import read_table
@@ -14,6 +18,7 @@ from tillstar.llm.language_id import drop_unidentified, train_language_model
 from tillstar.llm.near_copies import drop_near_copies
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.staging import staging
+from tillstar.session import start_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth of their words in passages of the ``benchmark`` table."""
+    """Drop documents with a twentieth of their words in passages of the ``benchmark`` table."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stage(keep(spark, docs, sf_dir), name)
         # Packing stores its pieces, so its result outlives the tables between the stages.
         return pack(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    paths = parser.parse_args()
+    run(start_session("corpus pipeline"), paths.source).write.parquet(paths.output)
