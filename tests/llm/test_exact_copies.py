@@ -64,4 +64,5 @@ def test_a_full_table_still_takes_copies_of_its_texts():
 
 
 def test_query_equals_its_statement(spark, typical):
-    assert_matches_statement(queries.exact_copy_groups(spark, typical), "exact_copy_groups", typical)
+    result = queries.exact_copy_groups(spark, typical)
+    assert_matches_statement(result, "exact_copy_groups", typical)

@@ -83,7 +83,8 @@ def test_odd_rows_have_defined_results(spark, model):
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([("one", "en")], ("en", 1.0))])
 def test_models_of_no_or_one_language(spark, rows, expected):
-    small, docs = train_language_model(frame(spark, rows, LABELLED)), documents(spark, [(1, "word")])
+    small = train_language_model(frame(spark, rows, LABELLED))
+    docs = documents(spark, [(1, "word")])
     assert_same_rows(identify_languages(docs, small).select("lang_pred", "score"), [expected])
     assert drop_unidentified(docs, small).count() == 1
 

@@ -61,7 +61,7 @@ def similar_rows() -> list[tuple]:
     random.Random(0).shuffle(chain)
     cloud = [edited(prose(2, 150), seed, seed % 5 + 1) for seed in range(60)]
     sharing = [f"{prose(3, 100)} {prose(seed, seed % 40 + 8)}" for seed in range(100, 180)]
-    refrains = [f"{prose(4, 6)} " * (seed % 9 * 3 + 5) + prose(seed, seed % 13) for seed in range(40)]
+    refrains = [f"{prose(4, 6)} " * (n % 9 * 3 + 5) + prose(n, n % 13) for n in range(40)]
     return [*enumerate([*chain, *cloud, *sharing, *refrains, chain[0].upper()]), *odd_rows()]
 
 

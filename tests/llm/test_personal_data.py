@@ -30,7 +30,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
-FRAGMENTS = [*"a_@.-+ (é1", "@b.c", "255.", "0256", "1.2.3.4", "4111111111111111", " order ", "555 0100"]
+PIECES = [*"a_@.-+ (é1", "@b.c", "255.", "0256", "1.2.3.4", "4" + "1" * 15, " order ", "555 0100"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -43,9 +43,10 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_main_kinds_equal_their_plain_patterns_in_any_context(text):
-    assert [found[:3] for found in findings_in(text) if found.kind in PLAIN_RULES] == plain_spans(text)
+    spans = [found[:3] for found in findings_in(text) if found.kind in PLAIN_RULES]
+    assert spans == plain_spans(text)
 
 
 @pytest.mark.parametrize(

@@ -67,8 +67,8 @@ def repetitive_rows() -> list[tuple]:
 
 def in_corpus_order(result) -> tuple[list, list]:
     rows = result.withColumn("variant", corpus.key()[1]).collect()
-    keys = sorted({(row.doc_id is not None, row.doc_id, row.variant, row.text or "") for row in rows})
-    return rows, [key[1::2] for key in keys]
+    keys = {(row.doc_id is not None, row.doc_id, row.variant, row.text or "") for row in rows}
+    return rows, [key[1::2] for key in sorted(keys)]
 
 
 @pytest.mark.parametrize("limits", [{}, {"block": 16, "crowd": 4}], ids=["default", "crowded"])

@@ -20,16 +20,11 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     return links
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    ends = [("high", "low"), ("low", "high")]
-    ways = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ends]
-    return links.select(F.inline(F.array(*ways)))
-
-
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).count() == 0
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("links"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).count() == 0
 
 
 def _large_stars(links: DataFrame) -> DataFrame:

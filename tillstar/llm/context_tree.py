@@ -40,8 +40,8 @@ def context_tree_scores(
 
     The model has contexts of up to ``depth`` bytes and is learnt from the rows where
     ``is_training`` is true, a repeated row counting each time. Those rows are scored too, and
-    somewhat better than unseen ones. The end counts as a byte, so a null or empty text has the score
-    of an end alone. Without training rows every byte costs eight bits.
+    somewhat better than unseen ones. A text's end counts as a byte, so a null or empty text has the
+    score of an end alone. Without training rows every byte costs eight bits.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, not {depth}")
@@ -130,7 +130,7 @@ def _weighted(nodes: DataFrame) -> DataFrame:
 
 
 def _mixed(nodes: DataFrame, parents: DataFrame | None, level: int) -> DataFrame:
-    """What the nodes down to here give to a ``zero`` and a ``one``, and the weight still ``left``."""
+    """What the nodes down to here give to a ``zero`` and a ``one``, and the weight ``left``."""
     if parents is None:
         nodes = nodes.withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "left": F.lit(1.0)})
     else:

@@ -99,7 +99,7 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) ->
 
 
 def _windows_of(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows as ``phrase``, with their ``items``, ``length`` and size in ``bytes``."""
+    """The distinct windows as ``phrase``, with their ``items``, ``length`` and ``bytes``."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"),
         normalised_words(F.col("text")).alias("words"),

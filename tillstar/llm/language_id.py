@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
-from tillstar.llm.arrays import Ragged
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -197,10 +196,10 @@ def _fit_bit(examples: pa.Table, code: np.ndarray, in_word: np.ndarray) -> pa.Ta
 
     batches = []
     for start in range(0, len(labels), _BATCH):
-        part = grams[start : start + _BATCH]
-        rows = Ragged.of_sizes(np.concatenate(part), list(map(len, part)))
-        features, places = np.unique(rows.values, return_inverse=True)
-        batches.append((slice(start, start + _BATCH), features, places.astype(np.int32), rows.sizes))
+        part = slice(start, start + _BATCH)
+        features, places = np.unique(np.concatenate(grams[part]), return_inverse=True)
+        sizes = np.array(list(map(len, grams[part])))
+        batches.append((part, features, places.astype(np.int32), sizes))
 
     # A small sample gets more passes, since it is the number of steps that builds confidence.
     for epoch in range(max(_EPOCHS, 2000 // len(batches))):

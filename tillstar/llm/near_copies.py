@@ -63,8 +63,8 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     staying = _classes(docs, likeness).where("stays")
     rows = docs.select(_fingerprint().alias("fingerprint"), "doc_id", F.struct("*").alias("given"))
     # Spark cuts each task's rows of a text down to the first before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.asc_nulls_last("doc_id")))
-    firsts = rows.withColumn("rank", rank).where(F.col("rank") == 1)
+    by_id = Window.partitionBy("fingerprint").orderBy(F.asc_nulls_last("doc_id"))
+    firsts = rows.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") == 1)
     return firsts.join(staying, "fingerprint").select("given.*")
 
 
@@ -100,8 +100,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 class _Linker:
     """Grows classes from verified links.
 
-    Buckets are rows of ``bucket, node, reach``. The reach bounds what a text can have in common with
-    a partner found through this bucket: so many ``shingles`` and ``repeats`` of them, of a ``total``.
+    Buckets are rows of ``bucket, node, reach``. The reach bounds what a text can share with a
+    partner found in this bucket: so many ``shingles`` and ``repeats`` of them, of a ``total``.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage):
@@ -220,7 +220,7 @@ def _reach(shingles: Column, repeats: Column, total: Column) -> Column:
 
 
 def _share(reach: str, partner: str | None = None) -> Column:
-    """The largest share of its weight that a text can have in common with a partner, or with any."""
+    """The largest share of its weight that a text has in common with a partner, or with any."""
     common = F.least(f"{reach}.shingles", f"{partner or reach}.shingles")
     return (common + F.col(f"{reach}.repeats")) / F.col(f"{reach}.total")
 

@@ -3,8 +3,8 @@
 The *anchor* of a window is its sub-window with the smallest hash (winnowing; Schleimer, Wilkerson
 and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share one, so
 anchors are few enough to count over the whole corpus. A window whose anchor occurs once cannot be a
-repeat. Every other goes to its anchor's *shard*, which is named after a block of text that holds the
-anchor, so a copied passage arrives there in one piece.
+repeat. Every other goes to its anchor's *shard*, which is named after a block of text that holds
+the anchor, so a copied passage arrives there in one piece.
 
 An anchor that occurs too often for one shard is *crowded*. Its passages are merged where they are
 identical and rid of the repeats within each batch, and what is left is sharded again with whole
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
@@ -104,9 +104,8 @@ def _marks(docs: DataFrame, grain: Grain, matcher: Matcher, stage: Stage) -> Dat
         "doc_id long, variant long, start long, end long",
     )
     steps = enumerate([crowded, distinct, fine, fine_distinct, repeats])
-    return union_all(
-        spans.select(*corpus.KEY, "start", "end", F.lit(step).alias("step")) for step, spans in steps
-    )
+    marks = union_all(spans.withColumn("step", F.lit(step)) for step, spans in steps)
+    return marks.drop("shard", "content")
 
 
 def _sharded(texts: DataFrame, grain: Grain, crowd: int | None, stage: Stage) -> DataFrame:

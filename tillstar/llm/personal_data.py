@@ -25,7 +25,8 @@ MIN_SCORE = 0.35
 
 # Words which suggest that a number nearby names a thing and not a person.
 DOUBTING_WORDS = frozenset(
-    "article build checksum isbn order release revision serial sku timestamp tracking version".split()
+    """article build checksum isbn order release revision serial sku timestamp tracking
+    version""".split()
 )
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -59,10 +60,14 @@ class Recognizer:
         for start, end in self.propose(text):
             if self.confirm(text[start:end]):
                 before = text[max(0, start - CONTEXT_CHARACTERS) : start]
-                nearby = set(_WORD.findall(f"{before} {text[end : end + CONTEXT_CHARACTERS]}".lower()))
-                score = self.score + SUPPORT * (not nearby.isdisjoint(self.supporting_words.split()))
-                score += DOUBT * (not nearby.isdisjoint(DOUBTING_WORDS))
-                yield Finding(self.kind, start, end, round(min(1.0, max(0.0, score)), 4))
+                context = f"{before} {text[end : end + CONTEXT_CHARACTERS]}"
+                yield Finding(self.kind, start, end, self._score_in(context))
+
+    def _score_in(self, context: str) -> float:
+        nearby = set(_WORD.findall(context.lower()))
+        is_supported = not nearby.isdisjoint(self.supporting_words.split())
+        score = self.score + SUPPORT * is_supported + DOUBT * bool(nearby & DOUBTING_WORDS)
+        return round(min(1.0, max(0.0, score)), 4)
 
 
 def matches_of(pattern: str) -> Callable[[str], Iterator[Span]]:

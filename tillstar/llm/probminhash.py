@@ -65,8 +65,8 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
         winners[slots[won]] = np.broadcast_to(seeds, won.shape)[won]
 
         going = np.flatnonzero(arrivals[-1] < times.reshape(texts, registers).max(axis=1)[owners])
-        seeds, rates, owners, clocks = seeds[going], rates[going], owners[going], arrivals[-1, going]
-        made += burst
+        seeds, rates, owners = seeds[going], rates[going], owners[going]
+        clocks, made = arrivals[-1, going], made + burst
     return winners.reshape(texts, registers)
 
 

@@ -10,7 +10,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise, product
 
@@ -50,15 +50,25 @@ HARMLESS_PATHS = frozenset("doc docs example examples fixtures lock mock readme
 
 # Each pattern's group is the candidate. Where candidates overlap, the earlier pattern wins.
 PATTERNS = {
-    "private_key": r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\sA-Za-z0-9+/=]++(?:-----END [A-Z ]{0,36}-----)?)",
-    "known_format": r"((?:AKIA|AIza|eyJ|gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abprs]-)[\w.-]{15,}\w)",
+    "private_key": (
+        r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\sA-Za-z0-9+/=]++"
+        r"(?:-----END [A-Z ]{0,36}-----)?)"
+    ),
+    "known_format": (
+        r"\b((?:AKIA|AIza|eyJ|gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abprs]-)[\w.-]{15,}\w)"
+    ),
     "url_password": r"://[^\s:/@]{1,64}+:([^\s/@]{4,}+)@",
-    "assignment": r"""[=:](?i:(?<=key.)|(?<=pwd.)|(?<=token.)|(?<=secret.)|(?<=passwd.)|(?<=password.)|(?<=[ "'].))[ >]{0,3}["']?([^\s"',;]{6,})""",
-    "long_token": r"(?<![\w+/-])((?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{20,}+={0,2})",
+    "assignment": (
+        r"""(?i:auth|key|passw(?:or)?d|pwd|secret|token)\w{0,16}+["']? {0,8}+[=:][ >]{0,3}"""
+        r"""(?:Basic |Bearer )?+["']?([^\s"',;]{6,})"""
+    ),
+    "long_token": (
+        r"(?<![\w+/-])(?=[\w+/-]{20})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+        r"([\w+/-]++={0,2})"
+    ),
 }
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 _ANY_KIND = re.compile(r"[0-9=:_-]|AKIA|AIza|eyJ")
-_TELLING_NAME = re.compile(r"""(?i)(?:key|pwd|token|secret|passw(?:or)?d|auth)\w{0,16}["']? *$""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CLASSES = ("lower", "upper", "digit", "other")
 _HASHED_WORDS = 16
@@ -73,7 +83,7 @@ class SecretFilter:
     dictionary: frozenset[str]
 
     def score(self, candidates: DataFrame) -> DataFrame:
-        """Add ``score``, the forest's belief in a secret, to rows of ``value, before, after, path``."""
+        """Add the forest's ``score`` for a secret to rows of ``value, before, after, path``."""
         scored = self.forest.transform(_with_features(candidates, self.dictionary))
         return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
@@ -151,8 +161,7 @@ def candidate_spans(text: str) -> list[tuple[int, int, str]]:
     for kind, pattern in _COMPILED.items():
         for match in pattern.finditer(text):
             start, end = match.span(1)
-            name = text[max(0, match.start() - CONTEXT_CHARACTERS) : match.start()]
-            if 1 not in taken[start:end] and (kind != "assignment" or _TELLING_NAME.search(name)):
+            if 1 not in taken[start:end]:
                 taken[start:end] = b"\1" * (end - start)
                 spans.append((start, end, kind))
     return sorted(spans)
@@ -208,7 +217,7 @@ def dictionary_coverage(value: str, words: frozenset[str]) -> float:
 
 
 def _character_class(character: str) -> str:
-    tests: tuple[Callable[[str], bool], ...] = (str.islower, str.isupper, str.isdigit, bool)
+    tests = (str.islower, str.isupper, str.isdigit, bool)
     return next(kind for kind, test in zip(_CLASSES, tests) if test(character))
 
 

@@ -1,4 +1,4 @@
-"""Plain SQL, in DuckDB's dialect, for checking some of the queries on small tables with unique ids."""
+"""Plain SQL, in DuckDB's dialect, for checking some queries on small tables with unique ids."""
 
 from importlib.resources import files
 

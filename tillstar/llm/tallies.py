@@ -82,12 +82,12 @@ def sum_over_items(
     ``broadcast_items`` of its rows, with items of at most 64 bytes, are collected and broadcast.
     """
     head = _most_used(table, broadcast_items).select("item", *values).toArrow()
-    index = pd.Index(head["item"].to_numpy())
-    columns = {name: np.append(head[name].to_numpy(), 0.0) for name in values}
-    shared = corpus.broadcast(docs.sparkSession, (index, columns))
+    # An item that is not listed gets the place -1, and there the value 0.
+    padded = {name: np.append(head[name].to_numpy(), 0.0) for name in values}
+    shared = corpus.broadcast(docs.sparkSession, (pd.Index(head["item"].to_numpy()), padded))
 
     def sum_frequent_items(texts: pa.Array) -> dict:
-        known, known_values = shared.value
+        known, columns = shared.value
         found = items.cut(texts)
         encoded, rows = found.values.dictionary_encode(), found.row_numbers()
         places = known.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
@@ -96,7 +96,7 @@ def sum_over_items(
         return {
             "n_items": found.sizes,
             "rare": Ragged(found.values.take(rare), np.searchsorted(rare, found.bounds)).to_lists(),
-            **{name: np.bincount(rows, of[places], len(texts)) for name, of in known_values.items()},
+            **{name: np.bincount(rows, columns[name][places], len(texts)) for name in columns},
         }
 
     fields = ", ".join(["n_items long", *(f"{name} double" for name in values)])

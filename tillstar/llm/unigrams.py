@@ -30,7 +30,7 @@ def unigram_scores(
     count = F.col("count")
     with staging(docs.sparkSession) as stage:
         words = stage(count_items(docs, is_training, items), "word-counts")
-        total, distinct = words.agg(F.coalesce(F.sum(count), F.lit(0)), F.count_if(count > 0)).first()
+        total, distinct = words.agg(F.sum(count), F.count_if(count > 0)).fillna(0).first()
         values = {
             "known": (count > 0).cast("double"),
             "log10": F.log10((count + smoothing) / (total + smoothing * (distinct + 1))),
