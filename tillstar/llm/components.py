@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     The given links have the same form, with ``high > low``, and are read several times.
     """
     while not _are_stars(links):
-        links = stage(_small_stars(stage(_large_stars(links), "large-stars")), "small-stars")
+        links = stage(_small_stars(_large_stars(links)), "stars")
     return links
 
 
@@ -29,12 +29,18 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_stars(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest among it and its neighbours."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return _with_least(links, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(links.groupBy("high").agg(F.min("low").alias("least")), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return _with_least(links, "high").select(moved, "least").toDF("high", "low").distinct()
+
+
+def _with_least(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the smaller neighbours of one end; null if it has none."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    # A join is split only if both sides come straight from a shuffle, which a new key ensures.
+    least = least.select(F.bitwise_not("high").alias("key"), "least")
+    return links.join(least, F.bitwise_not(end) == F.col("key"), "left")

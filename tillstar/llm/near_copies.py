@@ -102,6 +102,9 @@ class _Linker:
 
     Buckets are rows of ``bucket, node, reach``. The reach bounds what a text can share with a
     partner found in this bucket: so many ``shingles`` and ``repeats`` of them, of a ``total``.
+
+    A summary per bucket is staged before it is joined back. It is then broadcast if it is small,
+    and otherwise adaptive execution may split a hot bucket, which it cannot beside an aggregate.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage):
@@ -119,24 +122,29 @@ class _Linker:
             unsettled = self._pivot_round(self._candidates(self._by_rarest_shingles(unsettled)))
         if not unsettled.isEmpty():
             self._link(self._across_classes(unsettled))
-        return self._stage(self._with_class(self._nodes.drop("keys")), "classified-texts")
+        return self._with_class(self._nodes.drop("keys"))
 
     def _candidates(self, buckets: DataFrame) -> DataFrame:
-        """The members that are not alone and may be like the best partner their bucket can hold."""
+        """The members that may be like the best partner their bucket can hold, and its pivot.
+
+        The pivot, ``other``, shares the most. Of equals it is the smallest node, so that the many
+        buckets of one group mostly name the same pairs.
+        """
+        share = _share("reach")
         ideal = _reach(F.max("reach.shingles"), F.max("reach.repeats"), F.min("reach.total"))
         summaries = buckets.groupBy("bucket").agg(
-            F.max(_share("reach")).alias("best"), ideal.alias("ideal"), F.count("*").alias("size")
+            F.count("*").alias("size"),
+            F.max(share).alias("best"),
+            F.min_by("node", 1 - share + F.col("node") * 2.0**-80).alias("other"),
+            ideal.alias("ideal"),
         )
         near = buckets.join(self._stage(summaries.where("size > 1"), "shared-buckets"), "bucket")
-        partner = F.least("best", _share("ideal", "reach"))
-        near = near.where(self._may_be_alike(_share("reach"), partner))
-        return self._stage(near.drop("ideal", "size"), "bucket-members")
+        near = near.where(self._may_be_alike(share, F.least("best", _share("ideal", "reach"))))
+        return self._stage(near.select("bucket", "node", "reach", "other"), "bucket-members")
 
-    def _pivot_round(self, near: DataFrame) -> DataFrame:
+    def _pivot_round(self, candidates: DataFrame) -> DataFrame:
         """Verify all members against their pivots; return those that may still hide a link."""
-        pivot = F.min(F.when(_share("reach") == F.col("best"), F.col("node"))).alias("other")
-        pivots = self._stage(near.groupBy("bucket").agg(pivot), "pivots")
-        others = near.join(pivots, "bucket").where(F.col("node") != F.col("other"))
+        others = candidates.where(F.col("node") != F.col("other"))
         self._link(others)
         members = self._with_class(others.select("bucket", "node", "reach"))
         mixed = members.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("is_mixed"))
@@ -184,6 +192,8 @@ class _Linker:
         ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
         new = pairs.select(*ends).distinct().join(self._tried, ["high", "low"], "left_anti")
         new = with_texts = self._stage(new, "new-pairs")
+        if new.isEmpty():
+            return
         # A pivot is in many pairs, and its salts share their verification among the tasks.
         for end, other_end in (("high", "low"), ("low", "high")):
             texts = self._texts.toDF(end, f"{end}_text")
