@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import counted_scans, final_plan
 from tillstar.plans import features, metrics, stores, training_data
 from tillstar.plans.enrichment import enrich
 from tillstar.session import scoped_settings
@@ -44,6 +44,14 @@ def test_enrichment_shuffles_sales_only_for_the_customers(spark, tiny):
     assert plan.count("BroadcastHashJoin") == 1
 
 
+def test_salted_shares_read_the_sales_only_for_the_totals_and_the_join(spark, tiny):
+    star = open_star(spark, tiny)
+    sales, scans = counted_scans(star.sales())
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = final_plan(stores.sale_shares_skew_join(spark, star.with_table("fact_sales", sales)))
+    assert "_salt" in plan and scans() == 3
+
+
 def test_all_features_share_one_hash_aggregation(spark, tiny):
     plan = final_plan(features.features_from_star(open_star(spark, tiny)))
     assert len(sales_scans(plan)) == plan.count("Exchange hashpartitioning") == 1

@@ -59,6 +59,14 @@ def test_one_faulty_file_among_many_stops_every_load(spark, tmp_path, target, fa
     assert not list(Path(target).glob("**/*.parquet"))
 
 
+def test_a_delivery_may_be_partitioned_into_folders(spark, tmp_path):
+    sales = [sale(day, f"2024-03-{day}") for day in range(10, 22)]
+    folder = tmp_path / "fact_sales.parquet"
+    pq.write_to_dataset(arrow_table("fact_sales", sales), folder, ["transaction_date"])
+    read = open_star(spark, str(tmp_path)).sales()
+    assert_same_rows(read, [tuple(row.values()) for row in sales])
+
+
 def test_a_fingerprint_notices_a_nested_file_rewritten_at_its_size(spark, tmp_path):
     file = tmp_path / "day=1" / "sales.parquet"
     file.parent.mkdir()

@@ -36,6 +36,12 @@ def sample_hot_keys(rows: DataFrame, key: str, min_share: float) -> dict[Any, fl
     return {value: count / expected for value, count in sorted(hot, key=lambda row: -row[1])}
 
 
+def counted_hot_keys(counts: DataFrame, key: str, count: str, min_share: float) -> dict[Any, float]:
+    """Like ``sample_hot_keys``, from a table that already has each key's ``count`` of rows."""
+    share = F.col(count) / F.lit(counts.agg(F.sum(count)).first()[0])
+    return dict(counts.where(share >= min_share).select(key, share).collect())
+
+
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """``key_column, key_value, row_count`` of each value on at least ``min_share`` of the rows.
 

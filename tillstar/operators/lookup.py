@@ -101,11 +101,11 @@ def near_keys(keys: DataFrame, key: str) -> Column:
 def bucketed_join(rows: DataFrame, table: DataFrame, key: str, buckets: int) -> DataFrame:
     """Inner-join two tables stored in the same buckets of ``key``, shuffling neither.
 
-    ``key`` is unique in ``table``. One task joins a whole bucket, so a key that would fill more
-    than a bucket is taken out: its rows are scanned in parallel and meet their single partner row
-    by broadcast. There are at most ``buckets`` such keys.
+    ``key`` is unique in ``table``. One task joins a whole bucket, so a key that would add a quarter
+    to its bucket is taken out: its rows are scanned in parallel and meet their single partner row
+    by broadcast. There are at most a thousand such keys.
     """
-    hot = list(sample_hot_keys(rows, key, max(MIN_HOT_SHARE, 1 / buckets)))
+    hot = list(sample_hot_keys(rows, key, max(MIN_HOT_SHARE, 1 / buckets / _SALTS_PER_TASK)))
     if not hot:
         return rows.join(table.hint("merge"), key)
     is_hot = is_among(key, hot)

@@ -22,38 +22,46 @@ from tillstar.functions.money import (
     to_cents,
 )
 from tillstar.operators.frames import for_sketching
-from tillstar.operators.lookup import lookup
+from tillstar.operators.frequent import counted_hot_keys
+from tillstar.operators.lookup import MIN_HOT_SHARE, fits_broadcast, salted_join
 from tillstar.operators.ordering import running_totals, top_per_group
 from tillstar.plans.metrics import TOP, highest_first, measured_sales, net_revenue_by, totals
-from tillstar.session import run_together
+from tillstar.session import not_yet_set, run_together, scoped_settings
 from tillstar.sources.schemas import RETURNS
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, open_star
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# By default, Spark sorts a task's rows as soon as it holds sketches for 128 groups.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
+
 
 def sale_shares_skew_join(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale with its store's and its customer's net revenue, and its share of each.
 
     The totals are written first, so that their real size decides between a broadcast and a salted
-    join. A sale without store or customer has no such total.
+    join, whose hot keys they also name. A sale without store or customer has no such total.
     """
     star = open_star(spark, source)
     measured = measured_sales(star)
 
     def totals_of(party: str) -> DataFrame:
         key = f"{party}_id"
-        summed = measured.dropna(subset=key).groupBy(key).agg(*totals("net"))
+        summed = measured.dropna(subset=key).groupBy(key).agg(*totals("net", "lines"))
         rounded = rounded_amount("net").alias(f"{party}_net_revenue")
         unrounded = exact_millicents("net", "double").alias(f"{party}_net")
-        return materialize(summed.select(key, rounded, unrounded), f"{party}-totals")
+        return materialize(summed.select(key, "lines", rounded, unrounded), f"{party}-totals")
 
     parties = ("store", "customer")
     stores, customers = run_together(spark, [partial(totals_of, party) for party in parties])
     sales = star.sales("discount_pct").withColumn("net", net_millicents())
-    sales = lookup(sales, customers, "customer_id", "transaction_id", profile=star.sales())
-    sales = lookup(sales, stores, "store_id", "transaction_id", profile=star.sales())
+    for key, summed in {"customer_id": customers, "store_id": stores}.items():
+        if fits_broadcast(summed):
+            sales = sales.join(F.broadcast(summed.drop("lines")), key, "left")
+        else:
+            hot = counted_hot_keys(summed, key, "lines", MIN_HOT_SHARE)
+            sales = salted_join(sales, summed.drop("lines"), key, "transaction_id", hot)
     return sales.select(
         "transaction_id",
         "store_id",
@@ -174,4 +182,6 @@ def store_basket_percentiles(
     sketch = F.percentile_approx("net", list(PERCENTILES.values()), accuracy)
     percentiles = (F.get(sketch, place).alias(name) for place, name in enumerate(PERCENTILES))
     priced = F.count("net").alias("priced_sales")
-    return for_sketching(sales).groupBy("store_id").agg(priced, *percentiles)
+    stores = for_sketching(sales).groupBy("store_id").agg(priced, *percentiles)
+    with scoped_settings(spark, not_yet_set(spark, _MANY_SKETCHES)):
+        return materialize(stores, "percentiles")

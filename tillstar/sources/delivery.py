@@ -91,8 +91,11 @@ class Delivery:
         return reader.parquet(location.path).select(*guarded)
 
     def _check_file(self, table: str, file: str) -> None:
+        location = self.location(table)
+        # A column may also come from the names of the folders above the file.
+        base = {"basePath": location.path} if location.is_folder() else {}
         try:
-            check_schema(table, self.spark.read.parquet(unquote(file)).schema)
+            check_schema(table, self.spark.read.options(**base).parquet(unquote(file)).schema)
         except SchemaError as fault:
             raise SchemaError(f"{fault} (in {file})") from None
 

@@ -83,6 +83,7 @@ class Warehouse:
         self.database = _plain_name(chosen.get("database", by_folder))
         self.file_format = chosen.get("file_format", "parquet")
         self._is_scratch = not (target or database)
+        self._viewed: dict[str, str] = {}
         if not self._is_scratch:
             # The database has a folder of its own, so that dropping it takes no table along.
             home = _quoted(self.root / _DATABASE)
@@ -239,8 +240,9 @@ class Warehouse:
         """Enter the table in the catalog, unless this version of it is there already."""
         name, version = self.catalog_name(table), uuid.UUID(note["version"]).hex
         if self._is_scratch:
-            if "buckets" not in note:
+            if "buckets" not in note and self._viewed.get(table) != version:
                 self._from_files(note).createOrReplaceTempView(name)
+                self._viewed[table] = version
             return
         listed = self._listed_version(table)
         if listed == "":
