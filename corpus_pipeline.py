@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return a subset of their rows with every column unchanged, whatever its name, and an empty
 table passes through all of them. A null ``doc_id``, ``lang`` or ``source`` is no reason to go.
+Texts of any length are read whole, and after the first stage a null text counts as empty. Only the
+two deduplications merge repeated rows; the other stages treat each of them alike.
 
 Run it as ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """

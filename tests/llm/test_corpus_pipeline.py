@@ -1,5 +1,7 @@
 """The pipeline, on a corpus with one planted case for each stage."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,22 @@ def test_each_stage_drops_its_own_case_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in pack(spark, docs, source).collect()} == {*CLEAN, 101} - {1}
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("exact_dedup", [(9001, None), (None, None), (9009, prose(900, 40))]),
+        ("near_dedup", [*odd_rows()[1:3], (None, None), (9009, prose(900, 40))]),
+        ("decontamination", []),
+    ],
+)
+def test_later_filters_cope_with_odd_rows_themselves(spark, tmp_path, name, dropped):
+    source = deliver(spark, tmp_path, odd_rows())
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, source)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in kept.collect()) == Counter(odd_rows()) - Counter(dropped)
+
+
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "no rows"])
 def test_a_whole_run(spark, tmp_path, is_empty):
     source = deliver(spark, tmp_path, [] if is_empty else [*CLEAN.items(), *odd_rows()])

@@ -25,16 +25,23 @@ from tillstar.llm.tallies import Items, count_items, sum_over_items
 
 # UTF-8 never uses this byte, so it can stand for what is before a text and for its end.
 BOUNDARY = 0xFF
-MAX_DEPTH = 6
+DEPTH, MAX_DEPTH = 4, 6
+BROADCAST_GRAMS = 1 << 20
 
 
-def score_by_context_tree(docs: DataFrame, is_training: Column, *options, **named) -> DataFrame:
-    """Add the columns of ``context_tree_scores`` to every row."""
-    return corpus.attach(docs, context_tree_scores(docs, is_training, *options, **named))
+def score_by_context_tree(
+    docs: DataFrame, is_training: Column, depth: int = DEPTH, broadcast_grams: int = BROADCAST_GRAMS
+) -> DataFrame:
+    """Add the columns of ``context_tree_scores`` to every row, also to one without an id.
+
+    Texts of any length are scored whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
+    """
+    return corpus.attach(docs, context_tree_scores(docs, is_training, depth, broadcast_grams))
 
 
 def context_tree_scores(
-    docs: DataFrame, is_training: Column, depth: int = 4, broadcast_grams: int = 1 << 20
+    docs: DataFrame, is_training: Column, depth: int = DEPTH, broadcast_grams: int = BROADCAST_GRAMS
 ) -> DataFrame:
     """Per ``corpus.KEY``: the ``log10_probability`` of the text, and its ``bits_per_byte``.
 

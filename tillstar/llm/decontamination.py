@@ -39,7 +39,11 @@ def mark_contamination(
     ``hit_words`` are the positions, from 0, of the words inside an occurrence of any window, and
     ``item_ids`` are the items of those windows, as sorted strings. A document is contaminated if at
     least one word in ``one_word_in`` is hit. Items without words match nothing, and items without
-    an id hit words but are not listed. Repeated rows get equal results.
+    an id hit words but are not listed. A null text has no words. Rows are judged by their text
+    alone, so repeated rows and null ids need no care.
+
+    Texts of any length are scanned whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
 
     A benchmark whose windows exceed ``max_broadcast_bytes`` is joined by a shuffle instead.
     """

@@ -42,6 +42,9 @@ def mark_exact_copies(
     Of each group exactly one row is kept, one with the largest ``doc_id``, even where that row is
     repeated or all ids are null. Null and empty texts are one group. A task's table holds up to
     ``table_bytes``, or a single longer text, and one level has at most ``max_buckets`` buckets.
+
+    Texts of any length are compared whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
     rows = stored(_merge_within_batches(docs, table_bytes), "copies-in-batches")
     leaders = rows.where(F.col("row") == F.col("leader"))

@@ -123,7 +123,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous if its score leads the runner-up's by less than ``min_lead``; a tie goes to
     the language that sorts first. A text that is null or has no letter is ``und`` with score 0, as
-    is every text for a model without languages. Only a row's own text enters its prediction.
+    is every text for a model without languages. Only a row's own text enters its prediction, so
+    repeated rows get equal results and nulls elsewhere do not matter.
+
+    Texts of any length are judged whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
     shared = corpus.broadcast(docs.sparkSession, model)
 

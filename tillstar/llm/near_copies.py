@@ -49,6 +49,9 @@ def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     it is frequent in its text. A text shorter than a shingle is like only those with the same
     words; null, empty and blank texts are thus one class. Repeated rows count in the size. Null ids
     name no class, so ``class_id`` is null only where all of a class's ids are.
+
+    Texts of any length are shingled whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
     own, found = corpus.unused_name(docs, "fingerprint"), corpus.unused_name(docs, "class")
     classes = _classes(docs, likeness).select(

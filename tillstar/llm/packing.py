@@ -35,7 +35,10 @@ def pack_documents(
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers. Every row of
     ``docs`` is a document that ends with ``end_id``, so a null or empty text is that id alone, a
-    repeated row is packed twice and a null ``doc_id`` stays null. Other columns are not returned.
+    repeated row is packed twice and a null ``doc_id`` stays null. A long text is as many full
+    windows as it fills, and a remainder. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
+
     Sequences are numbered from 0 without gaps, and pieces of one length are placed in the order of
     their ids. The tokenizer's file is read where the job is submitted, by default from the folder
     that the variable ``TOKENIZER_DIR`` names.

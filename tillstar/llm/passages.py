@@ -36,6 +36,7 @@ from tillstar.llm.arrays import (
 )
 from tillstar.llm.staging import Stage, staging, stored
 from tillstar.operators.frames import union_all
+from tillstar.operators.frequent import counted_hot_keys
 from tillstar.operators.lookup import MIN_HOT_SHARE, likely_among, salted_join
 from tillstar.session import shuffle_width
 
@@ -133,7 +134,8 @@ def _sharded(texts: DataFrame, grain: Grain, crowd: int | None, stage: Stage) ->
     is_crowded = F.col("total") > crowd if crowd else F.lit(False)
     run = F.struct("start", "windows", F.when(~is_crowded, F.col("home")).alias("shard"))
     likely = anchored.where(likely_among(recurring, "anchor"))
-    suspect = salted_join(likely, recurring, "anchor", "text", _hot_shares(recurring))
+    hot = counted_hot_keys(recurring, "anchor", "total", MIN_HOT_SHARE)
+    suspect = salted_join(likely, recurring, "anchor", "text", hot)
     suspect = suspect.where(F.col("total").isNotNull()).groupBy("text")
     wanted = stage(suspect.agg(F.sort_array(F.collect_set(run)).alias("runs")), "suspect-windows")
 
@@ -148,12 +150,6 @@ def _sharded(texts: DataFrame, grain: Grain, crowd: int | None, stage: Stage) ->
     )
 
 
-def _hot_shares(recurring: DataFrame) -> dict[int, float]:
-    """The few anchors that each have a large share of all occurrences, with that share."""
-    share = F.col("total") / F.lit(recurring.agg(F.sum("total")).first()[0])
-    return dict(recurring.where(share >= MIN_HOT_SHARE).select("anchor", share).collect())
-
-
 def _earliest(passages: DataFrame) -> DataFrame:
     first = F.min(F.struct(*corpus.KEY, "start", "end")).alias("first")
     return passages.groupBy("shard", "content").agg(first).select("first.*", "shard", "content")

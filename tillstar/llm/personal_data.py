@@ -207,8 +207,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``findings`` that score at least ``min_score``, and the ``masked_text``.
 
-    Each row is judged alone, so repeated rows get equal results. Spans of different kinds may
+    Only a row's text is read, so repeated rows get equal results. Spans of different kinds may
     overlap. A null or empty text has no findings and an empty ``masked_text``.
+
+    Texts of any length are scanned whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
 
     def scan_for_personal_data(texts: pa.Array) -> dict:

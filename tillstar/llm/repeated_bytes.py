@@ -28,6 +28,9 @@ def remove_repeated_bytes(
     A null text is empty, and a text shorter than a window is kept. Rows equal in id and text are
     one document and get one result. Different texts under one id, or under null, are documents of
     their own in the order of their hashes. ``block`` and ``crowd`` bound a shard, not the result.
+
+    Texts of any length are searched whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
     grain = Grain(False, window, max(1, window * 2 // 5), block, crowd)
     return remove_repeats(docs, grain, repeated_strings, "n_bytes removed kept_bytes")

@@ -126,6 +126,9 @@ def find_secrets(
     ``path`` names the column, if any, that tells where a document came from; null counts as empty.
     A null or empty text has no candidates. Rows equal in id and text get the same result, in which
     a candidate has the highest score that any of their paths gives it.
+
+    Texts of any length are scanned whole. Other columns stay unless they have the name of an added
+    one, and an empty table gives no rows.
     """
     propose = corpus.by_chunk(
         propose_candidates,
