@@ -11,6 +11,7 @@ from tillstar.operators.lookup import (
     lookup,
     matching,
     near_keys,
+    not_matching,
 )
 from tillstar.session import scoped_settings
 from tillstar.sources.warehouse import Warehouse
@@ -71,6 +72,11 @@ def test_matching_is_a_semi_join(no_broadcast, skewed, table):
     assert_same_rows(matching(skewed, table, "key", "id"), skewed.join(table, "key", "left_semi"))
 
 
+def test_not_matching_is_an_anti_join(no_broadcast, skewed, table):
+    expected = skewed.join(table, "key", "left_anti").select(*skewed.columns)
+    assert_same_rows(not_matching(skewed, table, "key"), expected)
+
+
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     keys, rows = (spark.range(0, 200_000, step).toDF("key") for step in (20, 1))
     passed = rows.where(likely_among(keys, "key"))

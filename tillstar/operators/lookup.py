@@ -72,6 +72,12 @@ def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> Data
     return flagged.where("_matches").drop("_matches")
 
 
+def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among ``keys``. A second scan spares most of them a shuffle."""
+    is_likely = likely_among(keys, key)
+    return rows.where(~is_likely).unionByName(rows.where(is_likely).join(keys, key, "left_anti"))
+
+
 def likely_among(keys: DataFrame, key: str) -> Column:
     """A Bloom filter: true for every non-null ``key`` that ``keys`` has, and for few others."""
     size = min(_MAX_WORDS, keys.count() // _KEYS_PER_WORD + 1)
