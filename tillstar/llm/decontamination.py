@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
 from tillstar.llm.staging import stored
+from tillstar.operators.lookup import not_matching
 
 WINDOW_WORDS = 13
 ONE_WORD_IN = 20
@@ -78,9 +79,12 @@ def mark_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The unchanged rows that ``mark_contamination`` does not find contaminated."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("given"))
-    marked = mark_contamination(packed, benchmark, **options)
-    return marked.where(~F.col("contaminated")).select("given.*")
+    keyed = docs.select(
+        "doc_id", "text", F.struct(*corpus.key()).alias("key"), F.struct("*").alias("given")
+    )
+    contaminated = mark_contamination(keyed, benchmark, **options).where("contaminated")
+    keys = stored(contaminated.select("key").distinct(), "contaminated")
+    return not_matching(keyed, keys, "key").select("given.*")
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -25,8 +25,11 @@ from tillstar.llm import corpus
 from tillstar.llm.arrays import chunks
 from tillstar.llm.staging import Stage, staging, stored
 from tillstar.operators.frames import union_all
+from tillstar.operators.lookup import not_matching
 from tillstar.session import shuffle_width
 
+TABLE_BYTES, MAX_BUCKETS = 64 << 20, 100_000
+
 # What a group costs in a table besides its text.
 _GROUP_BYTES = 400
 _BATCH_ROWS = 10_000
@@ -35,7 +38,7 @@ _VERDICT = "keep_row long, keep_id long, group_size long"
 
 
 def mark_exact_copies(
-    docs: DataFrame, table_bytes: int = 64 << 20, max_buckets: int = 100_000
+    docs: DataFrame, table_bytes: int = TABLE_BYTES, max_buckets: int = MAX_BUCKETS
 ) -> DataFrame:
     """Add ``text_sha256, keep_id, group_size, kept`` for the groups of identical texts.
 
@@ -46,33 +49,23 @@ def mark_exact_copies(
     Texts of any length are compared whole. Other columns stay unless they have the name of an added
     one, and an empty table gives no rows.
     """
-    rows = stored(_merge_within_batches(docs, table_bytes), "copies-in-batches")
-    leaders = rows.where(F.col("row") == F.col("leader"))
-    records = leaders.select("row", "doc_id", "copies", "hash", corpus.content().alias("content"))
-    size = leaders.agg(F.sum("bytes")).first()[0] or 0
-    with staging(docs.sparkSession) as stage:
-        levels = _resolve_by_level(records, size, table_bytes, max_buckets, stage)
-        verdicts = stored(union_all(levels), "copy-groups")
-
-    found = F.struct(
-        "text_sha256", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept")
-    )
+    rows, verdicts = _resolve(docs, table_bytes, max_buckets)
+    kept = (F.col("row") == F.col("keep_row")).alias("kept")
     slot = corpus.unused_name(docs, "found")
-    given = [
-        (F.col("text") if name.lower() == "text" else F.col("others")[name]).alias(name)
-        for name in docs.columns
-    ]
+    found = F.struct("text_sha256", "keep_id", "group_size", kept).alias(slot)
     # A leader stands for rows of one batch only, so no key of this join is hot.
-    marked = rows.join(verdicts, "leader").select(*given, found.alias(slot))
+    marked = rows.join(verdicts, "leader").select(*_as_given(docs), found)
     return corpus.with_fields(marked, F.col(slot)).drop(slot)
 
 
-def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
+def drop_exact_copies(
+    docs: DataFrame, table_bytes: int = TABLE_BYTES, max_buckets: int = MAX_BUCKETS
+) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with their columns unchanged."""
-    others = corpus.unused_name(docs, "others")
-    packed = docs.select("doc_id", "text", _all_but_text(docs).alias(others))
-    kept = mark_exact_copies(packed, **options).where("kept").select("text", f"{others}.*")
-    return kept.select(*map(corpus.column, docs.columns))
+    rows, verdicts = _resolve(docs, table_bytes, max_buckets)
+    beaten = verdicts.where(F.col("leader") != F.col("keep_row"))
+    kept = not_matching(rows.where(F.col("row") == F.col("leader")), beaten, "leader")
+    return kept.select(*_as_given(docs))
 
 
 @dataclass(slots=True)
@@ -136,8 +129,22 @@ def _preference(doc_id: int | None, row: int) -> tuple:
     return doc_id is not None, doc_id or 0, row
 
 
-def _all_but_text(docs: DataFrame) -> Column:
-    return F.struct(*(corpus.column(name) for name in docs.columns if name.lower() != "text"))
+def _resolve(docs: DataFrame, table_bytes: int, max_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows with their leaders, and the verdict on each leader."""
+    rows = stored(_merge_within_batches(docs, table_bytes), "copies-in-batches")
+    leaders = rows.where(F.col("row") == F.col("leader"))
+    records = leaders.select("row", "doc_id", "copies", "hash", corpus.content().alias("content"))
+    size = leaders.agg(F.sum("bytes")).first()[0] or 0
+    with staging(docs.sparkSession) as stage:
+        levels = _resolve_by_level(records, size, table_bytes, max_buckets, stage)
+        return rows, stored(union_all(levels), "copy-groups")
+
+
+def _as_given(docs: DataFrame) -> list[Column]:
+    return [
+        (F.col("text") if name.lower() == "text" else F.col("others")[name]).alias(name)
+        for name in docs.columns
+    ]
 
 
 def _merge_within_batches(docs: DataFrame, table_bytes: int) -> DataFrame:
@@ -152,6 +159,7 @@ def _merge_within_batches(docs: DataFrame, table_bytes: int) -> DataFrame:
             "copies": [group.size if group else 1 for group in groups],
         }
 
+    others = [corpus.column(name) for name in docs.columns if name.lower() != "text"]
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -159,7 +167,7 @@ def _merge_within_batches(docs: DataFrame, table_bytes: int) -> DataFrame:
         F.xxhash64(corpus.text()).alias("hash"),
         F.sha2(corpus.content(), 256).alias("text_sha256"),
         (F.octet_length(corpus.text()) + _GROUP_BYTES).alias("bytes"),
-        _all_but_text(docs).alias("others"),
+        F.struct(*others).alias("others"),
     )
     merge = corpus.by_chunk(merge_copies, "leader long, copies long", table_bytes)
     return corpus.with_fields(rows, merge(corpus.content(), "row", "doc_id", "hash"))

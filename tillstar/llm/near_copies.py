@@ -63,28 +63,31 @@ def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one unchanged row of each class, one whose id is the ``class_id``."""
-    staying = _classes(docs, likeness).where("stays")
-    rows = docs.select(_fingerprint().alias("fingerprint"), "doc_id", F.struct("*").alias("given"))
+    classes = _classes(docs, likeness)
+    rows = docs.select(*corpus.key(), _fingerprint(), F.struct("*").alias("given"))
+    # Nearly all rows are alone in their class, and the filter spares them the shuffle.
+    may_have_company = likely_among(classes.where("class_size > 1"), "variant")
     # Spark cuts each task's rows of a text down to the first before it shuffles them.
     by_id = Window.partitionBy("fingerprint").orderBy(F.asc_nulls_last("doc_id"))
-    firsts = rows.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") == 1)
-    return firsts.join(staying, "fingerprint").select("given.*")
+    ranked = rows.where(may_have_company).withColumn("rank", F.row_number().over(by_id))
+    chosen = ranked.where("rank = 1").join(classes.where("stays"), "fingerprint")
+    return rows.where(~may_have_company).select("given.*").union(chosen.select("given.*"))
 
 
 def _fingerprint() -> Column:
-    return F.unhex(F.sha2(corpus.content(), 256))
+    return F.unhex(F.sha2(corpus.content(), 256)).alias("fingerprint")
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per distinct text: ``fingerprint, class_id, class_size``, and whether it ``stays``."""
-    texts = docs.select("doc_id", _fingerprint().alias("fingerprint"), corpus.text().alias("text"))
+    """Per distinct text: its two hashes, ``class_id, class_size``, and whether it ``stays``."""
+    texts = docs.select(*corpus.key(), _fingerprint(), corpus.text().alias("text"))
     sketch = corpus.by_chunk(
         partial(band_keys, likeness=likeness), "keys array<long>", _SKETCHED_AT_ONCE
     )
     with staging(docs.sparkSession) as stage:
-        sketched = texts.withColumn("keys", sketch("text")["keys"]).groupBy("fingerprint", "keys")
-        distinct = sketched.agg(
-            F.min("doc_id").cast("long").alias("first_id"), F.count("*").alias("copies")
+        sketched = texts.withColumn("keys", sketch("text")["keys"])
+        distinct = sketched.groupBy("fingerprint", "variant", "keys").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
         nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "sketches")
         members = _Linker(nodes, texts, likeness, stage).classified_nodes()
@@ -97,7 +100,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         )
         stays = (F.col("node") == F.col("staying")).alias("stays")
         result = members.join(stage(classes, "class-sizes"), "class")
-        return stored(result.select("fingerprint", "class_id", "class_size", stays), "text-classes")
+        result = result.select("fingerprint", "variant", "class_id", "class_size", stays)
+        return stored(result, "text-classes")
 
 
 class _Linker:
@@ -217,9 +221,8 @@ class _Linker:
 
     def _fetch_texts_of(self, members: DataFrame) -> None:
         """Keep ``node, text`` of these members only; the other texts do not leave their scan."""
-        wanted = self._nodes.select("node", "fingerprint").join(members, "node", "left_semi")
-        wanted = self._stage(wanted, "candidates")
-        likely = self._texts.where(likely_among(wanted, "fingerprint")).drop("doc_id").distinct()
+        wanted = self._stage(self._nodes.drop("keys").join(members, "node", "semi"), "candidates")
+        likely = self._texts.where(likely_among(wanted, "variant")).drop("doc_id").distinct()
         texts = likely.join(wanted, "fingerprint").select("node", "text")
         self._texts = self._stage(texts, "candidate-texts")
 
