@@ -24,7 +24,7 @@ LONGEST_GRAM = 4
 
 # Examples are cut from the sampled texts in these lengths by turns, so short texts are learnt too.
 _EXAMPLE_LENGTHS = (24, 60, 150, 400)
-_EXAMPLES_PER_DOCUMENT = 5
+_EXAMPLES_PER_DOCUMENT, _EXAMPLES_PER_SLICE = 5, 20
 # Counts are divided by the number of n-grams plus this, so a few letters give little confidence.
 _DAMPING = 24
 _EPOCHS, _BATCH, _LEARNING_RATE = 4, 16, 3.0
@@ -183,11 +183,10 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) ->
         .distinct()
         .withColumn("draw", F.xxhash64("excerpt", "label"))
     )
-    # Ranking slices of a language first spares its task the excerpts of a huge text.
-    for group in (["label", F.pmod("draw", F.lit(64))], ["label"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        excerpts = excerpts.withColumn("rank", rank).where(F.col("rank") <= quota)
-    return excerpts.drop("rank")
+    # Slices of a language share its quota, so that no task ranks all of its excerpts.
+    slices = math.ceil(quota / _EXAMPLES_PER_SLICE)
+    rank = F.row_number().over(Window.partitionBy("label", F.pmod("draw", slices)).orderBy("draw"))
+    return excerpts.withColumn("rank", rank).where(F.col("rank") <= quota // slices).drop("rank")
 
 
 def _fit_bit(examples: pa.Table, code: np.ndarray, in_word: np.ndarray) -> pa.Table:
