@@ -262,7 +262,7 @@ def _encoded_sales(
     store and not once per sale. Store ids need not resolve, so they are numbered only if a table
     of the ``stores`` that occur is at hand.
     """
-    domains = [table.drop(key) for key, table in star.dimensions(*listed).items()]
+    domains = star.domains(*(name for name in listed if name != "store_id"))
     codes = Codebook.learn(*domains, *([] if stores is None else [stores.select("store_id")]))
     sales = star.sales(*listed, *plain, prepare=lambda rows: codes.encode(rows, rows.columns[1:]))
     return codes.encode(sales, ["store_id"]), codes

@@ -51,6 +51,11 @@ class Star:
             self._opened[name] = checked(name, self._read(name))
         return self._opened[name]
 
+    def domains(self, *columns: str) -> list[DataFrame]:
+        """Where columns take their values from: a dimension, or the fact for one of its own."""
+        self._open(*_by_table(columns))
+        return [self.table(table).select(*own) for table, own in _by_table(columns).items()]
+
     def dimensions(self, *attributes: str) -> dict[str, DataFrame]:
         """The dimensions that hold the attributes, by key and with no other columns."""
         wanted = _by_table(attributes)
