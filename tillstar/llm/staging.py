@@ -2,7 +2,7 @@
 
 They are Parquet in the folder of ``spark.checkpoint.dir``, so a lost executor costs one step at
 most. A step's shuffle files are released as soon as its table is written, which keeps the disk that
-an operator needs near that of its largest step.
+an operator needs near that of its largest step. Small batches and row groups keep its memory low.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "parquet.block.size": str(16 << 20),
 }
 
