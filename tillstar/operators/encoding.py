@@ -77,20 +77,22 @@ class Indicators:
         shares = np.array(self.shares)
         return np.where(shares == 1, 1.0, np.sqrt(shares * (1 - shares)))
 
-    def assign(self, rows: DataFrame, name: str, values: Iterable[float], key: str) -> DataFrame:
-        """Add the value of each row's level, or 0 if training never saw it; ``key`` is unique."""
+    def assign(
+        self, rows: DataFrame, name: str, values: Iterable[float], spread_by: str
+    ) -> DataFrame:
+        """Add the value of each row's level by a ``lookup``, or 0 if training never saw it."""
         valued = zip(self.levels, values)
         table = small_frame(rows.sparkSession, valued, "text string, value double")
         table = table.select(_never_null("text").alias("_level"), F.col("value").alias(name))
-        found = lookup(rows.withColumn("_level", _never_null(self.column)), table, "_level", key)
-        return found.drop("_level").fillna(0.0, name)
+        keyed = rows.withColumn("_level", _never_null(self.column))
+        return lookup(keyed, table, "_level", spread_by).drop("_level").fillna(0.0, name)
 
-    def with_vector(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+    def with_vector(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
         """Add the scaled indicators of training rows as a sparse vector.
 
         They are not centred, which would make them dense and move only the intercept.
         """
-        numbered = self.assign(rows, "_number", map(float, range(len(self.levels))), key)
+        numbered = self.assign(rows, "_number", map(float, range(len(self.levels))), spread_by)
         size = {"ml_attr": {"type": "nominal", "num_vals": len(self.levels) + 1}}
         numbered = numbered.withMetadata("_number", size)
         encoder = OneHotEncoder(inputCol="_number", outputCol="_ones").fit(numbered)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,27 +115,21 @@ def fit_logistic(
     scaling = learn_scaling(rows, features)
     indicators = [Indicators.learn(rows, column) for column in categories]
 
-    # Every iteration is a Spark job, so nearly empty tasks would only add scheduling time.
     scaled = standardize(rows, scaling, label, *categories)
-    scaled = scaled.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).persist()
+    vectors = scaled.select(label, *categories, as_vector(features).alias("scaled"))
+    # Every iteration is a Spark job, so nearly empty tasks would only add scheduling time.
+    vectors = vectors.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)).persist()
     try:
-        axes = _conditioning_axes(scaled, features, count)
-        inputs = scaled.withColumns({"_row": F.xxhash64(*features), "_0": _along(axes, features)})
-        for place, category in enumerate(indicators, start=1):
-            inputs = category.with_vector(inputs, f"_{place}", "_row")
-        parts = [f"_{place}" for place in range(len(indicators) + 1)]
-        if indicators:
-            inputs = VectorAssembler(inputCols=parts, outputCol="_all").transform(inputs)
+        inputs, axes = _rotated(vectors, len(features), count)
         fitted = LogisticRegression(
-            featuresCol="_all" if indicators else "_0",
             labelCol=label,
             regParam=penalty / count,
             standardization=False,
             maxIter=max_iterations,
             tol=_TOLERANCE,
-        ).fit(inputs)
+        ).fit(_with_indicators(inputs, indicators) if indicators else inputs)
     finally:
-        scaled.unpersist()
+        vectors.unpersist()
 
     iterations = fitted.summary.totalIterations
     log.info("Fitted %d rows in %d iterations (cap %d)", count, iterations, max_iterations)
@@ -147,32 +141,39 @@ def fit_logistic(
     return LogisticModel(scaling, (axes @ numeric).tolist(), fitted.intercept, iterations, effects)
 
 
-def _conditioning_axes(scaled: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
-    """A rotation of the features, as columns, on which the solver converges quickly.
+def _rotated(vectors: DataFrame, width: int, count: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with ``features`` on axes along which the solver is quick, and those axes.
 
     A rotation changes neither the loss nor the penalty, so the minimum stays the same. But totals
     such as revenue, cost and quantity are nearly collinear, and on their principal axes the solver
     needs about a fifth of the passes. MLlib divides each input by its deviation, which would blow
     up a flat axis, so flat axes are mixed evenly with the narrowest of the others.
     """
-    width = len(features)
-    vectors = scaled.select(as_vector(features).alias("scaled"))
-    principal = PCA(k=width, inputCol="scaled", outputCol="rotated").fit(vectors)
+    principal = PCA(k=width, inputCol="scaled", outputCol="principal").fit(vectors)
     axes, variances = principal.pc.toArray().copy(), principal.explainedVariance.toArray() * width
-    mixed = min(width, 1 + np.sum(variances <= max(_NEGLIGIBLE_SPREAD / count, _ROUNDING_NOISE)))
-    if mixed > 1:
-        mirror = np.eye(mixed)[0] - mixed**-0.5
-        axes[:, -mixed:] @= np.eye(mixed) - 2 * np.outer(mirror, mirror) / (mirror @ mirror)
-    return axes
-
-
-def _along(axes: np.ndarray, features: Sequence[str]) -> Column:
-    """The features' coordinates on the axes, as a vector; SQL text spares hundreds of JVM calls."""
-    coordinates = (
-        " + ".join(f"`{name}` * {factor:.17e}" for name, factor in zip(features, axis))
-        for axis in axes.T
-    )
-    return array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
+    mixed = min(width, 1 + sum(variances <= max(_NEGLIGIBLE_SPREAD / count, _ROUNDING_NOISE)))
+    # An orthogonal matrix whose first row is even.
+    mixing = np.linalg.qr(np.tril(np.ones((mixed, mixed))))[0].T
+    axes[:, -mixed:] @= mixing
+
+    coordinates = [f"principal[{axis}]" for axis in range(width)]
+    coordinates[-mixed:] = [
+        " + ".join(f"{value} * {factor:.17e}" for value, factor in zip(coordinates[-mixed:], axis))
+        for axis in mixing.T
+    ]
+    rows = principal.transform(vectors).withColumn("principal", vector_to_array("principal"))
+    features = array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
+    size = {"ml_attr": {"num_attrs": width}}
+    return rows.withColumn("features", features).withMetadata("features", size), axes
+
+
+def _with_indicators(rows: DataFrame, indicators: Sequence[Indicators]) -> DataFrame:
+    """The rows with the indicators of each category appended to their ``features``."""
+    parts = [f"{category.column}_indicators" for category in indicators]
+    rows = rows.withColumnRenamed("features", "numeric")
+    for category, part in zip(indicators, parts):
+        rows = category.with_vector(rows, part, spread_by="principal")
+    return VectorAssembler(inputCols=["numeric", *parts], outputCol="features").transform(rows)
 
 
 def _balanced_sum(terms: Sequence[Column]) -> Column:
