@@ -19,9 +19,12 @@ _KEYS_PER_WORD, _MAX_WORDS = 4, 1 << 22
 _KEY_RANGES = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of a table is within the session's broadcast threshold."""
-    return _fits_memory(table, parts=1)
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether Spark's size estimate of a table is within ``max_bytes``.
+
+    The default is the session's broadcast threshold. Nothing fits if that turns broadcasts off.
+    """
+    return _fits_memory(table, 1, max_bytes)
 
 
 def lookup(
@@ -119,11 +122,11 @@ def bucketed_join(rows: DataFrame, table: DataFrame, key: str, buckets: int) ->
     return by_bucket.unionByName(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key))
 
 
-def _fits_memory(table: DataFrame, parts: int) -> bool:
+def _fits_memory(table: DataFrame, parts: int, max_bytes: int | None = None) -> bool:
     """Whether each of so many equal parts of a table is as small as a broadcast has to be."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold * parts
+    return threshold > 0 and size <= (max_bytes or threshold) * parts
 
 
 def _salts(key: str, salts_by_key: dict) -> Column:
