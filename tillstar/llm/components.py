@@ -7,7 +7,7 @@ made of partial aggregates and joins that adaptive execution splits, so a hub ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.staging import Stage
+from tillstar.llm.staging import Stage, broadcast_if_small
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     The given links have the same form, with ``high > low``, and are read several times.
     """
     while not _are_stars(links):
-        links = stage(_small_stars(_large_stars(links)), "stars")
+        links = stage(_next_round(links), "stars")
     return links
 
 
@@ -27,20 +27,15 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).count() == 0
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest among it and its neighbours."""
-    return _with_least(links, "low").select("high", F.coalesce("least", "low").alias("low"))
+def _next_round(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours, then itself and its smaller ones, to its smallest."""
 
+    def with_least(rows: DataFrame, end: str) -> DataFrame:
+        least = rows.groupBy("high").agg(F.min("low").alias("least"))
+        # A join is split only if both sides come straight from a shuffle, which a new key ensures.
+        least = broadcast_if_small(least.select(F.bitwise_not("high").alias("key"), "least"), links)
+        return rows.join(least, F.bitwise_not(end) == F.col("key"), "left")
 
-def _small_stars(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
+    large = with_least(links, "low").select("high", F.coalesce("least", "low").alias("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _with_least(links, "high").select(moved, "least").toDF("high", "low").distinct()
-
-
-def _with_least(links: DataFrame, end: str) -> DataFrame:
-    """Add the ``least`` of the smaller neighbours of one end; null if it has none."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    # A join is split only if both sides come straight from a shuffle, which a new key ensures.
-    least = least.select(F.bitwise_not("high").alias("key"), "least")
-    return links.join(least, F.bitwise_not(end) == F.col("key"), "left")
+    return with_least(large, "high").select(moved, "least").toDF("high", "low").distinct()

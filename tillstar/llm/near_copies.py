@@ -24,7 +24,7 @@ from tillstar.llm import corpus
 from tillstar.llm.arrays import Ragged, records, span_hashes
 from tillstar.llm.components import connected_components
 from tillstar.llm.probminhash import probability_jaccard, signatures, weighted_shingles
-from tillstar.llm.staging import Stage, staging, stored
+from tillstar.llm.staging import Stage, broadcast_if_small, staging, stored
 from tillstar.operators.lookup import likely_among, lookup
 
 # A similarity that equals the threshold must not miss it by a rounding error.
@@ -99,7 +99,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
             F.min_by("node", preference).alias("staying"),
         )
         stays = (F.col("node") == F.col("staying")).alias("stays")
-        result = members.join(stage(classes, "class-sizes"), "class")
+        result = members.join(broadcast_if_small(stage(classes, "class-sizes")), "class")
         result = result.select("fingerprint", "variant", "class_id", "class_size", stays)
         return stored(result, "text-classes")
 
@@ -109,9 +109,6 @@ class _Linker:
 
     Buckets are rows of ``bucket, node, reach``. The reach bounds what a text can share with a
     partner found in this bucket: so many ``shingles`` and ``repeats`` of them, of a ``total``.
-
-    A summary per bucket is staged before it is joined back. It is then broadcast if it is small,
-    and otherwise adaptive execution may split a hot bucket, which it cannot beside an aggregate.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage):
@@ -145,7 +142,7 @@ class _Linker:
             F.min_by("node", 1 - share + F.col("node") * 2.0**-80).alias("other"),
             ideal.alias("ideal"),
         )
-        near = buckets.join(self._stage(summaries.where("size > 1"), "shared-buckets"), "bucket")
+        near = buckets.join(self._summary(summaries.where("size > 1"), "shared-buckets"), "bucket")
         near = near.where(self._may_be_alike(share, F.least("best", _share("ideal", "reach"))))
         return self._stage(near.select("bucket", "node", "reach", "other"), "bucket-members")
 
@@ -155,7 +152,7 @@ class _Linker:
         self._link(others)
         members = self._with_class(others.select("bucket", "node", "reach"))
         mixed = members.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("is_mixed"))
-        mixed = self._stage(mixed.where("is_mixed").select("bucket"), "mixed-buckets")
+        mixed = self._summary(mixed.where("is_mixed").select("bucket"), "mixed-buckets")
         return self._stage(members.join(mixed, "bucket"), "unsettled-members")
 
     def _by_rarest_shingles(self, members: DataFrame) -> DataFrame:
@@ -164,14 +161,14 @@ class _Linker:
         Each of them has the threshold's share of its weight in common with the other, so that much
         must be left from this shingle on, in the order of rising frequency.
         """
-        texts = self._texts.join(members.select("node").distinct(), "node")
+        texts = _of_members(self._texts, members)
         weigh = corpus.by_chunk(
             partial(weigh_shingles, likeness=self._likeness),
             "found array<struct<bucket long, repeats int, total int>>",
         )
         weighed = self._stage(texts.select("node", F.inline(weigh("text")["found"])), "shingles")
         common = weighed.groupBy("bucket").count().where(F.col("count") > 1)
-        shared = weighed.join(self._stage(common, "shared-shingles"), "bucket")
+        shared = weighed.join(self._summary(common, "shared-shingles"), "bucket")
         from_here = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         from_here = from_here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         left = F.row_number().over(from_here), F.sum("repeats").over(from_here)
@@ -183,21 +180,22 @@ class _Linker:
         """Pair those outside a bucket's largest class with its members of other classes."""
         sizes = members.groupBy("bucket", "class").count()
         largest = sizes.groupBy("bucket").agg(F.max_by("class", "count").alias("class"))
-        outsiders = members.join(self._stage(largest, "largest"), ["bucket", "class"], "left_anti")
+        outsiders = members.join(broadcast_if_small(largest, members), ["bucket", "class"], "anti")
         others = members.select(
             "bucket",
             F.col("node").alias("other"),
             F.col("class").alias("other_class"),
             F.col("reach").alias("other_reach"),
         )
-        pairs = outsiders.join(others, "bucket").where(F.col("class") != F.col("other_class"))
+        pairs = outsiders.join(broadcast_if_small(others), "bucket").where("class != other_class")
         shares = _share("reach", "other_reach"), _share("other_reach", "reach")
         return pairs.where(self._may_be_alike(*shares))
 
     def _link(self, pairs: DataFrame) -> None:
         """Verify the new ones among the pairs ``node, other``, and merge the classes they link."""
         ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-        new = pairs.select(*ends).distinct().join(self._tried, ["high", "low"], "left_anti")
+        new = pairs.select(*ends).distinct()
+        new = new.join(broadcast_if_small(self._tried), ["high", "low"], "anti")
         new = with_texts = self._stage(new, "new-pairs")
         if new.isEmpty():
             return
@@ -221,16 +219,24 @@ class _Linker:
 
     def _fetch_texts_of(self, members: DataFrame) -> None:
         """Keep ``node, text`` of these members only; the other texts do not leave their scan."""
-        wanted = self._stage(self._nodes.drop("keys").join(members, "node", "semi"), "candidates")
+        wanted = self._stage(_of_members(self._nodes.drop("keys"), members), "candidates")
         likely = self._texts.where(likely_among(wanted, "variant")).drop("doc_id").distinct()
-        texts = likely.join(wanted, "fingerprint").select("node", "text")
+        texts = likely.join(broadcast_if_small(wanted), "fingerprint").select("node", "text")
         self._texts = self._stage(texts, "candidate-texts")
 
+    def _summary(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Stage a table to join back: broadcast if it is small, and else open to skew splitting."""
+        return broadcast_if_small(self._stage(rows, purpose))
+
     def _with_class(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(self._stars.toDF("node", "class"), "node", "left")
+        joined = rows.join(broadcast_if_small(self._stars.toDF("node", "class")), "node", "left")
         return joined.withColumn("class", F.coalesce("class", "node"))
 
 
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(members.select("node"), members), "node", "semi")
+
+
 def _reach(shingles: Column, repeats: Column, total: Column) -> Column:
     return F.struct(shingles.alias("shingles"), repeats.alias("repeats"), total.alias("total"))
 

@@ -9,12 +9,15 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.operators.lookup import fits_broadcast
 from tillstar.session import scoped_settings
 from tillstar.sources.scratch import materialize, temporary_copy
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
+_BROADCAST_BYTES = 8 << 20
 _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -30,6 +33,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast a staged table of numbers if it, or one that is no smaller, has at most 8 MB."""
+    is_small = fits_broadcast(table if bounded_by is None else bounded_by, _BROADCAST_BYTES)
+    return F.broadcast(table) if is_small else table
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like ``stored`` whose tables are removed when the block ends."""
