@@ -84,6 +84,13 @@ def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     assert passed.count() < 10_000 + 0.01 * 190_000
 
 
+def test_too_many_keys_for_a_filter_give_the_same_rows(monkeypatch, no_broadcast, skewed, table):
+    monkeypatch.setattr("tillstar.operators.lookup._MAX_WORDS", 2)
+    found = matching(skewed, table, "key", "id")
+    assert_same_rows(found, skewed.join(table, "key", "left_semi"))
+    assert_same_rows(not_matching(skewed, table, "key").unionByName(found), skewed)
+
+
 def test_one_old_key_does_not_widen_the_ranges_of_the_recent_ones(spark):
     rows = spark.range(100_000).toDF("key")
     keys = rows.where("key = 7 OR key >= 99000")

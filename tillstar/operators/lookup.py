@@ -15,7 +15,7 @@ from tillstar.sources.scratch import materialize
 MIN_HOT_SHARE = 0.001
 _SALTS_PER_TASK = 4
 # A Bloom filter has 16 bits per key until it takes 32 MB; beyond that it lets more rows through.
-_KEYS_PER_WORD, _MAX_WORDS = 4, 1 << 22
+_KEYS_PER_WORD, _USELESS_KEYS_PER_WORD, _MAX_WORDS = 4, 48, 1 << 22
 _KEY_RANGES = 32
 
 
@@ -64,8 +64,8 @@ def salted_join(
 def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose ``key`` is among the unique ``keys``, from one scan and cheap to read again.
 
-    Other rows are dropped in that scan: exactly if the keys can be broadcast, and otherwise all but
-    a hundredth of them, before a join with the safeguards of ``lookup``.
+    Other rows are dropped in that scan: exactly if the keys can be broadcast, and otherwise by
+    ``likely_among``, before a join with the safeguards of ``lookup``.
     """
     keys = keys.select(key)
     if fits_broadcast(keys):
@@ -82,8 +82,14 @@ def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def likely_among(keys: DataFrame, key: str) -> Column:
-    """A Bloom filter: true for every non-null ``key`` that ``keys`` has, and for few others."""
-    size = min(_MAX_WORDS, keys.count() // _KEYS_PER_WORD + 1)
+    """A Bloom filter: true for every non-null ``key`` that ``keys`` has, and for few others.
+
+    Its size is bounded. With so many keys that it would stop next to nothing, none is built.
+    """
+    count = keys.count()
+    if count > _USELESS_KEYS_PER_WORD * _MAX_WORDS:
+        return F.col(key).isNotNull()
+    size = min(_MAX_WORDS, count // _KEYS_PER_WORD + 1)
     hashed = f"xxhash64(`{key}`)"
     word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {size})")
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
