@@ -27,7 +27,7 @@ from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.scratch import scratch_folder
 
 CATALOG = "catalog:"
-FILE_FORMATS = ("parquet", "orc", "avro")
+FILE_FORMATS = ("parquet", "orc")
 
 _DATABASE = "_database"
 _NOTES = "_tables"
