@@ -1,6 +1,7 @@
 """Token ids of many texts by a ``tokenizers`` file, without encoding a frequent word twice."""
 
 import json
+import string
 from functools import cached_property
 from itertools import chain
 
@@ -14,32 +15,36 @@ ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 500
+_NOWHERE, _BEFORE, _BETWEEN = range(3)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens.
 
-    A byte-level tokenizer never merges across the space before a word. For such a tokenizer, texts
-    are cut there and the ids of a bounded number of words are remembered, which is several times as
-    fast. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the start or the end of a word. For such a tokenizer,
+    texts are cut there and the ids of a bounded number of words are remembered, which is several
+    times as fast. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._known: dict[bytes, bytes] = {}
-        self._cuts_before = _bytes_that_start_words(json.loads(definition))
+        self._cuts = _safe_cuts(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if self._cuts_before is None:
+        if self._cuts is None:
             found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), ID)
             return Ragged.of_sizes(ids, list(map(len, found)))
 
         raw = bytes_of(texts)
         is_cut = np.zeros(len(raw.values) + 1, bool)
-        is_cut[:-2] = (raw.values[:-1] == 0x20) & self._cuts_before[raw.values[1:]]
+        by_pair = self._cuts.take(raw.values[:-1].astype(np.uint16) << 8 | raw.values[1:])
         is_cut[raw.bounds] = True
+        in_one_text = ~is_cut[1:-1]
+        is_cut[:-2] |= (by_pair == _BEFORE) & in_one_text
+        is_cut[1:-1] |= by_pair == _BETWEEN
         cuts = np.flatnonzero(is_cut)
         words = Ragged(raw.values, cuts).to_binary().dictionary_encode()
 
@@ -86,8 +91,8 @@ class Encoder:
         return lengths
 
 
-def _bytes_that_start_words(definition: dict) -> np.ndarray | None:
-    """Whether a text may be cut before a space that each byte follows; None if it never may."""
+def _safe_cuts(definition: dict) -> np.ndarray | None:
+    """Where a text may be cut at each pair of bytes; None if this tokenizer's texts never may."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens", [])
     is_plain_byte_level = (
@@ -101,8 +106,13 @@ def _bytes_that_start_words(definition: dict) -> np.ndarray | None:
     )
     if not is_plain_byte_level:
         return None
-    allowed = np.arange(256) > 0x20
+    cuts = np.full((256, 256), _NOWHERE, np.uint8)
+    cuts[list(string.ascii_letters.encode()), :0x80] = _BETWEEN
+    cuts[:, list(string.ascii_letters.encode())] = _NOWHERE
+    cuts[0x20, 0x21:] = _BEFORE
     # In UTF-8, all white space beyond ASCII starts with one of these bytes.
-    allowed[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    allowed[[ord(token["content"][0]) for token in added]] = False
-    return allowed
+    cuts[0x20, [0xC2, 0xE1, 0xE2, 0xE3]] = _NOWHERE
+    for token in added:
+        spelling = list(f" {token['content']}".encode())
+        cuts[spelling[:-1], spelling[1:]] = _NOWHERE
+    return cuts
