@@ -89,6 +89,14 @@ def test_models_of_no_or_one_language(spark, rows, expected):
     assert drop_unidentified(docs, small).count() == 1
 
 
+def test_a_language_made_of_copies_of_one_text_is_learnt(spark):
+    texts = frame(spark, [(prose(1, 200, lang), lang) for lang in ("de", "es")], LABELLED)
+    copies = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    learnt = train_language_model(copies, max_examples=100)
+    found = identify_languages(documents(spark, [(1, prose(2, 50, "es"))]), learnt)
+    assert_same_rows(found.select("lang_pred", "ambiguous"), [("es", False)])
+
+
 @pytest.mark.parametrize("languages", [4, 5, 6, 30, 180])
 def test_codewords_are_far_apart(languages):
     code = codewords(languages)

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
@@ -97,9 +97,10 @@ def train_language_model(docs: DataFrame, max_examples: int = 16_000) -> Languag
     language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text")
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    code = codewords(len(sizes))
+    lot = (F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52).alias("lot")
+    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text", lot)
+    census = sorted(labelled.groupBy("lang").agg(F.count("*"), F.min("lot")).collect())
+    languages, code = tuple(row.lang for row in census), codewords(len(census))
     categories = map(unicodedata.category, map(chr, range(_LETTER_CODES)))
     in_word = np.array([category[0] in "LM" for category in categories])
     weights, trust = np.zeros((1 << FEATURE_BITS, code.shape[1]), np.float32), np.ones(code.shape)
@@ -109,13 +110,13 @@ def train_language_model(docs: DataFrame, max_examples: int = 16_000) -> Languag
 
     if code.size:
         bits = F.explode(F.sequence(F.lit(0), F.lit(code.shape[1] - 1)))
-        examples = _examples(labelled, sizes, max_examples).withColumn("bit", bits)
+        examples = _examples(labelled, census, max_examples).withColumn("bit", bits)
         by_bit = examples.repartition(4 * code.shape[1], "bit").groupBy("bit")
         fitted = by_bit.applyInArrow(fit_bit, "bit int, weights binary, accuracy array<double>")
         for bit, learnt, accuracy in fitted.collect():
             weights[:, bit], trust[:, bit] = np.frombuffer(learnt, np.float32), accuracy
         trust /= trust.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(sizes), code, weights, trust, in_word)
+    return LanguageModel(languages, code, weights, trust, in_word)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
@@ -165,12 +166,14 @@ def drop_unidentified(
     return clear.select("given.*")
 
 
-def _examples(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
+def _examples(labelled: DataFrame, census: Sequence[Row], max_examples: int) -> DataFrame:
     """``label, excerpt, draw``: each language's excerpts with the smallest hashes."""
-    quota = max(1, max_examples // len(sizes))
-    label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    shares = F.lit([max(quota / _EXAMPLES_PER_DOCUMENT, 100) / size for size in sizes.values()])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 < shares[label])
+    quota = max(1, max_examples // len(census))
+    label = F.array_position(F.lit([row.lang for row in census]), F.col("lang")).cast("int") - 1
+    # A language's lowest lot is always drawn, in case all its rows are copies of a few texts.
+    documents = max(quota / _EXAMPLES_PER_DOCUMENT, 100)
+    highest_lots = F.lit([max(documents / rows, lowest) for _, rows, lowest in census])
+    chosen = labelled.where(F.col("lot") <= highest_lots[label])
 
     cycle = sum(_EXAMPLE_LENGTHS)
     offsets = np.cumsum([0, *_EXAMPLE_LENGTHS]).tolist()
