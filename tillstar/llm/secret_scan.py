@@ -146,14 +146,13 @@ def find_secrets(
     )
 
     def verdict(result: Column) -> Column:
-        secrets = F.coalesce(result["secrets"], F.array())
         return F.struct(
             F.coalesce(result["n"], F.lit(0)).alias("n_candidates"),
-            secrets.alias("secrets"),
-            F.aggregate(F.reverse(secrets), corpus.text(), _mask).alias("masked_text"),
+            F.coalesce(result["secrets"], F.array()).alias("secrets"),
         )
 
-    return corpus.attach(docs, found, verdict)
+    masked = F.aggregate(F.reverse("secrets"), corpus.text(), _mask)
+    return corpus.attach(docs, found, verdict).withColumn("masked_text", masked)
 
 
 def candidate_spans(text: str) -> list[tuple[int, int, str]]:
