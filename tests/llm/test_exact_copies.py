@@ -13,8 +13,9 @@ from tests.llm.support import (
     prose,
 )
 from tests.support import assert_same_rows
-from tillstar.llm import queries
+from tillstar.llm import exact_copies, queries
 from tillstar.llm.exact_copies import ContentTable, drop_exact_copies, mark_exact_copies
+from tillstar.session import scoped_settings
 
 
 @pytest.mark.parametrize(
@@ -66,3 +67,22 @@ def test_a_full_table_still_takes_copies_of_its_texts():
 def test_query_equals_its_statement(spark, typical):
     result = queries.exact_copy_groups(spark, typical)
     assert_matches_statement(result, "exact_copy_groups", typical)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffle"])
+def test_a_text_in_every_batch_is_resolved_in_slices(spark, monkeypatch, threshold):
+    resolve, largest_groups = exact_copies._resolve_by_level, []
+
+    def measuring(leaders, *limits):
+        largest_groups.append(max(size for _, size in leaders.groupBy("hash").count().collect()))
+        return resolve(leaders, *limits)
+
+    monkeypatch.setattr(exact_copies, "_resolve_by_level", measuring)
+    rows = [(number, "again" if number < 500 else f"text {number}") for number in range(520)]
+    docs = documents(spark, [*rows, (499, "again"), (None, "again")], partitions=25)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = mark_exact_copies(docs, table_bytes=40_000).collect()
+    verdicts = Counter((row.keep_id, row.group_size) for row in found)
+    assert verdicts == {(499, 502): 502, **{(number, 1): 1 for number in range(500, 520)}}
+    assert sorted(row.doc_id for row in found if row.kept) == list(range(499, 520))
+    assert max(largest_groups) <= 12

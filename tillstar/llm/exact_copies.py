@@ -5,12 +5,13 @@ an open-addressing table that compares whole texts. What a full table cannot tak
 the spill is partitioned again under another seed until every bucket fits. Partitioning is a Spark
 shuffle and spill files are tables in the shared folder, so nothing depends on one executor's disk.
 
-No seed can split the copies of one text. They are merged batch by batch before the first shuffle,
-and they take a single slot of their bucket's table.
+No seed can split the copies of one text, so they are merged batch by batch before the first
+shuffle. A text that is in so many batches that it would still crowd its bucket is resolved in
+salted slices first, and only the winners of those meet in one table.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
@@ -25,13 +26,14 @@ from tillstar.llm import corpus
 from tillstar.llm.arrays import chunks
 from tillstar.llm.staging import Stage, staging, stored
 from tillstar.operators.frames import union_all
-from tillstar.operators.lookup import not_matching
+from tillstar.operators.lookup import lookup, not_matching
 from tillstar.session import shuffle_width
 
 TABLE_BYTES, MAX_BUCKETS = 64 << 20, 100_000
 
 # What a group costs in a table besides its text.
 _GROUP_BYTES = 400
+_CROWDED_SHARE_OF_TABLE = 1 / 8
 _BATCH_ROWS = 10_000
 _RECORD = "row long, doc_id long, copies long, hash long, content binary"
 _VERDICT = "keep_row long, keep_id long, group_size long"
@@ -133,11 +135,41 @@ def _resolve(docs: DataFrame, table_bytes: int, max_buckets: int) -> tuple[DataF
     """The numbered rows with their leaders, and the verdict on each leader."""
     rows = stored(_merge_within_batches(docs, table_bytes), "copies-in-batches")
     leaders = rows.where(F.col("row") == F.col("leader"))
-    records = leaders.select("row", "doc_id", "copies", "hash", corpus.content().alias("content"))
-    size = leaders.agg(F.sum("bytes")).first()[0] or 0
     with staging(docs.sparkSession) as stage:
-        levels = _resolve_by_level(records, size, table_bytes, max_buckets, stage)
-        return rows, stored(union_all(levels), "copy-groups")
+
+        def judge(some: DataFrame) -> DataFrame:
+            return union_all(_resolve_by_level(some, table_bytes, max_buckets, stage))
+
+        crowds = stage(_crowds(leaders, table_bytes), "crowded-texts")
+        verdicts = judge(leaders) if crowds.isEmpty() else _judge_in_slices(leaders, crowds, judge)
+        return rows, stored(verdicts, "copy-groups")
+
+
+def _crowds(leaders: DataFrame, table_bytes: int) -> DataFrame:
+    """The ``hash`` of each text whose leaders would crowd a bucket, and its number of ``slices``.
+
+    The square root makes a slice about as large as the group of the slices' winners.
+    """
+    slices = F.floor(F.sqrt(F.count("*"))).alias("slices")
+    sizes = leaders.groupBy("hash").agg(F.sum("bytes").alias("bytes"), slices)
+    is_crowded = (F.col("bytes") > table_bytes * _CROWDED_SHARE_OF_TABLE) & (F.col("slices") > 1)
+    return sizes.where(is_crowded).drop("bytes")
+
+
+def _judge_in_slices(
+    leaders: DataFrame, crowds: DataFrame, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The verdict on each leader. One in a crowd gets the verdict on the winner of its slice."""
+    flagged = lookup(leaders, crowds, "hash", spread_by="row")
+    crowded, others = flagged.where("slices IS NOT NULL"), flagged.where("slices IS NULL")
+    salted = F.xxhash64("hash", F.pmod(F.xxhash64("row"), "slices"))
+    by_slice = judge(crowded.withColumn("hash", salted))
+
+    winners = by_slice.where("leader = keep_row").select("leader", "group_size")
+    overall = judge(crowded.drop("copies").join(winners.toDF("row", "copies"), "row"))
+    of_slices = by_slice.select("leader", F.col("keep_row").alias("winner"))
+    passed_on = of_slices.join(overall.withColumnRenamed("leader", "winner"), "winner")
+    return judge(others).unionByName(passed_on.drop("winner"))
 
 
 def _as_given(docs: DataFrame) -> list[Column]:
@@ -164,9 +196,9 @@ def _merge_within_batches(docs: DataFrame, table_bytes: int) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").alias("text"),
-        F.xxhash64(corpus.text()).alias("hash"),
+        F.xxhash64(corpus.content()).alias("hash"),
         F.sha2(corpus.content(), 256).alias("text_sha256"),
-        (F.octet_length(corpus.text()) + _GROUP_BYTES).alias("bytes"),
+        (F.octet_length(corpus.content()) + _GROUP_BYTES).alias("bytes"),
         F.struct(*others).alias("others"),
     )
     merge = corpus.by_chunk(merge_copies, "leader long, copies long", table_bytes)
@@ -174,9 +206,11 @@ def _merge_within_batches(docs: DataFrame, table_bytes: int) -> DataFrame:
 
 
 def _resolve_by_level(
-    records: DataFrame, size: int, table_bytes: int, max_buckets: int, stage: Stage
+    leaders: DataFrame, table_bytes: int, max_buckets: int, stage: Stage
 ) -> Iterator[DataFrame]:
     """The verdicts of each level on its records; the rest are the records of the next level."""
+    records = leaders.select("row", "doc_id", "copies", "hash", corpus.content().alias("content"))
+    size = leaders.agg(F.sum("bytes")).first()[0] or 0
     schema = StructType.fromDDL(f"{_RECORD}, {_VERDICT}")
     resolve = partial(_resolve_bucket, table_bytes=table_bytes, schema=to_arrow_schema(schema))
     for level in count():
