@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_other_columns_stay, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, frame
@@ -18,6 +19,7 @@ from tillstar.llm.corpus import read_table
 from tillstar.llm.near_copies import Likeness, drop_near_copies, mark_near_copies
 from tillstar.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillstar.llm.staging import staging
+from tillstar.session import scoped_settings
 
 
 def shingle_counts(text: str | None, width: int = 5) -> Counter:
@@ -107,6 +109,15 @@ def test_outliers_are_not_compared_with_a_whole_cloud(spark, monkeypatch):
     assert verified[-1] < 10 * 500
 
 
+def test_the_copies_of_one_text_get_their_class_in_many_tasks(spark, no_broadcast):
+    texts = [prose(seed if seed < 20 else 0, 30) for seed in range(2000)]
+    result = mark_near_copies(documents(spark, enumerate(texts)).withColumn("_salt", F.lit(7)))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = result.select(F.spark_partition_id(), "class_size", "_salt").collect()
+    assert Counter(row[1:] for row in rows) == {(1981, 7): 1981, (1, 7): 19}
+    assert max(Counter(row[0] for row in rows).values()) < 1000
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert mark_near_copies(documents(spark, [])).collect() == []
 

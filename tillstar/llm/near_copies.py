@@ -25,7 +25,8 @@ from tillstar.llm.arrays import Ragged, records, span_hashes
 from tillstar.llm.components import connected_components
 from tillstar.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillstar.llm.staging import Stage, broadcast_if_small, staging, stored
-from tillstar.operators.lookup import likely_among, lookup
+from tillstar.operators.frequent import counted_hot_keys
+from tillstar.operators.lookup import MIN_HOT_SHARE, likely_among, lookup, salted_join
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 _TOLERANCE = 1e-9
@@ -53,12 +54,14 @@ def mark_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     Texts of any length are shingled whole. Other columns stay unless they have the name of an added
     one, and an empty table gives no rows.
     """
-    own, found = corpus.unused_name(docs, "fingerprint"), corpus.unused_name(docs, "class")
-    classes = _classes(docs, likeness).select(
-        F.col("fingerprint").alias(own), F.struct("class_id", "class_size").alias(found)
-    )
-    marked = docs.withColumn(own, _fingerprint()).join(classes, own)
-    return corpus.with_fields(marked, F.col(found)).drop(own, found)
+    classes = _classes(docs, likeness).withColumn("digest", F.hex("fingerprint"))
+    digest, given = F.hex(_fingerprint()).alias("digest"), F.struct("*").alias("given")
+    # All copies of a text have one digest, so those of a frequent text are salted by their ids.
+    hot = counted_hot_keys(classes, "digest", "copies", MIN_HOT_SHARE)
+    joined = salted_join(docs.select("doc_id", digest, given), classes, "digest", "doc_id", hot)
+    found = corpus.unused_name(docs, "class")
+    marked = joined.select("given.*", F.struct("class_id", "class_size").alias(found))
+    return corpus.with_fields(marked, F.col(found)).drop(found)
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -79,7 +82,7 @@ def _fingerprint() -> Column:
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per distinct text: its two hashes, ``class_id, class_size``, and whether it ``stays``."""
+    """Per distinct text: its hashes, ``copies, class_id, class_size``, and whether it ``stays``."""
     texts = docs.select(*corpus.key(), _fingerprint(), corpus.text().alias("text"))
     sketch = corpus.by_chunk(
         partial(band_keys, likeness=likeness), "keys array<long>", _SKETCHED_AT_ONCE
@@ -100,7 +103,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         )
         stays = (F.col("node") == F.col("staying")).alias("stays")
         result = members.join(broadcast_if_small(stage(classes, "class-sizes")), "class")
-        result = result.select("fingerprint", "variant", "class_id", "class_size", stays)
+        result = result.select("fingerprint", "variant", "copies", "class_id", "class_size", stays)
         return stored(result, "text-classes")
 
 
