@@ -21,18 +21,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def text() -> Column:
-    """A document's text; empty where it is null."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """A document's text; empty where it is null, and with U+FFFD for ill-formed UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
 def content() -> Column:
-    """A document's text as UTF-8 bytes."""
-    return text().cast("binary")
+    """The bytes of a document's text as they are stored; none where it is null."""
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
 
 
 def key() -> list[Column]:
     """The ``KEY`` of a document: its id, and a hash that tells apart texts which share an id."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text()).alias("variant")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(content()).alias("variant")]
 
 
 def in_fold(remainder: int, folds: int) -> Column:
