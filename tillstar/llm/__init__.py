@@ -6,6 +6,7 @@ says otherwise:
 * it returns every input row with all its columns, plus its own, which replace input columns of
   the same names; an empty table gives an empty result;
 * a null text is treated as the empty text, and a null ``doc_id`` sorts before all others;
+* ill-formed UTF-8 reads as U+FFFD, except that exact copies and repeats compare the stored bytes;
 * texts are processed whole, with memory in proportion to the longest of them.
 
 ``queries`` applies them to a folder of tables. Nothing else in the library imports this package.
