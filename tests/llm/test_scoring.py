@@ -4,16 +4,18 @@ import math
 import zlib
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_other_columns_stay, documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 from tillstar.llm import queries
 from tillstar.llm.context_tree import score_by_context_tree
 from tillstar.llm.corpus import read_table
 from tillstar.llm.unigrams import score_by_unigrams
+from tillstar.sources import scratch
 
 
 def decisions(text: str | None, depth: int) -> list[tuple]:
@@ -99,6 +101,22 @@ def test_an_empty_table_has_no_scores(spark, score):
     assert score(documents(spark, []), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "score", [score_by_context_tree, partial(score_by_unigrams, broadcast_words=0)]
+)
+def test_no_join_takes_the_model_or_the_items_through_a_broadcast(spark, monkeypatch, score):
+    plans, copy = [], scratch._copy
+
+    def noting_the_plan(rows, folder):
+        plans.append(final_plan(rows))
+        return copy(rows, folder)
+
+    monkeypatch.setattr(scratch, "_copy", noting_the_plan)
+    score(documents(spark, [(1, "a b"), (2, "b c")]), F.lit(True))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_query_has_the_baseline_and_compresses_held_out_text(spark, tiny):
     def trains(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 10 != 0

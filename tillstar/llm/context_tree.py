@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
 from tillstar.llm.arrays import Ragged, bytes_of, ranges
-from tillstar.llm.staging import Stage, staging, stored
+from tillstar.llm.staging import Stage, never_broadcast, staging, stored
 from tillstar.llm.tallies import Items, count_items, sum_over_items
 
 # UTF-8 never uses this byte, so it can stand for what is before a text and for its end.
@@ -104,7 +104,7 @@ def gram_log_probabilities(grams: DataFrame, depth: int, stage: Stage) -> DataFr
     for level, nodes in enumerate(reversed(levels)):
         mixed = _mixed(nodes, mixed, level)
     chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(F.col("zero"))
-    by_gram = decisions.join(mixed, "node").groupBy("item", "uses")
+    by_gram = decisions.join(never_broadcast(mixed), "node").groupBy("item", "uses")
     return by_gram.agg(F.sum(F.log(chance)).alias("log_probability"))
 
 
@@ -142,7 +142,8 @@ def _mixed(nodes: DataFrame, parents: DataFrame | None, level: int) -> DataFrame
         nodes = nodes.withColumns({"zero": F.lit(0.0), "one": F.lit(0.0), "left": F.lit(1.0)})
     else:
         parent = F.col("node").bitwiseAND(_mask(level - 1))
-        nodes = nodes.join(parents.withColumnRenamed("node", "parent"), parent == F.col("parent"))
+        parents = never_broadcast(parents.withColumnRenamed("node", "parent"))
+        nodes = nodes.join(parents, parent == F.col("parent"))
     per_bit = F.col("left") * F.col("trust") / (F.col("zeros") + F.col("ones") + 1)
     return nodes.select(
         "node",

@@ -39,6 +39,15 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(table) if is_small else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have a join with this table shuffle both sides, however small Spark takes either to be.
+
+    Spark judges a staged table by its compressed files and does not count the rows that ``explode``
+    adds, so it would build hundreds of megabytes on the driver from what looks like a few.
+    """
+    return table.hint("merge")
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like ``stored`` whose tables are removed when the block ends."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import corpus
 from tillstar.llm.arrays import Ragged, chunks
-from tillstar.llm.staging import Stage
+from tillstar.llm.staging import Stage, never_broadcast
 
 _ITEMS_PER_TASK = 1 << 20
 _LONGEST_BROADCAST_ITEM = 64
@@ -105,10 +105,11 @@ def sum_over_items(
     partly = docs.select(*corpus.key(), row, add_up(corpus.text()).alias("sums"))
     partly = stage(partly.select(*corpus.KEY, "row", "sums.*"), "frequent-item-sums")
 
-    rare = partly.select("row", F.explode("rare").alias("item")).join(table, "item").groupBy("row")
+    rare = partly.select("row", F.explode("rare").alias("item"))
+    rare = rare.join(never_broadcast(table), "item").groupBy("row")
     rest = rare.agg(F.struct(*(F.sum(name).alias(name) for name in values)).alias("rest"))
     totals = [(F.col(name) + F.coalesce(f"rest.{name}", F.lit(0))) for name in values]
-    by_document = partly.join(rest, "row", "left").groupBy(*corpus.KEY)
+    by_document = partly.join(never_broadcast(rest), "row", "left").groupBy(*corpus.KEY)
     return by_document.agg(
         F.max("n_items").alias("n_items"),
         *(F.max(total).alias(name) for name, total in zip(values, totals)),
