@@ -155,6 +155,35 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run a query and count the rows of all its shuffles that carry a column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        count = sum(below(node.children().apply(at)) for at in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+@contextmanager
+def shuffled_for_writes(column: str) -> Iterator[dict[str, int]]:
+    """Yield the ``shuffled_rows`` of the block's last write to each warehouse table."""
+    counts, save = {}, Warehouse._save
+
+    def counting(self, writer, note, **options):
+        counts[note["folder"].split("/")[0]] = shuffled_rows(writer._df, column)
+        save(self, writer, note, **options)
+
+    with mock.patch.object(Warehouse, "_save", counting):
+        yield counts
+
+
 def counted_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     """The same rows, and a function that tells how often any action has read them all since."""
     seen, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()

@@ -1,6 +1,6 @@
 """Feeds can be applied twice, in any order of jobs, and after a stop at any point."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tests.support import (
     forget_catalog,
     rows_of,
     sale,
+    shuffled_for_writes,
     stopped_in,
     table_files,
     version,
@@ -32,6 +33,19 @@ def applies_a_feed_to(table: str):
     return lambda name, note: name == table and bool(note.get("label"))
 
 
+@pytest.fixture
+def one_change(tmp_path) -> str:
+    """A hundred silver customers with three sales each; the feeds change a sale and a tier."""
+    change = {"change_id": 1, "changed_ts": datetime(2025, 1, 2), "loyalty_tier": "gold"}
+    tables = {
+        SALES: [sale(number, customer_id=number % 100) for number in range(300)],
+        CUSTOMERS: [{"customer_id": number, "loyalty_tier": "silver"} for number in range(100)],
+        "fact_sales_feed": [version(1, 1, sale(7, customer_id=7, quantity=2))],
+        "dim_customer_feed": [change | {"customer_id": 9}],
+    }
+    return deliver(tmp_path / "in", tables)
+
+
 def test_the_latest_change_wins_then_the_latest_delivery(spark, tmp_path, target):
     feed = [
         version(9, 1, sale(1, quantity=2)),
@@ -147,3 +161,10 @@ def test_a_stopped_daily_run_ends_like_a_rebuild_scored_by_the_old_model(spark,
     probability = F.round(model.probability(), 4)
     expected = features.select(*scores.columns[:6], probability.isNotNull(), probability)
     assert_same_rows(scores, expected)
+
+
+def test_a_merge_does_not_shuffle_the_other_sales_of_a_date(spark, no_broadcast, one_change):
+    with shuffled_for_writes("unit_price") as shuffled:
+        merged = refresh.merge_late_sales(spark, one_change)
+    assert 0 < shuffled[SALES] < 30
+    assert_matches_statement(merged, "merged_sales_with_actions", one_change)

@@ -242,3 +242,12 @@ def test_stored_metrics_keep_their_row_order(spark, odd, target):
     assert len(metrics) == 8
     for name in metrics:
         assert_matches_statement(Warehouse(spark, target).read(name), name, odd, ordered=True)
+
+
+def test_patches_keep_all_rows_and_do_not_pile_up_files(spark, target, warehouse):
+    warehouse.write_by_date("daily", dated(spark, (MAY[0], 0)))
+    for amount in range(1, 6):
+        added = dated(spark, (MAY[0], amount))
+        warehouse.replace_dates("daily", added, MAY[:1], kept=warehouse.read("daily"))
+    assert_same_rows(warehouse.read("daily"), [(MAY[0], amount) for amount in range(6)])
+    assert len(table_files(spark, target, "daily")) == 1

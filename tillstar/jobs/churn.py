@@ -177,8 +177,9 @@ def refresh_churn_scores(
         return Star(lambda name: feeds[name] if name in feeds else warehouse.read(name))
 
     customers = refresh.merge_into_customers(stored(), warehouse)
-    refresh.merge_into_sales(stored(), warehouse)
-    refresh.merge_into_enriched(stored(), warehouse)
+    latest = refresh.latest_sales(stored())
+    refresh.merge_into_sales(stored(), warehouse, latest)
+    refresh.merge_into_enriched(stored(), warehouse, latest)
     refresh.carry_tiers(warehouse, customers.versions)
     refresh.recompute_stale_features(warehouse)
     shown = ("loyalty_tier", "transaction_count", "total_revenue", RECENCY, LABEL)

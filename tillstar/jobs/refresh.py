@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs.feature_table import stored_features
 from tillstar.jobs.load import stored_enriched_sales, stored_sales
 from tillstar.operators.frames import checksum
-from tillstar.operators.lookup import lookup, matching, near_keys
+from tillstar.operators.lookup import lookup, matching, near_keys, split_for_join
 from tillstar.operators.versions import KEPT, latest_versions, upsert, with_merge_action
 from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.features import FEATURE_INPUTS, feature_table, features_from_enriched
@@ -78,10 +78,14 @@ def merge_dates(
     dates: list[date],
     feed: str | None = None,
 ) -> None:
-    """Upsert versions of sales by rewriting just the dates that they touch."""
+    """Upsert versions of sales by rewriting just the dates that they touch.
+
+    The other sales of those dates are copied without a shuffle.
+    """
     log.info("Rewriting %d dates of %s", len(dates), table)
     current = warehouse.read(table).where(F.col(SALE_DATE).isin(dates))
-    warehouse.replace_dates(table, upsert(current, versions, "transaction_id"), dates, feed)
+    likely, others = split_for_join(current, versions, "transaction_id")
+    warehouse.replace_dates(table, upsert(likely, versions, "transaction_id"), dates, feed, others)
 
 
 class Merge:
@@ -105,9 +109,15 @@ class Merge:
         self.replaced = warehouse.read(noted)
 
 
-def merge_into_sales(star: Star, warehouse: Warehouse) -> tuple[Merge, list[date]]:
-    """Apply the star's sales feed to the stored sales; also return the dates that it touches."""
-    stored, versions = stored_sales(star, warehouse), latest_sales(star)
+def merge_into_sales(
+    star: Star, warehouse: Warehouse, latest: DataFrame | None = None
+) -> tuple[Merge, list[date]]:
+    """Apply the star's sales feed to the stored sales; also return the dates that it touches.
+
+    Pass the feed's ``latest`` sales if they have been computed already.
+    """
+    stored = stored_sales(star, warehouse)
+    versions = latest_sales(star) if latest is None else latest
     merge = Merge(warehouse, SALES, versions, lambda: replaced_sales(stored, versions))
     dates = touched_dates(versions, merge.replaced)
     if not merge.is_applied:
@@ -115,14 +125,17 @@ def merge_into_sales(star: Star, warehouse: Warehouse) -> tuple[Merge, list[date
     return merge, dates
 
 
-def merge_into_enriched(star: Star, warehouse: Warehouse) -> list[date]:
+def merge_into_enriched(
+    star: Star, warehouse: Warehouse, latest: DataFrame | None = None
+) -> list[date]:
     """Apply the star's sales feed to the stored enriched sales, and return the dates it touches.
 
     The customers concerned are noted first. Once a sale has moved to another customer, nothing
     else remembers that the former one's features are out of date.
     """
     stored = stored_enriched_sales(star, warehouse)
-    versions = materialize(enrich(star, latest_sales(star)), "enriched-versions")
+    latest = latest_sales(star) if latest is None else latest
+    versions = materialize(enrich(star, latest), "enriched-versions")
     merge = Merge(warehouse, ENRICHED_SALES, versions, lambda: replaced_sales(stored, versions))
     dates = touched_dates(versions, merge.replaced)
     if not merge.is_applied:

@@ -77,8 +77,17 @@ def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> Data
 
 def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among ``keys``. A second scan spares most of them a shuffle."""
-    is_likely = likely_among(keys, key)
-    return rows.where(~is_likely).unionByName(rows.where(is_likely).join(keys, key, "left_anti"))
+    likely, others = split_for_join(rows, keys, key)
+    return others.unionByName(likely.join(keys, key, "left_anti"))
+
+
+def split_for_join(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in ``table``, and those that surely have none.
+
+    Each part is a scan of its own, so only the first needs to be shuffled for a join.
+    """
+    is_likely = likely_among(table, key)
+    return rows.where(is_likely), rows.where(~is_likely)
 
 
 def likely_among(keys: DataFrame, key: str) -> Column:

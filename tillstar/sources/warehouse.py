@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import rebalanced
+from tillstar.session import scoped_settings
 from tillstar.sources.files import Location
 from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.scratch import scratch_folder
@@ -33,6 +34,17 @@ _DATABASE = "_database"
 _NOTES = "_tables"
 _CHECKPOINTS = "_checkpoints"
 _VERSION_PROPERTY = "tillstar.version"
+# By default a task sorts all its rows by folder before it writes any. Here it keeps some files
+# open instead, and sorts only what is left once it has met that many folders.
+_OPEN_FILES = 32
+_WHILE_WRITING_FOLDERS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+# An open ORC file holds several buffers per column, by default four times as large.
+_ORC_BUFFER_BYTES = 64 << 10
+# Each patch can add a file to a date, so after this many the date is gathered anew.
+_MAX_PATCHES = 4
 
 
 class TableNotReady(RuntimeError):
@@ -197,18 +209,35 @@ class Warehouse:
         self._publish(table, note | {"batch": batch})
 
     def replace_dates(
-        self, table: str, rows: DataFrame, dates: Collection[date], label: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        dates: Collection[date],
+        label: str | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Replace the rows of some dates, all at once; a date that ``rows`` lack disappears."""
+        """Replace the rows of some dates, all at once; a date that is left no row disappears.
+
+        To patch dates, pass the rows that come straight from a scan of the table as ``kept``. They
+        lie together by date already, so they are written beside ``rows`` without a shuffle.
+        """
         note = self._ready_note(table) | {"label": label, "version": uuid.uuid4().hex}
-        remaining = {day for (day,) in rows.select(SALE_DATE).distinct().collect()}
+        rows, patches = rows.to(_schema(note)), note.get("patches", {})
+        kept = rows.limit(0) if kept is None else kept.to(_schema(note))
+        remaining = {day for (day,) in rows.union(kept).select(SALE_DATE).distinct().collect()}
+        counts = {day: (patches.get(str(day), 0) + 1) % (_MAX_PATCHES + 1) for day in remaining}
+        note["patches"] = patches | {str(day): count for day, count in counts.items()}
+        is_scattered = F.col(SALE_DATE).isin([day for day in counts if not counts[day]])
+        rows, kept = rows.union(kept.where(is_scattered)), kept.where(~is_scattered)
+
         before = note["copies"]
         note["copies"] = before | {
             str(day): 1 - (before.get(str(day)) or 0) if day in remaining else None
             for day in remaining.union(dates)
         }
-        rows = gather_dates(rows.to(_schema(note))).withColumn("copy", _current_copy(note))
-        self._save(rows.write.partitionBy("copy", SALE_DATE), note, whole=False)
+        rows = kept.union(gather_dates(rows)).withColumn("copy", _current_copy(note))
+        with scoped_settings(rows.sparkSession, _WHILE_WRITING_FOLDERS):
+            self._save(rows.write.partitionBy("copy", SALE_DATE), note, whole=False)
         self._publish(table, note)
 
     def _begin(self, table: str, rows: DataFrame, **layout) -> dict:
@@ -229,6 +258,7 @@ class Warehouse:
 
     def _save(self, writer: DataFrameWriter, note: dict, whole: bool = True) -> None:
         writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
+        writer = writer.option("orc.compress.size", _ORC_BUFFER_BYTES)
         writer.save((self.root / note["folder"]).path, note["format"], "overwrite")
 
     def _publish(self, table: str, note: dict) -> None:
