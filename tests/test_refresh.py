@@ -11,9 +11,11 @@ from tests.support import (
     counted_scans,
     deliver,
     forget_catalog,
+    frame,
     rows_of,
     sale,
     shuffled_for_writes,
+    shuffled_rows,
     stopped_in,
     table_files,
     version,
@@ -168,3 +170,23 @@ def test_a_merge_does_not_shuffle_the_other_sales_of_a_date(spark, no_broadcast,
         merged = refresh.merge_late_sales(spark, one_change)
     assert 0 < shuffled[SALES] < 30
     assert_matches_statement(merged, "merged_sales_with_actions", one_change)
+
+
+def test_a_new_tier_does_not_shuffle_the_sales_of_other_customers(spark, no_broadcast, one_change):
+    with shuffled_for_writes("transaction_id") as shuffled:
+        tiers = refresh.refresh_loyalty_tiers(spark, one_change)
+    assert 0 < shuffled[ENRICHED_SALES] < 30
+    assert 0 < shuffled_rows(tiers, "transaction_id") < 30
+    assert_matches_statement(tiers, "refreshed_loyalty_tiers", one_change)
+
+
+@pytest.mark.parametrize("filter_words", [0, 100])
+def test_buyer_tiers_equal_a_join_also_where_the_tables_disagree(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("tillstar.operators.lookup._MAX_WORDS", filter_words)
+    held = [(1, "a"), (2, "a"), (2, "b"), (3, "a"), (4, None), (5, "a"), (6, "a"), (None, "a")]
+    columns = "transaction_id long, customer_id long, loyalty_tier string"
+    sales = frame(spark, [(number, *row) for number, row in enumerate(held)], columns)
+    listed = [(1, "a", "a"), (2, "a", "a"), (4, None, "a"), (5, None, None), *[(6, "a", "a")] * 2]
+    buyers = frame(spark, listed, "customer_id long, one string, other string")
+    expected = sales.join(buyers, "customer_id", "left")
+    assert_same_rows(refresh.with_buyer_tiers(sales, buyers).select(expected.columns), expected)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstar.jobs.feature_table import stored_features
 from tillstar.jobs.load import stored_enriched_sales, stored_sales
-from tillstar.operators.frames import checksum
-from tillstar.operators.lookup import lookup, matching, near_keys, split_for_join
+from tillstar.operators.frames import checksum, union_all
+from tillstar.operators.lookup import likely_among, lookup, matching, near_keys, split_for_join
 from tillstar.operators.versions import KEPT, latest_versions, upsert, with_merge_action
 from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.features import FEATURE_INPUTS, feature_table, features_from_enriched
@@ -180,24 +180,52 @@ def recompute_stale_features(warehouse: Warehouse) -> None:
 def carry_tiers(warehouse: Warehouse, customers: DataFrame) -> None:
     """Give these customers' tiers to all their enriched sales and to their feature rows.
 
-    Only dates on which a sale has another tier are rewritten.
+    Only dates on which a sale has another tier are rewritten, and only about the sales of the
+    customers concerned are shuffled.
     """
     tiers = customers.select("customer_id", F.struct("loyalty_tier").alias("new"))
     tier = F.when(F.col("new").isNull(), F.col("loyalty_tier")).otherwise(F.col("new.loyalty_tier"))
 
     enriched = warehouse.read(ENRICHED_SALES)
-    held = enriched.select("transaction_id", "customer_id", "loyalty_tier", SALE_DATE)
-    held = matching(held, tiers, "customer_id", "transaction_id").drop("transaction_id").distinct()
+    held = enriched.where(likely_among(tiers, "customer_id")).groupBy("customer_id", "loyalty_tier")
+    held = held.agg(F.collect_set(SALE_DATE).alias("dates"))
     outdated = held.join(tiers, "customer_id").where(~tier.eqNullSafe(F.col("loyalty_tier")))
-    if dates := [day for (day,) in outdated.select(SALE_DATE).distinct().collect()]:
+    outdated = materialize(outdated.select("customer_id", "new", "dates"), "outdated-tiers")
+    if dates := [day for (day,) in outdated.select(F.explode("dates")).distinct().collect()]:
+        changes = materialize(outdated.drop("dates").distinct(), "tier-changes")
         sales = enriched.where(F.col(SALE_DATE).isin(dates))
-        sales = lookup(sales, tiers, "customer_id", "transaction_id")
+        sales, others = split_for_join(sales, changes, "customer_id")
+        sales = lookup(sales, changes, "customer_id", "transaction_id")
+        sales = sales.withColumn("loyalty_tier", tier)
         # The rows of the last sales feed are still those that it left.
         feed = warehouse.label(ENRICHED_SALES)
-        warehouse.replace_dates(ENRICHED_SALES, sales.withColumn("loyalty_tier", tier), dates, feed)
+        warehouse.replace_dates(ENRICHED_SALES, sales, dates, feed, others)
 
-    features = warehouse.read(CUSTOMER_FEATURES).join(tiers, "customer_id", "left")
-    warehouse.write(CUSTOMER_FEATURES, features.withColumn("loyalty_tier", tier).drop("new"))
+    features, others = split_for_join(warehouse.read(CUSTOMER_FEATURES), tiers, "customer_id")
+    features = features.join(tiers, "customer_id", "left").withColumn("loyalty_tier", tier)
+    warehouse.write(CUSTOMER_FEATURES, features.drop("new").unionByName(others))
+
+
+def with_buyer_tiers(sales: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Left-join ``buyers``, whose other columns are tiers, to enriched sales.
+
+    The tiers are first compared per customer. Where a buyer's single row agrees with all their
+    sales, the join would only repeat a sale's own tier, so those sales are not shuffled.
+    """
+    key, tier = "customer_id", F.col("loyalty_tier")
+    names = buyers.drop(key).columns
+    held = sales.select(key, tier).dropna(subset=key).distinct().join(buyers, key, "left")
+    agrees = F.count("*") == 1
+    for name in names:
+        agrees &= F.every(F.col(name).eqNullSafe(tier))
+    differing = held.groupBy(key).agg(agrees.alias("agrees")).where(~F.col("agrees")).select(key)
+    differing = materialize(differing.join(buyers, key, "left"), "differing-tiers")
+
+    likely, others = split_for_join(sales, differing, key)
+    joined = lookup(likely, differing.withColumn("differs", F.lit(True)), key, "transaction_id")
+    tiers = {name: F.when(F.col("differs"), F.col(name)).otherwise(tier) for name in names}
+    tiers = {name: F.when(F.col(key).isNotNull(), value) for name, value in tiers.items()}
+    return union_all([joined, others]).withColumns(tiers).drop("differs")
 
 
 def merge_late_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -270,8 +298,8 @@ def refresh_loyalty_tiers(
     tier = F.col("loyalty_tier")
     buyers = warehouse.read(CUSTOMER_FEATURES).select("customer_id", tier.alias("feature_tier"))
     buyers = star.describe_totals(buyers, "customer_id", "loyalty_tier")
-    buyers = materialize(buyers.withColumnRenamed("loyalty_tier", "previous_tier"), "tiers")
-    return lookup(warehouse.read(ENRICHED_SALES), buyers, "customer_id", "transaction_id").select(
+    buyers = buyers.withColumnRenamed("loyalty_tier", "previous_tier")
+    return with_buyer_tiers(warehouse.read(ENRICHED_SALES), buyers).select(
         "transaction_id",
         "customer_id",
         SALE_DATE,
