@@ -251,3 +251,19 @@ def test_patches_keep_all_rows_and_do_not_pile_up_files(spark, target, warehouse
         warehouse.replace_dates("daily", added, MAY[:1], kept=warehouse.read("daily"))
     assert_same_rows(warehouse.read("daily"), [(MAY[0], amount) for amount in range(6)])
     assert len(table_files(spark, target, "daily")) == 1
+
+
+def test_validation_writes_both_tables_without_sorting_the_sales(spark, odd, monkeypatch):
+    plans, save = [], Warehouse._save
+
+    def explaining(self, writer, note):
+        rows = writer._df.select("transaction_id", "part")
+        rows.limit(0).write.partitionBy("part").saveAsTable("parted")
+        plans.append(spark.sql("EXPLAIN INSERT INTO parted TABLE {rows}", rows=rows).first().plan)
+        spark.sql("DROP TABLE parted")
+        save(self, writer, note)
+
+    monkeypatch.setattr(Warehouse, "_save", explaining)
+    assert_matches_statement(validate_sales(spark, odd), "sale_statuses", odd)
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [part" not in plan
