@@ -190,3 +190,16 @@ def test_buyer_tiers_equal_a_join_also_where_the_tables_disagree(spark, monkeypa
     buyers = frame(spark, listed, "customer_id long, one string, other string")
     expected = sales.join(buyers, "customer_id", "left")
     assert_same_rows(refresh.with_buyer_tiers(sales, buyers).select(expected.columns), expected)
+
+
+def test_refreshing_features_shuffles_no_single_sale(spark, no_broadcast, one_change):
+    attributes = {
+        "dim_store": [{"store_id": 1, "region": "North"}],
+        "dim_product": [{"product_id": 1, "category": "toys", "brand": "brand_1"}],
+        "dim_promotion": [{"promotion_id": 1, "promotion_type": "bogo"}],
+    }
+    deliver(one_change, attributes | {SALES: [sale(300, customer_id=7, promotion_id=1)]})
+    with shuffled_for_writes("transaction_id") as shuffled:
+        features = refresh.refresh_customer_features(spark, one_change)
+    assert shuffled[CUSTOMER_FEATURES] == 0
+    assert_matches_statement(features, "refreshed_customer_features", one_change)

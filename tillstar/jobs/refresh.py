@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs.feature_table import stored_features
 from tillstar.jobs.load import stored_enriched_sales, stored_sales
 from tillstar.operators.frames import checksum, union_all
-from tillstar.operators.lookup import likely_among, lookup, matching, near_keys, split_for_join
+from tillstar.operators.lookup import likely_among, lookup, near_keys, not_matching, split_for_join
 from tillstar.operators.versions import KEPT, latest_versions, upsert, with_merge_action
 from tillstar.plans.enrichment import enrich, in_cents
 from tillstar.plans.features import FEATURE_INPUTS, feature_table, features_from_enriched
@@ -164,15 +164,17 @@ def recompute_stale_features(warehouse: Warehouse) -> None:
     """Recompute the noted customers from all their sales, and move the others to the new snapshot.
 
     Distinct counts and purchase dates cannot be corrected by subtracting a replaced sale. The
-    history is scanned once, and only the noted customers' sales leave that scan. A noted customer
-    without any remaining sale loses their row.
+    history is scanned once, and besides the noted customers' sales only those of a few others leave
+    that scan. These others are dropped after the aggregation, so that no single sale is joined. A
+    noted customer without any remaining sale loses their row.
     """
     snapshot = max(warehouse.dates(ENRICHED_SALES), default=None)
     enriched, stale = warehouse.read(ENRICHED_SALES), warehouse.read(STALE_CUSTOMERS)
-    sales = matching(enriched.select(*FEATURE_INPUTS), stale, "customer_id", "transaction_id")
-    recomputed = features_from_enriched(sales, snapshot)
+    sales = enriched.select(*FEATURE_INPUTS).where(likely_among(stale, "customer_id"))
+    recomputed = features_from_enriched(materialize(sales, "stale-sales"), snapshot)
+    recomputed = recomputed.join(stale, "customer_id")
 
-    untouched = warehouse.read(CUSTOMER_FEATURES).join(stale, "customer_id", "left_anti")
+    untouched = not_matching(warehouse.read(CUSTOMER_FEATURES), stale, "customer_id")
     warehouse.write(CUSTOMER_FEATURES, feature_table(untouched, snapshot).unionByName(recomputed))
     warehouse.write(STALE_CUSTOMERS, stale.limit(0))
 
