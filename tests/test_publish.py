@@ -1,10 +1,11 @@
 """Publishing in a named database and file format."""
 
-from tests.support import assert_matches_statement, assert_same_rows, database
+from tests.support import assert_matches_statement, assert_same_rows, database, shuffled_for_writes
 from tillstar.jobs.feature_table import build_customer_features
 from tillstar.jobs.load import build_sales_warehouse
 from tillstar.jobs.publish import publish_warehouse
 from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES, SALE_DATE, columns_of
+from tillstar.sources.star import open_star
 from tillstar.sources.warehouse import Warehouse
 from tillstar.statements import statement
 
@@ -43,3 +44,18 @@ def test_the_derived_tables_of_a_source_are_published_as_they_are(spark, odd, ta
         warehouse.write(table, warehouse.read(table).limit(2))
     publish_warehouse(spark, target, "republished")
     assert [spark.table(f"republished.{table}").count() for table in DERIVED] == [2, 2]
+
+
+def test_the_sales_are_published_unchanged_without_a_shuffle_of_their_own(spark, odd):
+    with shuffled_for_writes("transaction_id") as shuffled:
+        publish_warehouse(spark, odd, "gathered_once", "orc")
+    sales = open_star(spark, odd).sales()
+    assert (shuffled["fact_sales"], shuffled[ENRICHED_SALES]) == (0, sales.count())
+    assert_same_rows(spark.table("gathered_once.fact_sales"), sales)
+
+
+def test_a_repeated_dimension_key_doubles_no_published_sale(spark, odd):
+    star = open_star(spark, odd)
+    stores = star.table("dim_store")
+    publish_warehouse(spark, star.with_table("dim_store", stores.union(stores)), "doubled_stores")
+    assert_same_rows(spark.table("doubled_stores.fact_sales"), star.sales())

@@ -18,7 +18,15 @@ from tillstar.plans.synthetic import (
     generated_star,
 )
 from tillstar.session import run_together
-from tillstar.sources.schemas import DIMENSIONS, ENRICHED_SALES, SALE_DATE, SALES, STORES, checked
+from tillstar.sources.schemas import (
+    DIMENSIONS,
+    ENRICHED_SALES,
+    SALE_DATE,
+    SALES,
+    STORES,
+    checked,
+    columns_of,
+)
 from tillstar.sources.star import Source, Star, open_star
 from tillstar.sources.warehouse import Warehouse, gather_dates
 
@@ -32,6 +40,20 @@ def store_enriched_sales(star: Star, warehouse: Warehouse, given: DataFrame | No
     warehouse.write_by_date(ENRICHED_SALES, rows, gathered=True)
 
 
+def store_facts(star: Star, warehouse: Warehouse, enriched: DataFrame | None = None) -> None:
+    """Replace the warehouse's sales and enriched sales; the latter are built unless they are given.
+
+    Newly built ones hold every sale unchanged and by date, so the sales are copied from them and
+    are not shuffled again. Only a key that repeats in a dimension spoils that, by adding rows.
+    """
+    store_enriched_sales(star, warehouse, enriched)
+    by_date = warehouse.read(ENRICHED_SALES).select(*columns_of(SALES))
+    if enriched is None and by_date.count() == star.sales().count():
+        warehouse.write_by_date(SALES, by_date, gathered=True)
+    else:
+        warehouse.write_by_date(SALES, star.sales())
+
+
 def store_star(star: Star, warehouse: Warehouse, enriched: DataFrame | None = None) -> None:
     """Store the four dimensions flat and both facts by date, once every schema has been checked.
 
@@ -40,8 +62,7 @@ def store_star(star: Star, warehouse: Warehouse, enriched: DataFrame | None = No
     if warehouse.backs(STORES, star.check().table(STORES)):
         raise ValueError("a warehouse cannot be loaded from itself")
     writes = [
-        partial(store_enriched_sales, star, warehouse, enriched),
-        partial(warehouse.write_by_date, SALES, star.sales()),
+        partial(store_facts, star, warehouse, enriched),
         *(partial(warehouse.write, name, star.table(name)) for name in DIMENSIONS.values()),
     ]
     run_together(warehouse.spark, writes)
@@ -49,10 +70,16 @@ def store_star(star: Star, warehouse: Warehouse, enriched: DataFrame | None = No
 
 def complete_star(star: Star, warehouse: Warehouse) -> None:
     """Load from ``star`` those of the six tables that the warehouse lacks."""
+
+    def complete_facts() -> None:
+        if not (star.has(ENRICHED_SALES) or any(map(warehouse.has, FACTS))):
+            store_facts(star, warehouse)
+        stored_enriched_sales(star, warehouse)
+        stored_sales(star, warehouse)
+
     lacking = [name for name in DIMENSIONS.values() if not warehouse.has(name)]
     writes = [partial(warehouse.write, name, star.table(name)) for name in lacking]
-    facts = [partial(store, star, warehouse) for store in (stored_enriched_sales, stored_sales)]
-    run_together(warehouse.spark, facts + writes)
+    run_together(warehouse.spark, [complete_facts, *writes])
 
 
 def stored_sales(star: Star, warehouse: Warehouse) -> DataFrame:

@@ -151,11 +151,13 @@ class Warehouse:
     def write_by_date(self, table: str, rows: DataFrame, gathered: bool = False) -> None:
         """Store a table partitioned by sale date, replacing all earlier dates and the schema.
 
-        Say if the rows are ``gathered`` by ``gather_dates`` already, to save a shuffle.
+        Say if the rows are ``gathered`` already, by ``gather_dates`` or because they are read from
+        another such table, to save a shuffle.
         """
         note = self._begin(table, rows, copies={})
         rows = (rows if gathered else gather_dates(rows)).withColumn("copy", F.lit(0))
-        self._save(rows.write.partitionBy("copy", SALE_DATE), note)
+        with scoped_settings(rows.sparkSession, _WHILE_WRITING_FOLDERS):
+            self._save(rows.write.partitionBy("copy", SALE_DATE), note)
         (self.root / note["folder"] / "copy=0").make_folder()
         self._publish(table, note)
 
