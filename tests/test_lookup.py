@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, final_plan
 from tillstar.operators.lookup import (
     bucketed_join,
     fits_broadcast,
+    grouped_lookup,
     likely_among,
     lookup,
     matching,
@@ -109,3 +110,12 @@ def test_bucketed_tables_join_without_a_shuffle(spark, target, skewed, table, wi
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
     assert ("BroadcastHashJoin" in plan) == with_hot_key
     assert_same_rows(joined, rows.join(table, "key"))
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_grouped_lookup_keeps_groups_apart_and_tasks_even(no_broadcast, skewed, table, buckets):
+    joined = grouped_lookup(skewed, table, "key", "id", F.col("id"), 2, buckets)
+    assert_same_rows(joined, skewed.join(table, "key", "left"))
+    tasks = joined.groupBy(F.spark_partition_id(), F.col("id") % 2).count().collect()
+    assert len(tasks) == len({task for task, _, _ in tasks}) == 2 * buckets
+    assert max(size for _, _, size in tasks) < 1.2 * ROWS / len(tasks)

@@ -20,13 +20,16 @@ from tests.support import (
     forget_catalog,
     frame,
     rows_of,
+    shuffled_for_writes,
     stopped_in,
     table_files,
 )
 from tillstar.jobs.layouts import CLUSTERED_SALES, revenue_for_date_range, write_sales_clustered
-from tillstar.jobs.load import build_sales_warehouse
+from tillstar.jobs.load import build_sales_warehouse, generate_warehouse
 from tillstar.jobs.metrics_report import sales_metrics_report
 from tillstar.jobs.validation import QUARANTINE, VALID_SALES, validate_sales
+from tillstar.plans.enrichment import enrich
+from tillstar.plans.synthetic import StarSize, generated_star
 from tillstar.session import scoped_settings
 from tillstar.sources.files import Location
 from tillstar.sources.star import open_star
@@ -267,3 +270,20 @@ def test_validation_writes_both_tables_without_sorting_the_sales(spark, odd, mon
     assert_matches_statement(validate_sales(spark, odd), "sale_statuses", odd)
     (plan,) = plans
     assert "WriteFiles" in plan and "Sort [part" not in plan
+
+
+def test_sales_are_shuffled_once_although_the_customers_are_not_broadcast(spark, target, warehouse):
+    only_small_tables = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+    with scoped_settings(spark, only_small_tables), shuffled_for_writes("unit_price") as shuffled:
+        generate_warehouse(spark, 4000, 500, target, stores=5, products=5, promotions=5)
+    star = generated_star(spark, StarSize(4000, 500, 5, 5, 5))
+    assert sum(shuffled.values()) == star.sales().count()
+    assert_same_rows(warehouse.read("fact_sales_enriched"), enrich(star))
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_tables_are_compressed_by_zstandard_unless_a_codec_is_chosen(spark, target, chosen):
+    with scoped_settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        Warehouse(spark, target).write("numbers", spark.range(9, numPartitions=1))
+    (file,) = table_files(spark, target, "numbers")
+    assert pq.read_metadata(file).row_group(0).column(0).compression.lower() == (chosen or "zstd")

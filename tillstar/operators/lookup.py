@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.frequent import is_among, sample_hot_keys
-from tillstar.session import shuffle_width
+from tillstar.session import shuffle_width, task_bytes
 from tillstar.sources.scratch import materialize
 
 # Rarer keys are left to Spark's adaptive skew handling; this bounds the hot keys at a thousand.
@@ -61,6 +61,37 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def grouped_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    group: Column,
+    groups: int,
+    buckets: int,
+) -> DataFrame:
+    """A ``lookup`` whose one shuffle also parts the rows by a whole number, modulo ``groups``.
+
+    Each group has ``buckets`` tasks of its own, which share one copy of the table between them by
+    key. A hot key's partner goes to every task, so that its rows can be spread like null keys.
+    """
+    min_share = max(MIN_HOT_SHARE, 1 / _SALTS_PER_TASK / buckets)
+    hot = list(sample_hot_keys(rows, key, min_share)) if buckets > 1 else []
+    is_spread = is_among(key, [None, *hot])
+    own, spread = (F.pmod(F.xxhash64(name), F.lit(buckets)) for name in (key, spread_by))
+
+    first = F.pmod(F.coalesce(group, F.lit(0)), F.lit(groups)) * buckets
+    rows = rows.withColumn("_task", (first + F.when(is_spread, spread).otherwise(own)).cast("int"))
+    tasks = groups * buckets
+    everywhere = F.sequence(F.lit(0), F.lit(tasks - 1))
+    once_per_group = F.sequence(own.cast("int"), F.lit(tasks - 1), F.lit(buckets))
+    places = F.when(is_spread, everywhere).otherwise(once_per_group)
+    copies = table.withColumn("_task", F.explode(places)).repartitionById(tasks, "_task")
+    if _fits_memory(table, buckets, task_bytes(rows.sparkSession)):
+        copies = copies.hint("shuffle_hash")
+    return rows.repartitionById(tasks, "_task").join(copies, [key, "_task"], "left").drop("_task")
+
+
 def matching(rows: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose ``key`` is among the unique ``keys``, from one scan and cheap to read again.
 

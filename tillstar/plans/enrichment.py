@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.amounts import booked_discount_cents, cost_cents, gross_cents
 from tillstar.functions.money import from_cents, to_cents
 from tillstar.sources.schemas import ENRICHED_SALES, columns_of
-from tillstar.sources.star import Star, Step, unchanged
+from tillstar.sources.star import Join, Star, Step, unchanged
 
 ATTRIBUTES = (
     "country",
@@ -43,13 +43,21 @@ def in_cents(enriched: DataFrame) -> DataFrame:
     return enriched.withColumns({name: to_cents(name) for name in AMOUNTS})
 
 
-def enrich(star: Star, sales: DataFrame | None = None, arrange: Step = unchanged) -> DataFrame:
+def enrich(
+    star: Star,
+    sales: DataFrame | None = None,
+    arrange: Step = unchanged,
+    join_and_arrange: Join | None = None,
+) -> DataFrame:
     """The 23 columns of the wide table for the star's own sales, or for other ``sales``.
 
     No sale is dropped or doubled: a null or unknown key leaves its attributes null. To repartition
-    the result, pass that step as ``arrange``: it then shuffles a third of the bytes.
+    the result, pass that step as ``arrange``: it then shuffles a third of the bytes. For
+    ``join_and_arrange``, see ``Star.describe``.
     """
     sales = star.sales() if sales is None else sales
-    described = star.describe(sales, *ATTRIBUTES, arrange=arrange)
+    described = star.describe(
+        sales, *ATTRIBUTES, arrange=arrange, join_and_arrange=join_and_arrange
+    )
     amounts = {name: from_cents(F.col(name)) for name in AMOUNTS}
     return booked(described).withColumns(amounts).select(*columns_of(ENRICHED_SALES))

@@ -43,6 +43,12 @@ def not_yet_set(spark: SparkSession, defaults: Settings) -> Settings:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def compression(spark: SparkSession, file_format: str = "parquet") -> Settings:
+    """Writer options for Zstandard, unless the session's owner has chosen a codec."""
+    setting = f"spark.sql.{file_format}.compression.codec"
+    return {"compression": spark.conf.get(setting, None) or "zstd"}
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block, then put the old values back.
@@ -69,6 +75,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much shuffled data this session wants one task to read."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that small ones fill the gaps left by large ones."""
     with ThreadPoolExecutor() as pool:

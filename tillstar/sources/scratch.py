@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import compression
 from tillstar.sources.files import Location
 
 
@@ -74,5 +75,5 @@ def temporary_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterat
 
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, **compression(rows.sparkSession))
     return folder.spark.read.schema(rows.schema).parquet(path)

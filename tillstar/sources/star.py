@@ -13,6 +13,7 @@ from tillstar.sources.schemas import DIMENSIONS, SALES, checked, columns_of
 from tillstar.sources.warehouse import CATALOG, Warehouse, is_warehouse
 
 Step = Callable[[DataFrame], DataFrame]
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -86,6 +87,7 @@ class Star:
         *attributes: str,
         prepare: Step = unchanged,
         arrange: Step = unchanged,
+        join_and_arrange: Join | None = None,
     ) -> DataFrame:
         """Add attributes to any rows of sales, joining only the dimensions that hold them.
 
@@ -93,15 +95,20 @@ class Star:
         Everything that shuffles happens while the rows are still narrow: first the joins to large
         dimensions, then ``arrange``, whose partitioning the remaining broadcast joins preserve. A
         stream cannot be sampled, so its hot keys are taken from the sales that the star holds.
+        If just one dimension is large, ``join_and_arrange`` can do both steps together.
         """
         small = self.dimensions(*attributes)
         large = {key: small.pop(key) for key in list(small) if not fits_broadcast(small[key])}
         profile = self.table(SALES) if large and sales.isStreaming else sales
 
         described = sales
-        for key, dimension in large.items():
-            described = lookup(described, prepare(dimension), key, "transaction_id", profile)
-        described = arrange(described)
+        if join_and_arrange and len(large) == 1:
+            key, dimension = large.popitem()
+            described = join_and_arrange(described, prepare(dimension), key)
+        else:
+            for key, dimension in large.items():
+                described = lookup(described, prepare(dimension), key, "transaction_id", profile)
+            described = arrange(described)
         for key, dimension in small.items():
             described = described.join(F.broadcast(prepare(dimension)), key, "left")
         return described

@@ -11,6 +11,7 @@ write to. A table must have one writer at a time.
 """
 
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import rebalanced
-from tillstar.session import scoped_settings
+from tillstar.operators.lookup import grouped_lookup, lookup
+from tillstar.session import compression, scoped_settings, task_bytes
 from tillstar.sources.files import Location
 from tillstar.sources.schemas import SALE_DATE
 from tillstar.sources.scratch import scratch_folder
@@ -45,6 +47,8 @@ _WHILE_WRITING_FOLDERS = {
 _ORC_BUFFER_BYTES = 64 << 10
 # Each patch can add a file to a date, so after this many the date is gathered anew.
 _MAX_PATCHES = 4
+# These bound the dimension rows that a task holds while it joins and writes sales.
+_SHUFFLED_BYTES_PER_SALE, _MAX_SALES_PER_TASK, _MAX_COPIES_PER_SALE = 32, 1 << 21, 2
 
 
 class TableNotReady(RuntimeError):
@@ -58,7 +62,24 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 def gather_dates(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together, so that a date gets few files and a huge one several."""
-    return rebalanced(rows, SALE_DATE)
+    return _in_date_order(rebalanced(rows, SALE_DATE))
+
+
+def join_and_gather_dates(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Look up a large dimension and gather the dates, in one shuffle of the sales if that pays.
+
+    Dates then form groups whose files a task can keep open, and every group needs a copy of the
+    dimension. A dimension with too many rows for that is joined in a shuffle of its own.
+    """
+    spark = sales.sparkSession
+    count, dates = sales.agg(F.count("*"), F.count_distinct(SALE_DATE)).first()
+    groups = math.ceil(dates / (_OPEN_FILES - 1))
+    if not 0 < groups * dimension.count() <= _MAX_COPIES_PER_SALE * count:
+        return gather_dates(lookup(sales, dimension, key, "transaction_id"))
+    per_task = min(task_bytes(spark) / _SHUFFLED_BYTES_PER_SALE, _MAX_SALES_PER_TASK)
+    day, buckets = F.unix_date(SALE_DATE), math.ceil(count / per_task / groups)
+    joined = grouped_lookup(sales, dimension, key, "transaction_id", day, groups, buckets)
+    return _in_date_order(joined)
 
 
 class Warehouse:
@@ -262,6 +283,7 @@ class Warehouse:
     def _save(self, writer: DataFrameWriter, note: dict, whole: bool = True) -> None:
         writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
         writer = writer.option("orc.compress.size", _ORC_BUFFER_BYTES)
+        writer = writer.options(**compression(self.spark, note["format"]))
         writer.save((self.root / note["folder"]).path, note["format"], "overwrite")
 
     def _publish(self, table: str, note: dict) -> None:
@@ -325,6 +347,12 @@ class Warehouse:
         return self.root / _NOTES / f"{_plain_name(table)}.{turn % 2}.json"
 
 
+def _in_date_order(rows: DataFrame) -> DataFrame:
+    """Sort each task's rows while they are narrow, so that it fills one file after another."""
+    # The optimiser would drop a sort below a later join, but not past this filter, which keeps all.
+    return rows.sortWithinPartitions(SALE_DATE).where(F.spark_partition_id() >= 0)
+
+
 def _schema(note: dict) -> StructType:
     return StructType.fromJson(note["schema"])
 
