@@ -1,6 +1,7 @@
 """The physical plans have the shapes that the library relies on at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -24,6 +25,13 @@ def test_a_metric_reads_four_columns_once_and_shuffles_only_subtotals(spark, tin
     assert "partial_sum" in below_shuffles and below_shuffles.count("BroadcastHashJoin") == 2
 
 
+def test_the_shared_subtotals_add_up_each_sale_twice(spark, tiny):
+    with mock.patch.object(metrics, "materialize", wraps=metrics.materialize) as stored:
+        metrics.business_metrics(spark, open_star(spark, tiny))
+    (copies,) = re.findall(r"Expand \[\[(.*)\]\]", final_plan(stored.call_args.args[0]))
+    assert len(copies.split("], [")) == 2
+
+
 @pytest.mark.parametrize(
     "report",
     [metrics.revenue_by_loyalty_tier, features.static_features, features.features_with_customers],

@@ -1,9 +1,12 @@
 """The whole chain in one job, and how it resumes."""
 
+from unittest import mock
+
 import pytest
 
 from tests.odd_rows import odd_tables
 from tests.support import (
+    assert_matches_statement,
     data_files,
     database,
     deliver,
@@ -12,11 +15,13 @@ from tests.support import (
     stopped_in,
     table_files,
 )
+from tillstar.jobs import sales_to_churn
 from tillstar.jobs.churn import PREDICTIONS
 from tillstar.jobs.load import STAR_TABLES
 from tillstar.jobs.metrics_report import METRICS_REPORT
 from tillstar.jobs.sales_to_churn import run_sales_to_churn
-from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES
+from tillstar.plans import features
+from tillstar.sources.schemas import CUSTOMER_FEATURES, ENRICHED_SALES, PRODUCTS
 from tillstar.sources.warehouse import Warehouse
 from tillstar.statements import statement
 
@@ -62,6 +67,23 @@ def test_a_restart_keeps_finished_stages_until_the_delivery_changes(spark, tmp_p
         assert current and not current & everything
 
 
+def test_sales_are_searched_for_attribute_values_only_after_a_restart(spark, odd, target):
+    warehouse = Warehouse(spark, target)
+
+    def searched_columns() -> list[str]:
+        with (
+            mock.patch.object(features, "materialize", wraps=features.materialize) as outline,
+            stopped_in(sales_to_churn, "store_features", lambda *_, **__: True, after=True),
+        ):
+            run_sales_to_churn(spark, odd, target)
+        assert_matches_statement(warehouse.read(CUSTOMER_FEATURES), "customer_features", odd)
+        return outline.call_args.args[0].columns
+
+    assert "brand" not in searched_columns()
+    warehouse.write(PRODUCTS, warehouse.read(PRODUCTS).dropna().limit(1))
+    assert "brand" in searched_columns()
+
+
 def test_the_model_beats_chance_on_typical_sales(spark, typical):
     summary = run_sales_to_churn(spark, typical)
     assert_summary_is_right(summary, typical)

@@ -287,3 +287,18 @@ def test_tables_are_compressed_by_zstandard_unless_a_codec_is_chosen(spark, targ
         Warehouse(spark, target).write("numbers", spark.range(9, numPartitions=1))
     (file,) = table_files(spark, target, "numbers")
     assert pq.read_metadata(file).row_group(0).column(0).compression.lower() == (chosen or "zstd")
+
+
+@pytest.mark.parametrize("threshold", ["4k", "10m"])
+def test_facts_are_stored_by_product_and_without_futile_dictionaries(spark, target, threshold):
+    star = generated_star(spark, StarSize(4000, 500, 5, 5, 5))
+    one_day = star.sales().withColumn("transaction_date", F.lit(MAY[0]))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        build_sales_warehouse(spark, star.with_table("fact_sales", one_day), target)
+    for table in ("fact_sales", "fact_sales_enriched"):
+        (file,) = map(pq.ParquetFile, table_files(spark, target, table))
+        products = file.read()["product_id"].to_pylist()
+        assert len(set(products)) == 5 and products == sorted(products)
+        chunks = file.metadata.row_group(0).to_dict()["columns"]
+        coded = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
+        assert "store_id" in coded and not coded & {"customer_id", "net_revenue"}

@@ -17,10 +17,14 @@ CHURN_PER_TIER = "churn_per_tier"
 
 
 def store_features(
-    enriched: DataFrame, warehouse: Warehouse, approximate: bool = False
+    enriched: DataFrame, warehouse: Warehouse, approximate: bool = False, origin: Star | None = None
 ) -> DataFrame:
-    """Replace the feature table, read it back, and report label balance and churn per tier."""
-    warehouse.write(CUSTOMER_FEATURES, features_from_enriched(enriched, approximate=approximate))
+    """Replace the feature table, read it back, and report label balance and churn per tier.
+
+    For ``origin``, see ``features_from_enriched``.
+    """
+    features = features_from_enriched(enriched, approximate=approximate, origin=origin)
+    warehouse.write(CUSTOMER_FEATURES, features)
     stored = checked(CUSTOMER_FEATURES, warehouse.read(CUSTOMER_FEATURES))
 
     def report_tiers() -> None:

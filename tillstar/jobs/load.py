@@ -28,7 +28,7 @@ from tillstar.sources.schemas import (
     columns_of,
 )
 from tillstar.sources.star import Source, Star, open_star
-from tillstar.sources.warehouse import Warehouse, gather_dates, join_and_gather_dates
+from tillstar.sources.warehouse import Warehouse, gather_dates, gather_sales, join_and_gather_dates
 
 FACTS = (SALES, ENRICHED_SALES)
 STAR_TABLES = (*DIMENSIONS.values(), *FACTS)
@@ -37,7 +37,7 @@ STAR_TABLES = (*DIMENSIONS.values(), *FACTS)
 def store_enriched_sales(star: Star, warehouse: Warehouse, given: DataFrame | None = None) -> None:
     """Replace the warehouse's enriched sales by the given ones, or by new ones from ``star``."""
     if given is None:
-        rows = enrich(star, arrange=gather_dates, join_and_arrange=join_and_gather_dates)
+        rows = enrich(star, arrange=gather_sales, join_and_arrange=join_and_gather_dates)
     else:
         rows = gather_dates(given)
     warehouse.write_by_date(ENRICHED_SALES, rows, gathered=True)

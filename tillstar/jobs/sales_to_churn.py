@@ -27,13 +27,17 @@ def run_sales_to_churn(spark: SparkSession, source: str, target: str | None = No
     """
     delivery, warehouse = Delivery(spark, source), Warehouse(spark, target)
     delivered, stored = Star(delivery.read).check(), Star(warehouse.read)
+    kept = set()
+
+    def build_features() -> None:
+        # Other jobs may have changed the dimensions since an earlier run enriched the sales.
+        origin = None if "warehouse" in kept else stored
+        store_features(stored.table(ENRICHED_SALES), warehouse, origin=origin)
+
     stages = {
         "warehouse": (STAR_TABLES, lambda: store_star(delivered, warehouse)),
         "metrics": ([METRICS_REPORT], lambda: store_metrics(stored, warehouse)),
-        "features": (
-            [CUSTOMER_FEATURES],
-            lambda: store_features(stored.table(ENRICHED_SALES), warehouse),
-        ),
+        "features": ([CUSTOMER_FEATURES], build_features),
         "model": (
             [TRAINED_MODEL, EVALUATION, PREDICTIONS],
             lambda: store_training(train(stored.table(CUSTOMER_FEATURES)), warehouse),
@@ -47,6 +51,7 @@ def run_sales_to_churn(spark: SparkSession, source: str, target: str | None = No
     for position, (stage, (tables, run)) in enumerate(stages.items()):
         if stage in finished and all(map(warehouse.has, tables)):
             log.info("Stage %s is already finished", stage)
+            kept.add(stage)
             continue
         log.info("Stage %s starts", stage)
         finished = finished[:position]

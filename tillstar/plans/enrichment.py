@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.amounts import booked_discount_cents, cost_cents, gross_cents
 from tillstar.functions.money import from_cents, to_cents
-from tillstar.sources.schemas import ENRICHED_SALES, columns_of
+from tillstar.sources.schemas import AMOUNTS, ENRICHED_SALES, columns_of
 from tillstar.sources.star import Join, Star, Step, unchanged
 
 ATTRIBUTES = (
@@ -19,7 +19,6 @@ ATTRIBUTES = (
     "promotion_type",
     "discount_pct",
 )
-AMOUNTS = ("gross_revenue", "cost", "discount_amount", "net_revenue", "gross_margin")
 
 
 def booked(sales: DataFrame) -> DataFrame:

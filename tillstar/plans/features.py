@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.amounts import discount_mills
 from tillstar.functions.money import MILLS, divide_rounded, from_cents, rounded_ratio
 from tillstar.operators.codebook import Codebook, order_key
-from tillstar.plans.enrichment import AMOUNTS, booked, in_cents
+from tillstar.plans.enrichment import booked, in_cents
 from tillstar.reporting import log
-from tillstar.sources.schemas import CUSTOMER_FEATURES, CUSTOMERS, SALE_DATE, columns_of
+from tillstar.sources.schemas import AMOUNTS, CUSTOMER_FEATURES, CUSTOMERS, SALE_DATE, columns_of
 from tillstar.sources.scratch import materialize
 from tillstar.sources.star import Source, Star, open_star
 
@@ -36,6 +36,8 @@ _DIVERSITY = {
     "distinct_stores": "store_id",
     "distinct_promotion_types": "promotion_type",
 }
+# Columns that go together share a group, so a sale is looked at three times and not six.
+_RELATED = (("store_id", "region"), ("category", "brand"), ("promotion_type", "loyalty_tier"))
 
 # The columns that ``features_from_enriched`` reads.
 FEATURE_INPUTS = (
@@ -141,17 +143,26 @@ def feature_table(customers: DataFrame, snapshot: date | None) -> DataFrame:
 
 
 def features_from_enriched(
-    enriched: DataFrame, snapshot: date | None = None, approximate: bool = False
+    enriched: DataFrame,
+    snapshot: date | None = None,
+    approximate: bool = False,
+    origin: Star | None = None,
 ) -> DataFrame:
-    """The feature table from enriched sales alone, as of their latest date or a given one."""
+    """The feature table from enriched sales, as of their latest date or a given one.
+
+    If the star that they were enriched from is at hand and unchanged, pass it as ``origin``. Its
+    dimensions list all attribute values, so the sales need not be searched for them.
+    """
     listed = ("region", "loyalty_tier", *(() if approximate else _DIVERSITY.values()))
-    # Columns that go together share a group, so a sale is looked at three times and not six.
-    related = [("store_id", "region"), ("category", "brand"), ("promotion_type", "loyalty_tier")]
-    outline = _Outline(enriched, [listed] if approximate else related)
+    if origin is None:
+        outline = _Outline(enriched, [listed] if approximate else _RELATED)
+        codes = Codebook.learn(outline.values.select(*listed))
+    else:
+        outline = _Outline(enriched, [["store_id"]])
+        codes = _codes(origin, listed, outline.values)
     snapshot = snapshot or outline.snapshot
     log.info("Customer features are as of %s", snapshot)
 
-    codes = Codebook.learn(outline.values.select(*listed))
     aggregates = [
         *purchase_aggregates(F.approx_count_distinct if approximate else codes.count_distinct),
         primary_region(codes, outline.extremes),
@@ -262,7 +273,12 @@ def _encoded_sales(
     store and not once per sale. Store ids need not resolve, so they are numbered only if a table
     of the ``stores`` that occur is at hand.
     """
-    domains = star.domains(*(name for name in listed if name != "store_id"))
-    codes = Codebook.learn(*domains, *([] if stores is None else [stores.select("store_id")]))
+    codes = _codes(star, listed, stores)
     sales = star.sales(*listed, *plain, prepare=lambda rows: codes.encode(rows, rows.columns[1:]))
     return codes.encode(sales, ["store_id"]), codes
+
+
+def _codes(star: Star, listed: Collection[str], stores: DataFrame | None) -> Codebook:
+    """The values of the ``listed`` attributes in their dimensions, and the ids in ``stores``."""
+    domains = star.domains(*(name for name in listed if name != "store_id"))
+    return Codebook.learn(*domains, *([] if stores is None else [stores.select("store_id")]))

@@ -165,25 +165,25 @@ def top_customers(spark: SparkSession, source: Source, k: int = TOP) -> DataFram
 
 def business_metrics(spark: SparkSession, star: Star) -> dict[str, DataFrame]:
     """The eight business metrics by name, each with its own columns and order, from two scans."""
-    groups = ("store_id", "category", SALE_DATE, "promotion_type")
+    # A day has few categories and promotion types, so these share a group. A sale is then added
+    # up twice and not four times.
+    segment = ("category", SALE_DATE, "promotion_type")
     subtotals = (
         measured_sales(star, "category", "unit_cost", "promotion_type")
-        .groupingSets([[name] for name in groups], *groups)
-        .agg(*(F.grouping(name).alias(f"all_{name}") for name in groups), *totals(*_ADD))
+        .groupingSets([["store_id"], segment], "store_id", *segment)
+        .agg(F.grouping("store_id").alias("all_stores"), *totals(*_ADD))
     )
     subtotals = materialize(subtotals, "subtotals")
-    by_store, by_category, by_date, by_promotion = (
-        subtotals.where(F.col(f"all_{name}") == 0) for name in groups
-    )
+    by_store, by_segment = (subtotals.where(F.col("all_stores") == flag) for flag in (0, 1))
     by_region = star.describe_totals(by_store, "store_id", "region")
     return {
         "revenue_by_region": _ranked_revenue(by_region, "region"),
-        "revenue_by_category": _ranked_revenue(by_category, "category"),
-        "margin_by_category": _margins(by_category),
-        "avg_basket_value": _basket_value(by_promotion),
-        "daily_revenue": _trend(by_date),
+        "revenue_by_category": _ranked_revenue(by_segment, "category"),
+        "margin_by_category": _margins(by_segment),
+        "avg_basket_value": _basket_value(by_segment),
+        "daily_revenue": _trend(by_segment),
         "top_stores": best_stores(star, by_store),
-        "promotion_performance": _promotion_results(by_promotion),
+        "promotion_performance": _promotion_results(by_segment),
         "revenue_by_loyalty_tier": revenue_by_loyalty_tier(spark, star),
     }
 

@@ -26,7 +26,7 @@ from tillstar.operators.frames import rebalanced
 from tillstar.operators.lookup import grouped_lookup, lookup
 from tillstar.session import compression, scoped_settings, task_bytes
 from tillstar.sources.files import Location
-from tillstar.sources.schemas import SALE_DATE
+from tillstar.sources.schemas import AMOUNTS, SALE_DATE
 from tillstar.sources.scratch import scratch_folder
 
 CATALOG = "catalog:"
@@ -43,6 +43,13 @@ _WHILE_WRITING_FOLDERS = {
     "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# These vary too much within a day for a Parquet dictionary to repay its lookups. Without one, the
+# format's second version stores whole numbers as differences.
+_VARIED = ("transaction_id", "customer_id", "transaction_ts", *AMOUNTS)
+_SALES_ENCODING = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _VARIED},
+}
 # An open ORC file holds several buffers per column, by default four times as large.
 _ORC_BUFFER_BYTES = 64 << 10
 # Each patch can add a file to a date, so after this many the date is gathered anew.
@@ -62,7 +69,12 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 def gather_dates(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together, so that a date gets few files and a huge one several."""
-    return _in_date_order(rebalanced(rows, SALE_DATE))
+    return _in_order(rebalanced(rows, SALE_DATE), F.col(SALE_DATE))
+
+
+def gather_sales(sales: DataFrame) -> DataFrame:
+    """Like ``gather_dates``, with the sales of each product side by side."""
+    return _in_order(rebalanced(sales, SALE_DATE), _date_and_product())
 
 
 def join_and_gather_dates(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -75,11 +87,11 @@ def join_and_gather_dates(sales: DataFrame, dimension: DataFrame, key: str) -> D
     count, dates = sales.agg(F.count("*"), F.count_distinct(SALE_DATE)).first()
     groups = math.ceil(dates / (_OPEN_FILES - 1))
     if not 0 < groups * dimension.count() <= _MAX_COPIES_PER_SALE * count:
-        return gather_dates(lookup(sales, dimension, key, "transaction_id"))
+        return gather_sales(lookup(sales, dimension, key, "transaction_id"))
     per_task = min(task_bytes(spark) / _SHUFFLED_BYTES_PER_SALE, _MAX_SALES_PER_TASK)
     day, buckets = F.unix_date(SALE_DATE), math.ceil(count / per_task / groups)
     joined = grouped_lookup(sales, dimension, key, "transaction_id", day, groups, buckets)
-    return _in_date_order(joined)
+    return _in_order(joined, _date_and_product())
 
 
 class Warehouse:
@@ -284,6 +296,8 @@ class Warehouse:
         writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
         writer = writer.option("orc.compress.size", _ORC_BUFFER_BYTES)
         writer = writer.options(**compression(self.spark, note["format"]))
+        if "copies" in note:
+            writer = writer.options(**_SALES_ENCODING)
         writer.save((self.root / note["folder"]).path, note["format"], "overwrite")
 
     def _publish(self, table: str, note: dict) -> None:
@@ -347,10 +361,19 @@ class Warehouse:
         return self.root / _NOTES / f"{_plain_name(table)}.{turn % 2}.json"
 
 
-def _in_date_order(rows: DataFrame) -> DataFrame:
+def _in_order(rows: DataFrame, order: Column) -> DataFrame:
     """Sort each task's rows while they are narrow, so that it fills one file after another."""
     # The optimiser would drop a sort below a later join, but not past this filter, which keeps all.
-    return rows.sortWithinPartitions(SALE_DATE).where(F.spark_partition_id() >= 0)
+    return rows.sortWithinPartitions(order).where(F.spark_partition_id() >= 0)
+
+
+def _date_and_product() -> Column:
+    """An order in which prices and product attributes form runs, which are cheap to encode.
+
+    It is a single number, so that Spark sorts by radix and never compares rows.
+    """
+    product = F.pmod(F.coalesce("product_id", F.lit(0)), F.lit(2**32))
+    return F.unix_date(SALE_DATE).cast("long") * 2**32 + product
 
 
 def _schema(note: dict) -> StructType:
